@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +62,12 @@ def column_listing(warehouse: Warehouse) -> DataFrame:
     """The published columns of the star's tables, as the catalog has them."""
     rows = []
     for table in STAR_TABLES:
-        details = describe(warehouse.spark, warehouse.current(table).name)
-        required = details["table_properties"]["required_columns"].split(",")
-        widths = {column["name"]: column["type"].get("length") for column in details["columns"]}
+        version = warehouse.current(table).name
+        required = describe(warehouse.spark, version)["table_properties"]["required_columns"].split(",")
+        declared = {row.col_name: row.data_type for row in warehouse.spark.sql(f"DESCRIBE {version}").collect()}
         for ordinal, (name, data_type) in enumerate(warehouse.read(table).dtypes, start=1):
-            rows.append((table.name, name, ordinal, data_type, widths[name], name in required))
+            width = re.fullmatch(r"varchar\((\d+)\)", declared[name])
+            rows.append((table.name, name, ordinal, data_type, int(width[1]) if width else None, name in required))
     return small_table(
         warehouse.spark,
         rows,
