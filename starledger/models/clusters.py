@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import add_up
 from starledger.operators.star import SalesSource
-from starledger.sources.scratch import checkpoint
+from starledger.sources.scratch import store
 
 AXES = ("recency", "frequency", "spend")
 
-_CUSTOMERS_PER_PARTITION = 250_000
+_CUSTOMERS_PER_PARTITION = 100_000
+
+# The fit ends when no centre moves further than this, in standard deviations.
+_SETTLED_DISTANCE = 0.005
 
 
 def cluster_customers(source: SalesSource, clusters: int = 3) -> DataFrame:
@@ -27,18 +30,21 @@ def cluster_customers(source: SalesSource, clusters: int = 3) -> DataFrame:
         return points.withColumn("cluster_no", F.lit(None).cast("int"))
 
     partitions = customers // _CUSTOMERS_PER_PARTITION + 1
-    points = checkpoint(points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id"))
-    vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
-    model = KMeans(k=clusters, seed=1, initSteps=3, maxIter=200, tol=1e-3, predictionCol="cluster").fit(vectors)
-
-    assigned = model.transform(vectors)
-    by_falling_sales = Window.orderBy(F.desc("mean_sales"), "cluster")
-    numbers = (
-        assigned.groupBy("cluster")
-        .agg(F.avg("gross_sales").alias("mean_sales"))
-        .select("cluster", F.row_number().over(by_falling_sales).alias("cluster_no"))
+    in_fixed_order = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+    vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(in_fixed_order)
+    model = KMeans(k=clusters, seed=1, initSteps=3, maxIter=200, tol=_SETTLED_DISTANCE).fit(vectors)
+
+    distances = [
+        " + ".join(f"pow({axis} - ({float(value)!r}D), 2)" for axis, value in zip(AXES, centre))
+        for centre in model.clusterCenters()
+    ]
+    assigned = points.selectExpr("*", f"array({', '.join(distances)}) AS distances").withColumn(
+        "cluster", F.array_position("distances", F.array_min("distances"))
     )
-    return assigned.join(F.broadcast(numbers), "cluster").select(*points.columns, "cluster_no")
+    ranking = assigned.groupBy("cluster").agg(F.avg("gross_sales").alias("mean_sales")).collect()
+    by_falling_sales = [row.cluster for row in sorted(ranking, key=lambda row: (-row.mean_sales, row.cluster))]
+    cluster_no = F.array_position(F.lit(by_falling_sales), F.col("cluster")).cast("int")
+    return assigned.select(*points.columns, cluster_no.alias("cluster_no"))
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
@@ -53,7 +59,7 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
 def _standardised_points(source: SalesSource) -> tuple[DataFrame, int]:
     """The buyers with each axis scaled to mean 0 and variance 1, or 0 if constant; and their number."""
     measures = ("transactions", "gross_sales")
-    buyers = checkpoint(
+    buyers = store(
         source.facts(["sold_customer_id", "sale_date"], measures)
         .groupBy(F.col("sold_customer_id").alias("customer_id"))
         .agg(F.max("sale_date").alias("last_sale"), *add_up(measures))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starledger.functions.measures import ratio
 from starledger.operators.joins import lookup
 from starledger.operators.star import Star
-from starledger.sources.scratch import checkpoint, store
+from starledger.sources.scratch import store
 
 # Circles of peers from the widest in: the columns that they share, and how many peers it takes
 # for a circle's own mean to count as much as the estimate from the wider one.
@@ -33,7 +33,7 @@ def estimate_costs(star: Star) -> DataFrame:
 
     ``profit_overstated`` is what reports add to profit by counting a missing cost as 0.
     """
-    products = checkpoint(_priced_products(star))
+    products = store(_priced_products(star))
     with_peers = lookup(products, store(_peer_sums(products)), "kind", spread_by=["product_id"])
     estimate = f"coalesce(price * {_peer_mean('cost_ratio')}, {_peer_mean('cost_price')})"
     return with_peers.selectExpr(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import percent
 from starledger.operators.star import Star
-from starledger.sources.scratch import checkpoint
+from starledger.sources.scratch import store
 
 SEGMENTS = ("Key Account", "Steady", "Casual", "Newcomer")
 
@@ -41,17 +41,17 @@ def predict_segments(star: Star, segments: Sequence[str] = SEGMENTS) -> DataFram
     A stored segment is known only if it is exactly one of ``segments``. The prediction is null
     only if there is no other such customer.
     """
-    customers = checkpoint(_behaviour(star, segments))
-    sums = [
-        F.expr(f"named_struct('n', count({name}), 'sum', sum({name}), 'squares', sum({name} * {name})) AS {name}")
-        for name in _FEATURES
-    ]
-    everyone = customers.agg(*sums).select(F.struct("*")).scalar()
-    per_segment = customers.dropna(subset="known_segment").groupBy("known_segment").agg(F.count("*").alias("n"), *sums)
-    model = per_segment.agg(F.collect_list(F.struct("*"))).scalar()
-    return customers.select("*", everyone.alias("everyone"), model.alias("model")).select(
-        "customer_id", "known_segment", "transactions", _most_likely_segment().alias("predicted_segment")
-    )
+    customer = ["customer_id", "known_segment", "transactions"]
+    features = store(_behaviour(star, segments)).unpivot(customer, list(_FEATURES), "feature", "x").dropna(subset="x")
+    # The model has one row per segment and feature, whatever the number of customers.
+    compared = _without_own_share(features.join(F.broadcast(_fit(features)), "feature"))
+
+    # Everyone has a frequency, so the greatest count among the features is the size of the segment.
+    log_prior = F.ln(F.max("peers"))
+    log_likelihood = F.sum(F.expr("-((x - mean) * (x - mean) / variance + ln(variance)) / 2"))
+    scores = compared.groupBy(*customer, "segment").agg((log_prior + log_likelihood).alias("score"))
+    candidate = F.expr("if(segment IS NULL OR score IS NULL, NULL, struct(score, segment))")
+    return scores.groupBy(*customer).agg(F.max(candidate)["segment"].alias("predicted_segment"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -97,24 +97,27 @@ def _behaviour(star: Star, segments: Sequence[str]) -> DataFrame:
     )
 
 
-def _most_likely_segment() -> Column:
-    """Score each segment ``s`` of the model without the customer's own share, and take the best."""
-    own = "int(s.known_segment <=> known_segment)"
-    score = " + ".join([f"ln(s.n - {own})", *(_log_likelihood(name, own) for name in _FEATURES)])
-    scored = f"transform(filter(model, s -> s.n > {own}), s -> named_struct('score', {score}, 'name', s.known_segment))"
-    return F.expr(f"array_max({scored}).name")
+def _fit(features: DataFrame) -> DataFrame:
+    """The sums of each feature per ``segment``, null for the unlabelled, beside its averages over everyone."""
+    sums = features.groupBy("feature", F.col("known_segment").alias("segment")).agg(
+        F.count("*").alias("n"), F.sum("x").alias("total"), F.expr("sum(x * x) AS squares")
+    )
+    return sums.selectExpr(
+        "*",
+        "sum(total) OVER (PARTITION BY feature) / sum(n) OVER (PARTITION BY feature) AS usual_x",
+        "sum(squares) OVER (PARTITION BY feature) / sum(n) OVER (PARTITION BY feature) AS usual_square",
+    )
 
 
-def _log_likelihood(x: str, own: str) -> str:
-    """The log density of feature ``x`` in segment ``s``; 0 if the customer lacks the feature.
+def _without_own_share(compared: DataFrame) -> DataFrame:
+    """Add the number, ``mean`` and ``variance`` of a feature's values among the customer's ``peers`` in a segment.
 
-    One imaginary average customer is added to each segment, so that even an empty one has a mean.
+    One imaginary average customer joins each segment, so that even an empty one has a mean.
     """
-
-    def moment(total: str, own_value: str) -> str:
-        others = f"coalesce(s.{x}.{total}, 0) - {own} * {own_value}"
-        return f"({others} + everyone.{x}.{total} / everyone.{x}.n) / (s.{x}.n - {own} + 1)"
-
-    mean = moment("sum", x)
-    variance = f"({moment('squares', f'{x} * {x}')} - pow({mean}, 2) + {_VARIANCE_FLOOR})"
-    return f"if({x} IS NULL, 0, -(pow({x} - {mean}, 2) / {variance} + ln({variance})) / 2)"
+    return (
+        compared.selectExpr("*", "int(segment <=> known_segment) AS own")
+        .selectExpr("*", "n - own AS peers", "(total - own * x + usual_x) / (n - own + 1) AS mean")
+        .selectExpr(
+            "*", f"(squares - own * x * x + usual_square) / (peers + 1) - mean * mean + {_VARIANCE_FLOOR} AS variance"
+        )
+    )

@@ -8,30 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.sources.scratch import checkpoint
+from starledger.sources.tables import size_in_bytes
 
 _SAMPLE_FRACTION = 0.01
 _SLICES_PER_PARTITION = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The size comes from the table's files or catalog statistics; no job runs.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return size_in_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "left",
     *,
     spread_by: Sequence[str] = ("transaction_id",),
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(table, key, how)`` without sending all rows of a frequent key to one task.
+    """``rows.join(table, on, how)`` without sending all rows of a frequent key to one task.
 
     A table that ``fits_broadcast`` is broadcast. Otherwise both sides are shuffled, with the rows
     of each frequent key dealt out over several slices and its table rows copied to each of them.
@@ -42,6 +39,7 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot keep unmatched rows of the table: {how!r}")
+    key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
@@ -49,10 +47,10 @@ def lookup(
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(frequent, key, "left").withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices))
     copied = table.join(frequent, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.drop("_slices").join(copied.drop("_slices"), [key, "_slice"], how).drop("_slice")
+    return dealt.drop("_slices").join(copied.drop("_slices"), [*key, "_slice"], how).drop("_slice")
 
 
-def _frequent_keys(rows: DataFrame, key: str) -> DataFrame:
+def _frequent_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """The keys that overfill one slice, with the number of ``_slices`` that each needs.
 
     Fewer keys than there are slices can do so, which bounds the result whatever the data.
@@ -60,4 +58,4 @@ def _frequent_keys(rows: DataFrame, key: str) -> DataFrame:
     all_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
     needed = F.ceil(F.col("_rows") * all_slices / counts.agg(F.sum("_rows")).scalar())
-    return checkpoint(counts.select(key, needed.alias("_slices")).where(F.col("_slices") > 1))
+    return checkpoint(counts.select(*key, needed.alias("_slices")).where(F.col("_slices") > 1))

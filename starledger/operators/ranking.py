@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.sources.scratch import checkpoint
+from starledger.sources.scratch import store
 
 
 def leaders(totals: DataFrame, n: int, within: Sequence[str] = ()) -> DataFrame:
@@ -28,8 +28,8 @@ def sales_levels(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     range is summed up on its own, and only one row per range is needed to chain the ranges.
     """
     levels = totals.groupBy(*within, "gross_sales").agg(F.count("*").alias("_rows"), F.sum("gross_sales").alias("_sum"))
-    # Range bounds come from a sample. The checkpoint fixes them for both uses below.
-    ranged = checkpoint(
+    # Range bounds come from a sample. Storing the rows fixes them for both uses below.
+    ranged = store(
         levels.repartitionByRange(*within, F.desc("gross_sales")).withColumn(
             "_range", F.struct(*within, F.spark_partition_id().alias("number"))
         )

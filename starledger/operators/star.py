@@ -31,6 +31,7 @@ from starledger.sources.tables import read_table
 from starledger.sources.warehouse import MONTH, Warehouse
 
 _DIMENSION_COLUMNS = frozenset(PRODUCTS.column_names + CUSTOMERS.column_names)
+_SUMMED_PER_PRODUCT = frozenset({"sold_product_id", *SALE_MEASURES})
 
 # Grouping by one of these leaves a best-selling product with an unbounded number of rows.
 _FINE_ATTRIBUTES = frozenset({"transaction_id", "unit_price", "sold_customer_id", "customer_id", "customer_name"})
@@ -123,6 +124,15 @@ class Star(SalesSource):
         ]
         return self._joined(columns, may_sum=False).selectExpr(*typed)
 
+    def shuffled_rows(self, shuffle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The wide source, partitioned by a ``shuffle`` on columns of the sales.
+
+        Broadcast joins keep a partitioning, so where those serve, the narrow sales are shuffled instead.
+        """
+        if all(fits_broadcast(self._dimension(table, WIDE_COLUMNS)) for table in (PRODUCTS, CUSTOMERS)):
+            return self.with_sales(shuffle(self.sales)).rows()
+        return shuffle(self.rows())
+
     def facts(self, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
         columns = [*attributes, *measures]
         return self._joined(columns, may_sum=_FINE_ATTRIBUTES.isdisjoint(attributes)).select(*columns)
@@ -135,20 +145,24 @@ class Star(SalesSource):
 
         rows = sales = self._own_columns(needed)
         if not needed.isdisjoint(CUSTOMERS.column_names):
-            rows = lookup(rows, self._dimension(CUSTOMERS, needed), "sold_customer_id")
+            rows = self._filtered(lookup(rows, self._dimension(CUSTOMERS, needed), "sold_customer_id"), CUSTOMERS)
         if not needed.isdisjoint(PRODUCTS.column_names):
             products = self._dimension(PRODUCTS, needed)
-            if may_sum and not fits_broadcast(products):
-                # Cost is linear in units, so sums per product can be shuffled in place of the sales.
-                grain = [name for name in rows.columns if name in (needed | {"sold_product_id"}) - set(SALE_MEASURES)]
-                sums = rows.groupBy(*grain).agg(*[F.sum(name).alias(name) for name in SALE_MEASURES])
+            grain = [name for name in rows.columns if name in columns and name not in _SUMMED_PER_PRODUCT]
+            if may_sum and (not grain or not fits_broadcast(products)):
+                # Cost is linear in units, so sums per product can be joined in place of the sales.
+                sums = rows.groupBy("sold_product_id", *grain).agg(*[F.sum(name).alias(name) for name in SALE_MEASURES])
                 rows = sums.join(products, "sold_product_id", "left")
             else:
                 rows = lookup(rows, products, "sold_product_id", sample_from=sales)
+            rows = self._filtered(rows, PRODUCTS)
+        return rows.selectExpr("*", *cost_measures)
+
+    def _filtered(self, rows: DataFrame, dimension: TableSpec) -> DataFrame:
         for column, values in self.selections:
-            if column in _DIMENSION_COLUMNS:
+            if column in dimension.column_names:
                 rows = rows.where(is_one_of(column, values))
-        return rows.selectExpr("*", *cost_measures)
+        return rows
 
     def _own_columns(self, needed: Collection[str]) -> DataFrame:
         """The sales that pass the filters on their own columns, with all that follows from those."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.operators.star import Star
-from starledger.schema import CUSTOMER_FILE_FIELDS, CUSTOMERS, WIDE_DDL
+from starledger.schema import CUSTOMER_FILE_FIELDS, CUSTOMERS, WIDE_COLUMNS, WIDE_DDL
 from starledger.sources.csv_files import CSV_DIALECT, CSV_NULLS
 from starledger.sources.folders import replacing_writer
 
@@ -20,19 +20,17 @@ def export_wide_in_order(star: Star, folder: str) -> DataFrame:
     Returns the exported rows with ``row_no``, their place in the files. It comes from each row's
     index within its file and the sizes of the files before, so no task has to see all rows.
     """
-    rows, order = star.rows(), ["sale_date", "transaction_id"]
-    spark, path = rows.sparkSession, f"{folder}/sales_wide_ordered"
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
-        ranges = rows.repartitionByRange(_MAX_FILES, *order)
-    else:
-        ranges = rows.repartitionByRange(*order)
+    spark, path = star.sales.sparkSession, f"{folder}/sales_wide_ordered"
+    order = ["sale_date", "transaction_id"]
+    file_limit = [_MAX_FILES] if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES else []
+    ranges = star.shuffled_rows(lambda rows: rows.repartitionByRange(*file_limit, *order))
     replacing_writer(ranges.sortWithinPartitions(*order)).option("maxRecordsPerFile", 0).parquet(path)
 
     exported = spark.read.schema(WIDE_DDL).parquet(path).select("*", "_metadata.file_name", "_metadata.row_index")
     rows_before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
     files = exported.groupBy("file_name").count().select("file_name", rows_before.alias("rows_before"))
     row_no = F.col("rows_before") + F.col("row_index") + 1
-    return exported.join(F.broadcast(files), "file_name").select(row_no.alias("row_no"), *rows.columns)
+    return exported.join(F.broadcast(files), "file_name").select(row_no.alias("row_no"), *WIDE_COLUMNS)
 
 
 def export_customers_csv(customers: DataFrame, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ class Extract:
 
     def refresh(self, star: Star) -> None:
         """Rebuild the extract from the star, leaving nothing of an earlier one."""
-        replacing_writer(_by_month(star.rows())).parquet(self.path, partitionBy=_PARTITIONS)
+        replacing_writer(star.shuffled_rows(_by_month)).parquet(self.path, partitionBy=_PARTITIONS)
 
     def apply_changes(self, star: Star, feed: DataFrame) -> list[date]:
         """Bring in the latest version of each sale in the feed, and return the months that this touches.
@@ -97,7 +97,7 @@ def sample_extract(sales: DataFrame, folder: str, one_in: int = 100) -> DataFram
 
 def _by_month(rows: DataFrame) -> DataFrame:
     """Gather each month into well-sized files. Unlike a repartition, a rebalance splits large months."""
-    return rows.hint("rebalance", *_PARTITIONS)
+    return rows.withColumn("_month", F.trunc("sale_date", "month")).hint("rebalance", "_month").drop("_month")
 
 
 def _touched_months(stored: DataFrame, changed: DataFrame) -> tuple[list[date], list[date]]:

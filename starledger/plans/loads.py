@@ -36,7 +36,7 @@ def reload_csv(warehouse: Warehouse, landing_dir: str, table: TableSpec) -> Data
     """Replace a table with the valid records of its CSV files, and its quarantine with the bad ones."""
     with Staging(warehouse.spark) as staging:
         records = landed_records(staging, landing_dir, table)
-        warehouse.replace_all({table: valid(records), quarantine_of(table): bad(records)})
+        warehouse.replace({table: valid(records), quarantine_of(table): bad(records)})
     return warehouse.read(table)
 
 
@@ -71,7 +71,7 @@ def load_customers(warehouse: Warehouse, landing_dir: str) -> dict[str, DataFram
         accepted = lookup(valid(records), refused_files, "file_name", "left_anti", spread_by=["record_no"])
         bad_elements = bad(records).dropna(subset="record_no")
         quarantined = bad_elements.unionByName(refused_files, allowMissingColumns=True)
-        warehouse.replace_all({CUSTOMERS: accepted, quarantine_of(CUSTOMERS): quarantined})
+        warehouse.replace({CUSTOMERS: accepted, quarantine_of(CUSTOMERS): quarantined})
     loaded = warehouse.read(CUSTOMERS)
     return _report(
         warehouse,
@@ -94,7 +94,7 @@ def load_star(warehouse: Warehouse, landing_dir: str) -> DataFrame:
             return _split_on_key(staging, landed_records(staging, landing_dir, table), table)
 
         contents = map_concurrently(spark, keyed_and_refused, STAR_TABLES)
-        warehouse.replace_all({table: rows for content in contents for table, rows in content.items()})
+        warehouse.replace({table: rows for content in contents for table, rows in content.items()})
     return write_dataset(closing_report(Star.from_warehouse(warehouse)), warehouse.reports_folder, "closing_report")
 
 
@@ -126,7 +126,7 @@ def guarded_reload(warehouse: Warehouse, offers: Mapping[TableSpec, DataFrame])
     if objections:
         log.warning("Reload refused: %s", [found.asDict() for found in objections])
     else:
-        warehouse.replace_all(offers)
+        warehouse.replace(offers)
 
     sizes = map_concurrently(spark, lambda table: warehouse.read(table).count() if warehouse.has(table) else 0, tables)
     return small_table(

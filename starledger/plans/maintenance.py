@@ -27,7 +27,7 @@ def key_and_lay_out(star: Star, warehouse: Warehouse) -> DataFrame:
     """
     spark = warehouse.spark
     map_concurrently(spark, lambda table: require_primary_key(star.table(table), table), STAR_TABLES)
-    warehouse.replace_all({table: star.table(table) for table in STAR_TABLES})
+    warehouse.replace({table: star.table(table) for table in STAR_TABLES})
     analyze(spark, {table: warehouse.current(table).name for table in STAR_TABLES})
     return layout_report(warehouse)
 

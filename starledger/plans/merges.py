@@ -40,7 +40,7 @@ def merge_product_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataF
     with Staging(warehouse.spark) as staging:
         winners = staging.store(_newer_than_stored(revisions, before, PRODUCTS))
         if not winners.isEmpty():
-            warehouse.replace(PRODUCTS, _upsert(before, winners, PRODUCTS))
+            warehouse.replace({PRODUCTS: _upsert(before, winners, PRODUCTS)})
 
     attributes = F.struct(*PRODUCTS.attributes)
     earlier = before.select(PRODUCTS.key, attributes.alias("earlier"))

@@ -61,7 +61,7 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     def rows_now(label: str) -> DataFrame:
         return checkpoint(row_counts(Star(warehouse.read)).selectExpr("table_name", f"row_count AS {label}"))
 
-    warehouse.replace_all({table: given.table(table) for table in STAR_TABLES})
+    warehouse.replace({table: given.table(table) for table in STAR_TABLES}, clustered=False)
     warehouse.create_tables()
     kept = rows_now("rows_kept")
     warehouse.create_tables(replace=True)
@@ -157,7 +157,7 @@ def export_customers_csv(spark: SparkSession, data_dir: str, folder: str | None
 def merge_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales, upsert the feed into them, and return the table."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(SALES, read_table(spark, data_dir, SALES.name))
+    warehouse.replace({SALES: read_table(spark, data_dir, SALES.name)}, clustered=False)
     merges.merge_transaction_feed(warehouse, read_table(spark, data_dir, "transaction_feed"))
     return warehouse.read_stored(SALES).drop(MONTH)
 
@@ -165,7 +165,7 @@ def merge_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_product_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the products, upsert the revisions into them, and return the table with what happened to each row."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(PRODUCTS, read_table(spark, data_dir, PRODUCTS.name))
+    warehouse.replace({PRODUCTS: read_table(spark, data_dir, PRODUCTS.name)}, clustered=False)
     return merges.merge_product_revisions(warehouse, read_table(spark, data_dir, "product_revisions"))
 
 

@@ -12,9 +12,8 @@ from starledger.quality.volumes import Expectations
 from starledger.reports.products import top_products
 from starledger.reports.profit import region_profit_with_total
 from starledger.schema import TOTAL_MONEY
-from starledger.session import map_concurrently
 from starledger.sources.folders import write_datasets
-from starledger.sources.scratch import Staging
+from starledger.sources.scratch import checkpoint
 
 # The checks in report order, each with the figure that sums up its stored result.
 _HEADLINES = {
@@ -28,35 +27,25 @@ _HEADLINES = {
     "top_products": "sum(gross_sales)",
 }
 
-# Two summaries of the sales, as (grain, measures), that serve six of the checks.
-_BY_DAY = (["sale_date", "sale_year", "sale_quarter", "region", "sales_channel"], ["transactions"])
-_BY_PRODUCT = (
-    ["sold_product_id", "product_name", "product_category", "region"],
-    ["transactions", "gross_sales", *totals.PROOF_MEASURES],
-)
-
 
 def validate_star(star: Star, folder: str, expected: Expectations = Expectations()) -> DataFrame:
     """Write each check's full result to ``folder`` and return one summary row per check.
 
-    A check reports what it finds and never raises, so a failed one stops nothing.
+    The checks run side by side, each reading only its own columns. A check reports what it finds
+    and never raises, so a failed one stops nothing.
     """
-    spark = star.sales.sparkSession
-    with Staging(spark) as staging:
-        by_day, by_product = map_concurrently(
-            spark, lambda summary: Summary(staging.store(star.totals(*summary))), [_BY_DAY, _BY_PRODUCT]
-        )
-        checks = {
-            "row_counts": volumes.row_counts(star, expected),
-            "date_coverage": volumes.date_coverage(by_day, expected),
-            "quarter_distribution": volumes.quarter_distribution(by_day, expected),
-            "dimension_values": profiles.dimension_values(by_day, star.products, star.customers),
-            "join_integrity": integrity.join_integrity(star),
-            "totals_proof": totals.totals_proof(by_product).where("is_total"),
-            "region_profit_with_total": region_profit_with_total(by_product),
-            "top_products": top_products(by_product),
-        }
-        results = write_datasets(spark, checks, folder)
+    regions = Summary(checkpoint(star.totals(["region"], ["transactions", "gross_sales", *totals.PROOF_MEASURES])))
+    checks = {
+        "row_counts": volumes.row_counts(star, expected),
+        "date_coverage": volumes.date_coverage(star, expected),
+        "quarter_distribution": volumes.quarter_distribution(star, expected),
+        "dimension_values": profiles.dimension_values(star),
+        "join_integrity": integrity.join_integrity(star),
+        "totals_proof": totals.totals_proof(regions).where("is_total"),
+        "region_profit_with_total": region_profit_with_total(regions),
+        "top_products": top_products(star),
+    }
+    results = write_datasets(star.sales.sparkSession, checks, folder)
 
     summary = [
         results[name].selectExpr(

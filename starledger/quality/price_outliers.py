@@ -12,9 +12,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.functions.measures import ratio
 from starledger.operators.joins import lookup
-from starledger.sources.scratch import checkpoint, store
+from starledger.sources.scratch import store
 
 
 def price_outliers(sales: DataFrame, deviations: int = 5) -> DataFrame:
@@ -27,65 +26,62 @@ def price_outliers(sales: DataFrame, deviations: int = 5) -> DataFrame:
     pass keeps only the products that still have an extreme price. A product's prices are only
     ever summed, never brought together in one task.
     """
-    priced = sales.where(F.col("unit_price") > 0).select("transaction_id", "product_id", "unit_price")
-    remaining = checkpoint(priced.groupBy("product_id", "unit_price").agg(F.count("*").alias("sales")))
+    priced = sales.where("unit_price > 0").selectExpr(
+        "transaction_id", "product_id", "unit_price", "bigint(unit_price * 100) AS cents"
+    )
+    remaining = store(priced.groupBy("product_id", "cents").agg(F.count("*").alias("sales")))
 
-    passes = []
+    set_aside, settled = [remaining.limit(0).withColumn("round_no", F.lit(0))], []
     for pass_no in count(1):
-        unsettled = _moments(remaining).where(_is_extreme("lowest", deviations) | _is_extreme("highest", deviations))
-        judged = checkpoint(
-            lookup(remaining, store(unsettled), "product_id", "inner", spread_by=["unit_price"]).select(
-                *("product_id", "unit_price", "sales"),
-                F.when(_is_extreme("unit_price", deviations), pass_no).alias("round_no"),
-            )
-        )
-        passes.append(judged)
-        if judged.isEmpty():
+        products = store(_moments(remaining).withColumn("is_unsettled", _is_extreme("farthest", deviations)))
+        settled.append(products.where("NOT is_unsettled"))
+        unsettled = products.where("is_unsettled")
+        if unsettled.isEmpty():
             break
-        remaining = judged.where(F.col("round_no").isNull())
-
-    price_point = F.struct("product_id", "unit_price").alias("price_point")
-    verdicts = store(_verdicts(passes).select(price_point, "round_no", "typical_price"))
-    return lookup(priced.select("*", price_point), verdicts, "price_point", "inner").drop("price_point")
+        judged = lookup(remaining, unsettled, "product_id", "inner", spread_by=["cents"])
+        round_no = F.when(_is_extreme("cents", deviations), pass_no).alias("round_no")
+        judged = store(judged.select(*remaining.columns, round_no))
+        set_aside.append(judged.where("round_no IS NOT NULL"))
+        remaining = judged.where("round_no IS NULL").drop("round_no")
+
+    verdicts = (
+        reduce(DataFrame.unionByName, set_aside)
+        .join(reduce(DataFrame.unionByName, settled), "product_id")
+        .selectExpr("product_id", "cents", "round_no", "(centre + rest / n) / 100 AS typical_price")
+    )
+    outliers = lookup(priced, store(verdicts), ["product_id", "cents"], "inner")
+    return outliers.select("transaction_id", "product_id", "unit_price", "round_no", "typical_price")
 
 
 def _moments(prices: DataFrame) -> DataFrame:
-    """Per product, in whole cents: ``n`` prices, their mean ``centre + rest / n`` and their ``spread``.
+    """Per product, in whole cents: ``n`` prices, their mean ``centre + rest / n``, and the ``farthest`` from it.
 
-    The spread is the sum of squared distances from the centre.
+    ``spread`` is the sum of their squared distances from the centre.
     """
-    cents = "CAST(unit_price * 100 AS decimal(11,0))"
     return (
         prices.groupBy("product_id")
         .agg(
             F.sum("sales").alias("n"),
-            F.expr(f"sum(sales * {cents}) AS total"),
-            F.expr(f"sum(sales * {cents} * {cents}) AS squares"),
-            F.min("unit_price").alias("lowest"),
-            F.max("unit_price").alias("highest"),
+            F.expr("sum(CAST(cents AS decimal(10,0)) * sales) AS total"),
+            F.expr("sum(CAST(cents AS decimal(10,0)) * sales * cents) AS squares"),
+            F.min("cents").alias("lowest"),
+            F.max("cents").alias("highest"),
+        )
+        .selectExpr("*", "total div n AS centre", "bigint(total % n) AS rest")
+        .selectExpr(
+            *("product_id", "n", "centre", "rest"),
+            "squares - centre * (total + rest) AS spread",
+            "if(lowest + highest > 2 * centre + 2 * rest div n, highest, lowest) AS farthest",
         )
-        .selectExpr("*", "CAST(total div n AS decimal(11,0)) AS centre", "total % n AS rest")
-        .selectExpr("*", "squares - centre * (total + rest) AS spread")
-        .drop("total", "squares")
     )
 
 
-def _is_extreme(price: str, deviations: int) -> Column:
+def _is_extreme(cents: str, deviations: int) -> Column:
     """Whether a price is more than k deviations from the mean, decided in whole numbers.
 
     With d = cents - centre the test is (n*d - rest)^2 > k^2 * (n*spread - rest^2). Divided by n,
     as here, its terms fit Spark's 38 digits for any price and any feasible number of sales.
     """
     k2 = deviations * deviations
-    d = f"(CAST({price} * 100 AS decimal(11,0)) - centre)"
-    return F.expr(f"{k2} * spread + 2 * {d} * rest - n * {d} * {d} < ({k2 + 1} * rest * rest + n - 1) div n")
-
-
-def _verdicts(passes: list[DataFrame]) -> DataFrame:
-    """The prices that were set aside, each with the mean of what its product has left."""
-    set_aside = reduce(DataFrame.unionByName, passes).where(F.col("round_no").isNotNull())
-    left = passes[0].unionByName(set_aside.withColumn("sales", -F.col("sales")))
-    typical = left.groupBy("product_id").agg(
-        ratio(F.sum(F.col("sales") * F.col("unit_price")), F.sum("sales")).alias("typical_price")
-    )
-    return set_aside.join(typical, "product_id")
+    d, rest = f"CAST({cents} - centre AS decimal(10,0))", "CAST(rest AS decimal(18,0))"
+    return F.expr(f"{k2} * spread + {d} * (2 * rest - n * {d}) < ({k2 + 1} * {rest} * rest + n - 1) div n")

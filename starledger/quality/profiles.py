@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.operators.star import SalesSource
+from starledger.operators.star import Star
 
 
 def transaction_profile(sales: DataFrame) -> DataFrame:
@@ -57,14 +57,13 @@ def segment_countries(customers: DataFrame) -> DataFrame:
     )
 
 
-def dimension_values(source: SalesSource, products: DataFrame, customers: DataFrame) -> DataFrame:
+def dimension_values(star: Star) -> DataFrame:
     """All spellings that each of the four text filters would offer, to expose the stray ones."""
-    sales = source.facts(["region", "sales_channel"], [])
     filters = {
-        "Regions": (sales, "region"),
-        "Channels": (sales, "sales_channel"),
-        "Segments": (customers, "customer_segment"),
-        "Categories": (products, "product_category"),
+        "Regions": (star.sales, "region"),
+        "Channels": (star.sales, "sales_channel"),
+        "Segments": (star.customers, "customer_segment"),
+        "Categories": (star.products, "product_category"),
     }
     lists = [
         rows.select(column)

@@ -11,7 +11,7 @@ from starledger.operators.star import Star
 from starledger.quality import file_audits, integrity, profiles, spellings, totals, volumes
 from starledger.quality.price_outliers import price_outliers
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, TableSpec
-from starledger.sources.deliveries import ARCHIVES, archived_records
+from starledger.sources.deliveries import archived_records, read_archive
 from starledger.sources.folders import write_dataset
 from starledger.sources.json_files import shred_elements, shred_leniently
 from starledger.sources.scratch import new_folder
@@ -45,8 +45,7 @@ def segment_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the four text filters."""
-    star = Star.from_folder(spark, data_dir)
-    return profiles.dimension_values(star, star.products, star.customers).drop("value_count")
+    return profiles.dimension_values(Star.from_folder(spark, data_dir)).drop("value_count")
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +131,12 @@ def csv_rule_violations(spark: SparkSession, data_dir: str, folder: str | None =
 
 def shred_customers_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of the customer files as a row, with each bad field made null."""
-    return shred_leniently(read_table(spark, data_dir, ARCHIVES[CUSTOMERS]))
+    return shred_leniently(read_archive(spark, data_dir, CUSTOMERS))
 
 
 def customer_json_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the strict load would refuse, drop or make null in each customer file."""
-    return file_audits.json_audit(shred_elements(read_table(spark, data_dir, ARCHIVES[CUSTOMERS])))
+    return file_audits.json_audit(shred_elements(read_archive(spark, data_dir, CUSTOMERS)))
 
 
 def customer_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from starledger.operators.collation import collated
 from starledger.operators.star import Star
 from starledger.schema import TableSpec
 from starledger.sources.deliveries import valid
-from starledger.sources.scratch import checkpoint
+from starledger.sources.scratch import store
 
 
 def collated_star_join(star: Star) -> DataFrame:
@@ -48,7 +48,7 @@ def collated_key_clashes(records: DataFrame, table: TableSpec) -> DataFrame:
 
     One row per spelling, with its number of valid records and the least spelling of its group.
     """
-    spellings = checkpoint(
+    spellings = store(
         valid(records).groupBy(F.col(table.key).alias("key_value")).agg(F.count("*").alias("record_count"))
     )
     groups = (

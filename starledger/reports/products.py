@@ -18,7 +18,7 @@ from starledger.functions.measures import (
 from starledger.operators.joins import lookup
 from starledger.operators.ranking import leaders, sales_levels
 from starledger.operators.star import SalesSource, Star
-from starledger.sources.scratch import checkpoint, store
+from starledger.sources.scratch import store
 
 # The range and default of the dashboard's Top N slider.
 MIN_TOP_N, MAX_TOP_N, DEFAULT_TOP_N = 3, 20, 10
@@ -47,10 +47,10 @@ def in_top_n(source: SalesSource, n: int = DEFAULT_TOP_N) -> DataFrame:
     return leaders(source.totals(["product_id", "product_name"], REVENUE), require_top_n(n))
 
 
-def top_n_by_region_year(source: SalesSource, n: int = 3) -> DataFrame:
+def top_n_by_region_year(star: Star, n: int = 3) -> DataFrame:
     """The leading products of each region and year, with their rank there a year earlier, however low."""
     market = ["region", "sale_year"]
-    totals = checkpoint(source.totals([*market, "product_id", "product_name"], REVENUE))
+    totals = store(star.totals([*market, "product_id"], REVENUE))
 
     def same_market(year_shift: int, column: str) -> Column:
         return F.struct("region", (F.col("sale_year") + year_shift).alias("sale_year"), F.col(column).alias("value"))
@@ -63,7 +63,8 @@ def top_n_by_region_year(source: SalesSource, n: int = 3) -> DataFrame:
         leaders(totals, n, market)
         .join(year_before, same_market(0, "product_id") == F.col("entry"), "left")
         .join(ranks_then, same_market(0, "sales_then") == F.col("level"), "left")
-        .drop("entry", "sales_then", "level")
+        .join(star.products, "product_id", "left")
+        .select(*market, "product_id", "product_name", "gross_sales", "sales_rank", "previous_rank")
     )
 
 
@@ -72,7 +73,7 @@ def sales_concentration(source: SalesSource) -> DataFrame:
 
     Tied products have equal figures. Returns can lift the share above 100 before the last rank.
     """
-    totals = checkpoint(source.totals(["sold_product_id"], REVENUE).withColumnRenamed("sold_product_id", "product_id"))
+    totals = store(source.totals(["sold_product_id"], REVENUE).withColumnRenamed("sold_product_id", "product_id"))
     all_sales = totals.agg(F.sum("gross_sales")).scalar()
     return lookup(totals, store(sales_levels(totals)), "gross_sales", spread_by=["product_id"]).select(
         "product_id",

@@ -13,7 +13,7 @@ from starledger.schema import ROW_MONEY
 _HLL_BITS = 14
 
 # A quantile's rank is off by at most 1 in this many rows.
-_QUANTILE_ACCURACY = 5_000
+_QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # With this many counters, a count is too high by less than 0.03% of all rows.

@@ -70,7 +70,7 @@ SALES = TableSpec(
         ColumnSpec("sales_channel", "string", "How the sale was made", width=50),
     ),
     month_of="sale_date",
-    cluster_by=("region", "sales_channel", "product_id", "customer_id", "transaction_id"),
+    cluster_by=("region", "sales_channel", "product_id"),
     bloom_filters=("product_id", "customer_id"),
     version_column="change_id",
 )
@@ -85,7 +85,7 @@ PRODUCTS = TableSpec(
         ColumnSpec("product_subcategory", "string", "May occur in several categories", width=50),
         ColumnSpec("cost_price", PRICE, "Confidential: what one unit costs", confidential=True),
     ),
-    cluster_by=("product_category", "product_subcategory", "product_id"),
+    cluster_by=("product_category", "product_subcategory"),
     bloom_filters=("product_id",),
     version_column="revision_id",
 )
@@ -100,7 +100,7 @@ CUSTOMERS = TableSpec(
         ColumnSpec("city", "string", "May occur in several countries", width=100),
         ColumnSpec("country", "string", "Independent of the region of a sale", width=100),
     ),
-    cluster_by=("customer_segment", "country", "customer_id"),
+    cluster_by=("customer_segment", "country"),
     bloom_filters=("customer_id",),
 )
 

@@ -52,57 +52,57 @@ def read_csv_records(staging: Staging, folder: str, table: TableSpec, line_end:
     read in splits; line numbers follow from the line counts of the splits before.
     """
     spark = staging.spark
-    lines = (
-        spark.read.schema("line_text string")
-        .text(folder, lineSep=line_end, recursiveFileLookup=True)
-        .select(
-            "line_text",
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("position"),
-            (F.col("line_text") == "").alias("is_empty"),
-        )
+    scan = spark.read.schema("line_text string").text(folder, lineSep=line_end, recursiveFileLookup=True)
+    lines = scan.selectExpr(
+        "line_text",
+        "line_text = '' AS is_empty",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "spark_partition_id() AS task",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "monotonically_increasing_id() AS position",
     )
     parsed = staging.store(_parse(lines, table))
 
-    split = ["file_path", "file_block_start"]
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     splits = (
-        parsed.groupBy(*split)
+        parsed.groupBy("task", "split", "file_path", "file_block_start")
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .select(
-            *split,
+            "task",
+            "split",
             delivery_name(spark, folder, "file_path").alias("file_name"),
             (last_line_no - F.col("last_position")).alias("shift"),
         )
     )
     return (
-        parsed.join(staging.store(splits), split)
-        .withColumn("record_no", F.col("position") + F.col("shift"))
-        .where((F.col("record_no") != 1) & ~F.col("is_empty"))
-        .drop(*split, "position", "shift", "is_empty")
+        parsed.join(staging.store(splits), ["task", "split"])
+        .withColumn("record_no", F.expr("position + shift"))
+        .where("record_no != 1 AND NOT is_empty")
+        .select("file_name", "record_no", *table.column_names, "reason", "record_text", "keyless")
     )
 
 
+def breaches(reason: Column | str) -> Column:
+    """A record's ``reason`` as a map from column name to broken rule."""
+    return F.str_to_map(reason, F.lit(","), F.lit(":"))
+
+
 def _parse(lines: DataFrame, table: TableSpec) -> DataFrame:
     """Replace ``line_text`` by typed columns and findings, keeping all other columns."""
     carried = [name for name in lines.columns if name != "line_text"]
     text_schema = ", ".join([f"{name}_text string" for name in table.column_names] + ["misshapen string"])
     options = {**CSV_DIALECT, **CSV_NULLS, "columnNameOfCorruptRecord": "misshapen"}
-    # As a generator the line is parsed once, however many later filters refer to its fields.
-    fields = lines.select("*", F.inline(F.array(F.from_csv("line_text", text_schema, options))))
-    checked = fields.withColumns(
-        {column.name: typed_value(F.col(f"{column.name}_text"), column) for column in table.columns}
-    ).withColumns(
-        {
-            f"{column.name}_rule": broken_rule(F.col(f"{column.name}_text"), F.col(column.name), column)
-            for column in table.columns
-        }
-    )
-    findings = [F.concat(F.lit(f"{name}:"), f"{name}_rule") for name in table.column_names]
-    reason = F.when(F.col("misshapen").isNotNull(), "*:field_count").when(
-        F.coalesce(*findings).isNotNull(), F.concat_ws(",", *findings)
-    )
+    fields = _with_fields(lines, F.from_csv("line_text", text_schema, options))
+
+    texts = {column: F.col(f"{column.name}_text") for column in table.columns}
+    typed = _with_fields(fields, F.struct(*[typed_value(text, c).alias(c.name) for c, text in texts.items()]))
+    findings = [
+        F.concat(F.lit(f"{column.name}:"), broken_rule(text, F.col(column.name), column))
+        for column, text in texts.items()
+    ]
+    checked = _with_fields(typed, F.struct(F.concat_ws(",", *findings).alias("findings")))
+    reason = F.expr("CASE WHEN misshapen IS NOT NULL THEN '*:field_count' WHEN findings != '' THEN findings END")
     return checked.withColumn("reason", reason).select(
         *carried,
         *table.column_names,
@@ -112,6 +112,6 @@ def _parse(lines: DataFrame, table: TableSpec) -> DataFrame:
     )
 
 
-def breaches(reason: Column | str) -> Column:
-    """A record's ``reason`` as a map from column name to broken rule."""
-    return F.str_to_map(reason, F.lit(","), F.lit(":"))
+def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add a struct's fields as columns, through a generator so that no later filter computes them again."""
+    return rows.select("*", F.inline(F.array(struct)))

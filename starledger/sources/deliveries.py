@@ -13,7 +13,7 @@ from starledger.schema import CUSTOMERS, PRODUCTS, SALES, TableSpec
 from starledger.sources.csv_files import csv_records, read_csv_records
 from starledger.sources.json_files import json_records, read_raw_files
 from starledger.sources.scratch import Staging
-from starledger.sources.tables import read_table
+from starledger.sources.tables import over_all_cores, read_table
 
 ARCHIVES = {SALES: "transaction_csv_lines", PRODUCTS: "product_csv_lines", CUSTOMERS: "customer_json_files"}
 
@@ -26,9 +26,15 @@ def landed_records(staging: Staging, landing_dir: str, table: TableSpec) -> Data
     return read_csv_records(staging, folder, table)
 
 
+def read_archive(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
+    """The raw lines or files for one table in the archive of a data folder, ready to be parsed."""
+    unit = ["file_name"] if table == CUSTOMERS else ["file_name", "line_no"]
+    return over_all_cores(read_table(spark, data_dir, ARCHIVES[table]), *unit)
+
+
 def archived_records(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:
     """The records for one table in the archive of a data folder."""
-    archive = read_table(spark, data_dir, ARCHIVES[table])
+    archive = read_archive(spark, data_dir, table)
     return json_records(archive) if table == CUSTOMERS else csv_records(archive, table)
 
 

@@ -47,10 +47,13 @@ def delivery_name(spark: SparkSession, folder: str, file_url: Column | str) -> C
     return F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
 
 
-def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of each entry of a folder, empty ones included, which a scan never shows."""
+def list_deliveries(spark: SparkSession, folder: str, only_empty: bool = False) -> DataFrame:
+    """The ``file_name`` of each entry of a folder, or only of its files of length 0, which no scan shows."""
     file_system, location = hadoop_path(spark, folder)
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    entries = file_system.listStatus(location)
+    if only_empty:
+        entries = (entry for entry in entries if entry.getLen() == 0 and entry.isFile())
+    names = (entry.getPath().getName() for entry in entries)
     return small_table(spark, [(name,) for name in names if not name.startswith(("_", "."))], "file_name string")
 
 

@@ -30,20 +30,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage with a reliable checkpoint."""
+    """Compute rows once and cut their lineage with a reliable checkpoint. The quicker choice for few rows."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute rows once into a new Parquet folder.
+def store(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a new Parquet folder, which is removed when the application ends.
 
     Unlike a checkpoint, the result has a measured size and can be read column by column.
     """
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "stored")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(rows.sparkSession, "stored")
+    stored = _write_and_read(rows, folder)
+    file_system, own_folder = hadoop_path(rows.sparkSession, folder)
+    file_system.deleteOnExit(own_folder)
+    return stored
 
 
 class Staging:
@@ -54,7 +55,7 @@ class Staging:
         self._folder = new_folder(spark, "staging")
 
     def store(self, rows: DataFrame) -> DataFrame:
-        return store(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
     def __enter__(self) -> Staging:
         return self
@@ -62,3 +63,8 @@ class Staging:
     def __exit__(self, *error) -> None:
         file_system, own_folder = hadoop_path(self.spark, self._folder)
         file_system.delete(own_folder, True)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from starledger.schema import TABLE_DDL
 
+_SMALLEST_SPLIT = 4 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -32,6 +34,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes:
     return spark.readStream.schema(TABLE_DDL[name]).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """The optimizer's figure for the size of the rows, from their files or statistics. No job runs."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def over_all_cores(rows: DataFrame, *by: str) -> DataFrame:
+    """Spread a table that is too small to give every core a file split, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if size_in_bytes(rows) < cores * _SMALLEST_SPLIT else rows
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """A few rows of metadata as a DataFrame, handed over through Arrow so that no task is needed."""
     schema = StructType.fromDDL(ddl)

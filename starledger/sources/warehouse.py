@@ -16,7 +16,7 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starledger.schema import STAR_TABLES, ColumnSpec, TableSpec
 from starledger.session import map_concurrently
@@ -76,13 +76,16 @@ class Warehouse:
         """Create empty tables. Those that exist keep their rows unless ``replace`` is set."""
         self.publish(*[self._register(table, []) for table in tables if replace or not self.has(table)])
 
-    def replace(self, table: TableSpec, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self.publish(self.prepare(table, rows))
+    def replace(self, contents: Mapping[TableSpec, DataFrame], clustered: bool = True) -> None:
+        """Replace the whole content of one or more tables. None is published until all are written.
 
-    def replace_all(self, contents: Mapping[TableSpec, DataFrame]) -> None:
-        """Replace several tables. None is published until all are written."""
-        self.publish(*map_concurrently(self.spark, lambda table: self.prepare(table, contents[table]), contents))
+        A bulk load that is not ``clustered`` is quicker, but only date filters can skip its data.
+        """
+
+        def write(table: TableSpec) -> Version:
+            return self.prepare(table, contents[table], clustered=clustered)
+
+        self.publish(*map_concurrently(self.spark, write, contents))
 
     def append(self, table: TableSpec, rows: DataFrame) -> None:
         """Add all of ``rows`` at once, leaving the stored files as they are."""
@@ -94,11 +97,18 @@ class Warehouse:
         others = [folder for folder in self.partitions(self.current(table)) if not folder.endswith(replaced)]
         self.publish(self.prepare(table, rows, keep=others))
 
-    def prepare(self, table: TableSpec, rows: DataFrame, keep: Iterable[str] = ()) -> Version:
+    def prepare(self, table: TableSpec, rows: DataFrame, keep: Iterable[str] = (), clustered: bool = True) -> Version:
         """Write a version made of ``rows`` and the partitions in ``keep``. No reader sees it yet."""
         load = f"{LOAD}=l{uuid.uuid4().hex}"
         folder = f"{self._folder(table)}/{load}"
-        _write_laid_out(table, rows, folder)
+        stored = _stored_columns(table, rows)
+        partition_by = [MONTH] if table.month_of else []
+        if clustered and table.cluster_by:
+            writer = _clustering_writer(table, stored, partition_by)
+        else:
+            writer = stored.hint("rebalance", *partition_by).write
+        writer.parquet(folder, partitionBy=partition_by or None)
+
         written = [load]
         if table.month_of:
             written = [f"{load}/{MONTH}={month}" for month in partition_values(self.spark, folder, MONTH)]
@@ -209,23 +219,22 @@ def _column_definition(column: ColumnSpec) -> str:
     return f"{column.name} {data_type} COMMENT {sql_text(column.comment)}"
 
 
-def _write_laid_out(table: TableSpec, rows: DataFrame, folder: str) -> None:
-    """Write rows so that the usual filters can skip folders, files and row groups.
-
-    The sort order ends in the key, so the ranges stay even when one value holds most of the rows.
-    """
+def _stored_columns(table: TableSpec, rows: DataFrame) -> DataFrame:
     columns = [f"CAST({column.name} AS {column.data_type}) AS {column.name}" for column in table.columns]
     if table.version_column:
         given = table.version_column if table.version_column in rows.columns else "NULL"
         columns.append(f"CAST({given} AS bigint) AS {table.version_column}")
-    partition_by = []
     if table.month_of:
         columns.append(f"trunc({table.month_of}, 'month') AS {MONTH}")
-        partition_by.append(MONTH)
+    return rows.selectExpr(*columns)
+
 
-    rows = rows.selectExpr(*columns)
+def _clustering_writer(table: TableSpec, rows: DataFrame, partition_by: list[str]) -> DataFrameWriter:
+    """A writer that sorts the rows and adds bloom filters, so that the usual filters can skip most files.
+
+    The ranges also go by key, so they stay even when one value holds most of the rows.
+    """
     order = [*partition_by, *table.cluster_by]
-    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows.hint("rebalance")
     options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.bloom_filters}
     options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    rows.write.options(**options).parquet(folder, partitionBy=partition_by or None)
+    return rows.repartitionByRange(*order, table.key).sortWithinPartitions(*order).write.options(**options)
