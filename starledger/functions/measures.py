@@ -73,15 +73,21 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return ratio(_column(part) * 100, whole)
 
 
-def rounded_percent(part: Column | str, whole: Column | str) -> Column:
-    """A percentage of two amounts, rounded half away from zero to one place; null if the whole is 0.
+def rounded_quotient(dividend: Column | str, divisor: Column | str, places: int) -> Column:
+    """A quotient of two amounts, rounded half away from zero; null if the divisor is 0.
 
-    Spark rounds a wide decimal quotient to six places, which can push 12.34999996 over the tie.
+    A wide decimal quotient is rounded to six places, which can push 12.34999996 over the tie.
     Taking the remainder off first truncates instead, so the only rounding is the last one.
     """
-    scaled, whole = money(part) * 10_000, money(whole)
-    hundredths = F.try_divide(scaled - F.try_mod(scaled, whole), whole)
-    return F.round(hundredths / 100, 1).cast("decimal(38,1)")
+    shift = 10 ** (places + 1)
+    shifted, divisor = money(dividend) * shift, money(divisor)
+    truncated = F.try_divide(shifted - F.try_mod(shifted, divisor), divisor)
+    return F.round(truncated / shift, places).cast(f"decimal(38,{places})")
+
+
+def rounded_percent(part: Column | str, whole: Column | str) -> Column:
+    """A percentage to one place; null if the whole is 0."""
+    return rounded_quotient(money(part) * 100, whole, places=1)
 
 
 def profit_margin_pct(rounded: bool = False) -> Column:

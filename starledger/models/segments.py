@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import percent
@@ -42,9 +42,9 @@ def predict_segments(star: Star, segments: Sequence[str] = SEGMENTS) -> DataFram
     only if there is no other such customer.
     """
     customer = ["customer_id", "known_segment", "transactions"]
-    features = store(_behaviour(star, segments)).unpivot(customer, list(_FEATURES), "feature", "x").dropna(subset="x")
+    features = store(_behaviour(star, segments)).unpivot(customer, list(_FEATURES), "feature", "x")
     # The model has one row per segment and feature, whatever the number of customers.
-    compared = _without_own_share(features.join(F.broadcast(_fit(features)), "feature"))
+    compared = _without_own_share(features.dropna(subset="x").join(F.broadcast(_fit(features)), "feature"))
 
     # Everyone has a frequency, so the greatest count among the features is the size of the segment.
     log_prior = F.ln(F.max("peers"))
@@ -99,13 +99,15 @@ def _behaviour(star: Star, segments: Sequence[str]) -> DataFrame:
 
 def _fit(features: DataFrame) -> DataFrame:
     """The sums of each feature per ``segment``, null for the unlabelled, beside its averages over everyone."""
-    sums = features.groupBy("feature", F.col("known_segment").alias("segment")).agg(
-        F.count("*").alias("n"), F.sum("x").alias("total"), F.expr("sum(x * x) AS squares")
+    sums = (
+        features.groupBy("feature", F.col("known_segment").alias("segment"))
+        .agg(F.count("x").alias("n"), F.sum("x").alias("total"), F.expr("sum(x * x) AS squares"))
+        .fillna(0)
     )
     return sums.selectExpr(
         "*",
-        "sum(total) OVER (PARTITION BY feature) / sum(n) OVER (PARTITION BY feature) AS usual_x",
-        "sum(squares) OVER (PARTITION BY feature) / sum(n) OVER (PARTITION BY feature) AS usual_square",
+        "try_divide(sum(total) OVER (PARTITION BY feature), sum(n) OVER (PARTITION BY feature)) AS usual_x",
+        "try_divide(sum(squares) OVER (PARTITION BY feature), sum(n) OVER (PARTITION BY feature)) AS usual_square",
     )
 
 

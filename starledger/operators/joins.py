@@ -11,7 +11,10 @@ from starledger.sources.scratch import checkpoint
 from starledger.sources.tables import size_in_bytes
 
 _SAMPLE_FRACTION = 0.01
-_SLICES_PER_PARTITION = 4
+
+# Slices land in partitions by hash, so it takes many small ones to fill the partitions evenly.
+_SLICES_PER_PARTITION = 32
+_MAX_SLICES = 250_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -53,9 +56,10 @@ def lookup(
 def _frequent_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """The keys that overfill one slice, with the number of ``_slices`` that each needs.
 
-    Fewer keys than there are slices can do so, which bounds the result whatever the data.
+    Fewer than ``_MAX_SLICES`` keys can do so whatever the data, so the result is safe to broadcast.
     """
-    all_slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_slices = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
     counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
     needed = F.ceil(F.col("_rows") * all_slices / counts.agg(F.sum("_rows")).scalar())
     return checkpoint(counts.select(*key, needed.alias("_slices")).where(F.col("_slices") > 1))

@@ -16,14 +16,14 @@ _JOINED = """(
            (quantity * (unit_price - unit_cost))::DECIMAL(22, 2) AS profit,
            (quantity * unit_cost)::DECIMAL(22, 2) AS total_cost
     FROM {sales} s
-    LEFT JOIN product_master p ON p.product_id = s.product_id
+    LEFT JOIN {products} p ON p.product_id = s.product_id
     LEFT JOIN customer_demographics c ON c.customer_id = s.customer_id
 )"""
 
 
-def joined_sql(sales: str) -> str:
+def joined_sql(sales: str, products: str = "product_master") -> str:
     """A subquery with one row per row of ``sales`` and every attribute and measure that reports use."""
-    return _JOINED.format(sales=sales)
+    return _JOINED.format(sales=sales, products=products)
 
 
 def percent_sql(part: str, whole: str) -> str:

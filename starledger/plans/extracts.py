@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import is_among
+from starledger.functions.dates import DATE_PARTS, is_among
 from starledger.functions.measures import HEADLINE, MONEY, add_up, money_or_zero
 from starledger.operators.keys import latest_versions
 from starledger.operators.sampling import stratified_sample
@@ -20,10 +20,14 @@ from starledger.schema import SALES, WIDE_COLUMNS, WIDE_DDL
 from starledger.sources.folders import replacing_writer, write_dataset
 from starledger.sources.scratch import Staging
 from starledger.sources.tables import small_table
+from starledger.sources.warehouse import MONTH
 
 _PARTITIONS = ["sale_year", "month_num"]
 _MONTH_START = "make_date(sale_year, month_num, 1)"
 
+# Spark's hash passes over nulls, so which columns are null is hashed as well.
+_ROW_HASH = "xxhash64({})".format(", ".join(f"{name}, {name} IS NULL" for name in WIDE_COLUMNS))
+
 
 class Extract:
     """The dataset ``sales_wide`` inside ``folder``."""
@@ -57,15 +61,32 @@ class Extract:
                 survivors = stored.where(is_among(_MONTH_START, touched)).join(
                     changed.select("transaction_id"), "transaction_id", "left_anti"
                 )
-                months = _by_month(survivors.unionByName(star.with_sales(changed).rows()))
-                writer = months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                writer.parquet(self.path, partitionBy=_PARTITIONS)
-        # A dynamic overwrite replaces only the months for which it has rows.
-        for month in emptied:
-            nothing = stored.drop(*_PARTITIONS).limit(0)
-            replacing_writer(nothing).parquet(f"{self.path}/sale_year={month.year}/month_num={month.month}")
+                self._replace_months(_by_month(survivors.unionByName(star.with_sales(changed).rows())), emptied)
         return touched
 
+    def stale_months(self, star: Star) -> list[date]:
+        """The months in which the extract no longer equals the star, whatever has changed in either.
+
+        Each side is reduced to a row count and a sum of row hashes per month, so no rows are matched up.
+        """
+        digests = [
+            rows.selectExpr(
+                f"{_MONTH_START} AS month",
+                f"{sign} AS balance",
+                f"{sign} * CAST({_ROW_HASH} AS decimal(19,0)) AS digest",
+            )
+            for sign, rows in [(1, star.rows()), (-1, self.read())]
+        ]
+        differences = digests[0].union(digests[1]).groupBy("month").agg(F.sum("balance"), F.sum("digest"))
+        return sorted(month for month, balance, digest in differences.collect() if balance or digest)
+
+    def rebuild_months(self, star: Star, months: Collection[date]) -> None:
+        """Replace the given months with what the star has for them now."""
+        month_of_sale = MONTH if MONTH in star.sales.columns else DATE_PARTS[MONTH]
+        chosen = star.with_sales(star.sales.where(is_among(month_of_sale, months)))
+        filled = {row[MONTH] for row in chosen.totals([MONTH], ["transactions"]).collect()}
+        self._replace_months(chosen.shuffled_rows(_by_month), emptied=set(months) - filled)
+
     def control_totals(self) -> DataFrame:
         """Per month, figures read from the stored files that should equal those of the live tables."""
         return (
@@ -87,6 +108,14 @@ class Extract:
             "month_start", "is_touched", "transactions", *[money_or_zero(name).alias(name) for name in MONEY]
         )
 
+    def _replace_months(self, rows: DataFrame, emptied: Collection[date]) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, partitionBy=_PARTITIONS)
+        # A dynamic overwrite replaces only the months for which it has rows.
+        for month in emptied:
+            nothing = rows.drop(*_PARTITIONS).limit(0)
+            replacing_writer(nothing).parquet(f"{self.path}/sale_year={month.year}/month_num={month.month}")
+
 
 def sample_extract(sales: DataFrame, folder: str, one_in: int = 100) -> DataFrame:
     """Store a weighted sample that keeps every year and region, for designing dashboards quickly."""

@@ -21,7 +21,7 @@ from starledger.reports.products import DEFAULT_TOP_N
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, TableSpec
 from starledger.sources.deliveries import archived_records, valid
 from starledger.sources.folders import write_dataset
-from starledger.sources.scratch import checkpoint, new_folder
+from starledger.sources.scratch import checkpoint, new_folder, store
 from starledger.sources.tables import read_table, table_path
 from starledger.sources.warehouse import MONTH, Warehouse
 
@@ -123,6 +123,16 @@ def incremental_extract_refresh(spark: SparkSession, data_dir: str, folder: str
     return extract.change_report(touched)
 
 
+def repair_stale_extract(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Build the extract, merge the product revisions, then find and rebuild the months that they made stale."""
+    star, extract = Star.from_folder(spark, data_dir), Extract(spark, folder or new_folder(spark, "extract"))
+    extract.refresh(star)
+    revised = Star.of(star.sales, store(merge_product_revisions(spark, data_dir)), star.customers)
+    stale = extract.stale_months(revised)
+    extract.rebuild_months(revised, stale)
+    return extract.change_report(stale)
+
+
 def sampled_extract(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store and return a weighted one-percent sample of the sales of every year and region."""
     return sample_extract(read_table(spark, data_dir, SALES.name), folder or new_folder(spark, "sample"))

@@ -40,7 +40,8 @@ _PRODUCT_COLUMNS = """
 """
 _CUSTOMER_COLUMNS = """
     ('customer_id', 1, 'string', 10, true), ('customer_name', 2, 'string', 100, false),
-    ('customer_segment', 3, 'string', 50, false), ('city', 4, 'string', 100, false), ('country', 5, 'string', 100, false)
+    ('customer_segment', 3, 'string', 50, false), ('city', 4, 'string', 100, false),
+    ('country', 5, 'string', 100, false)
 """
 
 CREATE_STAR_SCHEMA_SQL = f"""
@@ -164,3 +165,9 @@ MERGE_PRODUCT_REVISIONS_SQL = f"""
                 ELSE 'unchanged' END AS merge_action
     FROM {LATEST_REVISIONS_SQL} r LEFT JOIN product_master p ON p.product_id = r.product_id
 """
+
+REPAIR_STALE_EXTRACT_SQL = f"""
+    SELECT month_start, count(*) FILTER (merge_action != 'unchanged') > 0 AS is_touched,
+           count(*) AS transactions, {MONEY_SQL}
+    FROM {joined_sql("sales_transactions", f"({MERGE_PRODUCT_REVISIONS_SQL})")} GROUP BY 1
+"""

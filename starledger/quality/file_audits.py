@@ -37,7 +37,9 @@ def json_audit(elements: DataFrame) -> DataFrame:
         F.count_if(unusable_key).alias("unusable_keys"),
         sum(F.count_if(f"{name}_unusable") for name in CUSTOMERS.attributes).alias("unusable_attributes"),
     )
-    verdict = F.expr("CASE WHEN NOT is_readable THEN 'unreadable' WHEN unusable_keys > 0 THEN 'refused' ELSE 'loaded' END")
+    verdict = (
+        F.when(~F.col("is_readable"), "unreadable").when(F.col("unusable_keys") > 0, "refused").otherwise("loaded")
+    )
     rows_loaded = F.when(verdict == "loaded", F.col("element_count") - F.col("missing_keys")).otherwise(0)
     return counts.select(
         "file_name",

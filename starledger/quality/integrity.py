@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import money, order_value
+from starledger.operators.collation import collated
 from starledger.operators.joins import lookup
 from starledger.operators.star import Star
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, TableSpec
@@ -32,6 +33,25 @@ def join_integrity(star: Star) -> DataFrame:
     return verdict(PRODUCTS, "Product").unionByName(verdict(CUSTOMERS, "Customer"))
 
 
+def unknown_key_worklist(star: Star, dimension: TableSpec) -> DataFrame:
+    """What to repair after a failed link: each unknown id, what was sold under it and when.
+
+    ``suggested_key`` is the known id that differs only in case, accents or trailing spaces, if any.
+    Without one, the dimension is probably missing a row.
+    """
+    key, known = dimension.key, star.table(dimension).select(dimension.key)
+    sold = star.sales.groupBy(key).agg(
+        F.count("*").alias("transactions"),
+        money(F.sum(order_value())).alias("gross_sales"),
+        F.min("sale_date").alias("first_sale"),
+        F.max("sale_date").alias("last_sale"),
+    )
+    unknown = sold.join(known, key, "left_anti").withColumnRenamed(key, "key_value")
+    suggestions = known.groupBy(collated(key)).agg(F.min(key).alias("suggested_key"))
+    matched = unknown.join(suggestions, collated("key_value") == collated("suggested_key"), "left")
+    return matched.select(F.lit(key).alias("key_column"), *unknown.columns, "suggested_key")
+
+
 def double_booked_sales(sales: DataFrame) -> DataFrame:
     """Groups of sales that are equal in everything but their id, with the revenue counted in excess."""
     groups = sales.groupBy(*SALES.attributes).agg(

@@ -78,6 +78,12 @@ def join_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.join_integrity(Star.from_folder(spark, data_dir))
 
 
+def unknown_key_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unknown product and customer id, with the sales that hang on it and the id probably meant."""
+    star = Star.from_folder(spark, data_dir)
+    return integrity.unknown_key_worklist(star, PRODUCTS).unionByName(integrity.unknown_key_worklist(star, CUSTOMERS))
+
+
 def double_booked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that may have been entered more than once under different ids."""
     return integrity.double_booked_sales(read_table(spark, data_dir, SALES.name))

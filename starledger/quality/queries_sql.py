@@ -55,7 +55,8 @@ TRANSACTION_PROFILE_SQL = """
 
 PRODUCT_PROFILE_SQL = """
     SELECT count(*) AS total_products, count(DISTINCT product_category) AS categories,
-           count(DISTINCT product_subcategory) AS subcategories, min(cost_price) AS min_cost, max(cost_price) AS max_cost
+           count(DISTINCT product_subcategory) AS subcategories,
+           min(cost_price) AS min_cost, max(cost_price) AS max_cost
     FROM product_master
 """
 
@@ -119,6 +120,16 @@ JOIN_INTEGRITY_SQL = f"""
                  ('Customer', (SELECT count(*) FROM ({ORPHAN_CUSTOMER_SALES_SQL})))) links(noun, orphan_count)
 """
 
+UNKNOWN_KEY_WORKLIST_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS key_column, sold_{key} AS key_value, count(*) AS transactions, sum(gross_sales) AS gross_sales,
+           min(sale_date) AS first_sale, max(sale_date) AS last_sale, any_value(m.{key}) AS suggested_key
+    FROM {JOINED_SALES_SQL} s LEFT JOIN {_best_matches(dimension, key)} m ON spelling = sold_{key}
+    WHERE s.{key} IS NULL GROUP BY 2
+    """
+    for dimension, key in [("product_master", "product_id"), ("customer_demographics", "customer_id")]
+)
+
 DOUBLE_BOOKED_SALES_SQL = """
     SELECT min(transaction_id) AS first_transaction_id, max(transaction_id) AS last_transaction_id,
            product_id, customer_id, sale_date, quantity, unit_price, region, sales_channel, count(*) AS bookings,
@@ -143,7 +154,8 @@ PRICE_OUTLIER_SCREEN_SQL = """
     )
     SELECT transaction_id, product_id, unit_price, round_no, typical_price
     FROM passes
-    JOIN (SELECT product_id, avg(unit_price) AS typical_price FROM passes WHERE NOT goes_on GROUP BY 1) USING (product_id)
+    JOIN (SELECT product_id, avg(unit_price) AS typical_price FROM passes WHERE NOT goes_on GROUP BY 1)
+    USING (product_id)
     WHERE is_extreme
 """
 
@@ -223,7 +235,8 @@ SHRED_CUSTOMERS_LENIENT_SQL = f"""
 
 CUSTOMER_JSON_AUDIT_SQL = f"""
     SELECT file_name,
-           CASE WHEN NOT is_readable THEN 'unreadable' WHEN unusable_keys > 0 THEN 'refused' ELSE 'loaded' END AS verdict,
+           CASE WHEN NOT is_readable THEN 'unreadable' WHEN unusable_keys > 0 THEN 'refused'
+                ELSE 'loaded' END AS verdict,
            element_count, missing_keys, unusable_keys, unusable_attributes,
            if(verdict = 'loaded', element_count - missing_keys, 0) AS rows_loaded
     FROM (
@@ -238,7 +251,8 @@ CUSTOMER_JSON_AUDIT_SQL = f"""
 
 CUSTOMER_RELOAD_DIFF_SQL = f"""
     WITH incoming AS (
-        SELECT *, count(*) OVER (PARTITION BY customer_id) AS versions FROM (SELECT DISTINCT * FROM {VALID_CUSTOMERS_SQL})
+        SELECT *, count(*) OVER (PARTITION BY customer_id) AS versions
+        FROM (SELECT DISTINCT * FROM {VALID_CUSTOMERS_SQL})
     ), compared AS (
         SELECT coalesce(s.customer_id, i.customer_id) AS customer_id,
                concat_ws(',', if(s.customer_name IS DISTINCT FROM i.customer_name, 'customer_name', NULL),

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import GRANULARITIES, date_part
-from starledger.functions.measures import REVENUE, add_up, growth_pct, money_or_zero, ratio
+from starledger.functions.measures import REVENUE, add_up, growth_pct, money_or_zero, ratio, rounded_quotient
 from starledger.operators.periods import to_periods, with_growth, with_total
 from starledger.operators.star import SalesSource
-from starledger.sources.scratch import checkpoint
+from starledger.sources.scratch import checkpoint, store
 
 
 def period_growth(source: SalesSource, by: str = "region", granularities: Sequence[str] = GRANULARITIES) -> DataFrame:
@@ -42,12 +42,8 @@ def kpi_delta(
 
 def same_month_last_year(source: SalesSource, by: str = "product_category") -> DataFrame:
     """Each month's sales and year to date beside the same figures twelve months earlier."""
-    # Each month also appears a year later, so last year's running sum counts months that are empty this year.
-    appearances = source.totals([by, "month_start"], REVENUE).withColumn("years_on", F.explode(F.lit([0, 1])))
-    paired = appearances.groupBy(by, F.add_months("month_start", F.col("years_on") * 12).alias("month_start")).agg(
-        F.sum(F.when(F.col("years_on") == 0, F.col("gross_sales"))).alias("gross_sales"),
-        F.sum(F.when(F.col("years_on") == 1, F.col("gross_sales"))).alias("previous_sales"),
-    )
+    months = source.totals([by, "month_start"], REVENUE)
+    paired = _beside_a_year_before(months, [by], "add_months(month_start, 12 * years_on) AS month_start")
     since_january = Window.partitionBy(by, F.year("month_start")).orderBy("month_start")
     return paired.select(
         "*",
@@ -57,6 +53,37 @@ def same_month_last_year(source: SalesSource, by: str = "product_category") -> D
     ).where(F.col("gross_sales").isNotNull())
 
 
+def growth_bridge(source: SalesSource, by: str = "product_category") -> DataFrame:
+    """Each year's change in sales split by cause. The four effects add up exactly to the change.
+
+    A product sold in only one of the two years is ``gained`` or ``lost``. For the others, the
+    ``volume_effect`` is the change in units at last year's average price and the ``price_effect``
+    is the rest. There is one row per value of ``by`` and year, from the table's second year on.
+    """
+    yearly = store(source.totals([by, "sold_product_id", "sale_year"], ("units", "gross_sales")))
+    first_year, last_year = (yearly.agg(end("sale_year")).scalar() for end in (F.min, F.max))
+    paired = _beside_a_year_before(yearly, [by, "sold_product_id"], "sale_year + years_on AS sale_year")
+
+    now, before = F.col("gross_sales"), F.col("previous_sales")
+    added_units = (F.col("units") - F.col("previous_units")).cast("decimal(19,0)")
+    at_old_price = rounded_quotient(added_units * before, "previous_units", places=2)
+    # If last year's returns cancelled its units there is no old price, and all of the change counts as volume.
+    volume = F.coalesce(at_old_price, now - before)
+    effects = {
+        "previous_sales": before,
+        "volume_effect": volume,
+        "price_effect": now - before - volume,
+        "gained_products": F.when(before.isNull(), now),
+        "lost_products": F.when(now.isNull(), -before),
+        "gross_sales": now,
+    }
+    return (
+        paired.where((F.col("sale_year") > first_year) & (F.col("sale_year") <= last_year))
+        .groupBy(by, "sale_year")
+        .agg(*[money_or_zero(F.sum(effect)).alias(name) for name, effect in effects.items()])
+    )
+
+
 def weekday_month_pattern(source: SalesSource) -> DataFrame:
     """Average daily sales per month of the year and weekday. Days without sales count as days."""
     measures = ("transactions", "gross_sales")
@@ -71,3 +98,18 @@ def weekday_month_pattern(source: SalesSource) -> DataFrame:
         .withColumn("gross_sales", money_or_zero("gross_sales"))
         .withColumn("avg_daily_sales", ratio("gross_sales", "calendar_days"))
     )
+
+
+def _beside_a_year_before(periods: DataFrame, keys: Sequence[str], moved_period: str) -> DataFrame:
+    """Each period's sums beside those of a year before. Either side is null where it has no sales.
+
+    Every row appears as it is and once more ``years_on`` = 1, which ``moved_period`` turns into its period.
+    """
+    pairs = {"gross_sales": "previous_sales", "units": "previous_units"}
+    sums = [
+        F.expr(f"sum({measure}) FILTER (WHERE years_on = {years_on}) AS {name}")
+        for measure in pairs
+        if measure in periods.columns
+        for years_on, name in enumerate([measure, pairs[measure]])
+    ]
+    return periods.withColumn("years_on", F.explode(F.lit([0, 1]))).groupBy(*keys, F.expr(moved_period)).agg(*sums)

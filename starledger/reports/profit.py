@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from starledger.schema import PRODUCTS
 
 TOTAL_LABEL = "GRAND TOTAL"
 
+_RETURN_GROUPS = ("sale_year", "sales_channel", "product_category")
+
 
 def region_profit_with_total(source: SalesSource) -> DataFrame:
     """Regions by falling profit, then a total row whose margin comes from its own sums.
@@ -57,6 +61,22 @@ def missing_cost_exposure(source: SalesSource) -> DataFrame:
     )
 
 
+def return_rates(source: SalesSource, by: Sequence[str] = _RETURN_GROUPS) -> DataFrame:
+    """Sales and returns apart, since every other report nets them, and the profit that the returns took back."""
+    return (
+        source.facts([*by, "quantity"], HEADLINE)
+        .groupBy(*by)
+        .agg(
+            *add_up(["transactions"]),
+            F.expr("sum(if(quantity < 0, transactions, 0))").alias("return_count"),
+            money(F.expr("sum(if(quantity < 0, 0, gross_sales))")).alias("sold_value"),
+            money(F.expr("sum(if(quantity < 0, -gross_sales, 0))")).alias("returned_value"),
+            money(F.expr("sum(if(quantity < 0, -profit, 0))")).alias("profit_returned"),
+        )
+        .withColumn("return_rate_pct", percent("returned_value", "sold_value"))
+    )
+
+
 def cost_restatement(star: Star, revisions: DataFrame) -> DataFrame:
     """How past profit per year and region would change if the revisions were merged.
 

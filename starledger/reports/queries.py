@@ -42,6 +42,11 @@ def missing_cost_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit.missing_cost_exposure(Star.from_folder(spark, data_dir))
 
 
+def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what is sold comes back, per year, channel and category."""
+    return profit.return_rates(Star.from_folder(spark, data_dir))
+
+
 def cost_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the pending cost revisions would restate past profit, per year and region."""
     return profit.cost_restatement(Star.from_folder(spark, data_dir), read_table(spark, data_dir, "product_revisions"))
@@ -103,6 +108,11 @@ def same_month_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.same_month_last_year(Star.from_folder(spark, data_dir))
 
 
+def sales_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in sales, split into volume, price, gained and lost products."""
+    return growth.growth_bridge(Star.from_folder(spark, data_dir))
+
+
 def weekday_month_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average daily sales by month and day of the week."""
     return growth.weekday_month_pattern(Star.from_folder(spark, data_dir))
@@ -168,7 +178,8 @@ def saved_view_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store a sketch per year and region, and estimate distinct customers and products from those alone."""
     summaries = sketches.buyer_sketches(Star.from_folder(spark, data_dir).sales)
-    return sketches.distinct_buyers(write_dataset(summaries, folder or new_folder(spark, "summaries"), "buyer_sketches"))
+    stored = write_dataset(summaries, folder or new_folder(spark, "summaries"), "buyer_sketches")
+    return sketches.distinct_buyers(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,16 @@ MISSING_COST_EXPOSURE_SQL = f"""
     FROM {JOINED_SALES_SQL} GROUP BY 1, 2
 """
 
+RETURN_RATES_SQL = f"""
+    SELECT sale_year, sales_channel, product_category, count(*) AS transactions,
+           count(*) FILTER (quantity < 0) AS return_count,
+           coalesce(sum(gross_sales) FILTER (quantity > 0), 0) AS sold_value,
+           coalesce(-sum(gross_sales) FILTER (quantity < 0), 0) AS returned_value,
+           coalesce(-sum(profit) FILTER (quantity < 0), 0) AS profit_returned,
+           {percent_sql("returned_value", "sold_value")} AS return_rate_pct
+    FROM {JOINED_SALES_SQL} GROUP BY 1, 2, 3
+"""
+
 COST_RESTATEMENT_SQL = f"""
     SELECT sale_year, region, count(*) FILTER (unit_cost != new_cost) AS restated_transactions,
            sum(profit) AS profit_before, sum(quantity * (unit_price - new_cost)) AS profit_after,
@@ -144,6 +154,27 @@ SAME_MONTH_LAST_YEAR_SQL = f"""
     )
 """
 
+SALES_GROWTH_BRIDGE_SQL = f"""
+    WITH yearly AS (
+        SELECT sold_product_id, product_category, sale_year, sum(quantity) AS units, sum(gross_sales) AS sales
+        FROM {JOINED_SALES_SQL} GROUP BY 1, 2, 3
+    ), paired AS (
+        SELECT coalesce(n.product_category, b.product_category) AS product_category,
+               coalesce(n.sale_year, b.sale_year + 1) AS sale_year, n.sales AS now, b.sales AS before,
+               (n.units - b.units) * (100 * b.sales)::HUGEINT AS moved,
+               sign(moved) * sign(b.units) * ((2 * abs(moved) + abs(b.units)) // nullif(2 * abs(b.units), 0)) AS cents,
+               coalesce(cents::DECIMAL(35, 0) * 0.01, now - before) AS volume
+        FROM yearly n FULL JOIN yearly b ON b.sold_product_id = n.sold_product_id AND b.sale_year + 1 = n.sale_year
+    )
+    SELECT product_category, sale_year, coalesce(sum(before), 0) AS previous_sales,
+           coalesce(sum(volume), 0) AS volume_effect, coalesce(sum(now - before - volume), 0) AS price_effect,
+           coalesce(sum(now) FILTER (before IS NULL), 0) AS gained_products,
+           coalesce(-sum(before) FILTER (now IS NULL), 0) AS lost_products, coalesce(sum(now), 0) AS gross_sales
+    FROM paired
+    WHERE sale_year > (SELECT min(sale_year) FROM yearly) AND sale_year <= (SELECT max(sale_year) FROM yearly)
+    GROUP BY 1, 2
+"""
+
 WEEKDAY_MONTH_PATTERN_SQL = f"""
     SELECT month(day)::INT AS month_num, monthname(day) AS month_name, dayname(day) AS day_of_week,
            count(DISTINCT day) AS calendar_days, count(transaction_id) AS transactions,
@@ -231,7 +262,8 @@ CUSTOMER_COHORTS_SQL = f"""
            count(DISTINCT sold_customer_id) AS active_customers,
            100 * active_customers / cohort_size AS retention_pct, sum(gross_sales) AS gross_sales
     FROM sales
-    JOIN (SELECT cohort_start, count(DISTINCT sold_customer_id) AS cohort_size FROM sales GROUP BY 1) USING (cohort_start)
+    JOIN (SELECT cohort_start, count(DISTINCT sold_customer_id) AS cohort_size FROM sales GROUP BY 1)
+    USING (cohort_start)
     GROUP BY 1, 2, 3
 """
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import date_part
 from starledger.functions.measures import avg_order_value, order_value
 from starledger.schema import ROW_MONEY
+from starledger.sources.scratch import checkpoint
 
 # 2^14 registers: 16 KiB per sketch at most, and a standard error of about 0.8%.
 _HLL_BITS = 14
@@ -16,6 +17,9 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# The quantile sketch holds doubles, which keep every cent of an amount below this.
+_EXACT_IN_A_DOUBLE = 10**13
+
 # With this many counters, a count is too high by less than 0.03% of all rows.
 _TRACKED_KEYS = 10_000
 _MERGE_GROUPS = 256
@@ -46,18 +50,17 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
 def order_value_quantiles(sales: DataFrame) -> DataFrame:
     """The exact average order value beside its approximate median and upper percentiles, per channel and overall."""
-    groups = (
-        sales.select("sales_channel", order_value().cast(ROW_MONEY).alias("order_value"))
-        .rollup("sales_channel")
-        .agg(
-            (F.grouping("sales_channel") == 1).alias("is_total"),
-            F.count("*").alias("transactions"),
-            F.sum("order_value").alias("gross_sales"),
-            F.percentile_approx("order_value", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
-        )
+    orders = sales.select("sales_channel", order_value().cast(ROW_MONEY).alias("order_value"))
+    groups = orders.rollup("sales_channel").agg(
+        (F.grouping("sales_channel") == 1).alias("is_total"),
+        F.count("*").alias("transactions"),
+        F.sum("order_value").alias("gross_sales"),
+        F.percentile_approx("order_value", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
     )
     quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES)]
-    return groups.select("is_total", "sales_channel", "transactions", avg_order_value(), *quantiles)
+    estimates = checkpoint(groups.select("is_total", "sales_channel", "transactions", avg_order_value(), *quantiles))
+    blurred = estimates.where(" OR ".join(f"abs({name}) >= {_EXACT_IN_A_DOUBLE}" for name in _QUANTILES))
+    return estimates if blurred.isEmpty() else _with_lost_digits(estimates, orders)
 
 
 def frequent_keys(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -83,3 +86,18 @@ def frequent_keys(sales: DataFrame, min_share: float = 0.005) -> DataFrame:
         .where(F.col("count") >= cut_off * F.col("total_transactions"))
         .selectExpr("key_column", "item AS key_value", "count AS approx_transactions", "total_transactions")
     )
+
+
+def _with_lost_digits(estimates: DataFrame, orders: DataFrame) -> DataFrame:
+    """Replace each quantile that was too large for a double by the group's order value that it stands for."""
+    originals = (
+        orders.where(F.abs("order_value") >= _EXACT_IN_A_DOUBLE)
+        .withColumn("is_total", F.explode(F.lit([False, True])))
+        .groupBy(F.expr("struct(is_total, if(is_total, NULL, sales_channel) AS channel, double(order_value)) AS seen"))
+        .agg(F.min("order_value").alias("original"))
+    )
+    for name in _QUANTILES:
+        matches = F.expr(f"seen = struct(is_total, sales_channel AS channel, double({name}))")
+        restored = estimates.join(originals, matches, "left").withColumn(name, F.coalesce("original", name))
+        estimates = restored.drop("seen", "original")
+    return estimates

@@ -23,7 +23,8 @@ SALE_RECORDS_SQL = f"""(
            if(regexp_full_match(f[5], {_WHOLE}), try_cast(f[5] AS INT), NULL) AS quantity,
            {_price("f[6]")} AS unit_price, f[7] AS region, f[8] AS sales_channel,
            if(len(f) != 8, ['*:field_count'], list_filter([
-               'transaction_id:' || CASE WHEN f[1] IS NULL THEN 'required' WHEN transaction_id IS NULL THEN 'integer' END,
+               'transaction_id:' || CASE WHEN f[1] IS NULL THEN 'required'
+                                         WHEN transaction_id IS NULL THEN 'integer' END,
                'product_id:' || CASE WHEN f[2] IS NULL THEN 'required' WHEN length(f[2]) > 10 THEN 'width' END,
                'customer_id:' || CASE WHEN f[3] IS NULL THEN 'required' WHEN length(f[3]) > 10 THEN 'width' END,
                'sale_date:' || CASE WHEN f[4] IS NULL THEN 'required' WHEN sale_date IS NULL THEN 'date' END,

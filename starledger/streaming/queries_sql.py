@@ -16,7 +16,9 @@ STREAM_ENRICH_SALES_SQL = f"""
     FROM {joined_sql("transaction_feed")}
 """
 
-STREAM_MONTHLY_KPIS_SQL = f"SELECT month_start, region, {HEADLINE_SQL} FROM {joined_sql(LATEST_CHANGES_SQL)} GROUP BY 1, 2"
+STREAM_MONTHLY_KPIS_SQL = f"""
+    SELECT month_start, region, {HEADLINE_SQL} FROM {joined_sql(LATEST_CHANGES_SQL)} GROUP BY 1, 2
+"""
 
 STREAM_TOP_PRODUCTS_SQL = f"""
     SELECT sales_channel, product_id, sum(gross_sales) AS gross_sales,

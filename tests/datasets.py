@@ -149,7 +149,7 @@ AWKWARD = {
         ("two arrays.json", json.dumps([_customer("X6")]) + ",[]"),
         ("closed twice.json", json.dumps([_customer("X7")]) + "]"),
         ("single quotes.json", "[{'CustomerID': 'X8'}]"),
-        ("bad keys é.json", json.dumps([_customer({"id": 1}), _customer(["C1"]), _customer("x" * 11), _customer("K1")])),
+        ("bad keys é.json", json.dumps([_customer(key) for key in ({"id": 1}, ["C1"], "x" * 11, "K1")])),
         (
             "mixed.json",
             json.dumps(
