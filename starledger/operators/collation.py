@@ -25,9 +25,6 @@ def misspellings(sales: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     sold = sales.select(F.col(key).alias("spelling")).distinct()
     unknown = sold.join(dimension, F.col("spelling") == F.col(key), "left_anti")
     match = F.struct(key, *[name for name in dimension.columns if name != key])
-    return (
-        unknown.join(dimension, collated("spelling") == collated(key))
-        .groupBy("spelling")
-        .agg(F.min(match).alias("match"))
-        .select("spelling", "match.*")
-    )
+    is_alike = collated("spelling") == collated(key)
+    best = dimension.join(unknown, is_alike, "left_semi").groupBy(collated(key)).agg(F.min(match).alias("match"))
+    return unknown.join(best.select("match.*"), is_alike)

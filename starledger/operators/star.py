@@ -34,7 +34,9 @@ _DIMENSION_COLUMNS = frozenset(PRODUCTS.column_names + CUSTOMERS.column_names)
 _SUMMED_PER_PRODUCT = frozenset({"sold_product_id", *SALE_MEASURES})
 
 # Grouping by one of these leaves a best-selling product with an unbounded number of rows.
-_FINE_ATTRIBUTES = frozenset({"transaction_id", "unit_price", "sold_customer_id", "customer_id", "customer_name"})
+_FINE_ATTRIBUTES = frozenset(
+    {"transaction_id", "quantity", "unit_price", "sold_customer_id", "customer_id", "customer_name"}
+)
 
 
 class SalesSource(ABC):
@@ -141,7 +143,7 @@ class Star(SalesSource):
         needed = {*columns, *(column for column, _ in self.selections if column in _DIMENSION_COLUMNS)}
         cost_measures = [f"{formula} AS {name}" for name, formula in COST_MEASURES.items() if name in needed]
         if cost_measures:
-            needed.add("cost_price")
+            needed |= {"cost_price", *SALE_MEASURES}
 
         rows = sales = self._own_columns(needed)
         if not needed.isdisjoint(CUSTOMERS.column_names):
@@ -149,10 +151,10 @@ class Star(SalesSource):
         if not needed.isdisjoint(PRODUCTS.column_names):
             products = self._dimension(PRODUCTS, needed)
             grain = [name for name in rows.columns if name in columns and name not in _SUMMED_PER_PRODUCT]
-            if may_sum and (not grain or not fits_broadcast(products)):
+            sums = [F.expr(f"sum({name}) AS {name}") for name in SALE_MEASURES if name in needed]
+            if may_sum and sums and (not grain or not fits_broadcast(products)):
                 # Cost is linear in units, so sums per product can be joined in place of the sales.
-                sums = rows.groupBy("sold_product_id", *grain).agg(*[F.sum(name).alias(name) for name in SALE_MEASURES])
-                rows = sums.join(products, "sold_product_id", "left")
+                rows = rows.groupBy("sold_product_id", *grain).agg(*sums).join(products, "sold_product_id", "left")
             else:
                 rows = lookup(rows, products, "sold_product_id", sample_from=sales)
             rows = self._filtered(rows, PRODUCTS)
@@ -176,7 +178,7 @@ class Star(SalesSource):
         return sales.selectExpr(
             *[f"{name} AS sold_{name}" if name in _DIMENSION_COLUMNS else name for name in stored],
             *[f"{formula} AS {name}" for name, formula in DATE_PARTS.items() if name in needed and name not in stored],
-            *[f"{formula} AS {name}" for name, formula in SALE_MEASURES.items()],
+            *[f"{formula} AS {name}" for name, formula in SALE_MEASURES.items() if name in needed],
         )
 
     def _dimension(self, table: TableSpec, needed: Collection[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starledger.operators.star import Star
 from starledger.schema import CUSTOMER_FILE_FIELDS, CUSTOMERS, WIDE_COLUMNS, WIDE_DDL
 from starledger.sources.csv_files import CSV_DIALECT, CSV_NULLS
-from starledger.sources.folders import replacing_writer
+from starledger.sources.folders import claim_dataset, replacing_writer
 
 # Spark numbers part files with five digits, so with more files their names would sort out of order.
 _MAX_FILES = 100_000
@@ -20,7 +20,8 @@ def export_wide_in_order(star: Star, folder: str) -> DataFrame:
     Returns the exported rows with ``row_no``, their place in the files. It comes from each row's
     index within its file and the sizes of the files before, so no task has to see all rows.
     """
-    spark, path = star.sales.sparkSession, f"{folder}/sales_wide_ordered"
+    spark = star.sales.sparkSession
+    path = claim_dataset(spark, folder, "sales_wide_ordered")
     order = ["sale_date", "transaction_id"]
     file_limit = [_MAX_FILES] if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES else []
     ranges = star.shuffled_rows(lambda rows: rows.repartitionByRange(*file_limit, *order))
@@ -39,7 +40,7 @@ def export_customers_csv(customers: DataFrame, folder: str) -> DataFrame:
     All text survives, line feeds and outer spaces included, except that empty text and ``\\N``
     are how the dialect spells null.
     """
-    path = f"{folder}/customers_csv"
+    path = claim_dataset(customers.sparkSession, folder, "customers_csv")
     options = {**CSV_DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
     renamed = customers.select(*CUSTOMERS.column_names).toDF(*CUSTOMER_FILE_FIELDS.values())
     replacing_writer(renamed.hint("rebalance")).options(**options).csv(path)

@@ -17,11 +17,12 @@ from starledger.operators.keys import latest_versions
 from starledger.operators.sampling import stratified_sample
 from starledger.operators.star import Star, Summary
 from starledger.schema import SALES, WIDE_COLUMNS, WIDE_DDL
-from starledger.sources.folders import replacing_writer, write_dataset
+from starledger.sources.folders import claim_dataset, replacing_writer, write_dataset
 from starledger.sources.scratch import Staging
 from starledger.sources.tables import small_table
 from starledger.sources.warehouse import MONTH
 
+_NAME = "sales_wide"
 _PARTITIONS = ["sale_year", "month_num"]
 _MONTH_START = "make_date(sale_year, month_num, 1)"
 
@@ -34,10 +35,10 @@ class Extract:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.path = f"{folder}/sales_wide"
+        self.folder = folder
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(WIDE_DDL).parquet(self.path).select(*WIDE_COLUMNS)
+        return self.spark.read.schema(WIDE_DDL).parquet(f"{self.folder}/{_NAME}").select(*WIDE_COLUMNS)
 
     def source(self) -> Summary:
         """The extract as a source for reports. It does not know the ids of orphaned sales."""
@@ -45,7 +46,8 @@ class Extract:
 
     def refresh(self, star: Star) -> None:
         """Rebuild the extract from the star, leaving nothing of an earlier one."""
-        replacing_writer(star.shuffled_rows(_by_month)).parquet(self.path, partitionBy=_PARTITIONS)
+        path = claim_dataset(self.spark, self.folder, _NAME)
+        replacing_writer(star.shuffled_rows(_by_month)).parquet(path, partitionBy=_PARTITIONS)
 
     def apply_changes(self, star: Star, feed: DataFrame) -> list[date]:
         """Bring in the latest version of each sale in the feed, and return the months that this touches.
@@ -109,12 +111,13 @@ class Extract:
         )
 
     def _replace_months(self, rows: DataFrame, emptied: Collection[date]) -> None:
+        path = claim_dataset(self.spark, self.folder, _NAME)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, partitionBy=_PARTITIONS)
+        writer.parquet(path, partitionBy=_PARTITIONS)
         # A dynamic overwrite replaces only the months for which it has rows.
         for month in emptied:
             nothing = rows.drop(*_PARTITIONS).limit(0)
-            replacing_writer(nothing).parquet(f"{self.path}/sale_year={month.year}/month_num={month.month}")
+            replacing_writer(nothing).parquet(f"{path}/sale_year={month.year}/month_num={month.month}")
 
 
 def sample_extract(sales: DataFrame, folder: str, one_in: int = 100) -> DataFrame:

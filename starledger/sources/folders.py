@@ -57,6 +57,21 @@ def list_deliveries(spark: SparkSession, folder: str, only_empty: bool = False)
     return small_table(spark, [(name,) for name in names if not name.startswith(("_", "."))], "file_name string")
 
 
+def claim_dataset(spark: SparkSession, folder: str, name: str) -> str:
+    """The path at which a job may write and rewrite its dataset ``name`` inside ``folder``.
+
+    A marker file beside the dataset records the claim. Something of that name without a marker
+    belongs to someone else and is never replaced.
+    """
+    path = f"{folder}/{name}"
+    file_system, marker = hadoop_path(spark, f"{folder}/_{name}.starledger")
+    if not file_system.exists(marker):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by starledger; choose another folder")
+        file_system.create(marker).close()
+    return path
+
+
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces a whole dataset, whatever the session's partition overwrite mode."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -67,7 +82,7 @@ def write_dataset(rows: DataFrame, folder: str, name: str, partition_by: Sequenc
 
     An earlier dataset of that name is replaced. Nothing else in the folder is touched.
     """
-    path = f"{folder}/{name}"
+    path = claim_dataset(rows.sparkSession, folder, name)
     replacing_writer(rows).parquet(path, partitionBy=list(partition_by) or None)
     log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -26,6 +26,9 @@ from starledger.sources.scratch import new_folder
 LOAD = "load_id"
 MONTH = "month_start"
 
+# Only under a partition filter does Spark size a table by its files, which lets small ones be broadcast.
+_ALL_PARTITIONS = f"{LOAD} IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -58,7 +61,7 @@ class Warehouse:
 
     def current(self, table: TableSpec) -> Version:
         definition = describe(self.spark, self.published_name(table))["view_text"]
-        return Version(table, definition.split()[-1])
+        return Version(table, re.search(r"FROM (\S+)", definition)[1])
 
     def read(self, table: TableSpec) -> DataFrame:
         """The declared columns of the version that is published now."""
@@ -66,7 +69,7 @@ class Warehouse:
 
     def read_stored(self, table: TableSpec) -> DataFrame:
         """Like ``read``, plus the month partition and the version column where the table has them."""
-        return self.spark.table(self.current(table).name).drop(LOAD)
+        return self.spark.table(self.current(table).name).where(_ALL_PARTITIONS).drop(LOAD)
 
     def partitions(self, version: Version) -> list[str]:
         """The folders of a version, like ``load_id=.../month_start=2024-01-01``."""
@@ -171,8 +174,8 @@ class Warehouse:
     def _point_view_at(self, version: Version) -> None:
         table = version.table
         verb = "ALTER" if self.has(table) else "CREATE"
-        columns = ", ".join(table.column_names)
-        self.spark.sql(f"{verb} VIEW {self.published_name(table)} AS SELECT {columns} FROM {version.name}")
+        rows = f"SELECT {', '.join(table.column_names)} FROM {version.name} WHERE {_ALL_PARTITIONS}"
+        self.spark.sql(f"{verb} VIEW {self.published_name(table)} AS {rows}")
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starledger.session import session_settings
-from starledger.sources.folders import exists, partition_values, replacing_writer
+from starledger.sources.folders import claim_dataset, exists, partition_values, replacing_writer
 from starledger.sources.tables import small_table
 
 # No row is too late to count, so state is never dropped and must not have to fit in memory.
@@ -31,11 +32,13 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A streaming job that keeps its checkpoint and outputs in one folder, and resumes from there."""
+    """A streaming job that keeps its checkpoint and outputs in ``<folder>/<name>``, and resumes from there."""
+
+    name: str
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.path = claim_dataset(spark, folder, self.name)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark's own streaming operators do."""
@@ -54,7 +57,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self.write_batch).trigger(**trigger)
         with session_settings(self.spark, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+            return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""
@@ -62,44 +65,71 @@ class StreamJob(ABC):
         return self.result()
 
 
+class _NumberedFolders:
+    """Parquet folders ``<prefix><number>`` with one declared schema."""
+
+    def __init__(self, spark: SparkSession, prefix: str, ddl: str):
+        self._spark, self._prefix, self._ddl = spark, prefix, ddl
+
+    def write(self, rows: DataFrame, number: int) -> DataFrame:
+        """Replace one folder, and return its rows as stored."""
+        fields = StructType.fromDDL(self._ddl)
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields]
+        replacing_writer(rows.selectExpr(*typed)).parquet(f"{self._prefix}{number}")
+        return self.read([number])
+
+    def read(self, numbers: Sequence[int]) -> DataFrame:
+        if not numbers:
+            return small_table(self._spark, [], self._ddl)
+        return self._spark.read.schema(self._ddl).parquet(*[f"{self._prefix}{number}" for number in numbers])
+
+
 class BatchTable:
-    """A Parquet table with one ``batch_id=`` folder per micro-batch."""
+    """An output with one ``batch_id=`` folder per micro-batch."""
 
     def __init__(self, spark: SparkSession, path: str, ddl: str):
-        self._spark, self._path, self._ddl = spark, path, ddl
-        self._schema = StructType.fromDDL(ddl)
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows in place of any earlier attempt at it, and return them as stored."""
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self._schema]
-        replacing_writer(rows.selectExpr(*typed)).parquet(self._folder(batch_id))
-        return self.read_batch(batch_id)
+        self._spark, self._path = spark, path
+        self._batches = _NumberedFolders(spark, f"{path}/batch_id=", ddl)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._read([batch_id])
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, in place of any earlier attempt at that batch."""
+        self._batches.write(rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all completely written batches, or of those before a given one."""
-        return self._read([batch_id for batch_id in self._complete() if before is None or batch_id < before])
+    def read(self) -> DataFrame:
+        """The rows of all completely written batches."""
+        return self._batches.read(self._complete())
 
     def read_latest(self) -> DataFrame:
         """The rows of the last completely written batch."""
-        return self._read(self._complete()[-1:])
+        return self._batches.read(self._complete()[-1:])
 
     def _complete(self) -> list[int]:
         batch_ids = sorted(map(int, partition_values(self._spark, self._path, "batch_id")))
         # Batches are written one after another, so only the last can be unfinished.
-        if batch_ids and not exists(self._spark, f"{self._folder(batch_ids[-1])}/_SUCCESS"):
+        if batch_ids and not exists(self._spark, f"{self._path}/batch_id={batch_ids[-1]}/_SUCCESS"):
             batch_ids.pop()
         return batch_ids
 
-    def _read(self, batch_ids: Sequence[int]) -> DataFrame:
-        if not batch_ids:
-            return small_table(self._spark, [], self._ddl)
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder, batch_ids))
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self._path}/batch_id={batch_id}"
+class Journal:
+    """Rows that every later micro-batch may need, kept in few folders however long the stream runs.
+
+    The folders work like the digits of a binary counter: level k holds 2^k batches, and a batch
+    takes the full levels below the first free one along into that one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str):
+        self._levels = _NumberedFolders(spark, f"{path}/level_", f"{ddl}, batch_id bigint")
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        return self._levels.read([level for level in range(batch_id.bit_length()) if batch_id >> level & 1])
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch's rows, and return them as stored."""
+        free = next(level for level in count() if not batch_id >> level & 1)
+        merged = rows.withColumn("batch_id", F.lit(batch_id)).unionByName(self._levels.read(range(free)))
+        return self._levels.write(merged.hint("rebalance") if free else merged, free).where(f"batch_id = {batch_id}")
 
 
 class RunningTotals:
@@ -109,16 +139,17 @@ class RunningTotals:
     """
 
     def __init__(self, spark: SparkSession, path: str, groups_ddl: str, sums_ddl: str):
-        self._copies = BatchTable(spark, path, f"{groups_ddl}, {sums_ddl}")
+        self._copies = _NumberedFolders(spark, f"{path}/copy_", f"{groups_ddl}, {sums_ddl}")
         self._groups = StructType.fromDDL(groups_ddl).names
         self._sums = StructType.fromDDL(sums_ddl).names
 
     def add(self, amounts: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's amounts, which may be negative. Groups whose sums all come to 0 vanish."""
+        """Add a batch's amounts, which may be negative or null. Groups whose sums all come to 0 vanish."""
         amounts = amounts.select(*self._groups, *self._sums)
         if batch_id > 0:
-            amounts = amounts.unionByName(self._copies.read_batch((batch_id - 1) % 2))
-        totals = amounts.groupBy(*self._groups).agg(*[F.sum(name).alias(name) for name in self._sums])
+            amounts = amounts.unionByName(self._copies.read([(batch_id - 1) % 2]))
+        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self._sums]
+        totals = amounts.groupBy(*self._groups).agg(*sums)
         return self._copies.write(totals.where(" OR ".join(f"{name} != 0" for name in self._sums)), batch_id % 2)
 
 

@@ -7,6 +7,10 @@ their size can be checked and frequent keys can be spread out.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,22 +24,40 @@ _LOGGED = (
     *("product_id", "product_category", "customer_id", "customer_segment"),
     *("gross_sales", "profit"),
 )
+_CHECKED = ("transaction_id", "sale_date", "product_id", "customer_id")
 _HEALTH_COUNTS = (
     "deliveries bigint, change_count bigint, backdated bigint, orphan_products bigint, orphan_customers bigint"
 )
 
 
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each change of a stream once.
+
+    Spark's streaming deduplication shuffles every copy, so a sender stuck in a retry loop would
+    flood one task. Copies within each Arrow batch are therefore dropped before the shuffle.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["change_id"]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates(["change_id"])
+
+
 class EnrichedChangeLog(StreamJob):
     """Appends every change, with its product, customer and money, to a log. All versions of a sale stay."""
 
+    name = "enriched_changes"
+
     def __init__(self, spark: SparkSession, folder: str, dimensions: Star):
         super().__init__(spark, folder)
         self._dimensions = dimensions
         ddl = ", ".join(["change_id bigint", *(f"{name} {WIDE_TYPES[name]}" for name in _LOGGED)])
-        self._log = BatchTable(spark, f"{folder}/change_log", ddl)
+        self._log = BatchTable(spark, f"{self.path}/change_log", ddl)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["change_id"])
+        return first_deliveries(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as changes:
@@ -48,30 +70,32 @@ class EnrichedChangeLog(StreamJob):
 class FeedHealth(StreamJob):
     """Keeps the feed's volume and orphan counts per UTC day. A failing day is reported and stops nothing."""
 
+    name = "feed_health"
+
     def __init__(self, spark: SparkSession, folder: str, dimensions: Star):
         super().__init__(spark, folder)
         self._dimensions = dimensions
-        self._totals = RunningTotals(spark, f"{folder}/totals", "change_day date", _HEALTH_COUNTS)
-        self._report = BatchTable(spark, f"{folder}/health", f"change_day date, {_HEALTH_COUNTS}, check_result string")
+        self._totals = RunningTotals(spark, f"{self.path}/totals", "change_day date", _HEALTH_COUNTS)
+        report_ddl = f"change_day date, {_HEALTH_COUNTS}, check_result string"
+        self._report = BatchTable(spark, f"{self.path}/health", report_ddl)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        deliveries = stream.withColumn("is_change", F.lit(False))
-        return deliveries.unionByName(stream.dropDuplicates(["change_id"]).withColumn("is_change", F.lit(True)))
+        """Each change once, and for each delivery a row with nothing but its time."""
+        both = first_deliveries(stream).unionByName(stream.select("changed_at"), allowMissingColumns=True)
+        return both.select(utc_date("changed_at").alias("change_day"), *_CHECKED)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as arrived:
-            matched = self._dimensions.with_sales(arrived).rows(
-                ["is_change", "changed_at", "sale_date", "product_id", "customer_id"]
-            )
-            counts = matched.withColumn("change_day", utc_date("changed_at")).selectExpr(
+            deliveries = arrived.where("transaction_id IS NULL").selectExpr("change_day", "1 AS deliveries")
+            changes = self._dimensions.with_sales(arrived.where("transaction_id IS NOT NULL"))
+            findings = changes.rows(["change_day", *_CHECKED]).selectExpr(
                 "change_day",
-                "bigint(NOT is_change) AS deliveries",
-                "bigint(is_change) AS change_count",
-                "bigint(is_change AND sale_date < change_day) AS backdated",
-                "bigint(is_change AND product_id IS NULL) AS orphan_products",
-                "bigint(is_change AND customer_id IS NULL) AS orphan_customers",
+                "1 AS change_count",
+                "int(sale_date < change_day) AS backdated",
+                "int(product_id IS NULL) AS orphan_products",
+                "int(customer_id IS NULL) AS orphan_customers",
             )
-            days = self._totals.add(counts, batch_id)
+            days = self._totals.add(findings.unionByName(deliveries, allowMissingColumns=True), batch_id)
         verdict = F.expr("if(orphan_products + orphan_customers = 0, 'PASS', 'FAIL')")
         self._report.write(days.withColumn("check_result", verdict), batch_id)
 

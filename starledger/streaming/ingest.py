@@ -15,10 +15,12 @@ from starledger.streaming.batches import BatchTable, StreamJob, computed_once
 class CsvIngest(StreamJob):
     """Appends each valid record of a stream of CSV lines to ``sales``, and each bad one to ``quarantine``."""
 
+    name = "csv_ingest"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sales = BatchTable(spark, f"{folder}/sales", f"{SALES.ddl}, file_name string")
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", quarantine_of(SALES).ddl)
+        self.sales = BatchTable(spark, f"{self.path}/sales", f"{SALES.ddl}, file_name string")
+        self.quarantine = BatchTable(spark, f"{self.path}/quarantine", quarantine_of(SALES).ddl)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return csv_records(stream, SALES)

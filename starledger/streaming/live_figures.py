@@ -18,7 +18,7 @@ from starledger.operators.ranking import leaders
 from starledger.operators.star import Star
 from starledger.reports.products import DEFAULT_TOP_N, require_top_n
 from starledger.schema import SALES, TOTAL_MONEY, WIDE_TYPES
-from starledger.streaming.batches import BatchTable, RunningTotals, StreamJob, computed_once
+from starledger.streaming.batches import BatchTable, Journal, RunningTotals, StreamJob, computed_once
 
 _TYPES = {
     **WIDE_TYPES,
@@ -46,18 +46,18 @@ class Books:
     ):
         self._dimensions, self._groups, self._measures = dimensions, groups, measures
         self._entry = ["transaction_id", "change_id", *groups, *measures]
-        self._journal = BatchTable(spark, f"{folder}/journal", _ddl(*self._entry, "sign"))
+        self._journal = Journal(spark, f"{folder}/journal", _ddl(*self._entry, "sign"))
         self._totals = RunningTotals(spark, f"{folder}/totals", _ddl(*groups), _ddl(*measures))
 
     def post(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Book a micro-batch and return the totals. Repeated and outdated changes book nothing."""
         with computed_once(latest_versions(batch, SALES)) as arriving:
-            booked = self._journal.read(before=batch_id).where("sign > 0").join(arriving, SALES.key, "left_semi")
+            booked = self._journal.before(batch_id).where("sign > 0").join(arriving, SALES.key, "left_semi")
             old = self._signed(newest_rows(booked, SALES.key, "change_id"), -1, "old")
             new = self._signed(self._dimensions.with_sales(arriving).rows(self._entry), 1, "new")
             pairs = new.join(old, SALES.key, "left").where("old IS NULL OR old.change_id < new.change_id")
             both_sides = pairs.select(F.inline(F.array("new", "old"))).where("sign IS NOT NULL")
-            postings = self._journal.write(both_sides, batch_id)
+            postings = self._journal.append(both_sides, batch_id)
         amounts = postings.selectExpr(*self._groups, *[f"sign * {name} AS {name}" for name in self._measures])
         return self._totals.add(amounts, batch_id)
 
@@ -68,12 +68,14 @@ class Books:
 class MonthlyKpis(StreamJob):
     """Keeps the headline figures per month and region. A correction can move a sale between them."""
 
+    name = "monthly_kpis"
+
     def __init__(self, spark: SparkSession, folder: str, dimensions: Star):
         super().__init__(spark, folder)
         self._groups = ["month_start", "region"]
-        self._books = Books(spark, folder, dimensions, self._groups, HEADLINE)
+        self._books = Books(spark, self.path, dimensions, self._groups, HEADLINE)
         figures = ["gross_sales", "profit", "margin_pct", "transactions", "avg_order_value"]
-        self._kpis = BatchTable(spark, f"{folder}/kpis", _ddl(*self._groups, *figures))
+        self._kpis = BatchTable(spark, f"{self.path}/kpis", _ddl(*self._groups, *figures))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         totals = self._books.post(batch, batch_id)
@@ -86,12 +88,14 @@ class MonthlyKpis(StreamJob):
 class TopProducts(StreamJob):
     """Keeps each channel's leading products, ties included. Unknown products rank as one, with a null id."""
 
+    name = "top_products"
+
     def __init__(self, spark: SparkSession, folder: str, dimensions: Star, n: int = DEFAULT_TOP_N):
         super().__init__(spark, folder)
         self._n = require_top_n(n)
         groups = ["sales_channel", "product_id"]
-        self._books = Books(spark, folder, dimensions, groups, ["gross_sales", "transactions"])
-        self._ranking = BatchTable(spark, f"{folder}/ranking", _ddl(*groups, "gross_sales", "sales_rank"))
+        self._books = Books(spark, self.path, dimensions, groups, ["gross_sales", "transactions"])
+        self._ranking = BatchTable(spark, f"{self.path}/ranking", _ddl(*groups, "gross_sales", "sales_rank"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         totals = self._books.post(batch, batch_id)

@@ -17,7 +17,7 @@ from starledger.plans.extracts import Extract
 from starledger.schema import SALES, WIDE_COLUMNS
 from starledger.session import session_settings
 from starledger.sources.tables import read_table
-from tests.support import bag, change, frame, plan_of
+from tests.support import bag, change, frame, plan_of, write_files
 
 
 def test_a_refresh_leaves_nothing_of_the_earlier_extract_and_touches_nothing_else(spark, shop, tmp_path):
@@ -31,6 +31,13 @@ def test_a_refresh_leaves_nothing_of_the_earlier_extract_and_touches_nothing_els
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_that_someone_else_wrote_is_never_replaced(spark, shop, tmp_path):
+    write_files(tmp_path, {"sales_wide/theirs.txt": "kept"})
+    with pytest.raises(FileExistsError):
+        Extract(spark, str(tmp_path)).refresh(shop)
+    assert (tmp_path / "sales_wide" / "theirs.txt").exists()
+
+
 def test_changes_rewrite_only_their_months_and_equal_a_rebuild(spark, shop, tmp_path):
     extract = Extract(spark, str(tmp_path))
     extract.refresh(shop)

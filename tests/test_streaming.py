@@ -61,7 +61,7 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, sample_dir, tmp_path
         doomed.catch_up(one_file_per_batch())
 
     assert_matches_sql(new_job().catch_up(one_file_per_batch()), sql, sample_dir)
-    assert (tmp_path / "job" / "checkpoint" / "commits" / "3").exists()
+    assert (tmp_path / "job" / job_type.name / "checkpoint" / "commits" / "3").exists()
 
 
 def test_a_correction_moves_a_sale_and_a_late_older_version_does_not_move_it_back(spark, shop, tmp_path):

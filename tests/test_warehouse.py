@@ -110,7 +110,7 @@ def test_the_laid_out_star_lets_filters_skip_data(spark, warehouse, awkward_dir)
         assert regions == sorted(regions)
         assert len({row["sale_date"].replace(day=1) for row in rows}) == 1
     one_year = Star.from_warehouse(warehouse).where(Filters(sale_years=[2019])).totals()
-    assert "PartitionFilters: [isnotnull(month_start" in plan_of(one_year)
+    assert {file.split("/")[-2] for file in one_year.inputFiles() if SALES.name in file} == {"month_start=2019-06-01"}
     assert one_year.first().transactions == 1
 
 
