@@ -2,6 +2,8 @@
 
 Spark's casts are more forgiving than the column rules: they trim, and accept exponents and dates
 with a time. Each value must therefore have its written form before it is cast.
+
+The functions take their inputs as column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -11,6 +13,13 @@ from pyspark.sql import functions as F
 
 from starledger.schema import PRICE, ColumnSpec
 
+CSV_NULL = r"\N"
+
+# One CSV field and the comma after it. The group is what stands between its quotes, or else all of it.
+_QUOTED = '(?<=")(?:[^"]++|"")*+(?=",)'
+_BARE = '(?<!")[^,]*+'
+_CSV_FIELD = f'"?({_QUOTED}|{_BARE})"?,'
+
 # The rule that each non-text type obeys, and the written form that the rule accepts.
 _RULE_OF_TYPE = {"int": "integer", "bigint": "integer", PRICE: "decimal", "date": "date"}
 _WRITTEN_FORMS = {
@@ -20,23 +29,37 @@ _WRITTEN_FORMS = {
 }
 
 
-def typed_value(text: Column, column: ColumnSpec) -> Column:
+def csv_fields(line: str) -> Column:
+    """The fields of a CSV line, without their enclosing quotes.
+
+    ``from_csv`` is no faster, and a single line with thousands of commas would fail its whole job.
+    """
+    quote_aware = f"regexp_extract_all({line} || ',', '{_CSV_FIELD}')"
+    return F.expr(f"""if(contains({line}, '"'), {quote_aware}, split({line}, ','))""")
+
+
+def field_text(field: str) -> Column:
+    """The text that one of ``csv_fields`` stands for. A doubled quote is one quote; empty or ``\\N`` is null."""
+    return F.expr(f"""if({field} IN ('', r'{CSV_NULL}'), NULL, replace({field}, '""', '"'))""")
+
+
+def typed_value(text: str, column: ColumnSpec) -> Column:
     """The value that the text stands for, or null if the column cannot hold it.
 
     Decimals are rounded half away from zero and must fit afterwards. Dates must be real days,
     with or without leading zeros. Nothing is trimmed.
     """
     if column.data_type == "string":
-        return F.when(F.length(text) <= column.width, text)
+        return F.expr(f"if(length({text}) <= {column.width}, {text}, NULL)")
     written_form = _WRITTEN_FORMS[_RULE_OF_TYPE[column.data_type]]
-    return F.when(text.rlike(written_form), text.try_cast(column.data_type))
+    return F.expr(f"if({text} RLIKE r'{written_form}', try_cast({text} AS {column.data_type}), NULL)")
 
 
-def broken_rule(text: Column, value: Column, column: ColumnSpec) -> Column:
-    """``required``, ``width``, ``integer``, ``decimal`` or ``date``; null if the field is fine.
+def broken_rule(text: str, value: str, column: ColumnSpec) -> Column:
+    """``<column>:<rule>``, or null if the field is fine. ``value`` is the ``typed_value`` of ``text``.
 
-    ``value`` is the ``typed_value`` of ``text``.
+    The rule is ``required``, ``width``, ``integer``, ``decimal`` or ``date``.
     """
-    when_missing = "required" if column.required else None
-    when_unusable = _RULE_OF_TYPE.get(column.data_type, "width")
-    return F.when(text.isNull(), when_missing).when(value.isNull(), when_unusable)
+    when_missing = f"'{column.name}:required'" if column.required else "NULL"
+    when_unusable = f"'{column.name}:{_RULE_OF_TYPE.get(column.data_type, 'width')}'"
+    return F.expr(f"if({value} IS NULL, if({text} IS NULL, {when_missing}, {when_unusable}), NULL)")

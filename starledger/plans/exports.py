@@ -5,14 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starledger.functions.parsing import CSV_NULL
 from starledger.operators.star import Star
 from starledger.schema import CUSTOMER_FILE_FIELDS, CUSTOMERS, WIDE_COLUMNS, WIDE_DDL
-from starledger.sources.csv_files import CSV_DIALECT, CSV_NULLS
 from starledger.sources.folders import claim_dataset, replacing_writer
 
 # Spark numbers part files with five digits, so with more files their names would sort out of order.
 _MAX_FILES = 100_000
 
+# The dialect of the delivered files, as options of Spark's CSV source.
+_CSV_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "lineSep": "\n",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def export_wide_in_order(star: Star, folder: str) -> DataFrame:
     """Export the wide source so that its files, read in name order, ascend by date and transaction id.
@@ -41,8 +52,8 @@ def export_customers_csv(customers: DataFrame, folder: str) -> DataFrame:
     are how the dialect spells null.
     """
     path = claim_dataset(customers.sparkSession, folder, "customers_csv")
-    options = {**CSV_DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
     renamed = customers.select(*CUSTOMERS.column_names).toDF(*CUSTOMER_FILE_FIELDS.values())
-    replacing_writer(renamed.hint("rebalance")).options(**options).csv(path)
-    reader = customers.sparkSession.read.schema(renamed.schema).options(**options, **CSV_NULLS)
-    return reader.csv(path, multiLine=True, mode="FAILFAST").toDF(*CUSTOMERS.column_names)
+    replacing_writer(renamed.hint("rebalance")).options(**_CSV_DIALECT).csv(path)
+    reader = customers.sparkSession.read.schema(renamed.schema).options(**_CSV_DIALECT)
+    read_back = reader.csv(path, multiLine=True, nullValue=CSV_NULL, emptyValue=CSV_NULL, mode="FAILFAST")
+    return read_back.toDF(*CUSTOMERS.column_names)

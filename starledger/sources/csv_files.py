@@ -19,24 +19,16 @@ A record has the typed columns of its table and:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.functions.parsing import broken_rule, typed_value
+from starledger.functions.parsing import broken_rule, csv_fields, field_text, typed_value
 from starledger.schema import TableSpec
 from starledger.sources.folders import delivery_name
 from starledger.sources.scratch import Staging
 
-# The dialect of delivered and exported files, as options of Spark's CSV parser.
-CSV_DIALECT = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-CSV_NULLS = {"nullValue": r"\N", "emptyValue": r"\N"}
-
 
 def csv_records(lines: DataFrame, table: TableSpec) -> DataFrame:
     """The records in a batch or stream of ``(file_name, line_no, line_text)``."""
@@ -91,27 +83,23 @@ def breaches(reason: Column | str) -> Column:
 def _parse(lines: DataFrame, table: TableSpec) -> DataFrame:
     """Replace ``line_text`` by typed columns and findings, keeping all other columns."""
     carried = [name for name in lines.columns if name != "line_text"]
-    text_schema = ", ".join([f"{name}_text string" for name in table.column_names] + ["misshapen string"])
-    options = {**CSV_DIALECT, **CSV_NULLS, "columnNameOfCorruptRecord": "misshapen"}
-    fields = _with_fields(lines, F.from_csv("line_text", text_schema, options))
-
-    texts = {column: F.col(f"{column.name}_text") for column in table.columns}
-    typed = _with_fields(fields, F.struct(*[typed_value(text, c).alias(c.name) for c, text in texts.items()]))
-    findings = [
-        F.concat(F.lit(f"{column.name}:"), broken_rule(text, F.col(column.name), column))
-        for column, text in texts.items()
-    ]
-    checked = _with_fields(typed, F.struct(F.concat_ws(",", *findings).alias("findings")))
-    reason = F.expr("CASE WHEN misshapen IS NOT NULL THEN '*:field_count' WHEN findings != '' THEN findings END")
-    return checked.withColumn("reason", reason).select(
+    text_of = {column: f"{column.name}_text" for column in table.columns}
+    split = _computed_once(lines, {"fields": csv_fields("line_text")})
+    texts = _computed_once(split, {text: field_text(f"get(fields, {i})") for i, text in enumerate(text_of.values())})
+    typed = _computed_once(texts, {column.name: typed_value(text, column) for column, text in text_of.items()})
+
+    findings = F.concat_ws(",", *[broken_rule(text, column.name, column) for column, text in text_of.items()])
+    checked = _computed_once(typed, {"findings": findings})
+    reason = F.expr(f"if(size(fields) = {len(table.columns)}, nullif(findings, ''), '*:field_count')")
+    return checked.withColumn("reason", reason).selectExpr(
         *carried,
         *table.column_names,
         "reason",
-        F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("record_text"),
-        F.col(f"{table.key}_text").isNull().alias("keyless"),
+        "if(reason IS NULL, NULL, line_text) AS record_text",
+        f"{table.key}_text IS NULL AS keyless",
     )
 
 
-def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add a struct's fields as columns, through a generator so that no later filter computes them again."""
-    return rows.select("*", F.inline(F.array(struct)))
+def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but through a generator, so that no later filter computes the columns again."""
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))

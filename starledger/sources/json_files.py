@@ -2,8 +2,8 @@
 
 Field names match exactly. Strings stay as they are, numbers and booleans become their text, and
 absent fields are null. An object, an array or an over-wide value is *unusable* and becomes null.
-Files are parsed into variants, so one odd element never harms its neighbours. A JSON array cannot
-be split: work is spread by file, and a file must fit Spark's variant limit of 128 MiB.
+Each element is parsed into a variant, so an odd one never harms its neighbours. A JSON array cannot
+be split, so the parsing is spread by file.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ UNREADABLE_FILE = "*:unreadable_file"
 UNUSABLE_KEY = "customer_id:unusable"
 MISSING_KEY = "customer_id:required"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+
 
 def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each file of a folder as one row of ``(file_name, raw_json)``. An empty file gives empty text."""
@@ -38,9 +40,9 @@ def shred_elements(files: DataFrame) -> DataFrame:
     )
     names = CUSTOMERS.column_names
     return (
-        elements.withColumns({name: _field(name, "string") for name in names})
+        elements.withColumns({name: F.expr(_field(name, "string")) for name in names})
         .withColumns({f"{column.name}_unusable": _is_unusable(column) for column in CUSTOMERS.columns})
-        .withColumns({name: F.when(~F.col(f"{name}_unusable"), F.col(name)) for name in names})
+        .withColumns({name: F.expr(f"if({name}_unusable, NULL, {name})") for name in names})
         .withColumn("element_no", F.col("position") + 1)
         .drop("position")
     )
@@ -84,22 +86,20 @@ def _parse_arrays(files: DataFrame) -> DataFrame:
     list ahead of its own hash, which comes second only if the text was a single complete value.
     """
     sealed = files.withColumn("seal", F.xxhash64("raw_json").cast("string"))
-    pair = F.try_parse_json(F.concat(F.lit("["), "raw_json", F.lit(","), "seal", F.lit("]")))
+    document = F.concat(F.lit('{"pair":['), "raw_json", F.lit(",["), "seal", F.lit("]]}"))
+    content = F.from_json(document, "pair array<array<variant>>, broken string", _STRICT_JSON)
     # As a generator the file is parsed once, however many later filters refer to its elements.
-    parsed = sealed.select("file_name", "seal", F.explode(F.array(pair)).alias("pair"))
-    is_complete = F.try_variant_get("pair", "$[1]", "string") == F.col("seal")
-    elements = F.when(is_complete, F.try_variant_get("pair", "$[0]", "array<variant>"))
+    parsed = sealed.select("file_name", "seal", F.inline(F.array(content)))
+    elements = F.expr("if(broken IS NULL AND string(get(get(pair, 1), 0)) = seal, pair[0], NULL)")
     return parsed.withColumn("elements", elements).withColumn("is_readable", F.col("elements").isNotNull())
 
 
-def _field(name: str, data_type: str) -> Column:
-    return F.try_variant_get("element", f"$.{CUSTOMER_FILE_FIELDS[name]}", data_type)
+def _field(name: str, data_type: str) -> str:
+    return f"try_variant_get(element, '$.{CUSTOMER_FILE_FIELDS[name]}', '{data_type}')"
 
 
 def _is_unusable(column: ColumnSpec) -> Column:
-    text = F.col(column.name)
+    text = column.name
     # A nested value reads as its JSON text, so only text that opens like one needs a closer look.
-    is_nested = F.substring(text, 1, 1).isin("{", "[") & (
-        F.schema_of_variant(_field(column.name, "variant")) != "STRING"
-    )
-    return text.isNotNull() & ((F.length(text) > column.width) | is_nested)
+    is_nested = f"left({text}, 1) IN ('{{', '[') AND schema_of_variant({_field(text, 'variant')}) != 'STRING'"
+    return F.expr(f"{text} IS NOT NULL AND (length({text}) > {column.width} OR ({is_nested}))")

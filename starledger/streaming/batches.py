@@ -21,6 +21,8 @@ from starledger.session import session_settings
 from starledger.sources.folders import claim_dataset, exists, partition_values, replacing_writer
 from starledger.sources.tables import small_table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No row is too late to count, so state is never dropped and must not have to fit in memory.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,10 +55,15 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, like ``"1 minute"``; or by default stop once nothing is left."""
+        """Run a batch ``every`` so often, like ``"1 minute"``; or by default stop once nothing is left.
+
+        Adaptive execution cannot merge state partitions, so unless the session sets a number of
+        shuffle partitions there is one per core. The first run fixes that number for good.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self.write_batch).trigger(**trigger)
-        with session_settings(self.spark, _STATE_SETTINGS):
+        partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS, None) or str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {**_STATE_SETTINGS, _SHUFFLE_PARTITIONS: partitions}):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

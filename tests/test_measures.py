@@ -63,7 +63,8 @@ def test_an_unknown_granularity_means_months(spark):
 )
 def test_text_is_typed_or_breaks_a_named_rule(spark, name, cases):
     column = SALES.columns[SALES.column_names.index(name)]
-    text = F.col("text")
-    value = typed_value(text, column)
     fields = small_table(spark, [(each,) for each in cases], "text string")
-    assert tuples(fields.select(value, broken_rule(text, value, column))) == list(cases.values())
+    typed = fields.withColumn("value", typed_value("text", column))
+    assert tuples(typed.select("value", broken_rule("text", "value", column))) == [
+        (value, rule and f"{name}:{rule}") for value, rule in cases.values()
+    ]
