@@ -23,7 +23,7 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
 
 def require_primary_key(rows: DataFrame, table: TableSpec) -> None:
     """Raise ``KeyViolation`` unless the key is unique and filled. A repeated dimension key multiplies sales."""
-    examples = key_violations(rows, table.key).take(5)
+    examples = key_violations(rows, table.key).orderBy(F.desc("record_count"), table.key).take(5)
     if examples:
         listing = ", ".join(f"{key!r} ({count} rows)" for key, count in examples)
         raise KeyViolation(f"{table.name}.{table.key} is null or repeated, for example {listing}")

@@ -146,8 +146,10 @@ class Star(SalesSource):
             needed |= {"cost_price", *SALE_MEASURES}
 
         rows = sales = self._own_columns(needed)
+        identity = [name for name in (SALES.key, SALES.version_column) if name in sales.columns]
         if not needed.isdisjoint(CUSTOMERS.column_names):
-            rows = self._filtered(lookup(rows, self._dimension(CUSTOMERS, needed), "sold_customer_id"), CUSTOMERS)
+            rows = lookup(rows, self._dimension(CUSTOMERS, needed), "sold_customer_id", spread_by=identity)
+            rows = self._filtered(rows, CUSTOMERS)
         if not needed.isdisjoint(PRODUCTS.column_names):
             products = self._dimension(PRODUCTS, needed)
             grain = [name for name in rows.columns if name in columns and name not in _SUMMED_PER_PRODUCT]
@@ -156,7 +158,7 @@ class Star(SalesSource):
                 # Cost is linear in units, so sums per product can be joined in place of the sales.
                 rows = rows.groupBy("sold_product_id", *grain).agg(*sums).join(products, "sold_product_id", "left")
             else:
-                rows = lookup(rows, products, "sold_product_id", sample_from=sales)
+                rows = lookup(rows, products, "sold_product_id", spread_by=identity, sample_from=sales)
             rows = self._filtered(rows, PRODUCTS)
         return rows.selectExpr("*", *cost_measures)
 

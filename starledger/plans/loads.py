@@ -3,6 +3,9 @@
 Each load parses its files once, writes the new table and its quarantine out of sight, and then
 publishes them together. Readers see the old rows until then, so a load that stops is simply run
 again. Reports on what was loaded go to the warehouse's reports folder and are also returned.
+
+The loads of a single table are bulk loads that keep repeated keys; ``maintenance.key_and_lay_out``
+is the step after them. ``load_star`` does everything in one job.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def reload_csv(warehouse: Warehouse, landing_dir: str, table: TableSpec) -> Data
     """Replace a table with the valid records of its CSV files, and its quarantine with the bad ones."""
     with Staging(warehouse.spark) as staging:
         records = landed_records(staging, landing_dir, table)
-        warehouse.replace({table: valid(records), quarantine_of(table): bad(records)})
+        warehouse.replace({table: valid(records), quarantine_of(table): bad(records)}, clustered=False)
     return warehouse.read(table)
 
 
@@ -71,7 +74,7 @@ def load_customers(warehouse: Warehouse, landing_dir: str) -> dict[str, DataFram
         accepted = lookup(valid(records), refused_files, "file_name", "left_anti", spread_by=["record_no"])
         bad_elements = bad(records).dropna(subset="record_no")
         quarantined = bad_elements.unionByName(refused_files, allowMissingColumns=True)
-        warehouse.replace({CUSTOMERS: accepted, quarantine_of(CUSTOMERS): quarantined})
+        warehouse.replace({CUSTOMERS: accepted, quarantine_of(CUSTOMERS): quarantined}, clustered=False)
     loaded = warehouse.read(CUSTOMERS)
     return _report(
         warehouse,
@@ -84,6 +87,7 @@ def load_customers(warehouse: Warehouse, landing_dir: str) -> dict[str, DataFram
 def load_star(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     """Build the whole star, each table with a unique key, and return the closing report.
 
+    The three typed tables are created or replaced, and laid out for the usual filters.
     Equal records count once. Records that share a key but differ are all quarantined, along with
     bad records and unreadable files, so the outcome does not depend on the order of the files.
     """

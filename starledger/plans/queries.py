@@ -6,6 +6,7 @@ folder or warehouse under the shared checkpoint folder.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,18 +29,17 @@ from starledger.sources.warehouse import MONTH, Warehouse
 RECENT_MAIN_CHANNELS = Filters(sale_years=[2023, 2024, 2025], sales_channels=["Web Shop", "Showroom", "Reseller"])
 
 _PRODUCT, _CUSTOMER = "product_id = 'P0000017'", "customer_id = 'C00000042'"
-_QUARTER = "sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'"
+_QUARTER = (date(2024, 1, 1), date(2024, 3, 31))
 
-# One everyday filter for each access path that the layout serves.
-TYPICAL_LOOKUPS = {
+# One everyday filter for each access path that the layout serves: within that quarter, and over all time.
+_QUARTER_LOOKUPS = {"date": "true", "combined": f"{_PRODUCT} AND {_CUSTOMER}"}
+_LOOKUPS = {
     SALES: {
         "all": "true",
         "product": _PRODUCT,
         "customer": _CUSTOMER,
-        "date": _QUARTER,
         "region": "region = 'Tessary'",
         "channel": "sales_channel = 'Reseller'",
-        "combined": f"{_PRODUCT} AND {_CUSTOMER} AND {_QUARTER}",
     },
     PRODUCTS: {
         "all": "true",
@@ -75,13 +75,15 @@ def key_and_lay_out_star(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     layout = maintenance.key_and_lay_out(Star.from_folder(spark, data_dir), warehouse)
     write_dataset(layout, warehouse.reports_folder, "layout")
-    counts = [
-        warehouse.read(table)
-        .selectExpr(f"'{table.name}' AS table_name", *[f"count_if({test}) AS `{name}`" for name, test in tests.items()])
-        .unpivot("table_name", None, "lookup", "row_count")
-        for table, tests in TYPICAL_LOOKUPS.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+
+    def counts(table: TableSpec, rows: DataFrame, lookups: dict[str, str]) -> DataFrame:
+        found = [f"count_if({condition}) AS `{name}`" for name, condition in lookups.items()]
+        one_row = rows.selectExpr(f"'{table.name}' AS table_name", *found)
+        return one_row.unpivot("table_name", None, "lookup", "row_count")
+
+    over_all_time = [counts(table, warehouse.read(table), lookups) for table, lookups in _LOOKUPS.items()]
+    in_quarter = counts(SALES, warehouse.read_between(SALES, *_QUARTER), _QUARTER_LOOKUPS)
+    return reduce(DataFrame.unionByName, over_all_time, in_quarter)
 
 
 def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

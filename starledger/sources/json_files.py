@@ -23,8 +23,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each file of a folder as one row of ``(file_name, raw_json)``. An empty file gives empty text."""
-    scan = spark.read.schema("raw_json string").text(folder, wholetext=True, recursiveFileLookup=True)
-    filled = scan.select(delivery_name(spark, folder, "_metadata.file_path").alias("file_name"), "raw_json")
+    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    filled = scan.select(
+        delivery_name(spark, folder, "_metadata.file_path").alias("file_name"),
+        F.col("content").cast("string").alias("raw_json"),
+    )
     empty = list_deliveries(spark, folder, only_empty=True)
     return filled.unionByName(empty.withColumn("raw_json", F.lit("")))
 

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.schema import STAR_TABLES, ColumnSpec, TableSpec
 from starledger.session import map_concurrently
@@ -71,6 +72,11 @@ class Warehouse:
         """Like ``read``, plus the month partition and the version column where the table has them."""
         return self.spark.table(self.current(table).name).where(_ALL_PARTITIONS).drop(LOAD)
 
+    def read_between(self, table: TableSpec, first: date, last: date) -> DataFrame:
+        """The rows dated from ``first`` to ``last``, inclusive. The folders of other months are not even listed."""
+        in_range = F.col(MONTH).between(first.replace(day=1), last) & F.col(table.month_of).between(first, last)
+        return self.read_stored(table).where(in_range).select(*table.column_names)
+
     def partitions(self, version: Version) -> list[str]:
         """The folders of a version, like ``load_id=.../month_start=2024-01-01``."""
         return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {version.name}").collect()]
@@ -82,7 +88,8 @@ class Warehouse:
     def replace(self, contents: Mapping[TableSpec, DataFrame], clustered: bool = True) -> None:
         """Replace the whole content of one or more tables. None is published until all are written.
 
-        A bulk load that is not ``clustered`` is quicker, but only date filters can skip its data.
+        A bulk load that is not ``clustered`` is quicker and copes with heavily repeated keys, but
+        only date filters can skip its data.
         """
 
         def write(table: TableSpec) -> Version:
@@ -122,21 +129,22 @@ class Warehouse:
 
         The versions that they replace stay in the catalog, for queries that are still running.
         """
-        earlier = {new: self.current(new.table) if self.has(new.table) else None for new in versions}
+        earlier = {new: self.current(new.table) for new in versions if self.has(new.table)}
         switched = []
         try:
             for new in versions:
-                self._point_view_at(new)
+                self._define_view("ALTER" if new in earlier else "CREATE", new)
                 switched.append(new)
         except BaseException:
             for new in switched:
-                if earlier[new]:
-                    self._point_view_at(earlier[new])
+                if new in earlier:
+                    self._define_view("ALTER", earlier[new])
                 else:
                     self.spark.sql(f"DROP VIEW {self.published_name(new.table)}")
             raise
-        for new in versions:
-            for stale in set(self._registered(new.table)) - {new, earlier[new]}:
+        # The versions are external tables, so dropping one removes its catalog entry and none of its files.
+        for new, replaced in earlier.items():
+            for stale in set(self._registered(new.table)) - {new, replaced}:
                 self.spark.sql(f"DROP TABLE {stale.name}")
 
     def superseded_folders(self, table: TableSpec) -> list[str]:
@@ -171,9 +179,8 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {version.name} ADD " + " ".join(f"PARTITION ({spec})" for spec in specs))
         return version
 
-    def _point_view_at(self, version: Version) -> None:
+    def _define_view(self, verb: str, version: Version) -> None:
         table = version.table
-        verb = "ALTER" if self.has(table) else "CREATE"
         rows = f"SELECT {', '.join(table.column_names)} FROM {version.name} WHERE {_ALL_PARTITIONS}"
         self.spark.sql(f"{verb} VIEW {self.published_name(table)} AS {rows}")
 

@@ -112,6 +112,18 @@ def test_the_laid_out_star_lets_filters_skip_data(spark, warehouse, awkward_dir)
     one_year = Star.from_warehouse(warehouse).where(Filters(sale_years=[2019])).totals()
     assert {file.split("/")[-2] for file in one_year.inputFiles() if SALES.name in file} == {"month_start=2019-06-01"}
     assert one_year.first().transactions == 1
+    assert "BroadcastHashJoin" in plan_of(Star.from_warehouse(warehouse).rows())
+
+    spring = warehouse.read_between(SALES, date(2024, 2, 29), date(2024, 3, 31))
+    assert {file.split("/")[-2][-5:] for file in spring.inputFiles()} == {"02-01", "03-01"}
+    assert {row.sale_date for row in spring.collect()} == {date(2024, 3, 31)}
+
+
+def test_published_columns_carry_their_comments(spark, warehouse):
+    warehouse.create_tables()
+    columns = spark.catalog.listColumns(warehouse.published_name(PRODUCTS))
+    assert [column.description for column in columns] == [column.comment for column in PRODUCTS.columns]
+    assert columns[-1].description.startswith("Confidential")
 
 
 def test_statistics_are_exact_but_for_the_distinct_counts(spark, any_dir):
