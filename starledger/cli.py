@@ -13,20 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.functions.dates import GRANULARITIES
 from starledger.operators.filters import FILTER_COLUMNS, Filters
 from starledger.operators.star import Star
-from starledger.plans import appends, loads, maintenance, merges
+from starledger.plans import access, appends, loads, maintenance, merges
 from starledger.plans.dashboard import refresh_dashboard
 from starledger.plans.extracts import Extract
 from starledger.plans.validation import validate_star
 from starledger.quality.volumes import row_counts
 from starledger.reports.products import DEFAULT_TOP_N
+from starledger.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES
 from starledger.session import build_session
 from starledger.sources.folders import write_dataset
 from starledger.sources.tables import read_table
-from starledger.sources.warehouse import Warehouse
+from starledger.sources.warehouse import Warehouse, create_database
 
 QUERY_PACKAGES = ("reports", "quality", "plans", "streaming", "models")
 NULL_ARGUMENT = r"\N"
 
+_TABLE_LOADS = {
+    SALES.name: loads.load_transactions,
+    PRODUCTS.name: loads.load_products,
+    CUSTOMERS.name: loads.load_customers,
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the packages' ``queries`` modules, by name."""
@@ -56,6 +63,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bulk-load one table from a landing folder, keeping repeated keys."""
+    *earlier, last = _TABLE_LOADS[args.table](_warehouse(spark, args), args.landing_dir).values()
+    for report in earlier:
+        report.show(args.rows, truncate=False)
+    return last
+
+
 def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the sales files of a landing folder, each wholly or not at all."""
     return appends.append_transaction_files(_warehouse(spark, args), args.landing_dir)
@@ -80,10 +95,19 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return validate_star(Star.from_warehouse(_warehouse(spark, args)), args.folder)
 
 
+def _share(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the star, without cost, as a database of read-only views, and audit that database."""
+    warehouse, reporting = _warehouse(spark, args), create_database(spark, args.reporting_database)
+    if reporting == warehouse.database:
+        raise SystemExit("The views need a database of their own")
+    access.publish_read_only(spark, {table: warehouse.published_name(table) for table in STAR_TABLES}, reporting)
+    return access.audit_read_only(spark, reporting)
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the extract that dashboards read."""
     star, extract = Star.from_warehouse(_warehouse(spark, args)), Extract(spark, args.folder)
-    if args.only_stale:
+    if args.only_stale and extract.is_built():
         extract.rebuild_months(star, extract.stale_months(star))
     else:
         extract.refresh(star)
@@ -122,10 +146,12 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, "landing_dir", "database")
     load.add_argument("--location", help="where a new database keeps its files")
     load.add_argument("--all-or-nothing", action="store_true", help="fail on any bad record or repeated key")
+    command(_reload, "landing_dir", "database").add_argument("table", choices=_TABLE_LOADS)
     command(_append, "landing_dir", "database")
     command(_merge, "data_dir", "database")
     command(_optimize, "database")
     command(_validate, "database", "folder")
+    command(_share, "database", "reporting_database")
     extract = command(_extract, "database", "folder")
     extract.add_argument("--only-stale", action="store_true", help="rewrite only the months that differ from the star")
     dashboard = command(_dashboard, "extract_folder", "folder")

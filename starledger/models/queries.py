@@ -5,6 +5,7 @@ Each writes its result to ``folder``, and next to it a small report on how good
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from starledger.operators.star import Star
 from starledger.sources.folders import write_dataset
 from starledger.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def sales_forecast(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each region's monthly sales twelve months ahead, with a backtest on the last twelve."""
@@ -42,5 +45,7 @@ def customer_behaviour_clusters(spark: SparkSession, data_dir: str, folder: str
 def _publish(result: DataFrame, assess: Callable[[DataFrame], DataFrame], folder: str | None, name: str) -> DataFrame:
     folder = folder or new_folder(result.sparkSession, "models")
     stored = write_dataset(result, folder, name)
-    write_dataset(assess(stored), folder, f"{name}_report")
+    report = write_dataset(assess(stored), folder, f"{name}_report")
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s: %s", name, [row.asDict() for row in report.collect()])
     return stored

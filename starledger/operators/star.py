@@ -27,16 +27,13 @@ from starledger.operators.filters import Filters, falls_in_years, is_one_of
 from starledger.operators.joins import fits_broadcast, lookup
 from starledger.schema import CUSTOMERS, PRODUCTS, ROW_MONEY, SALES, STAR_TABLES, WIDE_COLUMNS, WIDE_TYPES, TableSpec
 from starledger.sources.scratch import store
-from starledger.sources.tables import read_table
+from starledger.sources.tables import over_all_cores, read_table
 from starledger.sources.warehouse import MONTH, Warehouse
 
 _DIMENSION_COLUMNS = frozenset(PRODUCTS.column_names + CUSTOMERS.column_names)
-_SUMMED_PER_PRODUCT = frozenset({"sold_product_id", *SALE_MEASURES})
 
-# Grouping by one of these leaves a best-selling product with an unbounded number of rows.
-_FINE_ATTRIBUTES = frozenset(
-    {"transaction_id", "quantity", "unit_price", "sold_customer_id", "customer_id", "customer_name"}
-)
+# Attributes with so few values that sums per product and one of them are far fewer than the sales.
+_COARSE_ATTRIBUTES = frozenset({"region", "sales_channel", "customer_segment", "sale_year", "month_start"})
 
 
 class SalesSource(ABC):
@@ -115,6 +112,10 @@ class Star(SalesSource):
     def where(self, filters: Filters) -> Star:
         return replace(self, selections=(*self.selections, *filters.selections()))
 
+    def spread(self) -> Star:
+        """The same star, with a small sales table spread over all cores. It pays where wide rows are made."""
+        return self.with_sales(over_all_cores(self.sales, SALES.key))
+
     def collated(self) -> Star:
         """The same star, but an id without an identical match may match ignoring case, accents and padding."""
         return replace(self, collate_ids=True)
@@ -136,12 +137,13 @@ class Star(SalesSource):
         return shuffle(self.rows())
 
     def facts(self, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        columns = [*attributes, *measures]
-        return self._joined(columns, may_sum=_FINE_ATTRIBUTES.isdisjoint(attributes)).select(*columns)
+        return self._joined([*attributes, *measures], may_sum=bool(measures)).select(*attributes, *measures)
 
     def _joined(self, columns: Sequence[str], may_sum: bool) -> DataFrame:
-        needed = {*columns, *(column for column, _ in self.selections if column in _DIMENSION_COLUMNS)}
-        cost_measures = [f"{formula} AS {name}" for name, formula in COST_MEASURES.items() if name in needed]
+        """The filtered sales with at least ``columns``. If ``may_sum``, a row can stand for several sales."""
+        dimension_filters = [(column, values) for column, values in self.selections if column in _DIMENSION_COLUMNS]
+        cost_measures = [f"{formula} AS {name}" for name, formula in COST_MEASURES.items() if name in columns]
+        needed = {*columns, *dict(dimension_filters)}
         if cost_measures:
             needed |= {"cost_price", *SALE_MEASURES}
 
@@ -149,25 +151,18 @@ class Star(SalesSource):
         identity = [name for name in (SALES.key, SALES.version_column) if name in sales.columns]
         if not needed.isdisjoint(CUSTOMERS.column_names):
             rows = lookup(rows, self._dimension(CUSTOMERS, needed), "sold_customer_id", spread_by=identity)
-            rows = self._filtered(rows, CUSTOMERS)
         if not needed.isdisjoint(PRODUCTS.column_names):
             products = self._dimension(PRODUCTS, needed)
-            grain = [name for name in rows.columns if name in columns and name not in _SUMMED_PER_PRODUCT]
-            sums = [F.expr(f"sum({name}) AS {name}") for name in SALE_MEASURES if name in needed]
-            if may_sum and sums and (not grain or not fits_broadcast(products)):
-                # Cost is linear in units, so sums per product can be joined in place of the sales.
+            grain = needed.intersection(rows.columns) - {"sold_product_id", *SALE_MEASURES}
+            if may_sum and _summing_first_pays(grain, products):
+                sums = [F.expr(f"sum({name}) AS {name}") for name in SALE_MEASURES if name in needed]
                 rows = rows.groupBy("sold_product_id", *grain).agg(*sums).join(products, "sold_product_id", "left")
             else:
                 rows = lookup(rows, products, "sold_product_id", spread_by=identity, sample_from=sales)
-            rows = self._filtered(rows, PRODUCTS)
+        for column, values in dimension_filters:
+            rows = rows.where(is_one_of(column, values))
         return rows.selectExpr("*", *cost_measures)
 
-    def _filtered(self, rows: DataFrame, dimension: TableSpec) -> DataFrame:
-        for column, values in self.selections:
-            if column in dimension.column_names:
-                rows = rows.where(is_one_of(column, values))
-        return rows
-
     def _own_columns(self, needed: Collection[str]) -> DataFrame:
         """The sales that pass the filters on their own columns, with all that follows from those."""
         sales = self.sales
@@ -192,3 +187,8 @@ class Star(SalesSource):
             recovered = store(misspellings(self.sales, dimension, table.key))
             spellings = spellings.union(recovered.select("spelling", *wanted))
         return spellings
+
+
+def _summing_first_pays(grain: set[str], products: DataFrame) -> bool:
+    """Whether to join sums per product and ``grain`` instead of single sales. Cost is linear, so both are exact."""
+    return not grain or (len(grain) == 1 and grain <= _COARSE_ATTRIBUTES and not fits_broadcast(products))

@@ -17,7 +17,7 @@ from starledger.operators.keys import latest_versions
 from starledger.operators.sampling import stratified_sample
 from starledger.operators.star import Star, Summary
 from starledger.schema import SALES, WIDE_COLUMNS, WIDE_DDL
-from starledger.sources.folders import claim_dataset, replacing_writer, write_dataset
+from starledger.sources.folders import claim_dataset, exists, replacing_writer, write_dataset
 from starledger.sources.scratch import Staging
 from starledger.sources.tables import small_table
 from starledger.sources.warehouse import MONTH
@@ -37,6 +37,10 @@ class Extract:
         self.spark = spark
         self.folder = folder
 
+    def is_built(self) -> bool:
+        """Whether a refresh has run to its end."""
+        return exists(self.spark, f"{self.folder}/{_NAME}/_SUCCESS")
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(WIDE_DDL).parquet(f"{self.folder}/{_NAME}").select(*WIDE_COLUMNS)
 

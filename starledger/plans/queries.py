@@ -1,7 +1,7 @@
 """The jobs as named queries over a data folder.
 
-The data folder is only read. Whatever a job writes goes to the given ``folder``, or else to a new
-folder or warehouse under the shared checkpoint folder.
+The data folder is only read. Whatever a job writes goes to the given ``folder`` or ``warehouse``, or
+else to a new one under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -70,9 +70,9 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.column_listing(warehouse).join(kept, "table_name").join(emptied, "table_name")
 
 
-def key_and_lay_out_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_and_lay_out_star(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Key, lay out and analyze the star, and count what everyday filters find in the rewritten tables."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     layout = maintenance.key_and_lay_out(Star.from_folder(spark, data_dir), warehouse)
     write_dataset(layout, warehouse.reports_folder, "layout")
 
@@ -102,7 +102,7 @@ def bi_read_only_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restricted_view(spark: SparkSession, data_dir: str, role: str = "Sales") -> DataFrame:
     """Publish the wide source per role, and return what ``role`` sees. Only Finance sees cost and profit."""
-    access.publish_role_views(Star.from_folder(spark, data_dir))
+    access.publish_role_views(Star.from_folder(spark, data_dir).spread())
     return spark.table(access.view_of_role(role))
 
 
@@ -119,17 +119,17 @@ def refresh_extract(spark: SparkSession, data_dir: str, folder: str | None = Non
 
 
 def incremental_extract_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Build the extract, then apply the sales feed to the months that it touches, and return the monthly totals."""
-    star, extract = Star.from_folder(spark, data_dir), Extract(spark, folder or new_folder(spark, "extract"))
-    extract.refresh(star)
+    """Apply the sales feed to the months of the extract that it touches, and return the monthly totals."""
+    star = Star.from_folder(spark, data_dir)
+    extract = _extract_starting_as(star, folder or new_folder(spark, "extract"))
     touched = extract.apply_changes(star, read_table(spark, data_dir, "transaction_feed"))
     return extract.change_report(touched)
 
 
 def repair_stale_extract(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Build the extract, merge the product revisions, then find and rebuild the months that they made stale."""
-    star, extract = Star.from_folder(spark, data_dir), Extract(spark, folder or new_folder(spark, "extract"))
-    extract.refresh(star)
+    """Merge the product revisions, then find and rebuild the months of the extract that they made stale."""
+    star = Star.from_folder(spark, data_dir)
+    extract = _extract_starting_as(star, folder or new_folder(spark, "extract"))
     revised = Star.of(star.sales, store(merge_product_revisions(spark, data_dir)), star.customers)
     stale = extract.stale_months(revised)
     extract.rebuild_months(revised, stale)
@@ -167,21 +167,34 @@ def export_customers_csv(spark: SparkSession, data_dir: str, folder: str | None
     return exports.export_customers_csv(customers, folder or new_folder(spark, "export"))
 
 
-def merge_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sales, upsert the feed into them, and return the table."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace({SALES: read_table(spark, data_dir, SALES.name)}, clustered=False)
+def merge_transaction_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Upsert the feed into the stored sales, and return the table."""
+    warehouse = _table_starting_as(SALES, data_dir, warehouse or Warehouse.scratch(spark))
     merges.merge_transaction_feed(warehouse, read_table(spark, data_dir, "transaction_feed"))
     return warehouse.read_stored(SALES).drop(MONTH)
 
 
-def merge_product_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the products, upsert the revisions into them, and return the table with what happened to each row."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace({PRODUCTS: read_table(spark, data_dir, PRODUCTS.name)}, clustered=False)
+def merge_product_revisions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Upsert the revisions into the stored products, and return the table with what happened to each row."""
+    warehouse = _table_starting_as(PRODUCTS, data_dir, warehouse or Warehouse.scratch(spark))
     return merges.merge_product_revisions(warehouse, read_table(spark, data_dir, "product_revisions"))
 
 
+def _table_starting_as(table: TableSpec, data_dir: str, warehouse: Warehouse) -> Warehouse:
+    """On a first run, write the starting table from the data folder."""
+    if not warehouse.has(table):
+        warehouse.replace({table: read_table(warehouse.spark, data_dir, table.name)}, clustered=False)
+    return warehouse
+
+
+def _extract_starting_as(star: Star, folder: str) -> Extract:
+    """On a first run, write the starting extract from the star."""
+    extract = Extract(star.sales.sparkSession, folder)
+    if not extract.is_built():
+        extract.refresh(star)
+    return extract
+
+
 def _register_star(spark: SparkSession, data_dir: str) -> dict[TableSpec, str]:
     database = Warehouse.scratch(spark).database
     return {

@@ -23,7 +23,7 @@ ESTABLISHED_CUSTOMERS = Filters(regions=["Norvessa", "Tessary", None], customer_
 
 def sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale with its date parts, product, customer and money: the 25 columns that dashboards read."""
-    return Star.from_folder(spark, data_dir).rows()
+    return Star.from_folder(spark, data_dir).spread().rows()
 
 
 def filtered_sales(spark: SparkSession, data_dir: str, filters: Filters = CORE_RANGE_REVIEW) -> DataFrame:

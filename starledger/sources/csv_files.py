@@ -2,7 +2,7 @@
 
 Line 1 of a file is a header, whatever it says, and every other non-empty line is one record.
 Fields bind by position. Double quotes may enclose a field, with ``""`` for a quote inside. An
-empty field or ``\\N`` is null. Nothing is trimmed.
+empty field or ``\\N`` is null. Lines end in LF or CR LF. Nothing is trimmed.
 
 A record has the typed columns of its table and:
 
@@ -36,7 +36,7 @@ def csv_records(lines: DataFrame, table: TableSpec) -> DataFrame:
     return _parse(filled.select("file_name", F.col("line_no").alias("record_no"), "line_text"), table)
 
 
-def read_csv_records(staging: Staging, folder: str, table: TableSpec, line_end: str = "\n") -> DataFrame:
+def read_csv_records(staging: Staging, folder: str, table: TableSpec) -> DataFrame:
     """The records of all CSV files in a folder, parsed once and kept in ``staging``.
 
     Files are read as text, because Spark's CSV source passes over blank-looking lines and does not
@@ -44,10 +44,10 @@ def read_csv_records(staging: Staging, folder: str, table: TableSpec, line_end:
     read in splits; line numbers follow from the line counts of the splits before.
     """
     spark = staging.spark
-    scan = spark.read.schema("line_text string").text(folder, lineSep=line_end, recursiveFileLookup=True)
+    scan = spark.read.schema("line string").text(folder, lineSep="\n", recursiveFileLookup=True)
     lines = scan.selectExpr(
-        "line_text",
-        "line_text = '' AS is_empty",
+        r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line_text",
+        r"line IN ('', '\r') AS is_empty",
         "_metadata.file_path",
         "_metadata.file_block_start",
         "spark_partition_id() AS task",

@@ -73,8 +73,9 @@ def claim_dataset(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole dataset, whatever the session's partition overwrite mode."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """A writer that replaces a whole dataset and marks it with ``_SUCCESS``, whatever the session's defaults."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options)
 
 
 def write_dataset(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -112,7 +112,7 @@ AWKWARD = {
             "copies.csv": ["header", _sale_line(2020), _sale_line(2020, "2024-1-15,+1,10,North,Online")],
             "stored.csv": ["header", _sale_line(1), _sale_line(2030, "2024-02-29,1,10.00, back\\slash ,#x")],
             "header only.csv": ["header"],
-            "blank-looking line.csv": ["header", _sale_line(2040), " "],
+            "blank-looking line.csv": ["header", _sale_line(2040) + "\r", " "],
             "bad.csv": [
                 "header",
                 "id,product,customer,day,units,price,region,channel",

@@ -35,6 +35,14 @@ def test_from_landed_files_to_dashboard_panels(warehouse, tmp_path):
     assert tuples(warehouse.read_stored(SALES).select("transaction_id", "change_id").dropna()) == [(1, 7)]
 
 
+def test_shared_views_follow_a_reload(spark, warehouse, tmp_path):
+    main(["load", write_files(tmp_path, LANDED), warehouse.database])
+    main(["share", warehouse.database, f"{warehouse.database}_bi"])
+    landing = write_files(tmp_path, {"product_master/a.csv": "header\nP02,Axe,Tools,Hand,9.00"})
+    main(["reload", landing, warehouse.database, "product_master"])
+    assert tuples(spark.table(f"{warehouse.database}_bi.product_master")) == [("P02", "Axe", "Tools", "Hand")]
+
+
 def test_a_refused_load_exits_with_an_error(warehouse, tmp_path):
     landing = write_files(tmp_path, {**LANDED, "product_master/b.csv": "header\nbroken"})
     with pytest.raises(SystemExit, match="refused"):

@@ -52,6 +52,17 @@ def test_changes_rewrite_only_their_months_and_equal_a_rebuild(spark, shop, tmp_
     assert bag(extract.read()) == bag(shop.with_sales(merged).rows())
 
 
+def test_a_second_incremental_run_keeps_the_untouched_files(spark, awkward_dir, tmp_path):
+    def run():
+        totals = queries.incremental_extract_refresh(spark, awkward_dir, str(tmp_path))
+        untouched = set(tmp_path.glob("sales_wide/sale_year=2023/month_num=2/*.parquet"))
+        return bag(totals.where("transactions > 0").drop("is_touched")), untouched
+
+    totals, untouched = run()
+    assert untouched
+    assert run() == (totals, untouched)
+
+
 def test_stale_months_are_found_and_rebuilt_whatever_changed(spark, shop, tmp_path):
     extract = Extract(spark, str(tmp_path))
     extract.refresh(shop)

@@ -49,11 +49,13 @@ def quarantined(warehouse, table):
 def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path):
     # Each id is its own line number, and even the header looks like a record.
     content = sales_file(*range(1, 2001)).removeprefix("header\n")
-    folder = write_files(tmp_path, {"a.csv": content, "b.csv": content})
+    folder = write_files(tmp_path, {"a.csv": content, "b.csv": content.replace("\n", "\r\n") + "\r\n"})
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(content.encode()))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}), Staging(spark) as staging:
-        records = read_csv_records(staging, folder, SALES).select("file_name", "record_no", "transaction_id")
-        assert bag(records) == bag((name, n, n) for name in ("a.csv", "b.csv", "c.csv.gz") for n in range(2, 2001))
+        records = read_csv_records(staging, folder, SALES)
+        assert bag(records.select("file_name", "record_no", "transaction_id", "sales_channel")) == bag(
+            (name, number, number, None) for name in ("a.csv", "b.csv", "c.csv.gz") for number in range(2, 2001)
+        )
 
 
 def test_a_sales_reload_keeps_repeats_quarantines_the_rest_and_is_repeatable(warehouse, tmp_path):
