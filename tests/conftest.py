@@ -9,7 +9,7 @@ from starledger.operators.star import Star
 from starledger.session import build_session, session_settings
 from starledger.sources.warehouse import Warehouse
 from tests import datasets
-from tests.support import write_data_dir
+from tests.support import SETTINGS_FOR_DATA, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -76,15 +76,8 @@ def shop(spark, shop_dir):
     return Star.from_folder(spark, shop_dir)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=SETTINGS_FOR_DATA)
 def any_dir(request, spark):
-    """Each kind of data folder in turn. The awkward one also gets the plans and settings of a large cluster."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    }
-    with session_settings(spark, settings if request.param == "awkward" else {}):
+    """Each kind of data folder in turn, under its settings."""
+    with session_settings(spark, SETTINGS_FOR_DATA[request.param]):
         yield request.getfixturevalue(f"{request.param}_dir")

@@ -18,6 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.schema import TABLE_DDL
 
+# The kinds of test data. The awkward one also gets the plans and settings of a large cluster.
+SETTINGS_FOR_DATA = {
+    "sample": {},
+    "awkward": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    },
+    "empty": {},
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -1,10 +1,12 @@
 """Every query whose result SQL can state, against that SQL on realistic, awkward and empty data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql, plan_of, queries_of
+from starledger.session import session_settings
+from tests.support import SETTINGS_FOR_DATA, assert_matches_sql, plan_of, queries_of
 
 # These are approximate or random by purpose, and have tests of their own.
 WITHOUT_SQL = {
@@ -15,17 +17,34 @@ WITHOUT_SQL = {
     "table_statistics",
 }
 
-CASES = [
-    pytest.param(query, getattr(import_module(f"starledger.{package}.queries_sql"), f"{name.upper()}_SQL"), id=name)
-    for package in ("reports", "quality", "plans", "streaming")
+CASES = {
+    name: (query, getattr(import_module(f"starledger.{package}.queries_sql"), f"{name.upper()}_SQL"))
+    for package in ("plans", "streaming", "reports", "quality")
     for name, query in queries_of(import_module(f"starledger.{package}.queries")).items()
     if name not in WITHOUT_SQL
-]
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time because one small query leaves most cores idle."""
+    data_dirs = {data: request.getfixturevalue(f"{data}_dir") for data in SETTINGS_FOR_DATA}
+
+    def compare(name, data):
+        (query, sql), session = CASES[name], spark.newSession()
+        with session_settings(session, SETTINGS_FOR_DATA[data]):
+            result = query(session, data_dirs[data])
+            assert_matches_sql(result, sql, data_dirs[data])
+            return plan_of(result)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_its_sql(spark, any_dir, query, sql):
-    result = query(spark, any_dir)
-    assert_matches_sql(result, sql, any_dir)
-    plan = plan_of(result)
+@pytest.mark.parametrize("data", SETTINGS_FOR_DATA)
+@pytest.mark.parametrize("name", CASES)
+def test_query_matches_its_sql_without_pairing_all_rows(request, comparisons, name, data):
+    plan = comparisons[request.node].result()
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
