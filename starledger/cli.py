@@ -25,6 +25,8 @@ from starledger.sources.folders import write_dataset
 from starledger.sources.tables import read_table
 from starledger.sources.warehouse import Warehouse, create_database
 
+log = logging.getLogger(__name__)
+
 QUERY_PACKAGES = ("reports", "quality", "plans", "streaming", "models")
 NULL_ARGUMENT = r"\N"
 
@@ -122,6 +124,8 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("The catalog is in memory: without a metastore, %s ends with this command", args.database)
     return Warehouse(spark, args.database, getattr(args, "location", None))
 
 
@@ -167,8 +171,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        print("".join(f"{name:30}{query.__doc__}\n" for name, query in named_queries().items()), end="")
         return
     if args.command == "query" and args.name not in named_queries():
         parser.error(f"there is no query {args.name!r}; see 'starledger list'")

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.functions.measures import COST_MEASURES
@@ -70,8 +69,4 @@ def audit_read_only(spark: SparkSession, database: str) -> DataFrame:
 
 
 def _accepts_inserts(spark: SparkSession, name: str) -> bool:
-    try:
-        plan = spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {name}").first()[0]
-    except AnalysisException:
-        return False
-    return "InsertInto" in plan and "EXPECT_TABLE_NOT_VIEW" not in plan
+    return spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {name}").first().plan.startswith("== Physical Plan")

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = create_database(spark, database, location)
-        self.location = spark.catalog.getDatabase(self.database).locationUri
+        self.location = unquote(spark.catalog.getDatabase(self.database).locationUri)
         self.reports_folder = f"{self.location}/reports"
 
     @classmethod

@@ -81,6 +81,7 @@ def test_csv_fields_come_back_exactly_as_they_were_spelled(spark, lines):
 
 @FEW_LARGE_CASES
 @given(st.lists(json_files(), min_size=60, max_size=60))
+@example(['[{"City": "first", "City": "last"}]', '[{}], "seal": [0]', "null"])
 def test_json_files_are_shredded_as_plain_python_reads_them(spark, texts):
     files = frame(spark, "customer_json_files", [(str(number), text) for number, text in enumerate(texts)])
     expected = [(str(number), *row) for number, text in enumerate(texts) for row in plainly_shredded(text)]

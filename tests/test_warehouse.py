@@ -53,6 +53,14 @@ def test_a_reader_keeps_its_version_and_older_folders_are_listed_for_expiry(stoc
     assert [Path(folder).name for folder in stocked.superseded_folders(PRODUCTS)] == [first_folder]
 
 
+def test_files_go_to_the_given_location_however_it_is_spelled(spark, shop, tmp_path):
+    location = tmp_path / "Ann's 100%25 sales"
+    warehouse = Warehouse(spark, "OddlyPlaced", str(location))
+    warehouse.replace({SALES: shop.sales})
+    assert list(tmp_path.iterdir()) == [location]
+    assert bag(warehouse.read(SALES)) == bag(shop.sales)
+
+
 def test_a_database_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="database name"):
         Warehouse(spark, "sales; DROP DATABASE x")
