@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import percent
 from starledger.operators.star import Star
-from starledger.sources.scratch import store
+from starledger.sources.scratch import checkpoint, store
 
 SEGMENTS = ("Key Account", "Steady", "Casual", "Newcomer")
 
@@ -70,12 +70,12 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 
 def _behaviour(star: Star, segments: Sequence[str]) -> DataFrame:
     """One row per customer with the features, in hundredths. No segment goes into them."""
-    channels = star.sales.groupBy("sales_channel").count().orderBy(F.desc("count"), "sales_channel").limit(_CHANNELS)
-    busiest = [row.sales_channel for row in channels.collect()]
+    day = F.unix_date("sale_date")
+    channels = checkpoint(star.sales.groupBy("sales_channel").agg(F.count("*").alias("n"), F.max(day).alias("latest")))
+    busiest = [row.sales_channel for row in channels.orderBy(F.desc("n"), "sales_channel").take(_CHANNELS)]
     channel_counts = [F.count_if(F.col("sales_channel").eqNullSafe(channel)) for channel in busiest]
     channel_counts += [F.lit(0)] * (_CHANNELS - len(busiest))
 
-    day = F.unix_date("sale_date")
     bought = star.sales.groupBy("customer_id").agg(
         F.count("*").alias("transactions"),
         F.expr("sum(bigint(100 * ln(1 + abs(double(quantity))))) AS basket_sum"),
@@ -87,7 +87,7 @@ def _behaviour(star: Star, segments: Sequence[str]) -> DataFrame:
     return (
         star.customers.join(bought, "customer_id", "left")
         .fillna(0, ["transactions"])
-        .withColumn("latest_day", star.sales.agg(F.max(day)).scalar())
+        .withColumn("latest_day", channels.agg(F.max("latest")).scalar())
         .select(
             "customer_id",
             F.when(segment.isin(*segments), segment).alias("known_segment"),

@@ -29,30 +29,44 @@ def lookup(
     how: str = "left",
     *,
     spread_by: Sequence[str] = ("transaction_id",),
-    sample_from: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` without sending all rows of a frequent key to one task.
 
-    A table that ``fits_broadcast`` is broadcast. Otherwise both sides are shuffled, with the rows
-    of each frequent key dealt out over several slices and its table rows copied to each of them.
-    The dealing hashes the ``spread_by`` columns, so a retried task deals the same way.
+    A table that ``fits_broadcast`` is broadcast. If instead the rows do, as a micro-batch may, their
+    keys pick the matching table rows out of its scan. Otherwise both sides are shuffled, with the
+    rows of each frequent key dealt out over several slices and its table rows copied to each of
+    them. The dealing hashes the ``spread_by`` columns, so a retried task deals the same way.
 
-    Frequent keys are found in a sample of ``rows``, or of ``sample_from`` where that has the same
-    keys and is cheaper to read. The sample affects the balance only, never the result.
+    Frequent keys are found in a sample, which affects the balance only and never the result.
+    ``keys_from`` may name a frame that has the same keys as ``rows`` and is cheaper to read.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot keep unmatched rows of the table: {how!r}")
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
+    keyed = rows if keys_from is None else keys_from
+    if fits_broadcast(keyed):
+        return rows.join(table.join(F.broadcast(keyed.select(key).distinct()), key, "left_semi"), key, how)
 
-    frequent = F.broadcast(_frequent_keys(rows if sample_from is None else sample_from, key))
+    frequent = F.broadcast(_frequent_keys(keyed, key))
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(frequent, key, "left").withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices))
     copied = table.join(frequent, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.drop("_slices").join(copied.drop("_slices"), [*key, "_slice"], how).drop("_slice")
 
 
+def with_key_in(stored: DataFrame, arriving: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``stored`` table whose key occurs among the ``arriving`` rows.
+
+    The range of the arriving keys reaches the scan, which skips the files outside it. If they are
+    few, Spark broadcasts them, so that nothing stored is shuffled. ``arriving`` is read twice.
+    """
+    lowest, highest = arriving.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest)).join(arriving.select(key), key, "left_semi")
+
+
 def _frequent_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """The keys that overfill one slice, with the number of ``_slices`` that each needs.
 

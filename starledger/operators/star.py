@@ -158,7 +158,7 @@ class Star(SalesSource):
                 sums = [F.expr(f"sum({name}) AS {name}") for name in SALE_MEASURES if name in needed]
                 rows = rows.groupBy("sold_product_id", *grain).agg(*sums).join(products, "sold_product_id", "left")
             else:
-                rows = lookup(rows, products, "sold_product_id", spread_by=identity, sample_from=sales)
+                rows = lookup(rows, products, "sold_product_id", spread_by=identity, keys_from=sales)
         for column, values in dimension_filters:
             rows = rows.where(is_one_of(column, values))
         return rows.selectExpr("*", *cost_measures)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import money_or_zero, order_value
-from starledger.operators.joins import lookup
+from starledger.operators.joins import lookup, with_key_in
 from starledger.schema import SALES
 from starledger.sources.deliveries import landed_records
 from starledger.sources.folders import list_deliveries, write_dataset
@@ -72,15 +72,18 @@ def outbid_files(staging: Staging, claims: DataFrame, sequential_limit: int = 10
 
 
 def _judge_alone(claims: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per file its size and revenue, and the ``outcome`` if that is a refusal whatever the other files hold."""
-    stored_ids = stored.select("transaction_id", F.lit(True).alias("is_stored"))
+    """Per file its size and revenue, and the ``outcome`` if that is a refusal whatever the other files hold.
+
+    An id has at most one claim per file, so the join needs no salt.
+    """
+    stored_ids = with_key_in(stored, claims, "transaction_id").select("transaction_id", F.lit(True).alias("is_stored"))
     outcome = (
         F.when(F.bool_or(F.col("transaction_id").isNull()), "bad_records")
         .when(F.max("records") > 1, "repeated_key")
         .when(F.bool_or("is_stored"), "key_exists")
     )
     return (
-        _by_id(claims, stored_ids, "left")
+        claims.join(stored_ids, "transaction_id", "left")
         .groupBy("file_name")
         .agg(outcome.alias("outcome"), F.sum("records").alias("records"), F.sum("gross_sales").alias("gross_sales"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.dates import DATE_PARTS, is_among
 from starledger.functions.measures import HEADLINE, MONEY, add_up, money_or_zero
+from starledger.operators.joins import with_key_in
 from starledger.operators.keys import latest_versions
 from starledger.operators.sampling import stratified_sample
 from starledger.operators.star import Star, Summary
@@ -138,15 +139,14 @@ def _by_month(rows: DataFrame) -> DataFrame:
 
 def _touched_months(stored: DataFrame, changed: DataFrame) -> tuple[list[date], list[date]]:
     """The months that gain or lose a row, and those of them that are left without any."""
-    marks = changed.selectExpr("transaction_id", "true AS is_changed")
-    before = stored.join(marks, "transaction_id", "left").selectExpr(
-        f"{_MONTH_START} AS month", "is_changed IS NOT NULL AS touches", "is_changed IS NULL AS fills"
-    )
-    arriving = changed.selectExpr("trunc(sale_date, 'month') AS month", "true AS touches", "true AS fills")
+    there = stored.selectExpr(f"{_MONTH_START} AS month", "1 AS rows", "false AS touches")
+    leaving = with_key_in(stored, changed, SALES.key).selectExpr(_MONTH_START, "-1", "true")
+    arriving = changed.selectExpr(DATE_PARTS[MONTH], "1", "true")
     months = (
-        before.unionByName(arriving)
+        there.union(leaving)
+        .union(arriving)
         .groupBy("month")
-        .agg(F.bool_or("touches").alias("touched"), F.bool_or("fills").alias("filled"))
+        .agg(F.sum("rows").alias("rows_after"), F.bool_or("touches").alias("is_touched"))
     )
-    found = sorted(months.where("touched").collect())
-    return [row.month for row in found], [row.month for row in found if not row.filled]
+    touched = sorted(months.where("is_touched").collect())
+    return [row.month for row in touched], [row.month for row in touched if row.rows_after == 0]

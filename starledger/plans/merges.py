@@ -6,13 +6,13 @@ may therefore arrive repeatedly, in pieces and in any order, and a stopped merge
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import is_among
+from starledger.operators.joins import with_key_in
 from starledger.operators.keys import latest_versions
 from starledger.schema import PRODUCTS, SALES, TableSpec
 from starledger.sources.scratch import Staging
@@ -23,7 +23,7 @@ def merge_transaction_feed(warehouse: Warehouse, feed: DataFrame) -> list[date]:
     """Merge the feed into the sales, rewriting only the months that gain or lose a row. Returns those."""
     stored = warehouse.read_stored(SALES)
     with Staging(warehouse.spark) as staging:
-        winners = staging.store(_newer_than_stored(feed, stored, SALES, carry=[MONTH]))
+        winners = _newer_than_stored(staging, feed, stored, SALES)
         both_months = F.explode(F.array(MONTH, F.trunc("sale_date", "month")))
         months = sorted(month for (month,) in winners.select(both_months).dropna().distinct().collect())
         if months:
@@ -38,7 +38,7 @@ def merge_product_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataF
     """
     before = warehouse.read_stored(PRODUCTS)
     with Staging(warehouse.spark) as staging:
-        winners = staging.store(_newer_than_stored(revisions, before, PRODUCTS))
+        winners = _newer_than_stored(staging, revisions, before, PRODUCTS)
         if not winners.isEmpty():
             warehouse.replace({PRODUCTS: _upsert(before, winners, PRODUCTS)})
 
@@ -53,15 +53,13 @@ def merge_product_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataF
     return after.join(earlier, PRODUCTS.key, "left").withColumn("merge_action", action).drop("earlier")
 
 
-def _newer_than_stored(changes: DataFrame, stored: DataFrame, table: TableSpec, carry: Sequence[str] = ()) -> DataFrame:
-    """The latest change of each key, unless the stored row is as new, with the stored row's ``carry`` columns."""
-    known = stored.select(table.key, F.col(table.version_column).alias("stored_version"), *carry)
-    return (
-        latest_versions(changes, table)
-        .join(known, table.key, "left")
-        .where(f"stored_version IS NULL OR stored_version < {table.version_column}")
-        .drop("stored_version")
-    )
+def _newer_than_stored(staging: Staging, changes: DataFrame, stored: DataFrame, table: TableSpec) -> DataFrame:
+    """The latest change of each key, unless the stored row is as new, with that row's month if it has one."""
+    latest = staging.store(latest_versions(changes, table))
+    affected = with_key_in(stored, latest, table.key).drop(*table.attributes)
+    compared = latest.join(affected.withColumnRenamed(table.version_column, "stored_version"), table.key, "left")
+    newer = compared.where(f"stored_version IS NULL OR stored_version < {table.version_column}")
+    return staging.store(newer.drop("stored_version"))
 
 
 def _upsert(stored: DataFrame, winners: DataFrame, table: TableSpec) -> DataFrame:

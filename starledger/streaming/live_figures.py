@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import HEADLINE, headline_figures
+from starledger.operators.joins import with_key_in
 from starledger.operators.keys import latest_versions, newest_rows
 from starledger.operators.ranking import leaders
 from starledger.operators.star import Star
@@ -52,7 +53,7 @@ class Books:
     def post(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Book a micro-batch and return the totals. Repeated and outdated changes book nothing."""
         with computed_once(latest_versions(batch, SALES)) as arriving:
-            booked = self._journal.before(batch_id).where("sign > 0").join(arriving, SALES.key, "left_semi")
+            booked = with_key_in(self._journal.before(batch_id).where("sign > 0"), arriving, SALES.key)
             old = self._signed(newest_rows(booked, SALES.key, "change_id"), -1, "old")
             new = self._signed(self._dimensions.with_sales(arriving).rows(self._entry), 1, "new")
             pairs = new.join(old, SALES.key, "left").where("old IS NULL OR old.change_id < new.change_id")

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starledger.operators.filters import Filters
-from starledger.operators.joins import lookup
+from starledger.operators.joins import lookup, with_key_in
 from starledger.operators.ranking import sales_levels
 from starledger.operators.sampling import stratified_sample
 from starledger.operators.star import Star
@@ -44,6 +44,22 @@ def test_a_salted_lookup_spreads_the_frequent_key(without_broadcast, many_partit
     assert largest_task(lookup(lopsided, names, "key")) < 6_000
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_few_rows_pick_their_matches_out_of_a_large_table(spark, lopsided, how):
+    few, large = lopsided.limit(50), spark.range(100_000).selectExpr("id AS key", "string(id) AS name")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        joined = lookup(few, large, "key", how)
+        assert "LeftSemi, BuildRight" in plan_of(joined)
+        assert bag(joined) == bag(few.join(large, "key", how))
+
+
+def test_arriving_keys_narrow_the_scan_of_a_stored_table(spark, shop):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        found = with_key_in(shop.sales, frame(spark, "sales_transactions", [sale(3), sale(5)]), "transaction_id")
+        assert "GreaterThanOrEqual(transaction_id,3), LessThanOrEqual(transaction_id,5)" in plan_of(found)
+    assert [row.transaction_id for row in found.collect()] == [3, 5]
+
+
 def test_a_lookup_refuses_joins_that_salting_would_corrupt(lopsided, names):
     with pytest.raises(ValueError, match="unmatched"):
         lookup(lopsided, names, "key", "full")
