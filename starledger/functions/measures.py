@@ -29,6 +29,7 @@ COST_MEASURES = {
     "profit": "gross_sales - units * coalesce(cost_price, 0BD)",
 }
 
+# The sets of measures that reports usually ask for.
 REVENUE = ("gross_sales",)
 MONEY = ("gross_sales", "profit")
 HEADLINE = ("gross_sales", "profit", "transactions")

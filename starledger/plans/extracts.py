@@ -43,6 +43,7 @@ class Extract:
         return exists(self.spark, f"{self.folder}/{_NAME}/_SUCCESS")
 
     def read(self) -> DataFrame:
+        """The stored rows. A filter on year or month reads only those folders."""
         return self.spark.read.schema(WIDE_DDL).parquet(f"{self.folder}/{_NAME}").select(*WIDE_COLUMNS)
 
     def source(self) -> Summary:

@@ -122,13 +122,14 @@ def guarded_reload(warehouse: Warehouse, offers: Mapping[TableSpec, DataFrame])
     """Replace all offered tables, or none if any has a bad record or a repeated key.
 
     ``offers`` holds the delivered records of each table. The result has one row per table with
-    what was found, whether the offer was ``published``, and the rows that the table has afterwards.
+    what was found, an example of it as ``objection``, whether the offer was ``published``, and
+    the rows that the table has afterwards.
     """
     spark, tables = warehouse.spark, list(offers)
     findings = map_concurrently(spark, lambda table: _inspect(offers[table], table), tables)
-    objections = [found for found in findings if found.bad_records or found.repeated_keys]
+    objections = {found.table_name: found.objection for found in findings if found.objection}
     if objections:
-        log.warning("Reload refused: %s", [found.asDict() for found in objections])
+        log.warning("Reload refused: %s", objections)
     else:
         warehouse.replace(offers)
 
@@ -136,7 +137,7 @@ def guarded_reload(warehouse: Warehouse, offers: Mapping[TableSpec, DataFrame])
     return small_table(
         spark,
         [(*found, not objections, size) for found, size in zip(findings, sizes)],
-        "table_name string, records_offered bigint, bad_records bigint, repeated_keys bigint, "
+        "table_name string, records_offered bigint, bad_records bigint, repeated_keys bigint, objection string, "
         "published boolean, rows_after bigint",
     )
 
@@ -164,12 +165,14 @@ def _split_on_key(staging: Staging, records: DataFrame, table: TableSpec) -> dic
 
 
 def _inspect(records: DataFrame, table: TableSpec) -> Row:
-    """The numbers of records, of bad records, and of keys that several valid records hold."""
+    """The numbers of records, of bad records, and of keys that several valid records hold, with an example."""
     valid_key = F.when(F.col("reason").isNull(), F.col(table.key)).alias("valid_key")
-    per_key = records.groupBy(valid_key).count()
+    per_key = records.groupBy(valid_key, "reason").count()
     return per_key.selectExpr(
         f"'{table.name}' AS table_name",
         "coalesce(sum(count), 0) AS records_offered",
         "coalesce(sum(count) FILTER (WHERE valid_key IS NULL), 0) AS bad_records",
         "count_if(valid_key IS NOT NULL AND count > 1) AS repeated_keys",
+        "min(coalesce('a record breaks ' || reason, if(count > 1, 'key ' || valid_key || ' is repeated', NULL)))"
+        " AS objection",
     ).first()

@@ -26,6 +26,7 @@ from starledger.sources.scratch import checkpoint, new_folder, store
 from starledger.sources.tables import read_table, table_path
 from starledger.sources.warehouse import MONTH, Warehouse
 
+# The filter state in which the dashboard opens.
 RECENT_MAIN_CHANNELS = Filters(sale_years=[2023, 2024, 2025], sales_channels=["Web Shop", "Showroom", "Reseller"])
 
 _PRODUCT, _CUSTOMER = "product_id = 'P0000017'", "customer_id = 'C00000042'"

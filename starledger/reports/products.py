@@ -25,6 +25,7 @@ MIN_TOP_N, MAX_TOP_N, DEFAULT_TOP_N = 3, 20, 10
 
 
 def require_top_n(n: int) -> int:
+    """``n`` itself, or a ``ValueError`` if the slider does not offer it."""
     if not MIN_TOP_N <= n <= MAX_TOP_N:
         raise ValueError(f"Top N must be from {MIN_TOP_N} to {MAX_TOP_N}, not {n}")
     return n

@@ -11,6 +11,7 @@ from starledger.sources.folders import write_dataset
 from starledger.sources.scratch import new_folder
 from starledger.sources.tables import read_table
 
+# The filter states that two of the queries use unless they are given another.
 CORE_RANGE_REVIEW = Filters(
     sale_years=[2023, 2024],
     regions=["Norvessa", "Tessary", None],

@@ -39,8 +39,10 @@ def archived_records(spark: SparkSession, data_dir: str, table: TableSpec) -> Da
 
 
 def valid(records: DataFrame) -> DataFrame:
+    """The records that obey every column rule. Their keys may still repeat."""
     return records.where(F.col("reason").isNull())
 
 
 def bad(records: DataFrame) -> DataFrame:
+    """The records that belong in a quarantine."""
     return records.where(F.col("reason").isNotNull())

@@ -55,6 +55,7 @@ class Staging:
         self._folder = new_folder(spark, "staging")
 
     def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and keep them until the job ends."""
         return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
     def __enter__(self) -> Staging:

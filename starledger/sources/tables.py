@@ -19,6 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in ``TABLE_DDL``, with its declared schema."""
     return spark.read.schema(TABLE_DDL[name]).parquet(table_path(data_dir, name))
 
 

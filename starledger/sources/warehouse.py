@@ -31,6 +31,9 @@ MONTH = "month_start"
 # Only under a partition filter does Spark size a table by its files, which lets small ones be broadcast.
 _ALL_PARTITIONS = f"{LOAD} IS NOT NULL"
 
+# A bloom filter covers one row group and has at most 1 MiB, which more ids than this would saturate.
+_BLOOM_OPTIONS = {"parquet.block.row.count.limit": "750000", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -246,6 +249,5 @@ def _clustering_writer(table: TableSpec, rows: DataFrame, partition_by: list[str
     The ranges also go by key, so they stay even when one value holds most of the rows.
     """
     order = [*partition_by, *table.cluster_by]
-    options = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.bloom_filters}
-    options["parquet.bloom.filter.adaptive.enabled"] = "true"
+    options = _BLOOM_OPTIONS | {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.bloom_filters}
     return rows.repartitionByRange(*order, table.key).sortWithinPartitions(*order).write.options(**options)

@@ -24,7 +24,7 @@ _LOGGED = (
     *("product_id", "product_category", "customer_id", "customer_segment"),
     *("gross_sales", "profit"),
 )
-_CHECKED = ("transaction_id", "sale_date", "product_id", "customer_id")
+_CHECKED = ("change_id", "sale_date", "product_id", "customer_id")
 _HEALTH_COUNTS = (
     "deliveries bigint, change_count bigint, backdated bigint, orphan_products bigint, orphan_customers bigint"
 )
@@ -86,8 +86,8 @@ class FeedHealth(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as arrived:
-            deliveries = arrived.where("transaction_id IS NULL").selectExpr("change_day", "1 AS deliveries")
-            changes = self._dimensions.with_sales(arrived.where("transaction_id IS NOT NULL"))
+            deliveries = arrived.where("change_id IS NULL").selectExpr("change_day", "1 AS deliveries")
+            changes = self._dimensions.with_sales(arrived.where("change_id IS NOT NULL"))
             findings = changes.rows(["change_day", *_CHECKED]).selectExpr(
                 "change_day",
                 "1 AS change_count",

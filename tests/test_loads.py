@@ -124,7 +124,7 @@ def test_a_load_leaves_no_staging_data(warehouse, tmp_path, monkeypatch):
 
 def test_one_flaw_in_one_table_keeps_a_guarded_load_from_changing_any(warehouse, tmp_path):
     report = loads.guarded_load_star(warehouse, write_files(tmp_path / "clean", CLEAN))
-    assert tuples(report) == [(table.name, 2, 0, 0, True, 2) for table in STAR_TABLES]
+    assert tuples(report) == [(table.name, 2, 0, 0, None, True, 2) for table in STAR_TABLES]
 
     flawed = {
         **CLEAN,
@@ -132,7 +132,10 @@ def test_one_flaw_in_one_table_keeps_a_guarded_load_from_changing_any(warehouse,
         "product_master/b.csv": "header\nP2,Rope,Tools,,",
     }
     report = loads.guarded_load_star(warehouse, write_files(tmp_path / "flawed", flawed))
-    assert tuples(report)[:2] == [(SALES.name, 3, 0, 0, False, 2), (PRODUCTS.name, 3, 0, 1, False, 2)]
+    assert tuples(report)[:2] == [
+        (SALES.name, 3, 0, 0, None, False, 2),
+        (PRODUCTS.name, 3, 0, 1, "key P2 is repeated", False, 2),
+    ]
     assert keys(warehouse, SALES) == [1, 2]
 
 

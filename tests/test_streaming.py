@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from starledger.operators.star import Star
 from starledger.sources.tables import stream_table
 from starledger.streaming import queries_sql
+from starledger.streaming.batches import Journal
 from starledger.streaming.feed import EnrichedChangeLog, FeedHealth
 from starledger.streaming.ingest import CsvIngest
 from starledger.streaming.live_figures import MonthlyKpis, TopProducts
@@ -21,7 +22,8 @@ FEED = "transaction_feed"
 def deliver(rows, inbox: Path, table: str) -> None:
     folder = inbox / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(rows, inbox / "unfinished")
+    (inbox / "unfinished").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -64,6 +66,28 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, sample_dir, tmp_path
     assert (tmp_path / "job" / job_type.name / "checkpoint" / "commits" / "3").exists()
 
 
+def test_a_journal_holds_every_earlier_batch_once_in_few_folders(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), "id bigint")
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8]:
+        assert sorted(row.id for row in journal.before(batch_id).collect()) == list(range(batch_id))
+        assert [row.id for row in journal.append(spark.range(batch_id, batch_id + 1), batch_id).collect()] == [batch_id]
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_a_running_stream_updates_its_result_as_files_arrive(spark, shop, tmp_path):
+    job = TopProducts(spark, str(tmp_path / "job"), shop)
+    deliver(arrow_table(FEED, [change(1, 7)]), tmp_path, FEED)
+    running = job.start(stream_table(spark, str(tmp_path), FEED), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert tuples(job.result()) == [("Online", "P01", "10.00", 1)]
+        deliver(arrow_table(FEED, [change(2, 7, product_id="unknown")]), tmp_path, FEED)
+        running.processAllAvailable()
+        assert tuples(job.result()) == [("Online", None, "10.00", 1)]
+    finally:
+        running.stop()
+
+
 def test_a_correction_moves_a_sale_and_a_late_older_version_does_not_move_it_back(spark, shop, tmp_path):
     def after(*changes):
         deliver(arrow_table(FEED, changes), tmp_path, FEED)
