@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,7 @@ from starledger.sources.scratch import store
 AXES = ("recency", "frequency", "spend")
 
 _CUSTOMERS_PER_PARTITION = 100_000
+_SEEDS = range(1, 11)
 
 # The fit ends when no centre moves further than this, in standard deviations.
 _SETTLED_DISTANCE = 0.005
@@ -32,16 +35,16 @@ def cluster_customers(source: SalesSource, clusters: int = 3) -> DataFrame:
     partitions = customers // _CUSTOMERS_PER_PARTITION + 1
     in_fixed_order = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(in_fixed_order)
-    model = KMeans(k=clusters, seed=1, initSteps=3, maxIter=200, tol=_SETTLED_DISTANCE).fit(vectors)
+    # Now and then k-means ends with an empty cluster, which another seed avoids.
+    for seed in _SEEDS:
+        # Spark's other solver fails when there are fewer distinct points than clusters.
+        k_means = KMeans(k=clusters, seed=seed, solver="row", initSteps=3, maxIter=200, tol=_SETTLED_DISTANCE)
+        centres = k_means.fit(vectors).clusterCenters()
+        assigned = points.withColumn("cluster", _nearest(centres))
+        ranking = assigned.groupBy("cluster").agg(F.avg("gross_sales").alias("mean_sales")).collect()
+        if len(ranking) == len(centres):
+            break
 
-    distances = [
-        " + ".join(f"pow({axis} - ({float(value)!r}D), 2)" for axis, value in zip(AXES, centre))
-        for centre in model.clusterCenters()
-    ]
-    assigned = points.selectExpr("*", f"array({', '.join(distances)}) AS distances").withColumn(
-        "cluster", F.array_position("distances", F.array_min("distances"))
-    )
-    ranking = assigned.groupBy("cluster").agg(F.avg("gross_sales").alias("mean_sales")).collect()
     by_falling_sales = [row.cluster for row in sorted(ranking, key=lambda row: (-row.mean_sales, row.cluster))]
     cluster_no = F.array_position(F.lit(by_falling_sales), F.col("cluster")).cast("int")
     return assigned.select(*points.columns, cluster_no.alias("cluster_no"))
@@ -56,6 +59,15 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
     )
 
 
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The position of the centre nearest to a point."""
+    distances = [
+        F.expr(" + ".join(f"pow({axis} - ({float(value)!r}D), 2)" for axis, value in zip(AXES, centre)))
+        for centre in centres
+    ]
+    return F.array_position(F.array(*distances), F.array_min(F.array(*distances)))
+
+
 def _standardised_points(source: SalesSource) -> tuple[DataFrame, int]:
     """The buyers with each axis scaled to mean 0 and variance 1, or 0 if constant; and their number."""
     measures = ("transactions", "gross_sales")

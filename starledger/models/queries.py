@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 def sales_forecast(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each region's monthly sales twelve months ahead, with a backtest on the last twelve."""
     result = forecast.forecast_sales(Star.from_folder(spark, data_dir))
-    return _publish(result, forecast.backtest_error, folder, "sales_forecast").drop("baseline_sales")
+    stored = _publish(result, forecast.backtest_error, folder, "sales_forecast")
+    return stored.drop("baseline_sales").orderBy("region", "month_start")
 
 
 def predict_customer_segment(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -146,3 +146,9 @@ def test_each_distinct_point_gets_a_cluster_when_there_are_few(spark, shop, dist
     sales = frame(spark, SALES.name, [sale(n, customer_id=f"C{n}", quantity=q) for n, q in enumerate(quantities)])
     clustered = clusters.cluster_customers(shop.with_sales(sales))
     assert {row.cluster_no for row in clustered.collect()} == set(range(1, distinct_points + 1))
+
+
+def test_two_customers_who_differ_in_everything_make_two_clusters(spark, shop):
+    sales = frame(spark, SALES.name, [sale(1), sale(2), sale(3, customer_id="C02", sale_date="2020-01-01")])
+    clustered = clusters.cluster_customers(shop.with_sales(sales))
+    assert dict(clustered.select("customer_id", "cluster_no").collect()) == {"C01": 1, "C02": 2}
