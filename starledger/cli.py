@@ -22,14 +22,18 @@ from starledger.reports.products import DEFAULT_TOP_N
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES
 from starledger.session import build_session
 from starledger.sources.folders import write_dataset
-from starledger.sources.tables import read_table
+from starledger.sources.tables import read_table, stream_table
 from starledger.sources.warehouse import Warehouse, create_database
+from starledger.streaming.feed import EnrichedChangeLog, FeedHealth
+from starledger.streaming.ingest import CsvIngest
+from starledger.streaming.live_figures import MonthlyKpis, TopProducts
 
 log = logging.getLogger(__name__)
 
 QUERY_PACKAGES = ("reports", "quality", "plans", "streaming", "models")
 NULL_ARGUMENT = r"\N"
 
+_FEED_JOBS = {job.name: job for job in (EnrichedChangeLog, FeedHealth, MonthlyKpis, TopProducts)}
 _TABLE_LOADS = {
     SALES.name: loads.load_transactions,
     PRODUCTS.name: loads.load_products,
@@ -50,7 +54,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a data folder."""
-    result = named_queries()[args.name](spark, args.data_dir)
+    options = {"folder": args.folder} if args.folder else {}
+    result = named_queries()[args.name](spark, args.data_dir, **options)
     return write_dataset(result, args.output, args.name) if args.output else result
 
 
@@ -123,6 +128,17 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh_dashboard(source, args.folder, filters, args.granularity, args.top_n)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a streaming job on a data folder, resuming from its last run in the same folder."""
+    if args.name == CsvIngest.name:
+        job, table = CsvIngest(spark, args.folder), "transaction_csv_lines"
+    else:
+        job = _FEED_JOBS[args.name](spark, args.folder, Star.from_folder(spark, args.data_dir))
+        table = "transaction_feed"
+    job.start(stream_table(spark, args.data_dir, table), args.every).awaitTermination()
+    return job.result()
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("The catalog is in memory: without a metastore, %s ends with this command", args.database)
@@ -146,7 +162,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         return added
 
-    command(_query, "name", "data_dir").add_argument("--output", help="a folder in which to store the whole result")
+    query = command(_query, "name", "data_dir")
+    query.add_argument("--output", help="a folder in which to store the whole result")
+    query.add_argument("--folder", help="where a query that writes an extract, export or report puts it")
+    stream = command(_stream, "data_dir", "folder")
+    stream.add_argument("name", choices=[CsvIngest.name, *_FEED_JOBS])
+    stream.add_argument("--every", help="keep running, with a batch every so often, like '5 minutes'")
     load = command(_load, "landing_dir", "database")
     load.add_argument("--location", help="where a new database keeps its files")
     load.add_argument("--all-or-nothing", action="store_true", help="fail on any bad record or repeated key")
@@ -173,8 +194,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         print("".join(f"{name:30}{query.__doc__}\n" for name, query in named_queries().items()), end="")
         return
-    if args.command == "query" and args.name not in named_queries():
-        parser.error(f"there is no query {args.name!r}; see 'starledger list'")
+    if args.command == "query":
+        if args.name not in named_queries():
+            parser.error(f"there is no query {args.name!r}; see 'starledger list'")
+        if args.folder and "folder" not in inspect.signature(named_queries()[args.name]).parameters:
+            parser.error(f"{args.name} takes no --folder; --output stores its result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starledger").setLevel(logging.INFO)
     args.job(build_session(), args).show(args.rows, truncate=False)

@@ -65,6 +65,8 @@ class Summary(SalesSource):
         return Summary(rows)
 
     def facts(self, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        if missing := {*attributes, *measures}.difference(self._rows.columns):
+            raise ValueError(f"This source lacks {sorted(missing)}; use the live star")
         return self._rows.select(*attributes, *measures)
 
 

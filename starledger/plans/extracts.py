@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import DATE_PARTS, is_among
-from starledger.functions.measures import HEADLINE, MONEY, add_up, money_or_zero
+from starledger.functions.measures import COST_MEASURES, HEADLINE, MONEY, SALE_MEASURES, add_up, money_or_zero
 from starledger.operators.joins import with_key_in
 from starledger.operators.keys import latest_versions
 from starledger.operators.sampling import stratified_sample
@@ -48,7 +48,10 @@ class Extract:
 
     def source(self) -> Summary:
         """The extract as a source for reports. It does not know the ids of orphaned sales."""
-        return Summary(self.read().selectExpr("*", f"{_MONTH_START} AS month_start", "1L AS transactions"))
+        rows = self.read()
+        for formulas in ({MONTH: _MONTH_START, **SALE_MEASURES}, COST_MEASURES):
+            rows = rows.withColumns({name: F.expr(each) for name, each in formulas.items() if name not in WIDE_COLUMNS})
+        return Summary(rows)
 
     def refresh(self, star: Star) -> None:
         """Rebuild the extract from the star, leaving nothing of an earlier one."""

@@ -55,3 +55,16 @@ def test_named_queries_can_be_listed_and_stored(spark, shop_dir, tmp_path, capsy
     assert "kpi_cards" in capsys.readouterr().out
     main(["query", "kpi_cards", shop_dir, "--output", str(tmp_path)])
     assert pq.read_table(tmp_path / "kpi_cards")["transactions"].to_pylist() == [8]
+
+
+def test_a_folder_goes_only_to_queries_that_write(spark, shop_dir, tmp_path):
+    main(["query", "sampled_extract", shop_dir, "--folder", str(tmp_path)])
+    assert pq.read_table(tmp_path / "sampled_sales").num_rows == 8
+    with pytest.raises(SystemExit):
+        main(["query", "kpi_cards", shop_dir, "--folder", str(tmp_path)])
+
+
+def test_a_stream_that_is_run_again_adds_nothing(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        main(["stream", awkward_dir, str(tmp_path), "enriched_changes"])
+    assert pq.read_table(tmp_path / "enriched_changes" / "change_log").num_rows == 18

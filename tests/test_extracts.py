@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starledger.functions.measures import COST_MEASURES, SALE_MEASURES
 from starledger.operators.filters import Filters
 from starledger.operators.star import Star
 from starledger.plans import exports, queries
@@ -93,6 +94,14 @@ def test_the_dashboard_is_the_same_from_the_star_and_from_its_extract(spark, awk
     assert "PartitionFilters: [sale_year" in plan_of(extract.source().where(filters).totals())
 
 
+def test_the_extract_serves_every_measure_but_not_the_ids_of_orphans(spark, shop, tmp_path):
+    extract, measures = Extract(spark, str(tmp_path)), [*SALE_MEASURES, *COST_MEASURES]
+    extract.refresh(shop)
+    assert bag(extract.source().totals(["month_start"], measures)) == bag(shop.totals(["month_start"], measures))
+    with pytest.raises(ValueError, match="sold_product_id"):
+        extract.source().totals(["sold_product_id"])
+
+
 def test_every_check_is_stored_although_some_fail(spark, shop_dir, tmp_path):
     for section in queries.validation_report(spark, shop_dir, str(tmp_path)).collect():
         assert pq.read_table(tmp_path / section.section_name).num_rows == section.result_rows
