@@ -31,8 +31,8 @@ _HEADLINES = {
 def validate_star(star: Star, folder: str, expected: Expectations = Expectations()) -> DataFrame:
     """Write each check's full result to ``folder`` and return one summary row per check.
 
-    The checks run side by side, each reading only its own columns. A check reports what it finds
-    and never raises, so a failed one stops nothing.
+    The checks run side by side, each reading only its own columns. A failed check is a row in its
+    result rather than an error, so it stops nothing.
     """
     regions = Summary(checkpoint(star.totals(["region"], ["transactions", "gross_sales", *totals.PROOF_MEASURES])))
     checks = {
