@@ -113,5 +113,10 @@ def growth_pct() -> Column:
     return percent(F.col("gross_sales") - previous, F.abs(previous)).alias("growth_pct")
 
 
+def growth_arrow() -> Column:
+    """The arrow of a KPI card: down only if ``growth_pct`` is negative, and null without one."""
+    return F.when(F.col("growth_pct") < 0, "▼").when(F.col("growth_pct") >= 0, "▲").alias("arrow")
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

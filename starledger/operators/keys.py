@@ -5,7 +5,7 @@ All of it is grouping with partial aggregation, so a key with very many rows is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.schema import TableSpec
@@ -29,14 +29,16 @@ def require_primary_key(rows: DataFrame, table: TableSpec) -> None:
         raise KeyViolation(f"{table.name}.{table.key} is null or repeated, for example {listing}")
 
 
-def one_per_key(rows: DataFrame, table: TableSpec) -> DataFrame:
+def one_per_key(rows: DataFrame, table: TableSpec, **aggregates: Column) -> DataFrame:
     """One row per key, flagged ``is_disputed`` if the key's rows are not all equal. Null equals null.
 
     The attributes of a disputed key are those of one of its rows and should not be relied on.
+    Comparing whole rows takes a sort, so give it only the repeated keys of a large table.
     """
     values = F.struct(*table.attributes)
-    extremes = rows.groupBy(table.key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
-    return extremes.select(table.key, "least.*", (F.col("least") != F.col("greatest")).alias("is_disputed"))
+    named = {"least": F.min(values), "greatest": F.max(values), **aggregates}
+    extremes = rows.groupBy(table.key).agg(*[aggregate.alias(name) for name, aggregate in named.items()])
+    return extremes.selectExpr(table.key, "least.*", "least != greatest AS is_disputed", *aggregates)
 
 
 def newest_rows(rows: DataFrame, key: str, version: str) -> DataFrame:

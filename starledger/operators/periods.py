@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import period_start
-from starledger.functions.measures import add_up, growth_pct
+from starledger.functions.measures import add_up, growth_arrow, growth_pct
 
 
 def to_periods(monthly: DataFrame, granularities: Sequence[str]) -> DataFrame:
@@ -27,3 +27,10 @@ def with_growth(periods: DataFrame, series: Sequence[str]) -> DataFrame:
     """Add ``previous_sales`` and ``growth_pct`` against the series' nearest earlier row, so gaps are skipped."""
     previous = F.lag("gross_sales").over(Window.partitionBy(*series).orderBy("period_start"))
     return periods.withColumn("previous_sales", previous).select("*", growth_pct())
+
+
+def latest_growth(periods: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The last period of each series, complete or not, ``with_growth`` and its ``arrow``."""
+    is_latest = F.lead("period_start").over(Window.partitionBy(*series).orderBy("period_start")).isNull()
+    latest = with_growth(periods, series).withColumn("is_latest", is_latest).where("is_latest")
+    return latest.drop("is_latest").select("*", growth_arrow())

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starledger.sources.scratch import store
 
+# For each running aggregate, how the part from earlier blocks and the part from a row's own block combine.
+_COMBINE = {"min": F.least, "max": F.greatest, "sum": lambda one, other: F.zeroifnull(one) + F.zeroifnull(other)}
+_BLOCK_BITS = 16
+
 
 def leaders(totals: DataFrame, n: int, within: Sequence[str] = ()) -> DataFrame:
     """The rows whose ``sales_rank`` by falling ``gross_sales`` is at most ``n``. Ties all stay.
@@ -57,3 +61,21 @@ def sales_levels(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         (F.col("_rows_before") + F.sum("_rows").over(so_far) - F.col("_rows") + 1).alias("sales_rank"),
         (F.col("_sum_before") + F.sum("_sum").over(so_far)).alias("cumulative_sales"),
     )
+
+
+def with_earlier(rows: DataFrame, key: str, order: Column, **running: tuple[str, Column]) -> DataFrame:
+    """Add the ``min``, ``max`` or ``sum`` of a value over the key's rows of lesser ``order``, a unique whole number.
+
+    A key's rows are worked on in blocks of consecutive order values, and only one row per block chains them.
+    """
+
+    def before(*partition: str) -> WindowSpec:
+        return Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, -1)
+
+    blocked = rows.withColumn("_block", F.shiftright(order, _BLOCK_BITS))
+    own = {name: F.call_function(kind, value) for name, (kind, value) in running.items()}
+    totals = blocked.groupBy(key, "_block").agg(*[aggregate.alias(name) for name, aggregate in own.items()])
+    earlier_blocks, earlier_rows = before(key).orderBy("_block"), before(key, "_block").orderBy(order)
+    carried = {name: F.call_function(kind, F.col(name)).over(earlier_blocks) for name, (kind, _) in running.items()}
+    combined = {name: _COMBINE[kind](name, own[name].over(earlier_rows)) for name, (kind, _) in running.items()}
+    return blocked.join(totals.withColumns(carried), [key, "_block"]).withColumns(combined).drop("_block")

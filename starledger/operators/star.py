@@ -92,8 +92,8 @@ class Star(SalesSource):
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Star:
-        """The versions of the three tables that are published now."""
-        return cls.of(*(warehouse.read_stored(table) for table in STAR_TABLES))
+        """The three tables as they are published now, never a mix of two loads."""
+        return cls.of(*warehouse.snapshot(STAR_TABLES))
 
     @property
     def sales(self) -> DataFrame:
@@ -129,14 +129,16 @@ class Star(SalesSource):
         ]
         return self._joined(columns, may_sum=False).selectExpr(*typed)
 
-    def shuffled_rows(self, shuffle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def shuffled_rows(
+        self, shuffle: Callable[[DataFrame], DataFrame], columns: Sequence[str] = WIDE_COLUMNS
+    ) -> DataFrame:
         """The wide source, partitioned by a ``shuffle`` on columns of the sales.
 
         Broadcast joins keep a partitioning, so where those serve, the narrow sales are shuffled instead.
         """
         if all(fits_broadcast(self._dimension(table, WIDE_COLUMNS)) for table in (PRODUCTS, CUSTOMERS)):
-            return self.with_sales(shuffle(self.sales)).rows()
-        return shuffle(self.rows())
+            return self.with_sales(shuffle(self.sales)).rows(columns)
+        return shuffle(self.rows(columns))
 
     def facts(self, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
         return self._joined([*attributes, *measures], may_sum=bool(measures)).select(*attributes, *measures)

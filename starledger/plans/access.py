@@ -50,13 +50,13 @@ def publish_read_only(spark: SparkSession, names: Mapping[TableSpec, str], datab
 def audit_read_only(spark: SparkSession, database: str) -> DataFrame:
     """For each object of a reporting database, what a reader can do with it.
 
-    An object passes if it refuses inserts and has no confidential column. The insert is only
-    explained, never run, so the audit cannot change a table that would accept it.
+    An object passes if it is a view, which Spark never writes through, and has no confidential
+    column. This says nothing about who may read or write the tables behind the views.
     """
 
     def audit(name: str) -> tuple:
         rows = spark.table(f"{database}.{name}")
-        accepts_writes = _accepts_inserts(spark, f"{database}.{name}")
+        accepts_writes = spark.catalog.getTable(f"{database}.{name}").tableType != "VIEW"
         shows_cost = not CONFIDENTIAL.isdisjoint(rows.columns)
         return name, rows.count(), accepts_writes, shows_cost, "FAIL" if accepts_writes or shows_cost else "PASS"
 
@@ -66,7 +66,3 @@ def audit_read_only(spark: SparkSession, database: str) -> DataFrame:
         map_concurrently(spark, audit, objects),
         "object_name string, readable_rows bigint, accepts_writes boolean, shows_cost boolean, check_result string",
     )
-
-
-def _accepts_inserts(spark: SparkSession, name: str) -> bool:
-    return spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {name}").first().plan.startswith("== Physical Plan")

@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import money_or_zero, order_value
 from starledger.operators.joins import lookup, with_key_in
 from starledger.schema import SALES
-from starledger.sources.deliveries import landed_records
-from starledger.sources.folders import list_deliveries, write_dataset
+from starledger.sources.deliveries import inbox_of, read_records
+from starledger.sources.folders import write_dataset
 from starledger.sources.scratch import Staging
-from starledger.sources.tables import small_table
 from starledger.sources.warehouse import Warehouse
 
 
@@ -27,9 +24,10 @@ def append_transaction_files(warehouse: Warehouse, landing_dir: str) -> DataFram
     file blocks no later one. All accepted files are published in one step, and offering them
     again adds nothing, because their ids then exist.
     """
+    inbox = inbox_of(warehouse.spark, landing_dir, SALES)
     warehouse.create_tables([SALES])
     with Staging(warehouse.spark) as staging:
-        records = landed_records(staging, landing_dir, SALES)
+        records = read_records(staging, inbox, SALES)
         valid_id = F.when(F.col("reason").isNull(), F.col("transaction_id")).alias("transaction_id")
         claims = staging.store(
             records.groupBy("file_name", valid_id).agg(
@@ -42,33 +40,30 @@ def append_transaction_files(warehouse: Warehouse, landing_dir: str) -> DataFram
         outbid = outbid_files(staging, lookup(claims, candidates, "file_name", "left_semi"))
         accepted = candidates.join(outbid, "file_name", "left_anti")
         warehouse.append(SALES, lookup(records, accepted, "file_name", "left_semi"))
+        return write_dataset(_outcomes(inbox.file_names(), files, outbid), warehouse.reports_folder, "appended_files")
 
-        offered = list_deliveries(warehouse.spark, f"{landing_dir}/{SALES.name}")
-        return write_dataset(_outcomes(offered, files, outbid), warehouse.reports_folder, "appended_files")
 
-
-def outbid_files(staging: Staging, claims: DataFrame, sequential_limit: int = 100_000) -> DataFrame:
+def outbid_files(staging: Staging, claims: DataFrame) -> DataFrame:
     """The files that lose an id to an earlier file which is itself accepted.
 
-    ``claims`` has one row per ``file_name`` and ``transaction_id``. Each distributed pass accepts
-    the files that come first on all of their ids and refuses their rivals. A chain of overlapping
-    files would need a pass per two links, so once at most ``sequential_limit`` claims are open,
-    those are settled in order.
+    ``claims`` has one row per ``file_name`` and ``transaction_id``. They are reduced to the rivalries between
+    files once, so no group below is larger than the number of files or of one file's sets of rivals. Each pass
+    accepts the files that come first in all their open rivalries and refuses their rivals. A chain of files that
+    each overlap the next takes a pass per two links.
     """
+    rivals, own = Window.partitionBy("transaction_id"), Window.partitionBy("file_name")
     open_claims = staging.store(_distinct_rivalries(staging, claims.select("file_name", "transaction_id")))
-    refused = []
-    while len(last_claims := open_claims.take(sequential_limit + 1)) > sequential_limit:
-        firsts = staging.store(open_claims.groupBy("transaction_id").agg(F.min("file_name").alias("first_file")))
-        behind = _by_id(open_claims, firsts, "inner").where("file_name != first_file")
-        waiting = staging.store(behind.select("file_name").distinct())
-        taken = staging.store(lookup(open_claims, waiting, "file_name", "left_anti").select("transaction_id"))
-        rivals = _by_id(behind, taken, "left_semi")
-        refused.append(staging.store(rivals.select("file_name").distinct()))
-        undecided = waiting.join(refused[-1], "file_name", "left_anti")
-        open_claims = staging.store(lookup(open_claims, undecided, "file_name", "left_semi"))
-
-    refused.append(small_table(staging.spark, _settle_in_order(last_claims), "file_name string"))
-    return reduce(DataFrame.unionByName, refused)
+    refused = open_claims.select("file_name").limit(0)
+    while not open_claims.isEmpty():
+        settled = staging.store(
+            open_claims.withColumn("is_first", F.col("file_name") == F.min("file_name").over(rivals))
+            .withColumn("is_accepted", F.bool_and("is_first").over(own))
+            .withColumn("is_taken", F.bool_or("is_accepted").over(rivals))
+            .withColumn("is_decided", F.bool_or("is_taken").over(own))
+        )
+        refused = refused.union(settled.where("is_decided AND NOT is_accepted").select("file_name"))
+        open_claims = settled.where("NOT is_decided").select(*open_claims.columns)
+    return staging.store(refused.distinct())
 
 
 def _judge_alone(claims: DataFrame, stored: DataFrame) -> DataFrame:
@@ -103,23 +98,7 @@ def _distinct_rivalries(staging: Staging, claims: DataFrame) -> DataFrame:
         .agg(F.min("transaction_id").alias("transaction_id"))
         .select("transaction_id")
     )
-    return _by_id(claims, staging.store(witnesses), "left_semi")
-
-
-def _settle_in_order(claims: list[Row]) -> list[tuple[str]]:
-    taken, refused = set(), []
-    pairs = sorted((claim.file_name, claim.transaction_id) for claim in claims)
-    for file_name, own_claims in groupby(pairs, key=itemgetter(0)):
-        ids = {transaction_id for _, transaction_id in own_claims}
-        if taken.isdisjoint(ids):
-            taken |= ids
-        else:
-            refused.append((file_name,))
-    return refused
-
-
-def _by_id(claims: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    return lookup(claims, ids, "transaction_id", how, spread_by=["file_name"])
+    return lookup(claims, staging.store(witnesses), "transaction_id", "left_semi", spread_by=["file_name"])
 
 
 def _outcomes(offered: DataFrame, files: DataFrame, outbid: DataFrame) -> DataFrame:

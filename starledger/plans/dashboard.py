@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import period_start
 from starledger.functions.measures import HEADLINE, MONEY, add_up, avg_order_value, percent, profit_margin_pct
 from starledger.operators.filters import Filters
+from starledger.operators.periods import latest_growth, to_periods
 from starledger.operators.ranking import leaders
 from starledger.operators.star import SalesSource
+from starledger.reports.panels import breakdown_marks, chart_mark
 from starledger.reports.products import DEFAULT_TOP_N, require_top_n
+from starledger.session import map_concurrently
 from starledger.sources.folders import write_dataset
 from starledger.sources.scratch import Staging
 
@@ -28,6 +31,7 @@ def refresh_dashboard(
 
     ``source`` is the live star or its extract. It is read once, into sums at the charts' common
     grain and sums per product. Every panel comes from that snapshot, so all show the same data.
+    So does the dataset ``delta`` beside them: the latest period's growth, with the arrow for the cards.
     """
     require_top_n(top_n)
     facts = source.where(filters).facts([*_CHART_GRAIN, "product_id"], HEADLINE)
@@ -41,28 +45,22 @@ def refresh_dashboard(
             .agg(*add_up(HEADLINE))
         )
         top_products = leaders(snapshot.where("per_product"), top_n).select(
-            F.inline(F.array(_mark("top_product", F.col("product_id")))), *HEADLINE
+            F.inline(F.array(chart_mark("top_product", F.col("product_id")))), *HEADLINE
         )
         share = percent("gross_sales", cells.agg(F.sum("gross_sales")).scalar())
         panels = charts.unionByName(top_products).select(
             "panel", "mark", "sub_mark", *MONEY, profit_margin_pct(), avg_order_value(), share.alias("share_pct")
         )
-        return write_dataset(panels, folder, "panels", partition_by=["panel"])
+        periods = to_periods(cells, [granularity]).groupBy("granularity", "period_start").agg(*add_up(MONEY))
+        outputs = [(panels, folder, "panels", ["panel"]), (latest_growth(periods, ["granularity"]), folder, "delta")]
+        return map_concurrently(staging.spark, lambda output: write_dataset(*output), outputs)[0]
 
 
 def _chart_marks(granularity: str) -> list[Column]:
     """For a cell of the chart grain, the mark that it adds to on each panel."""
     return [
-        _mark("kpi"),
-        _mark("sparkline", F.col("month_start")),
-        _mark("trend", period_start("month_start", F.lit(granularity))),
-        _mark("region", F.col("region"), F.col("sales_channel")),
-        _mark("channel", F.col("sales_channel")),
-        _mark("category", F.col("product_category")),
-        _mark("segment", F.col("customer_segment")),
+        chart_mark("kpi"),
+        chart_mark("sparkline", F.col("month_start")),
+        chart_mark("trend", period_start("month_start", F.lit(granularity))),
+        *breakdown_marks(),
     ]
-
-
-def _mark(panel: str, mark: Column | None = None, sub_mark: Column | None = None) -> Column:
-    fields = {"panel": panel, "mark": mark, "sub_mark": sub_mark}
-    return F.struct(*[F.lit(value).cast("string").alias(name) for name, value in fields.items()])

@@ -1,27 +1,32 @@
 """The extract: a stored snapshot of the wide source, so that dashboards need no joins.
 
-It is a plain Parquet dataset with one folder per year and month, which any engine can read.
+Every change writes a new ``load_id=`` folder of Parquet files, with one subfolder per year and month, and then
+one pointer says which load holds each month. Dashboards read the earlier state until then, also after a kill.
+A row that a change of the feed made keeps its ``change_id``, so that only a later change replaces it.
 """
 
 from __future__ import annotations
 
+import operator
+import uuid
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import DATE_PARTS, is_among
 from starledger.functions.measures import COST_MEASURES, HEADLINE, MONEY, SALE_MEASURES, add_up, money_or_zero
-from starledger.operators.joins import with_key_in
-from starledger.operators.keys import latest_versions
 from starledger.operators.sampling import stratified_sample
 from starledger.operators.star import Star, Summary
+from starledger.plans.merges import newer_than_stored, touched_months
 from starledger.schema import SALES, WIDE_COLUMNS, WIDE_DDL
-from starledger.sources.folders import claim_dataset, exists, replacing_writer, write_dataset
+from starledger.sources.folders import claim_dataset, partition_values, write_dataset
+from starledger.sources.pointer import Pointer
 from starledger.sources.scratch import Staging
 from starledger.sources.tables import small_table
-from starledger.sources.warehouse import MONTH
+from starledger.sources.warehouse import LOAD, MONTH
 
 _NAME = "sales_wide"
 _PARTITIONS = ["sale_year", "month_num"]
@@ -37,14 +42,16 @@ class Extract:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._path = f"{folder}/{_NAME}"
+        self._pointer = Pointer(spark, self._path)
 
     def is_built(self) -> bool:
         """Whether a refresh has run to its end."""
-        return exists(self.spark, f"{self.folder}/{_NAME}/_SUCCESS")
+        return bool(self._pointer.read())
 
     def read(self) -> DataFrame:
-        """The stored rows. A filter on year or month reads only those folders."""
-        return self.spark.read.schema(WIDE_DDL).parquet(f"{self.folder}/{_NAME}").select(*WIDE_COLUMNS)
+        """The published rows. A filter on year or month reads only those folders."""
+        return self._stored().select(*WIDE_COLUMNS)
 
     def source(self) -> Summary:
         """The extract as a source for reports. It does not know the ids of orphaned sales."""
@@ -54,25 +61,23 @@ class Extract:
         return Summary(rows)
 
     def refresh(self, star: Star) -> None:
-        """Rebuild the extract from the star, leaving nothing of an earlier one."""
-        path = claim_dataset(self.spark, self.folder, _NAME)
-        replacing_writer(star.shuffled_rows(_by_month)).parquet(path, partitionBy=_PARTITIONS)
+        """Rebuild the extract from the star. No row of an earlier one is part of it afterwards."""
+        self._publish(_wide_rows(star), kept={})
 
     def apply_changes(self, star: Star, feed: DataFrame) -> list[date]:
-        """Bring in the latest version of each sale in the feed, and return the months that this touches.
+        """Bring in each sale's latest version, unless the extract has one as new, and return the months touched.
 
         Only those months are rewritten, and only the changed sales are joined to the star's
-        dimensions. The extract keeps no change ids, so ``feed`` must not be older than an earlier one.
+        dimensions. The feed may come repeatedly, in pieces and in any order.
         """
+        stored = self._stored()
+        applied = stored.selectExpr(SALES.key, SALES.version_column, f"{_MONTH_START} AS {MONTH}")
         with Staging(self.spark) as staging:
-            changed = staging.store(latest_versions(feed, SALES))
-            stored = self.read()
-            touched, emptied = _touched_months(stored, changed)
-            if touched:
-                survivors = stored.where(is_among(_MONTH_START, touched)).join(
-                    changed.select("transaction_id"), "transaction_id", "left_anti"
-                )
-                self._replace_months(_by_month(survivors.unionByName(star.with_sales(changed).rows())), emptied)
+            winners = newer_than_stored(staging, feed, applied, SALES)
+            if touched := touched_months(winners):
+                survivors = stored.where(is_among(_MONTH_START, touched)).join(winners, SALES.key, "left_anti")
+                arrivals = star.with_sales(winners.drop(MONTH)).rows(stored.columns)
+                self._replace_months(_by_month(survivors.unionByName(arrivals)), touched)
         return touched
 
     def stale_months(self, star: Star) -> list[date]:
@@ -95,8 +100,18 @@ class Extract:
         """Replace the given months with what the star has for them now."""
         month_of_sale = MONTH if MONTH in star.sales.columns else DATE_PARTS[MONTH]
         chosen = star.with_sales(star.sales.where(is_among(month_of_sale, months)))
-        filled = {row[MONTH] for row in chosen.totals([MONTH], ["transactions"]).collect()}
-        self._replace_months(chosen.shuffled_rows(_by_month), emptied=set(months) - filled)
+        self._replace_months(_wide_rows(chosen), months)
+
+    def superseded_folders(self) -> list[str]:
+        """Month folders outside the published extract and the one before, for the storage owner to expire."""
+        state = self._pointer.read()
+        in_use = {*state["months"].items(), *state["replaced_months"].items()}
+        return [
+            f"{self._path}/{LOAD}={load}/sale_year={month.year}/month_num={month.month}"
+            for load in partition_values(self.spark, self._path, LOAD)
+            for month in self._months_in(load)
+            if (month.isoformat(), load) not in in_use
+        ]
 
     def control_totals(self) -> DataFrame:
         """Per month, figures read from the stored files that should equal those of the live tables."""
@@ -119,14 +134,39 @@ class Extract:
             "month_start", "is_touched", "transactions", *[money_or_zero(name).alias(name) for name in MONEY]
         )
 
-    def _replace_months(self, rows: DataFrame, emptied: Collection[date]) -> None:
-        path = claim_dataset(self.spark, self.folder, _NAME)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, partitionBy=_PARTITIONS)
-        # A dynamic overwrite replaces only the months for which it has rows.
-        for month in emptied:
-            nothing = rows.drop(*_PARTITIONS).limit(0)
-            replacing_writer(nothing).parquet(f"{path}/sale_year={month.year}/month_num={month.month}")
+    def _loads_by_month(self) -> dict[str, str]:
+        if not (state := self._pointer.read()):
+            raise FileNotFoundError(f"{self.folder} holds no extract")
+        return state["months"]
+
+    def _stored(self) -> DataFrame:
+        ddl, months_of = f"{WIDE_DDL}, {SALES.version_column} bigint", {}
+        for month, load in self._loads_by_month().items():
+            months_of.setdefault(load, []).append(date.fromisoformat(month))
+        if not months_of:
+            return small_table(self.spark, [], ddl)
+        reader = self.spark.read.schema(f"{ddl}, {LOAD} string").option("basePath", self._path)
+        rows = reader.parquet(*(f"{self._path}/{LOAD}={load}" for load in months_of))
+        live = ((F.col(LOAD) == load) & is_among(_MONTH_START, months) for load, months in months_of.items())
+        return rows.where(reduce(operator.or_, live)).select(*WIDE_COLUMNS, SALES.version_column)
+
+    def _months_in(self, load: str) -> list[date]:
+        folder = f"{self._path}/{LOAD}={load}"
+        return [
+            date(int(year), int(month), 1)
+            for year in partition_values(self.spark, folder, "sale_year")
+            for month in partition_values(self.spark, f"{folder}/sale_year={year}", "month_num")
+        ]
+
+    def _replace_months(self, rows: DataFrame, months: Collection[date]) -> None:
+        replaced = {month.isoformat() for month in months}
+        self._publish(rows, {month: load for month, load in self._loads_by_month().items() if month not in replaced})
+
+    def _publish(self, rows: DataFrame, kept: dict[str, str]) -> None:
+        load = f"l{uuid.uuid4().hex}"
+        rows.write.parquet(f"{claim_dataset(self.spark, self.folder, _NAME)}/{LOAD}={load}", partitionBy=_PARTITIONS)
+        written = {month.isoformat(): load for month in self._months_in(load)}
+        self._pointer.write({"months": kept | written, "replaced_months": self._pointer.read().get("months", {})})
 
 
 def sample_extract(sales: DataFrame, folder: str, one_in: int = 100) -> DataFrame:
@@ -141,16 +181,7 @@ def _by_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_month", F.trunc("sale_date", "month")).hint("rebalance", "_month").drop("_month")
 
 
-def _touched_months(stored: DataFrame, changed: DataFrame) -> tuple[list[date], list[date]]:
-    """The months that gain or lose a row, and those of them that are left without any."""
-    there = stored.selectExpr(f"{_MONTH_START} AS month", "1 AS rows", "false AS touches")
-    leaving = with_key_in(stored, changed, SALES.key).selectExpr(_MONTH_START, "-1", "true")
-    arriving = changed.selectExpr(DATE_PARTS[MONTH], "1", "true")
-    months = (
-        there.union(leaving)
-        .union(arriving)
-        .groupBy("month")
-        .agg(F.sum("rows").alias("rows_after"), F.bool_or("touches").alias("is_touched"))
-    )
-    touched = sorted(months.where("is_touched").collect())
-    return [row.month for row in touched], [row.month for row in touched if row.rows_after == 0]
+def _wide_rows(star: Star) -> DataFrame:
+    """The wide source by month, with the last change of each sale if the star records it."""
+    recorded = [SALES.version_column] if SALES.version_column in star.sales.columns else []
+    return star.shuffled_rows(_by_month, [*WIDE_COLUMNS, *recorded])

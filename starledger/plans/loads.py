@@ -5,13 +5,13 @@ publishes them together. Readers see the old rows until then, so a load that sto
 again. Reports on what was loaded go to the warehouse's reports folder and are also returned.
 
 The loads of a single table are bulk loads that keep repeated keys; ``maintenance.key_and_lay_out``
-is the step after them. ``load_star`` does everything in one job.
+is the step after them. ``load_star`` and ``load_flat_folder`` do everything in one job.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row
@@ -19,21 +19,24 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import money
 from starledger.operators.joins import lookup
-from starledger.operators.keys import one_per_key
+from starledger.operators.keys import key_violations, one_per_key
 from starledger.operators.star import Star
 from starledger.quality import profiles, totals, volumes
 from starledger.quality.file_audits import raw_file_preview
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, TableSpec, quarantine_of
 from starledger.session import map_concurrently
-from starledger.sources.deliveries import bad, landed_records, valid
+from starledger.sources.deliveries import bad, flat_inbox, inbox_of, landed_records, read_records, table_of_file, valid
 from starledger.sources.folders import write_dataset, write_datasets
-from starledger.sources.json_files import UNREADABLE_FILE, UNUSABLE_KEY, json_records, read_raw_files
+from starledger.sources.inbox import HIDDEN_NAME, Inbox
+from starledger.sources.json_files import UNREADABLE_FILE, UNUSABLE_KEY, read_raw_files
 from starledger.sources.scratch import Staging
 from starledger.sources.tables import small_table
 from starledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FATES = ("loaded", "copy", "clashing", "bad")
+
 
 def reload_csv(warehouse: Warehouse, landing_dir: str, table: TableSpec) -> DataFrame:
     """Replace a table with the valid records of its CSV files, and its quarantine with the bad ones."""
@@ -65,12 +68,11 @@ def load_customers(warehouse: Warehouse, landing_dir: str) -> dict[str, DataFram
     A file is refused whole if it is unreadable or any of its keys is unusable. Elsewhere, elements
     without a key are left out and unusable attributes become null. Repeated keys stay.
     """
-    files = read_raw_files(warehouse.spark, f"{landing_dir}/{CUSTOMERS.name}")
+    inbox = inbox_of(warehouse.spark, landing_dir, CUSTOMERS)
     with Staging(warehouse.spark) as staging:
-        records = staging.store(json_records(files))
-        refused_files = staging.store(
-            records.where(F.col("reason").isin(UNREADABLE_FILE, UNUSABLE_KEY)).select("file_name", "reason").distinct()
-        )
+        records = read_records(staging, inbox, CUSTOMERS)
+        refusals = records.where(F.col("reason").isin(UNREADABLE_FILE, UNUSABLE_KEY, HIDDEN_NAME))
+        refused_files = staging.store(refusals.select("file_name", "reason").distinct())
         accepted = lookup(valid(records), refused_files, "file_name", "left_anti", spread_by=["record_no"])
         bad_elements = bad(records).dropna(subset="record_no")
         quarantined = bad_elements.unionByName(refused_files, allowMissingColumns=True)
@@ -78,7 +80,7 @@ def load_customers(warehouse: Warehouse, landing_dir: str) -> dict[str, DataFram
     loaded = warehouse.read(CUSTOMERS)
     return _report(
         warehouse,
-        raw_json_preview=raw_file_preview(files),
+        raw_json_preview=raw_file_preview(read_raw_files(inbox)),
         customer_profile=profiles.customer_profile(loaded),
         segment_countries=profiles.segment_countries(loaded),
     )
@@ -91,15 +93,39 @@ def load_star(warehouse: Warehouse, landing_dir: str) -> DataFrame:
     Equal records count once. Records that share a key but differ are all quarantined, along with
     bad records and unreadable files, so the outcome does not depend on the order of the files.
     """
+    with Staging(warehouse.spark) as staging:
+        _load_keyed(warehouse, staging, lambda table: inbox_of(warehouse.spark, landing_dir, table))
+    return write_dataset(closing_report(Star.from_warehouse(warehouse)), warehouse.reports_folder, "closing_report")
+
+
+def load_flat_folder(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Build the star as ``load_star`` does, from files that lie side by side, and account for every one of them.
+
+    A file's ``outcome`` is ``read``, ``unreadable``, or ``refused`` if its name points to no table or is hidden.
+    Its records are ``loaded``, a ``copy`` of an earlier record by file name and position, ``clashing`` or ``bad``.
+    Raises if a written table has not as many rows as its files loaded.
+    """
     spark = warehouse.spark
     with Staging(spark) as staging:
+        tables = _load_keyed(warehouse, staging, lambda table: flat_inbox(spark, folder, table))
+        counts = reduce(DataFrame.unionByName, [keyed.accounts() for keyed in tables])
+        outcome = (
+            F.when(table_of_file().isNull() | F.col("is_hidden"), "refused")
+            .when(F.col("is_unreadable"), "unreadable")
+            .otherwise("read")
+        )
+        figures = [f"{fate}_records" for fate in _FATES]
+        files = Inbox(spark, folder).file_names().join(counts, "file_name", "left").fillna(0, figures)
+        files = files.select(
+            "file_name", table_of_file().alias("table_name"), outcome.alias("outcome"), *figures, "first_bad_position"
+        )
+        report = write_dataset(files, warehouse.reports_folder, "loaded_files")
 
-        def keyed_and_refused(table: TableSpec) -> dict[TableSpec, DataFrame]:
-            return _split_on_key(staging, landed_records(staging, landing_dir, table), table)
-
-        contents = map_concurrently(spark, keyed_and_refused, STAR_TABLES)
-        warehouse.replace({table: rows for content in contents for table, rows in content.items()})
-    return write_dataset(closing_report(Star.from_warehouse(warehouse)), warehouse.reports_folder, "closing_report")
+    loaded = dict(report.groupBy("table_name").sum("loaded_records").collect())
+    for name, rows, *_ in volumes.row_counts(Star.from_warehouse(warehouse)).collect():
+        if rows != loaded.get(name, 0):
+            raise RuntimeError(f"{name} has {rows} rows, but its files loaded {loaded.get(name, 0)}")
+    return report
 
 
 def closing_report(star: Star) -> DataFrame:
@@ -153,15 +179,52 @@ def _report(warehouse: Warehouse, **reports: DataFrame) -> dict[str, DataFrame]:
     return write_datasets(warehouse.spark, reports, warehouse.reports_folder)
 
 
-def _split_on_key(staging: Staging, records: DataFrame, table: TableSpec) -> dict[TableSpec, DataFrame]:
-    """The content of a keyed table and of its quarantine."""
-    keyed = staging.store(one_per_key(valid(records), table))
-    disputed = staging.store(keyed.where("is_disputed").select(table.key))
-    clashing = lookup(valid(records), disputed, table.key, "left_semi", spread_by=["file_name", "record_no"])
-    explained = clashing.withColumns(
-        {"reason": F.lit(f"{table.key}:key_clash"), "record_text": F.to_json(F.struct(*table.column_names))}
-    )
-    return {table: keyed.where("NOT is_disputed"), quarantine_of(table): bad(records).unionByName(explained)}
+class _KeyedRecords:
+    """The delivered records of a table, settled by key. Only the records of repeated keys are ever compared."""
+
+    def __init__(self, staging: Staging, records: DataFrame, table: TableSpec):
+        self._records, self._table = records, table
+        self._repeated = staging.store(key_violations(valid(records), table.key).select(table.key))
+        contested = self._by_key(valid(records), self._repeated, "left_semi")
+        self._verdicts = staging.store(one_per_key(contested, table, first=F.min(F.struct("file_name", "record_no"))))
+
+    def contents(self) -> dict[TableSpec, DataFrame]:
+        """The rows of the table and of its quarantine."""
+        table, columns = self._table, self._table.column_names
+        # An anti-join between plain shuffles, so Spark splits the partition of a much-repeated key.
+        alone = valid(self._records).select(*columns).join(self._repeated, table.key, "left_anti")
+        agreed = self._verdicts.where("NOT is_disputed").select(*columns)
+        disputed = self._verdicts.where("is_disputed").select(table.key)
+        clashing = self._by_key(valid(self._records), disputed, "left_semi").withColumns(
+            {"reason": F.lit(f"{table.key}:key_clash"), "record_text": F.to_json(F.struct(*columns))}
+        )
+        return {table: alone.unionByName(agreed), quarantine_of(table): bad(self._records).unionByName(clashing)}
+
+    def accounts(self) -> DataFrame:
+        """Per file, the number of records of each fate, the first bad one, and any reason against the whole file."""
+        fate = """CASE WHEN record_no IS NULL THEN NULL WHEN reason IS NOT NULL THEN 'bad'
+                       WHEN is_disputed THEN 'clashing' WHEN first != struct(file_name, record_no) THEN 'copy'
+                       ELSE 'loaded' END"""
+        verdicts = self._verdicts.select(self._table.key, "is_disputed", "first")
+        settled = self._by_key(self._records, verdicts, "left").withColumn("fate", F.expr(fate))
+        return settled.groupBy("file_name").agg(
+            *[F.expr(f"count_if(fate = '{each}') AS {each}_records") for each in _FATES],
+            F.expr("min(record_no) FILTER (WHERE fate = 'bad') AS first_bad_position"),
+            F.bool_or(F.col("reason") == HIDDEN_NAME).alias("is_hidden"),
+            F.bool_or(F.col("reason") == UNREADABLE_FILE).alias("is_unreadable"),
+        )
+
+    def _by_key(self, records: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return lookup(records, keys, self._table.key, how, spread_by=["file_name", "record_no"])
+
+
+def _load_keyed(warehouse: Warehouse, staging: Staging, inbox: Callable[[TableSpec], Inbox]) -> list[_KeyedRecords]:
+    def settle(table: TableSpec) -> _KeyedRecords:
+        return _KeyedRecords(staging, read_records(staging, inbox(table), table), table)
+
+    tables = map_concurrently(warehouse.spark, settle, STAR_TABLES)
+    warehouse.replace({table: rows for keyed in tables for table, rows in keyed.contents().items()})
+    return tables
 
 
 def _inspect(records: DataFrame, table: TableSpec) -> Row:

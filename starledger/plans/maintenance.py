@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.keys import require_primary_key
 from starledger.operators.star import Star
 from starledger.schema import STAR_TABLES, TableSpec
-from starledger.session import map_concurrently, session_settings
+from starledger.session import map_concurrently
+from starledger.sources.catalog import describe, sql_text
 from starledger.sources.folders import hadoop_path
 from starledger.sources.tables import small_table
-from starledger.sources.warehouse import Warehouse, describe, sql_text
+from starledger.sources.warehouse import Warehouse
 
-_STATISTICS_SETTINGS = {"spark.sql.statistics.ndv.maxError": "0.035"}
+_IN_PLACE = "registered_in_place"
 
 
 def key_and_lay_out(star: Star, warehouse: Warehouse) -> DataFrame:
@@ -28,7 +28,7 @@ def key_and_lay_out(star: Star, warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
     map_concurrently(spark, lambda table: require_primary_key(star.table(table), table), STAR_TABLES)
     warehouse.replace({table: star.table(table) for table in STAR_TABLES})
-    analyze(spark, {table: warehouse.current(table).name for table in STAR_TABLES})
+    warehouse.analyze()
     return layout_report(warehouse)
 
 
@@ -43,7 +43,7 @@ def layout_report(warehouse: Warehouse) -> DataFrame:
             (
                 table.name,
                 details["partition_columns"],
-                len(warehouse.partitions(version)),
+                len(version.partitions),
                 table.cluster_by,
                 table.bloom_filters,
                 statistics.get("num_rows"),
@@ -76,39 +76,13 @@ def column_listing(warehouse: Warehouse) -> DataFrame:
 
 
 def register_in_place(spark: SparkSession, database: str, table: TableSpec, path: str) -> str:
-    """Give existing Parquet data a catalog name without copying it, and return that name."""
+    """Give existing Parquet data a catalog name without copying it, and return that name.
+
+    Only a name that this function gave earlier is taken over. That was an external table, so no files go with it.
+    """
     name = f"{database}.{table.name}"
-    location = hadoop_path(spark, path)[1].toString()
-    spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {sql_text(location)}")
+    if spark.catalog.tableExists(name) and _IN_PLACE in describe(spark, name).get("table_properties", {}):
+        spark.sql(f"DROP TABLE {name}")
+    source = f"USING parquet LOCATION {sql_text(hadoop_path(spark, path)[1].toString())}"
+    spark.sql(f"CREATE TABLE {name} ({table.ddl}) {source} TBLPROPERTIES ('{_IN_PLACE}' = 'true')")
     return name
-
-
-def analyze(spark: SparkSession, names: Mapping[TableSpec, str]) -> None:
-    """Store row and column statistics with the named catalog tables, in one scan of each."""
-
-    def scan(table: TableSpec) -> None:
-        spark.sql(f"ANALYZE TABLE {names[table]} COMPUTE STATISTICS FOR COLUMNS {', '.join(table.column_names)}")
-
-    with session_settings(spark, _STATISTICS_SETTINGS):
-        map_concurrently(spark, scan, names)
-
-
-def stored_statistics(spark: SparkSession, names: Mapping[TableSpec, str]) -> DataFrame:
-    """What ``analyze`` stored, per column. Distinct counts are estimates; strings have no extremes."""
-
-    def table_rows(table: TableSpec) -> list[tuple]:
-        row_count = describe(spark, names[table])["statistics"]["num_rows"]
-        rows = []
-        for column in table.column_names:
-            found = dict(spark.sql(f"DESCRIBE EXTENDED {names[table]} {column}").collect())
-            least, greatest = (None if found[end] == "NULL" else found[end] for end in ("min", "max"))
-            nulls, distinct = int(found["num_nulls"]), int(found["distinct_count"])
-            rows.append((table.name, column, row_count, nulls, least, greatest, distinct))
-        return rows
-
-    return small_table(
-        spark,
-        [row for rows in map_concurrently(spark, table_rows, names) for row in rows],
-        "table_name string, column_name string, row_count bigint, null_count bigint, "
-        "min_value string, max_value string, distinct_estimate bigint",
-    )

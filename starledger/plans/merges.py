@@ -23,10 +23,8 @@ def merge_transaction_feed(warehouse: Warehouse, feed: DataFrame) -> list[date]:
     """Merge the feed into the sales, rewriting only the months that gain or lose a row. Returns those."""
     stored = warehouse.read_stored(SALES)
     with Staging(warehouse.spark) as staging:
-        winners = _newer_than_stored(staging, feed, stored, SALES)
-        both_months = F.explode(F.array(MONTH, F.trunc("sale_date", "month")))
-        months = sorted(month for (month,) in winners.select(both_months).dropna().distinct().collect())
-        if months:
+        winners = newer_than_stored(staging, feed, stored, SALES)
+        if months := touched_months(winners):
             warehouse.replace_months(SALES, _upsert(stored.where(is_among(MONTH, months)), winners, SALES), months)
     return months
 
@@ -38,7 +36,7 @@ def merge_product_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataF
     """
     before = warehouse.read_stored(PRODUCTS)
     with Staging(warehouse.spark) as staging:
-        winners = _newer_than_stored(staging, revisions, before, PRODUCTS)
+        winners = newer_than_stored(staging, revisions, before, PRODUCTS)
         if not winners.isEmpty():
             warehouse.replace({PRODUCTS: _upsert(before, winners, PRODUCTS)})
 
@@ -53,7 +51,7 @@ def merge_product_revisions(warehouse: Warehouse, revisions: DataFrame) -> DataF
     return after.join(earlier, PRODUCTS.key, "left").withColumn("merge_action", action).drop("earlier")
 
 
-def _newer_than_stored(staging: Staging, changes: DataFrame, stored: DataFrame, table: TableSpec) -> DataFrame:
+def newer_than_stored(staging: Staging, changes: DataFrame, stored: DataFrame, table: TableSpec) -> DataFrame:
     """The latest change of each key, unless the stored row is as new, with that row's month if it has one."""
     latest = staging.store(latest_versions(changes, table))
     affected = with_key_in(stored, latest, table.key).drop(*table.attributes)
@@ -62,5 +60,11 @@ def _newer_than_stored(staging: Staging, changes: DataFrame, stored: DataFrame,
     return staging.store(newer.drop("stored_version"))
 
 
+def touched_months(winners: DataFrame) -> list[date]:
+    """The months that the sales from ``newer_than_stored`` enter or leave."""
+    both_months = F.explode(F.array(MONTH, F.trunc("sale_date", "month")))
+    return sorted(month for (month,) in winners.select(both_months).dropna().distinct().collect())
+
+
 def _upsert(stored: DataFrame, winners: DataFrame, table: TableSpec) -> DataFrame:
     return stored.join(winners.select(table.key), table.key, "left_anti").unionByName(winners)

@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.filters import Filters
 from starledger.operators.star import Star
-from starledger.plans import access, exports, maintenance, merges
+from starledger.plans import access, exports, history, maintenance, merges
 from starledger.plans.dashboard import refresh_dashboard
 from starledger.plans.extracts import Extract, sample_extract
 from starledger.plans.validation import validate_star
 from starledger.quality.volumes import row_counts
 from starledger.reports.products import DEFAULT_TOP_N
-from starledger.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, TableSpec
+from starledger.schema import CUSTOMERS, PRODUCT_HISTORY, PRODUCTS, SALES, STAR_TABLES, TableSpec
+from starledger.sources.catalog import STATISTICS_DDL, analyze, create_database
 from starledger.sources.deliveries import archived_records, valid
-from starledger.sources.folders import write_dataset
+from starledger.sources.folders import hadoop_path, write_dataset
 from starledger.sources.scratch import checkpoint, new_folder, store
-from starledger.sources.tables import read_table, table_path
+from starledger.sources.tables import read_table, small_table, table_path
 from starledger.sources.warehouse import MONTH, Warehouse
 
 # The filter state in which the dashboard opens.
@@ -87,18 +88,25 @@ def key_and_lay_out_star(spark: SparkSession, data_dir: str, warehouse: Warehous
     return reduce(DataFrame.unionByName, over_all_time, in_quarter)
 
 
-def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the row and column statistics of the star, store them in the catalog and report them."""
-    names = _register_star(spark, data_dir)
-    maintenance.analyze(spark, names)
-    return maintenance.stored_statistics(spark, names)
+def table_statistics(spark: SparkSession, data_dir: str, database: str = "sales_star") -> DataFrame:
+    """Name the star's files as tables of ``database``, store their statistics there and report them."""
+    database = create_database(spark, database, new_folder(spark, "catalog"))
+    names = {
+        table: maintenance.register_in_place(spark, database, table, table_path(data_dir, table.name))
+        for table in STAR_TABLES
+    }
+    return small_table(spark, [row for rows in analyze(spark, names).values() for row in rows], STATISTICS_DDL)
 
 
-def bi_read_only_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the star to reporting tools as a database of views, and verify that it is read-only."""
-    reporting = Warehouse.scratch(spark).database
-    access.publish_read_only(spark, _register_star(spark, data_dir), reporting)
-    return access.audit_read_only(spark, reporting)
+def publish_reporting_views(spark: SparkSession, data_dir: str, database: str = "sales_reporting") -> DataFrame:
+    """Publish the star without cost as views of ``database``, and list what each view shows."""
+    database = create_database(spark, database, new_folder(spark, "catalog"))
+    paths = {table: hadoop_path(spark, table_path(data_dir, table.name))[1].toString() for table in STAR_TABLES}
+    files = {table: "parquet.`{}`".format(path.replace("`", "``")) for table, path in paths.items()}
+    access.publish_read_only(spark, files, database)
+    views = {name: spark.table(name) for name in (f"{database}.{table.name}" for table in STAR_TABLES)}
+    listing = [(name, ",".join(rows.columns), rows.count()) for name, rows in views.items()]
+    return small_table(spark, listing, "view_name string, column_names string, row_count bigint")
 
 
 def restricted_view(spark: SparkSession, data_dir: str, role: str = "Sales") -> DataFrame:
@@ -181,6 +189,15 @@ def merge_product_revisions(spark: SparkSession, data_dir: str, warehouse: Wareh
     return merges.merge_product_revisions(warehouse, read_table(spark, data_dir, "product_revisions"))
 
 
+def product_version_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Apply the revisions to the stored history of the products, and return every version with its time span."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if not warehouse.has(PRODUCT_HISTORY):
+        history.start_history(warehouse, read_table(spark, data_dir, PRODUCTS.name))
+    history.apply_revisions(warehouse, read_table(spark, data_dir, "product_revisions"))
+    return warehouse.read(PRODUCT_HISTORY)
+
+
 def _table_starting_as(table: TableSpec, data_dir: str, warehouse: Warehouse) -> Warehouse:
     """On a first run, write the starting table from the data folder."""
     if not warehouse.has(table):
@@ -194,11 +211,3 @@ def _extract_starting_as(star: Star, folder: str) -> Extract:
     if not extract.is_built():
         extract.refresh(star)
     return extract
-
-
-def _register_star(spark: SparkSession, data_dir: str) -> dict[TableSpec, str]:
-    database = Warehouse.scratch(spark).database
-    return {
-        table: maintenance.register_in_place(spark, database, table, table_path(data_dir, table.name))
-        for table in STAR_TABLES
-    }

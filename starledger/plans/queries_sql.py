@@ -73,12 +73,6 @@ KEY_AND_LAY_OUT_STAR_SQL = " UNION ALL ".join(
     ]
 )
 
-BI_READ_ONLY_ACCESS_SQL = f"""
-    SELECT table_name AS object_name, row_count AS readable_rows, false AS accepts_writes, false AS shows_cost,
-           'PASS' AS check_result
-    FROM ({ROW_COUNTS_SQL})
-"""
-
 RESTRICTED_VIEW_SQL = f"SELECT * EXCLUDE (cost_price, profit, total_cost) FROM ({SALES_WIDE_SQL})"
 
 VALIDATION_REPORT_SQL = f"""
@@ -171,3 +165,19 @@ REPAIR_STALE_EXTRACT_SQL = f"""
            count(*) AS transactions, {MONEY_SQL}
     FROM {joined_sql("sales_transactions", f"({MERGE_PRODUCT_REVISIONS_SQL})")} GROUP BY 1
 """
+
+PRODUCT_VERSION_HISTORY_SQL = """
+    WITH states AS (
+        SELECT *, [product_name, product_category, product_subcategory, cost_price::VARCHAR] AS attributes
+        FROM (SELECT * FROM product_master UNION BY NAME SELECT * FROM product_revisions)
+    ),
+    versions AS (
+        SELECT *, max(revised_at) OVER in_order AS valid_from FROM states
+        WINDOW in_order AS (PARTITION BY product_id ORDER BY revision_id NULLS FIRST)
+        QUALIFY attributes IS DISTINCT FROM lag(attributes) OVER in_order
+    )
+    SELECT product_id, (row_number() OVER in_order)::INT AS version_no,
+           product_name, product_category, product_subcategory, cost_price, revision_id, valid_from,
+           lead(valid_from) OVER in_order AS valid_to, lead(1) OVER in_order IS NULL AS is_current
+    FROM versions WINDOW in_order AS (PARTITION BY product_id ORDER BY revision_id NULLS FIRST)
+"""

@@ -11,9 +11,10 @@ from starledger.quality import integrity, profiles, totals, volumes
 from starledger.quality.volumes import Expectations
 from starledger.reports.products import top_products
 from starledger.reports.profit import region_profit_with_total
-from starledger.schema import TOTAL_MONEY
+from starledger.schema import CUSTOMERS, PRODUCTS, TOTAL_MONEY
+from starledger.session import map_concurrently
 from starledger.sources.folders import write_datasets
-from starledger.sources.scratch import checkpoint
+from starledger.sources.scratch import Staging
 
 # The checks in report order, each with the figure that sums up its stored result.
 _HEADLINES = {
@@ -27,25 +28,38 @@ _HEADLINES = {
     "top_products": "sum(gross_sales)",
 }
 
+# The grains and measures of the three summaries from which all checks are read.
+_SUMMARIES = (
+    (["sale_date", "sale_year", "sale_quarter", "region", "sales_channel"], ["transactions"]),
+    (["sold_customer_id"], ["transactions"]),
+    (
+        ["region", "sold_product_id", "product_name", "product_category"],
+        ["transactions", "gross_sales", *totals.PROOF_MEASURES],
+    ),
+)
+
 
 def validate_star(star: Star, folder: str, expected: Expectations = Expectations()) -> DataFrame:
     """Write each check's full result to ``folder`` and return one summary row per check.
 
-    The checks run side by side, each reading only its own columns. A failed check is a row in its
-    result rather than an error, so it stops nothing.
+    The sales are scanned three times, side by side and for different columns: per day, per customer and
+    per product. A failed check is a row in its result rather than an error, so it stops nothing.
     """
-    regions = Summary(checkpoint(star.totals(["region"], ["transactions", "gross_sales", *totals.PROOF_MEASURES])))
-    checks = {
-        "row_counts": volumes.row_counts(star, expected),
-        "date_coverage": volumes.date_coverage(star, expected),
-        "quarter_distribution": volumes.quarter_distribution(star, expected),
-        "dimension_values": profiles.dimension_values(star),
-        "join_integrity": integrity.join_integrity(star),
-        "totals_proof": totals.totals_proof(regions).where("is_total"),
-        "region_profit_with_total": region_profit_with_total(regions),
-        "top_products": top_products(star),
-    }
-    results = write_datasets(star.sales.sparkSession, checks, folder)
+    spark = star.sales.sparkSession
+    with Staging(spark) as staging:
+        stored = map_concurrently(spark, lambda summary: staging.store(star.totals(*summary)), _SUMMARIES)
+        days, customers, products = map(Summary, stored)
+        checks = {
+            "row_counts": volumes.row_counts(star, expected, days),
+            "date_coverage": volumes.date_coverage(days, expected),
+            "quarter_distribution": volumes.quarter_distribution(days, expected),
+            "dimension_values": profiles.dimension_values(star.with_sales(days.facts(["region", "sales_channel"], []))),
+            "join_integrity": integrity.join_integrity(star, {PRODUCTS: products, CUSTOMERS: customers}),
+            "totals_proof": totals.totals_proof(products).where("is_total"),
+            "region_profit_with_total": region_profit_with_total(products),
+            "top_products": top_products(products),
+        }
+        results = write_datasets(spark, checks, folder)
 
     summary = [
         results[name].selectExpr(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import money, order_value
 from starledger.operators.collation import collated
 from starledger.operators.joins import lookup
-from starledger.operators.star import Star
+from starledger.operators.star import SalesSource, Star
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, TableSpec
 
 
@@ -18,11 +20,15 @@ def orphan_sales(star: Star, dimension: TableSpec) -> DataFrame:
     return lookup(star.sales, known, dimension.key, "left_anti").select(*SALES.column_names)
 
 
-def join_integrity(star: Star) -> DataFrame:
-    """For each of the two links, the number of orphaned sales and a verdict."""
+def join_integrity(star: Star, summaries: Mapping[TableSpec, SalesSource] | None = None) -> DataFrame:
+    """For each of the two links, the number of orphaned sales and a verdict.
+
+    ``summaries`` may give, for a dimension, the sales already summed by its sold id.
+    """
 
     def verdict(dimension: TableSpec, noun: str) -> DataFrame:
-        sales_per_id = star.sales.groupBy(dimension.key).count()
+        source = (summaries or {}).get(dimension, star)
+        sales_per_id = source.totals([f"sold_{dimension.key}"], ["transactions"]).toDF(dimension.key, "count")
         orphans = F.coalesce(F.sum("count"), F.lit(0))
         return sales_per_id.join(star.table(dimension), dimension.key, "left_anti").agg(
             F.lit(f"Transactions with no matching {noun}").alias("check_name"),

@@ -25,14 +25,18 @@ class Expectations:
     quarter_band: tuple[int, int] = (190, 230)
 
 
-def row_counts(star: Star, expected: Expectations = Expectations()) -> DataFrame:
-    """Each table's row count beside the expected one, with a status line for the load log."""
+def row_counts(star: Star, expected: Expectations = Expectations(), summary: SalesSource | None = None) -> DataFrame:
+    """Each table's row count beside the expected one, with a status line for the load log.
+
+    Given a ``summary`` of the sales, they are counted from that.
+    """
     expected_rows = {SALES: expected.sales, PRODUCTS: expected.products, CUSTOMERS: expected.customers}
+    sizes = {table: star.table(table).groupBy().count() for table in expected_rows}
+    if summary is not None:
+        sizes[SALES] = summary.totals([], ["transactions"]).toDF("count")
     counts = [
-        star.table(table).selectExpr(
-            f"'{table.name}' AS table_name", "count(*) AS row_count", f"'Expected: {rows:d}' AS expected"
-        )
-        for table, rows in expected_rows.items()
+        sizes[table].selectExpr(f"'{table.name}' AS table_name", "count AS row_count", f"'Expected: {n:d}' AS expected")
+        for table, n in expected_rows.items()
     ]
     status_line = F.format_string(">>> %s loaded: %d rows", "table_name", "row_count")
     return reduce(DataFrame.unionByName, counts).withColumn("status_line", status_line)

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import GRANULARITIES, date_part
-from starledger.functions.measures import REVENUE, add_up, growth_pct, money_or_zero, ratio, rounded_quotient
+from starledger.functions.measures import (
+    REVENUE,
+    add_up,
+    growth_arrow,
+    growth_pct,
+    money_or_zero,
+    ratio,
+    rounded_quotient,
+)
 from starledger.operators.periods import to_periods, with_growth, with_total
 from starledger.operators.star import SalesSource
 from starledger.sources.scratch import checkpoint, store
@@ -30,13 +38,12 @@ def kpi_delta(
 ) -> DataFrame:
     """The growth of each series' latest period, complete or not, with the arrow for its KPI card."""
     next_period = F.lead("period_start").over(Window.partitionBy("granularity", "is_total", by).orderBy("period_start"))
-    is_negative = F.col("growth_pct") < 0
     return (
         period_growth(source, by, granularities)
         .withColumn("is_latest", next_period.isNull())
         .where("is_latest")
         .drop("is_latest")
-        .withColumns({"arrow": F.when(is_negative, "▼").when(~is_negative, "▲"), "is_negative": is_negative})
+        .withColumns({"arrow": growth_arrow(), "is_negative": F.col("growth_pct") < 0})
     )
 
 

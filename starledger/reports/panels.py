@@ -8,14 +8,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import GRANULARITIES
 from starledger.functions.measures import HEADLINE, MONEY, REVENUE, add_up, headline_figures, percent, profit_margin_pct
-from starledger.operators.filters import FILTER_COLUMNS
+from starledger.operators.filters import FILTER_COLUMNS, Filters
 from starledger.operators.periods import to_periods
 from starledger.operators.star import SalesSource
+from starledger.reports.growth import kpi_delta
+from starledger.reports.products import DEFAULT_TOP_N, in_top_n
+
+PANELS = ("kpi", "delta", "sparkline", "trend", "region", "channel", "category", "segment", "top_product")
+
+
+def named_panel(
+    source: SalesSource, name: str, filters: Filters = Filters(), granularity: str = "Month", top_n: int = DEFAULT_TOP_N
+) -> DataFrame:
+    """The data of one of the ``PANELS`` under one setting of the dashboard's controls."""
+    builders = {
+        "kpi": kpi_cards,
+        "delta": lambda kept: kpi_delta(kept, granularities=[granularity]),
+        "sparkline": kpi_sparklines,
+        "trend": lambda kept: sales_trend(kept, [granularity]),
+        "region": sales_by_region,
+        "channel": sales_by_channel,
+        "category": category_treemap,
+        "segment": segment_share_margin,
+        "top_product": lambda kept: in_top_n(kept, top_n),
+    }
+    if name not in builders:
+        raise ValueError(f"There is no panel {name!r}; choose from {', '.join(PANELS)}")
+    return builders[name](source.where(filters))
+
+
+def chart_mark(panel: str, mark: Column | None = None, sub_mark: Column | None = None) -> Column:
+    """What names one bar, tile or point where several panels share a table."""
+    fields = {"panel": panel, "mark": mark, "sub_mark": sub_mark}
+    return F.struct(*[F.lit(value).cast("string").alias(name) for name, value in fields.items()])
+
+
+def breakdown_marks() -> list[Column]:
+    """The ``chart_mark`` to which a sale adds on each of the four panels that break the sales down."""
+    return [
+        chart_mark("region", F.col("region"), F.col("sales_channel")),
+        chart_mark("channel", F.col("sales_channel")),
+        chart_mark("category", F.col("product_category")),
+        chart_mark("segment", F.col("customer_segment")),
+    ]
 
 
 def kpi_cards(source: SalesSource) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import (
@@ -49,21 +49,30 @@ def in_top_n(source: SalesSource, n: int = DEFAULT_TOP_N) -> DataFrame:
 
 
 def top_n_by_region_year(star: Star, n: int = 3) -> DataFrame:
-    """The leading products of each region and year, with their rank there a year earlier, however low."""
-    market = ["region", "sale_year"]
-    totals = store(star.totals([*market, "product_id"], REVENUE))
-
-    def same_market(year_shift: int, column: str) -> Column:
-        return F.struct("region", (F.col("sale_year") + year_shift).alias("sale_year"), F.col(column).alias("value"))
+    """The leading products of each region and year, with their rank there a year earlier, however low.
 
-    year_before = totals.select(same_market(1, "product_id").alias("entry"), F.col("gross_sales").alias("sales_then"))
-    ranks_then = sales_levels(totals, market).select(
-        same_market(1, "gross_sales").alias("level"), F.col("sales_rank").cast("int").alias("previous_rank")
-    )
+    The sales are summed before any product is looked up. Last year is not ranked: its totals above each of
+    the leaders' are counted.
+    """
+    market = ["region", "sale_year"]
+    sold = star.totals([*market, "sold_product_id"], REVENUE)
+    known = sold.join(star.products.select("product_id"), F.col("sold_product_id") == F.col("product_id"), "left")
+    totals = store(known.groupBy(*market, "product_id").agg(*add_up(REVENUE)))
+    year_before = totals.selectExpr("region", "sale_year + 1 AS sale_year", "product_id", "gross_sales AS sales_then")
+
+    def keyed(rows: DataFrame, *key: str) -> DataFrame:
+        """A struct as the key, so that null regions and products match too."""
+        return rows.withColumn("key", F.struct(*market, *key))
+
+    own_past = keyed(year_before, "product_id").select("key", "sales_then")
+    leading = store(keyed(leaders(totals, n, market), "product_id").join(own_past, "key", "left"))
+    marks = keyed(leading).selectExpr("key", "sales_then AS mark").dropna(subset="mark").distinct()
+    compared = lookup(keyed(year_before), marks, "key", "inner", spread_by=["product_id"])
+    ranks = compared.groupBy(*market, "mark").agg(F.expr("int(count_if(sales_then > mark) + 1) AS previous_rank"))
+    ranks = keyed(ranks.withColumnRenamed("mark", "sales_then"), "sales_then").select("key", "previous_rank")
     return (
-        leaders(totals, n, market)
-        .join(year_before, same_market(0, "product_id") == F.col("entry"), "left")
-        .join(ranks_then, same_market(0, "sales_then") == F.col("level"), "left")
+        keyed(leading, "sales_then")
+        .join(ranks, "key", "left")
         .join(star.products, "product_id", "left")
         .select(*market, "product_id", "product_name", "gross_sales", "sales_rank", "previous_rank")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators.filters import Filters
 from starledger.operators.star import Star
-from starledger.reports import customers, growth, panels, products, profit, saved_views, sketches
+from starledger.reports import cost_changes, customers, growth, panels, products, profit, saved_views, sketches
 from starledger.sources.folders import write_dataset
 from starledger.sources.scratch import new_folder
 from starledger.sources.tables import read_table
@@ -53,39 +53,52 @@ def cost_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return profit.cost_restatement(Star.from_folder(spark, data_dir), read_table(spark, data_dir, "product_revisions"))
 
 
-def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale's profit at the cost that held on its date, beside its profit at the current cost."""
+    history = read_table(spark, data_dir, "product_cost_history")
+    return cost_changes.profit_at_historic_cost(Star.from_folder(spark, data_dir), history)
+
+
+def month_end_close(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store each month's close: how new sales, corrections and cost revisions moved each year's profit."""
+    changes = (read_table(spark, data_dir, name) for name in ("transaction_feed", "product_revisions"))
+    closes = cost_changes.month_end_close(Star.from_folder(spark, data_dir), *changes)
+    return write_dataset(closes, folder or new_folder(spark, "closes"), "month_end_close")
+
+
+def kpi_cards(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The headline figures: sales, profit, margin and average order value."""
-    return panels.kpi_cards(Star.from_folder(spark, data_dir))
+    return panels.kpi_cards(Star.from_folder(spark, data_dir).where(filters))
 
 
-def kpi_sparklines(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_sparklines(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The headline figures month by month."""
-    return panels.kpi_sparklines(Star.from_folder(spark, data_dir))
+    return panels.kpi_sparklines(Star.from_folder(spark, data_dir).where(filters))
 
 
-def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_trend(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Sales, profit and margin by year, by quarter and by month."""
-    return panels.sales_trend(Star.from_folder(spark, data_dir))
+    return panels.sales_trend(Star.from_folder(spark, data_dir).where(filters))
 
 
-def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_region(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Sales per region, stacked by channel."""
-    return panels.sales_by_region(Star.from_folder(spark, data_dir))
+    return panels.sales_by_region(Star.from_folder(spark, data_dir).where(filters))
 
 
-def sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_channel(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Sales and margin per channel."""
-    return panels.sales_by_channel(Star.from_folder(spark, data_dir))
+    return panels.sales_by_channel(Star.from_folder(spark, data_dir).where(filters))
 
 
-def category_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_treemap(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Sales and margin per category and subcategory."""
-    return panels.category_treemap(Star.from_folder(spark, data_dir))
+    return panels.category_treemap(Star.from_folder(spark, data_dir).where(filters))
 
 
-def segment_share_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_share_margin(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Each customer segment's share of sales and its margin."""
-    return panels.segment_share_margin(Star.from_folder(spark, data_dir))
+    return panels.segment_share_margin(Star.from_folder(spark, data_dir).where(filters))
 
 
 def filter_cube(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -94,14 +107,14 @@ def filter_cube(spark: SparkSession, data_dir: str, folder: str | None = None) -
     return write_dataset(cube, folder or new_folder(spark, "summaries"), "filter_cube")
 
 
-def period_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_growth(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """Sales growth against the previous year, quarter and month, overall and per region."""
-    return growth.period_growth(Star.from_folder(spark, data_dir))
+    return growth.period_growth(Star.from_folder(spark, data_dir).where(filters))
 
 
-def kpi_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_delta(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
     """The latest period's growth with its arrow, overall and per channel."""
-    return growth.kpi_delta(Star.from_folder(spark, data_dir))
+    return growth.kpi_delta(Star.from_folder(spark, data_dir).where(filters))
 
 
 def same_month_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +189,11 @@ def saved_view_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_views.view_top_products(Star.from_folder(spark, data_dir), read_table(spark, data_dir, "saved_views"))
 
 
+def saved_view_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breakdown panels and the growth arrow of every saved filter state."""
+    return saved_views.view_panels(Star.from_folder(spark, data_dir), read_table(spark, data_dir, "saved_views"))
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store a sketch per year and region, and estimate distinct customers and products from those alone."""
     summaries = sketches.buyer_sketches(Star.from_folder(spark, data_dir).sales)

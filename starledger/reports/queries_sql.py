@@ -289,3 +289,80 @@ SAVED_VIEW_TOP_PRODUCTS_SQL = f"""
     FROM {_SALES_OF_VIEWS} GROUP BY view_id, top_n, product_id
     QUALIFY sales_rank <= least(greatest(coalesce(top_n, 10), 3), 20)
 """
+
+SAVED_VIEW_PANELS_SQL = f"""
+    WITH kept AS {_SALES_OF_VIEWS},
+    marks AS (
+        SELECT view_id, 'region' AS panel, region AS mark, sales_channel AS sub_mark, {MONEY_SQL},
+               NULL::DOUBLE AS growth_pct
+        FROM kept GROUP BY 1, 3, 4
+        UNION ALL SELECT view_id, 'channel', sales_channel, NULL, {MONEY_SQL}, NULL FROM kept GROUP BY 1, 3
+        UNION ALL SELECT view_id, 'category', product_category, NULL, {MONEY_SQL}, NULL FROM kept GROUP BY 1, 3
+        UNION ALL SELECT view_id, 'segment', customer_segment, NULL, {MONEY_SQL}, NULL FROM kept GROUP BY 1, 3
+        UNION ALL
+        SELECT view_id, 'delta', period_start::VARCHAR, NULL, gross_sales, profit, growth_pct
+        FROM ({SAVED_VIEW_TRENDS_SQL}) QUALIFY period_start = max(period_start) OVER (PARTITION BY view_id)
+    )
+    SELECT marks.* EXCLUDE (growth_pct), {percent_sql("profit", "gross_sales")} AS margin_pct,
+           {percent_sql("gross_sales", "all_sales")} AS share_pct, growth_pct,
+           CASE WHEN growth_pct < 0 THEN '▼' WHEN growth_pct >= 0 THEN '▲' END AS arrow
+    FROM marks JOIN (SELECT view_id, sum(gross_sales) AS all_sales FROM kept GROUP BY 1) USING (view_id)
+"""
+
+PROFIT_AT_HISTORIC_COST_SQL = """
+    SELECT transaction_id, s.product_id, sale_date, h.valid_from AS cost_valid_from,
+           h.cost_price AS historic_cost, p.cost_price AS current_cost,
+           (quantity * (unit_price::DECIMAL(28, 2) - coalesce(h.cost_price, 0)))::DECIMAL(22, 2) AS historic_profit,
+           (quantity * (unit_price::DECIMAL(28, 2) - coalesce(p.cost_price, 0)))::DECIMAL(22, 2) AS restated_profit,
+           (restated_profit - historic_profit)::DECIMAL(22, 2) AS profit_change
+    FROM sales_transactions s
+    LEFT JOIN product_master p ON p.product_id = s.product_id
+    LEFT JOIN product_cost_history h ON h.product_id = s.product_id AND h.valid_from <= sale_date
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY h.valid_from DESC, cost_id DESC) = 1
+"""
+
+
+def _state_at_cutoffs(stored: str, changes: str, columns: str, version: str, stamp: str) -> str:
+    """A table as it stood before each ``cutoff``: its stored rows, upserted with the changes made until then."""
+    return f"""(
+        SELECT * FROM cutoffs JOIN (
+            SELECT {columns}, NULL AS version, NULL AS made FROM {stored}
+            UNION ALL SELECT {columns}, {version}, make_timestamp(epoch_us({stamp})) FROM {changes}
+        ) ON made IS NULL OR made < cutoff
+        QUALIFY row_number() OVER (
+            PARTITION BY close_month, is_closing, {columns.split(",")[0]} ORDER BY version DESC NULLS LAST) = 1
+    )"""
+
+
+_CLOSED_SALE = "transaction_id, product_id, sale_date, quantity, unit_price"
+_CLOSED_COST = "product_id, cost_price"
+
+MONTH_END_CLOSE_SQL = f"""
+    WITH cutoffs AS (
+        SELECT DISTINCT date_trunc('month', make_timestamp(epoch_us(stamp)))::DATE AS close_month, is_closing,
+               close_month + to_months(is_closing::INT) AS cutoff
+        FROM (SELECT changed_at AS stamp FROM transaction_feed UNION SELECT revised_at FROM product_revisions),
+             (VALUES (false), (true)) sides(is_closing)
+    ),
+    sales AS {_state_at_cutoffs("sales_transactions", "transaction_feed", _CLOSED_SALE, "change_id", "changed_at")},
+    costs AS {_state_at_cutoffs("product_master", "product_revisions", _CLOSED_COST, "revision_id", "revised_at")},
+    valued AS (
+        SELECT s.close_month, s.is_closing, year(sale_date)::INT AS sale_year,
+               count(*) OVER (PARTITION BY s.close_month, transaction_id) = 1 AS is_new,
+               quantity * (unit_price::DECIMAL(28, 2) - coalesce(o.cost_price, 0)) AS at_opening_cost,
+               quantity * (unit_price::DECIMAL(28, 2) - coalesce(c.cost_price, 0)) AS at_closing_cost
+        FROM sales s
+        LEFT JOIN costs o ON o.close_month = s.close_month AND o.product_id = s.product_id AND NOT o.is_closing
+        LEFT JOIN costs c ON c.close_month = s.close_month AND c.product_id = s.product_id AND c.is_closing
+    )
+    SELECT close_month, sale_year, opening_profit, new_sales_effect,
+           closing_profit - opening_profit - new_sales_effect - cost_effect AS correction_effect,
+           cost_effect, closing_profit
+    FROM (
+        SELECT close_month, sale_year, sum(if(is_closing, 0, at_opening_cost)) AS opening_profit,
+               sum(if(is_new, at_opening_cost, 0)) AS new_sales_effect,
+               sum(if(is_closing, at_closing_cost - at_opening_cost, 0)) AS cost_effect,
+               sum(if(is_closing, at_closing_cost, 0)) AS closing_profit
+        FROM valued GROUP BY 1, 2
+    )
+"""

@@ -8,17 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import period_start
-from starledger.functions.measures import HEADLINE, MONEY, REVENUE, add_up, headline_figures
+from starledger.functions.measures import HEADLINE, MONEY, REVENUE, add_up, headline_figures, percent, profit_margin_pct
 from starledger.operators.filters import FILTER_COLUMNS
 from starledger.operators.joins import lookup
-from starledger.operators.periods import with_growth
+from starledger.operators.periods import latest_growth, with_growth
 from starledger.operators.ranking import leaders
 from starledger.operators.star import SalesSource
+from starledger.reports.panels import breakdown_marks, chart_mark
 from starledger.reports.products import DEFAULT_TOP_N, MAX_TOP_N, MIN_TOP_N
+from starledger.sources.scratch import store
 
 _ANY_YEAR = "any"
 
@@ -48,6 +50,18 @@ def view_top_products(source: SalesSource, views: DataFrame) -> DataFrame:
     return leaders(totals, MAX_TOP_N, ["view_id"]).where("sales_rank <= top_n").drop("top_n")
 
 
+def view_panels(source: SalesSource, views: DataFrame) -> DataFrame:
+    """Each view's four breakdown panels and its ``delta``: the latest period, with its growth and arrow."""
+    marks = F.array(*breakdown_marks(), chart_mark("delta", period_start("month_start", F.col("granularity"))))
+    marked = _kept_cells(source, views, ["month_start"], MONEY).select("view_id", F.inline(marks), *MONEY)
+    sums = marked.groupBy("view_id", "panel", "mark", "sub_mark").agg(*add_up(MONEY))
+    share = percent("gross_sales", F.sum("gross_sales").over(Window.partitionBy("view_id", "panel")))
+    panels = store(sums.select("*", profit_margin_pct(), share.alias("share_pct")))
+    periods = panels.where("panel = 'delta'").withColumn("period_start", F.col("mark").try_cast("date"))
+    deltas = latest_growth(periods, ["view_id"]).drop("period_start", "previous_sales")
+    return panels.where("panel != 'delta'").unionByName(deltas, allowMissingColumns=True)
+
+
 def _kept_cells(source: SalesSource, views: DataFrame, detail: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per view and cell that it keeps, with the cells also split by ``detail``.
 

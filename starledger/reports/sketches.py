@@ -26,12 +26,17 @@ _MERGE_GROUPS = 256
 
 
 def buyer_sketches(sales: DataFrame) -> DataFrame:
-    """Per year and region, the exact number of sales and HyperLogLog sketches of its customers and products."""
-    return sales.groupBy(date_part("sale_year"), "region").agg(
+    """Per year and region, the exact number of sales and HyperLogLog sketches of its customers and products.
+
+    The tasks' sketches are merged in two steps, so that no task takes in one from every input split.
+    """
+    partial = sales.groupBy(date_part("sale_year"), "region", F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("transactions"),
         F.hll_sketch_agg("customer_id", _HLL_BITS).alias("customers"),
         F.hll_sketch_agg("product_id", _HLL_BITS).alias("products"),
     )
+    merged = [F.hll_union_agg(name).alias(name) for name in ("customers", "products")]
+    return partial.groupBy("sale_year", "region").agg(F.sum("transactions").alias("transactions"), *merged)
 
 
 def distinct_buyers(sketches: DataFrame) -> DataFrame:

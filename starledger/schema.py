@@ -106,6 +106,28 @@ CUSTOMERS = TableSpec(
 
 STAR_TABLES = (SALES, PRODUCTS, CUSTOMERS)
 
+_REVISION = ColumnSpec("revision_id", "bigint", "The revision that gave the state; null for the starting one")
+
+PRODUCT_STATES = TableSpec(
+    name="product_states",
+    comment="Every state that a product was given, whether or not it changed anything",
+    columns=(*PRODUCTS.columns, _REVISION, ColumnSpec("revised_at", "timestamp", "When the revision was made")),
+)
+
+PRODUCT_HISTORY = TableSpec(
+    name="product_history",
+    comment="One row per version of a product",
+    columns=(
+        PRODUCTS.columns[0],
+        ColumnSpec("version_no", "int", "Counts from 1 within the product", required=True),
+        *PRODUCTS.columns[1:],
+        _REVISION,
+        ColumnSpec("valid_from", "timestamp", "When the version began; null for the starting one"),
+        ColumnSpec("valid_to", "timestamp", "When the next version began; null for the last"),
+        ColumnSpec("is_current", "boolean", "Whether this is the last version", required=True),
+    ),
+)
+
 # What the customer columns are called in JSON deliveries and in the header of the CSV export.
 CUSTOMER_FILE_FIELDS = {
     "customer_id": "CustomerID",
@@ -138,6 +160,7 @@ WIDE_COLUMNS = tuple(WIDE_TYPES)
 WIDE_DDL = ", ".join(f"{name} {data_type}" for name, data_type in WIDE_TYPES.items())
 
 _CSV_LINES_DDL = "file_name string, line_no bigint, line_text string"
+_FEED_DDL = f"change_id bigint, {SALES.ddl}, changed_at timestamp"
 
 # Every table that a data folder may hold. Schemas are always declared, never inferred.
 TABLE_DDL = {
@@ -145,8 +168,10 @@ TABLE_DDL = {
     "transaction_csv_lines": _CSV_LINES_DDL,
     "product_csv_lines": _CSV_LINES_DDL,
     "customer_json_files": "file_name string, raw_json string",
-    "transaction_feed": f"change_id bigint, {SALES.ddl}, changed_at timestamp",
+    "transaction_feed": _FEED_DDL,
     "product_revisions": f"revision_id bigint, {PRODUCTS.ddl}, revised_at timestamp",
+    "transaction_feed_batches": f"delivery_id bigint, batch_no int, {_FEED_DDL}",
+    "product_cost_history": f"cost_id bigint, product_id string, valid_from date, cost_price {PRICE}",
     "saved_views": (
         "view_id bigint, view_name string, sale_years array<int>, regions array<string>, "
         "sales_channels array<string>, customer_segments array<string>, "

@@ -18,8 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Without this, one JSON object that names a field twice makes its whole file unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Both cost time in every query and serve only interactive or shared sessions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.parsing import broken_rule, csv_fields, field_text, typed_value
 from starledger.schema import TableSpec
-from starledger.sources.folders import delivery_name
+from starledger.sources.inbox import Inbox
 from starledger.sources.scratch import Staging
 
 
@@ -36,15 +36,14 @@ def csv_records(lines: DataFrame, table: TableSpec) -> DataFrame:
     return _parse(filled.select("file_name", F.col("line_no").alias("record_no"), "line_text"), table)
 
 
-def read_csv_records(staging: Staging, folder: str, table: TableSpec) -> DataFrame:
-    """The records of all CSV files in a folder, parsed once and kept in ``staging``.
+def read_csv_records(staging: Staging, inbox: Inbox, table: TableSpec) -> DataFrame:
+    """The records of all CSV files of an inbox, parsed once and kept in ``staging``.
 
     Files are read as text, because Spark's CSV source passes over blank-looking lines and does not
     tell a line's number or original text, which the sender needs for a repair. Large files are
     read in splits; line numbers follow from the line counts of the splits before.
     """
-    spark = staging.spark
-    scan = spark.read.schema("line string").text(folder, lineSep="\n", recursiveFileLookup=True)
+    scan = inbox.scan(staging.spark.read.format("text").schema("line string").option("lineSep", "\n"))
     lines = scan.selectExpr(
         r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line_text",
         r"line IN ('', '\r') AS is_empty",
@@ -56,23 +55,30 @@ def read_csv_records(staging: Staging, folder: str, table: TableSpec) -> DataFra
     )
     parsed = staging.store(_parse(lines, table))
 
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-    splits = (
-        parsed.groupBy("task", "split", "file_path", "file_block_start")
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .select(
-            "task",
-            "split",
-            delivery_name(spark, folder, "file_path").alias("file_name"),
-            (last_line_no - F.col("last_position")).alias("shift"),
-        )
+    splits = parsed.groupBy("task", "split", "file_path", "file_block_start").agg(
+        F.count("*").alias("lines"),
+        F.min("position").alias("position"),
+        F.expr("min_by(reason IS NULL, position) AS starts_valid"),
     )
-    return (
-        parsed.join(staging.store(splits), ["task", "split"])
+    lines_before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("lines")
+    splits = inbox.named(splits, "file_path").withColumn("first_line", F.col("first_line") + lines_before)
+    splits = staging.store(splits.select("task", "split", "file_name", "position", "first_line", "starts_valid"))
+
+    # Only the rare header that looks like a record must be found among the valid lines. Otherwise they need their
+    # origin only if it is asked for: Spark drops a left join to a grouped table whose columns nobody uses.
+    disguised_headers = staging.store(splits.where("first_line = 1 AND starts_valid").select("position"))
+    origins = splits.groupBy("task", "split").agg(
+        F.expr("min(file_name) AS file_name"), F.expr("min(first_line - position) AS shift")
+    )
+    records = (
+        parsed.where("NOT is_empty")
+        .join(disguised_headers, "position", "left_anti")
+        .join(origins, ["task", "split"], "left")
         .withColumn("record_no", F.expr("position + shift"))
-        .where("record_no != 1 AND NOT is_empty")
+        .where("reason IS NULL OR record_no != 1")
         .select("file_name", "record_no", *table.column_names, "reason", "record_text", "keyless")
     )
+    return inbox.with_hidden_files(records)
 
 
 def breaches(reason: Column | str) -> Column:

@@ -1,29 +1,60 @@
 """The records delivered for each star table, whichever way the raw files are kept.
 
-A *landing folder* has one subfolder per table, named after it, that holds the files themselves.
+A *landing folder* holds the files themselves: in one subfolder per table, named after it, or *flat*, side by
+side under names that tell their table.
 A data folder may instead *archive* them in Parquet tables, line by line or file by file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, TableSpec
 from starledger.sources.csv_files import csv_records, read_csv_records
+from starledger.sources.folders import exists
+from starledger.sources.inbox import Inbox
 from starledger.sources.json_files import json_records, read_raw_files
 from starledger.sources.scratch import Staging
 from starledger.sources.tables import over_all_cores, read_table
 
 ARCHIVES = {SALES: "transaction_csv_lines", PRODUCTS: "product_csv_lines", CUSTOMERS: "customer_json_files"}
 
+# In a flat folder, a file belongs to the first table whose pattern its name matches.
+NAME_PATTERNS = {SALES: "%transaction%.csv", PRODUCTS: "%product%.csv", CUSTOMERS: "%customer%.json"}
+
+
+def table_of_file() -> Column:
+    """The name of the table to which the ``file_name`` of a flat folder points, or null."""
+    matches = (F.when(F.col("file_name").like(pattern), table.name) for table, pattern in NAME_PATTERNS.items())
+    return F.coalesce(*matches)
+
+
+def flat_inbox(spark: SparkSession, folder: str, table: TableSpec) -> Inbox:
+    """The files for one table in a flat folder."""
+    return Inbox(spark, folder, table_of_file() == table.name)
+
+
+def inbox_of(spark: SparkSession, landing_dir: str, table: TableSpec) -> Inbox:
+    """The files for one table in a landing folder of either kind. A wrong folder raises rather than empty a table."""
+    if exists(spark, f"{landing_dir}/{table.name}"):
+        return Inbox(spark, f"{landing_dir}/{table.name}")
+    inbox = flat_inbox(spark, landing_dir, table)
+    if inbox.file_names().isEmpty():
+        raise FileNotFoundError(f"{landing_dir} has neither a subfolder nor any file for {table.name}")
+    return inbox
+
+
+def read_records(staging: Staging, inbox: Inbox, table: TableSpec) -> DataFrame:
+    """The records of an inbox, parsed once and kept in ``staging``."""
+    if table == CUSTOMERS:
+        return inbox.with_hidden_files(staging.store(json_records(read_raw_files(inbox))))
+    return read_csv_records(staging, inbox, table)
+
 
 def landed_records(staging: Staging, landing_dir: str, table: TableSpec) -> DataFrame:
     """The records for one table in a landing folder, parsed once and kept in ``staging``."""
-    folder = f"{landing_dir}/{table.name}"
-    if table == CUSTOMERS:
-        return staging.store(json_records(read_raw_files(staging.spark, folder)))
-    return read_csv_records(staging, folder, table)
+    return read_records(staging, inbox_of(staging.spark, landing_dir, table), table)
 
 
 def read_archive(spark: SparkSession, data_dir: str, table: TableSpec) -> DataFrame:

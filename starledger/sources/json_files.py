@@ -2,53 +2,43 @@
 
 Field names match exactly. Strings stay as they are, numbers and booleans become their text, and
 absent fields are null. An object, an array or an over-wide value is *unusable* and becomes null.
-Each element is parsed into a variant, so an odd one never harms its neighbours. A JSON array cannot
-be split, so the parsing is spread by file.
+An odd element never harms its neighbours. A JSON array cannot be split, so the parsing is spread by file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.schema import CUSTOMER_FILE_FIELDS, CUSTOMERS, ColumnSpec
-from starledger.sources.folders import delivery_name, list_deliveries
+from starledger.schema import CUSTOMER_FILE_FIELDS, CUSTOMERS
+from starledger.sources.inbox import Inbox
+from starledger.sources.json_arrays import parse_arrays
 
 UNREADABLE_FILE = "*:unreadable_file"
 UNUSABLE_KEY = "customer_id:unusable"
 MISSING_KEY = "customer_id:required"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
-
-def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file of a folder as one row of ``(file_name, raw_json)``. An empty file gives empty text."""
-    scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    filled = scan.select(
-        delivery_name(spark, folder, "_metadata.file_path").alias("file_name"),
-        F.col("content").cast("string").alias("raw_json"),
-    )
-    empty = list_deliveries(spark, folder, only_empty=True)
-    return filled.unionByName(empty.withColumn("raw_json", F.lit("")))
+def read_raw_files(inbox: Inbox) -> DataFrame:
+    """Each file of an inbox as one row of ``(file_name, raw_json)``. An empty file gives empty text."""
+    scan = inbox.scan(inbox.spark.read.format("binaryFile"))
+    filled = inbox.named(scan.selectExpr("_metadata.file_path", "string(content) AS raw_json"), "file_path")
+    return filled.select("file_name", "raw_json").unionByName(inbox.empty_files().withColumn("raw_json", F.lit("")))
 
 
 def shred_elements(files: DataFrame) -> DataFrame:
     """One row per array element, and one with a null ``element_no`` for each file without any.
 
     Besides the five customer columns a row has ``file_name``, ``is_readable``, ``element_no``,
-    the ``element`` itself, and a ``<column>_unusable`` flag for each customer column.
+    the text of the ``element``, and a ``<column>_unusable`` flag for each customer column.
     """
-    elements = _parse_arrays(files).select(
-        "file_name", "is_readable", F.posexplode_outer("elements").alias("position", "element")
-    )
-    names = CUSTOMERS.column_names
-    return (
-        elements.withColumns({name: F.expr(_field(name, "string")) for name in names})
-        .withColumns({f"{column.name}_unusable": _is_unusable(column) for column in CUSTOMERS.columns})
-        .withColumns({name: F.expr(f"if({name}_unusable, NULL, {name})") for name in names})
-        .withColumn("element_no", F.col("position") + 1)
-        .drop("position")
-    )
+    flags, values = [], []
+    for index, column in enumerate(CUSTOMERS.columns):
+        unusable = f"getbit(nested, {index}) = 1 OR coalesce(length(fields[{index}]) > {column.width}, false)"
+        flags.append(f"{unusable} AS {column.name}_unusable")
+        values.append(f"if({unusable}, NULL, fields[{index}]) AS {column.name}")
+    parsed = parse_arrays(files, [CUSTOMER_FILE_FIELDS[name] for name in CUSTOMERS.column_names])
+    return parsed.selectExpr("file_name", "is_readable", "element_no", "element", *values, *flags)
 
 
 def shred_leniently(files: DataFrame) -> DataFrame:
@@ -76,33 +66,7 @@ def json_records(files: DataFrame) -> DataFrame:
             F.col("element_no").cast("bigint").alias("record_no"),
             *CUSTOMERS.column_names,
             reason.alias("reason"),
-            F.when(has_no_key, F.to_json("element")).alias("record_text"),
+            F.when(has_no_key, F.col("element")).alias("record_text"),
             (is_readable & has_no_key).alias("keyless"),
         )
     )
-
-
-def _parse_arrays(files: DataFrame) -> DataFrame:
-    """Add each file's ``elements`` as variants, null unless the file is exactly one JSON array.
-
-    Spark's parser stops after the first value and ignores what follows. So the text is put in a
-    list ahead of its own hash, which comes second only if the text was a single complete value.
-    """
-    sealed = files.withColumn("seal", F.xxhash64("raw_json").cast("string"))
-    document = F.concat(F.lit('{"pair":['), "raw_json", F.lit(",["), "seal", F.lit("]]}"))
-    content = F.from_json(document, "pair array<array<variant>>, broken string", _STRICT_JSON)
-    # As a generator the file is parsed once, however many later filters refer to its elements.
-    parsed = sealed.select("file_name", "seal", F.inline(F.array(content)))
-    elements = F.expr("if(broken IS NULL AND string(get(get(pair, 1), 0)) = seal, pair[0], NULL)")
-    return parsed.withColumn("elements", elements).withColumn("is_readable", F.col("elements").isNotNull())
-
-
-def _field(name: str, data_type: str) -> str:
-    return f"try_variant_get(element, '$.{CUSTOMER_FILE_FIELDS[name]}', '{data_type}')"
-
-
-def _is_unusable(column: ColumnSpec) -> Column:
-    text = column.name
-    # A nested value reads as its JSON text, so only text that opens like one needs a closer look.
-    is_nested = f"left({text}, 1) IN ('{{', '[') AND schema_of_variant({_field(text, 'variant')}) != 'STRING'"
-    return F.expr(f"{text} IS NOT NULL AND (length({text}) > {column.width} OR ({is_nested}))")

@@ -18,6 +18,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for a glob pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``TABLE_DDL``, with its declared schema."""
     return spark.read.schema(TABLE_DDL[name]).parquet(table_path(data_dir, name))
@@ -29,8 +34,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes:
     A backlog is worked off in batches of about ``max_batch_bytes``, and at least one file.
     """
     # The file source takes a single file only if it is named by a glob pattern.
-    literal_dir = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
-    pattern = table_path(literal_dir, f"{{{name}}}")
+    pattern = table_path(literal_path(data_dir), f"{{{name}}}")
     return spark.readStream.schema(TABLE_DDL[name]).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
 

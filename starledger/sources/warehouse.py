@@ -1,19 +1,21 @@
 """The star as typed tables in a catalog database, changed without ever exposing half a change.
 
-Plain Parquet has no transactions, so stored files are never altered. A change writes its rows
-to a new ``load_id=`` folder and registers a new *version*: an external table over those files and
-over the partitions of the current version that stay. Readers use a view with the table's plain
-name, and one ``ALTER VIEW`` moves them to the new version. A job that dies before that has changed
-nothing and can simply be run again. One job at a time may change a table.
+Plain Parquet has no transactions, so stored files are never altered. A change writes its rows to a new
+``load_id=`` folder. A *version* of a table is a list of such folders, and one pointer in the warehouse's folder
+names the published version of every table. Writing that pointer commits all tables of a change at once. A job
+that dies before has changed nothing and can simply be run again. One job at a time may change a warehouse.
+
+The catalog only mirrors the pointer: each version is an external table, and a view with the table's plain name
+shows the published one to SQL users. Opening a warehouse restores both, so no metastore is needed.
 """
 
 from __future__ import annotations
 
-import json
 import re
+import threading
 import uuid
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from urllib.parse import unquote
 
@@ -22,8 +24,11 @@ from pyspark.sql import functions as F
 
 from starledger.schema import STAR_TABLES, ColumnSpec, TableSpec
 from starledger.session import map_concurrently
+from starledger.sources.catalog import STATISTICS_DDL, analyze, create_database, describe, sql_text
 from starledger.sources.folders import partition_values
+from starledger.sources.pointer import Pointer
 from starledger.sources.scratch import new_folder
+from starledger.sources.tables import small_table
 
 LOAD = "load_id"
 MONTH = "month_start"
@@ -34,13 +39,17 @@ _ALL_PARTITIONS = f"{LOAD} IS NOT NULL"
 # A bloom filter covers one row group and has at most 1 MiB, which more ids than this would saturate.
 _BLOOM_OPTIONS = {"parquet.block.row.count.limit": "750000", "parquet.bloom.filter.adaptive.enabled": "true"}
 
+# The threads of one job take turns at the pointer.
+_PUBLISHING = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Version:
-    """A complete state of a table, registered in the catalog under ``name``."""
+    """A complete state of a table: folders like ``load_id=.../month_start=2024-01-01``, and their catalog ``name``."""
 
     table: TableSpec
     name: str
+    partitions: tuple[str, ...]
 
 
 class Warehouse:
@@ -51,6 +60,12 @@ class Warehouse:
         self.database = create_database(spark, database, location)
         self.location = unquote(spark.catalog.getDatabase(self.database).locationUri)
         self.reports_folder = f"{self.location}/reports"
+        self._pointer = Pointer(spark, self.location)
+        self._in_catalog: set[str] = set()
+        for entry in self._pointer.read().values():
+            version = self._version(_table_from(entry["table"]), entry)
+            if not self._view_shows(version):
+                self._define_view(version)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -58,36 +73,35 @@ class Warehouse:
         return cls(spark, f"starledger_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
 
     def has(self, table: TableSpec) -> bool:
-        return self.spark.catalog.tableExists(self.published_name(table))
+        return table.name in self._pointer.read()
 
     def published_name(self, table: TableSpec) -> str:
         """The name under which SQL users find the table."""
         return f"{self.database}.{table.name}"
 
     def current(self, table: TableSpec) -> Version:
-        definition = describe(self.spark, self.published_name(table))["view_text"]
-        return Version(table, re.search(r"FROM (\S+)", definition)[1])
+        return self._published([table])[0]
+
+    def snapshot(self, tables: Iterable[TableSpec]) -> list[DataFrame]:
+        """``read_stored`` of several tables, all as of one moment."""
+        return [self.spark.table(each.name).where(_ALL_PARTITIONS).drop(LOAD) for each in self._published(tables)]
 
     def read(self, table: TableSpec) -> DataFrame:
         """The declared columns of the version that is published now."""
-        return self.spark.table(self.published_name(table))
+        return self.read_stored(table).select(*table.column_names)
 
     def read_stored(self, table: TableSpec) -> DataFrame:
         """Like ``read``, plus the month partition and the version column where the table has them."""
-        return self.spark.table(self.current(table).name).where(_ALL_PARTITIONS).drop(LOAD)
+        return self.snapshot([table])[0]
 
     def read_between(self, table: TableSpec, first: date, last: date) -> DataFrame:
         """The rows dated from ``first`` to ``last``, inclusive. The folders of other months are not even listed."""
         in_range = F.col(MONTH).between(first.replace(day=1), last) & F.col(table.month_of).between(first, last)
         return self.read_stored(table).where(in_range).select(*table.column_names)
 
-    def partitions(self, version: Version) -> list[str]:
-        """The folders of a version, like ``load_id=.../month_start=2024-01-01``."""
-        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {version.name}").collect()]
-
     def create_tables(self, tables: Iterable[TableSpec] = STAR_TABLES, replace: bool = False) -> None:
         """Create empty tables. Those that exist keep their rows unless ``replace`` is set."""
-        self.publish(*[self._register(table, []) for table in tables if replace or not self.has(table)])
+        self.publish(*[self._new_version(table, []) for table in tables if replace or not self.has(table)])
 
     def replace(self, contents: Mapping[TableSpec, DataFrame], clustered: bool = True) -> None:
         """Replace the whole content of one or more tables. None is published until all are written.
@@ -103,12 +117,12 @@ class Warehouse:
 
     def append(self, table: TableSpec, rows: DataFrame) -> None:
         """Add all of ``rows`` at once, leaving the stored files as they are."""
-        self.publish(self.prepare(table, rows, keep=self.partitions(self.current(table))))
+        self.publish(self.prepare(table, rows, keep=self.current(table).partitions))
 
     def replace_months(self, table: TableSpec, rows: DataFrame, months: Collection[date]) -> None:
         """Put ``rows`` in the place of the given months, leaving the other months as they are."""
         replaced = tuple(f"{MONTH}={month.isoformat()}" for month in months)
-        others = [folder for folder in self.partitions(self.current(table)) if not folder.endswith(replaced)]
+        others = [folder for folder in self.current(table).partitions if not folder.endswith(replaced)]
         self.publish(self.prepare(table, rows, keep=others))
 
     def prepare(self, table: TableSpec, rows: DataFrame, keep: Iterable[str] = (), clustered: bool = True) -> Version:
@@ -126,33 +140,48 @@ class Warehouse:
         written = [load]
         if table.month_of:
             written = [f"{load}/{MONTH}={month}" for month in partition_values(self.spark, folder, MONTH)]
-        return self._register(table, [*keep, *written])
+        return self._new_version(table, [*keep, *written])
 
     def publish(self, *versions: Version) -> None:
-        """Move readers to the given versions. If one switch fails, the earlier ones are undone.
+        """Move readers to all the given versions at once. A table that has statistics gets fresh ones.
 
-        The versions that they replace stay in the catalog, for queries that are still running.
+        The versions that they replace stay readable, for queries that are still running.
         """
-        earlier = {new: self.current(new.table) for new in versions if self.has(new.table)}
-        switched = []
-        try:
+        with _PUBLISHING:
+            state = self._pointer.read()
+            analyzed = {new.table: new.name for new in versions if state.get(new.table.name, {}).get("statistics")}
+            statistics, earlier = analyze(self.spark, analyzed), dict(state)
             for new in versions:
-                self._define_view("ALTER" if new in earlier else "CREATE", new)
-                switched.append(new)
-        except BaseException:
-            for new in switched:
-                if new in earlier:
-                    self._define_view("ALTER", earlier[new])
-                else:
-                    self.spark.sql(f"DROP VIEW {self.published_name(new.table)}")
-            raise
-        # The versions are external tables, so dropping one removes its catalog entry and none of its files.
-        for new, replaced in earlier.items():
-            for stale in set(self._registered(new.table)) - {new, replaced}:
-                self.spark.sql(f"DROP TABLE {stale.name}")
+                # A version that cannot be read fails here, before anything has changed.
+                self.spark.table(new.name)
+                state[new.table.name] = {
+                    "table": asdict(new.table),
+                    "id": new.name.rpartition("__")[2],
+                    "partitions": new.partitions,
+                    "replaced_partitions": earlier.get(new.table.name, {}).get("partitions", []),
+                    "statistics": statistics.get(new.table),
+                }
+            self._pointer.write(state)
+            for new in versions:
+                self._define_view(new)
+                if new.table.name in earlier:
+                    self._forget_all_but(new.table, [entries[new.table.name]["id"] for entries in (earlier, state)])
+
+    def analyze(self, tables: Iterable[TableSpec] = STAR_TABLES) -> None:
+        """Compute the tables' statistics and keep them from now on, at the cost of one scan per change."""
+        with _PUBLISHING:
+            state = self._pointer.read()
+            for table, rows in analyze(self.spark, {each.table: each.name for each in self._published(tables)}).items():
+                state[table.name]["statistics"] = rows
+            self._pointer.write(state)
+
+    def statistics(self) -> DataFrame:
+        """The row and column statistics of the analyzed tables as they are published now. Nothing is scanned."""
+        rows = [row for entry in self._pointer.read().values() for row in entry["statistics"] or ()]
+        return small_table(self.spark, rows, STATISTICS_DDL)
 
     def superseded_folders(self, table: TableSpec) -> list[str]:
-        """Folders that no registered version reads any more, for the storage owner to expire."""
+        """Folders outside the published version and the one before, for the storage owner to expire between jobs."""
         root = self._folder(table)
         folders = [f"{LOAD}={load}" for load in partition_values(self.spark, root, LOAD)]
         if table.month_of:
@@ -161,50 +190,52 @@ class Warehouse:
                 for load in folders
                 for month in partition_values(self.spark, f"{root}/{load}", MONTH)
             ]
-        in_use = {folder for version in self._registered(table) for folder in self.partitions(version)}
+        entry = self._pointer.read().get(table.name, {"partitions": folders, "replaced_partitions": []})
+        in_use = {*entry["partitions"], *entry["replaced_partitions"]}
         return [f"{root}/{folder}" for folder in folders if folder not in in_use]
 
     def _folder(self, table: TableSpec) -> str:
         return f"{self.location}/{table.name}_files"
 
-    def _registered(self, table: TableSpec) -> list[Version]:
-        listed = self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{table.name}__*'").collect()
-        return [
-            Version(table, f"{self.database}.{row.tableName}")
-            for row in listed
-            if re.fullmatch(rf"{table.name}__[0-9a-f]{{32}}", row.tableName)
-        ]
-
-    def _register(self, table: TableSpec, partitions: list[str]) -> Version:
-        version = Version(table, f"{self.published_name(table)}__{uuid.uuid4().hex}")
-        self.spark.sql(_create_statement(version, self._folder(table)))
-        if partitions:
-            specs = (re.sub(r"=([^/]+)", r"='\1'", folder).replace("/", ", ") for folder in partitions)
-            self.spark.sql(f"ALTER TABLE {version.name} ADD " + " ".join(f"PARTITION ({spec})" for spec in specs))
+    def _published(self, tables: Iterable[TableSpec]) -> list[Version]:
+        state, tables = self._pointer.read(), list(tables)
+        if missing := [table.name for table in tables if table.name not in state]:
+            raise LookupError(f"{self.location} holds no table {missing[0]}")
+        return [self._version(table, state[table.name]) for table in tables]
+
+    def _new_version(self, table: TableSpec, partitions: list[str]) -> Version:
+        return self._version(table, {"id": uuid.uuid4().hex, "partitions": partitions})
+
+    def _version(self, table: TableSpec, entry: Mapping) -> Version:
+        """The version that an entry of the pointer describes, put into the catalog unless it is there."""
+        version = Version(table, f"{self.published_name(table)}__{entry['id']}", tuple(entry["partitions"]))
+        if version.name not in self._in_catalog:
+            self.spark.sql(_create_statement(version, self._folder(table)))
+            specs = (re.sub(r"=([^/]+)", r"='\1'", folder).replace("/", ", ") for folder in version.partitions)
+            if listed := " ".join(f"PARTITION ({spec})" for spec in specs):
+                self.spark.sql(f"ALTER TABLE {version.name} ADD IF NOT EXISTS {listed}")
+            self._in_catalog.add(version.name)
         return version
 
-    def _define_view(self, verb: str, version: Version) -> None:
-        table = version.table
-        rows = f"SELECT {', '.join(table.column_names)} FROM {version.name} WHERE {_ALL_PARTITIONS}"
-        self.spark.sql(f"{verb} VIEW {self.published_name(table)} AS {rows}")
-
-
-def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
-    """Create a database if it is absent, and return its name as the catalog spells it."""
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-        raise ValueError(f"A database name may hold only letters, digits and underscores: {name!r}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}" + (f" LOCATION {sql_text(location)}" if location else ""))
-    return name.lower()
+    def _view_shows(self, version: Version) -> bool:
+        view = self.published_name(version.table)
+        return self.spark.catalog.tableExists(view) and version.name in describe(self.spark, view)["view_text"]
 
+    def _define_view(self, version: Version) -> None:
+        view = self.published_name(version.table)
+        rows = f"SELECT {', '.join(version.table.column_names)} FROM {version.name} WHERE {_ALL_PARTITIONS}"
+        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {rows}")
 
-def describe(spark: SparkSession, name: str) -> dict:
-    """Everything that the catalog knows about a table or view."""
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+    def _forget_all_but(self, table: TableSpec, kept_ids: list[str]) -> None:
+        """Drop other versions from the catalog. They are external tables, so none of their files go."""
+        for row in self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{table.name}__*'").collect():
+            if (own := re.fullmatch(rf"{table.name}__([0-9a-f]{{32}})", row.tableName)) and own[1] not in kept_ids:
+                self.spark.sql(f"DROP TABLE {self.database}.{row.tableName}")
 
 
-def sql_text(text: str) -> str:
-    """Text as a Spark SQL string literal."""
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _table_from(fields: Mapping) -> TableSpec:
+    lists = {name: tuple(value) for name, value in fields.items() if isinstance(value, list)}
+    return TableSpec(**{**fields, **lists, "columns": tuple(ColumnSpec(**column) for column in fields["columns"])})
 
 
 def _create_statement(version: Version, folder: str) -> str:
@@ -219,7 +250,7 @@ def _create_statement(version: Version, folder: str) -> str:
         "confidential_columns": ",".join(column.name for column in table.columns if column.confidential),
     }
     return f"""
-        CREATE TABLE {version.name} ({", ".join(columns)})
+        CREATE TABLE IF NOT EXISTS {version.name} ({", ".join(columns)})
         USING parquet
         PARTITIONED BY ({partitioning})
         LOCATION {sql_text(folder)}

@@ -179,6 +179,7 @@ AWKWARD = {
         change(12, 5000, "2026-01-01T23:59:59.999999Z", sale_date="2026-01-01", product_id="P1", region="Moved"),
         change(10, 5000, "2026-01-02T00:00Z", sale_date="2025-11-30", product_id="F1", sales_channel="Vanishes"),
         change(12, 5000, "2026-01-01T23:59:59.999999Z", sale_date="2026-01-01", product_id="P1", region="Moved"),
+        change(11, 5000, "2026-03-01T00:00Z", sale_date="2018-01-01"),
         change(20, 1, "2026-01-03T00:00Z", product_id="F2", customer_id="C1", region=None, sales_channel=None),
         change(30, 1000, "1969-12-31T23:59:59.5Z", quantity=0, product_id="gone", region="Zero"),
         *[change(40 + index, 6000 + index, product_id=name) for index, name in enumerate(_FILLER_IDS)],
@@ -192,6 +193,19 @@ AWKWARD = {
         (6, "F0", "F0", "Travel Gear", "Trunks", "0.00", "2026-01-01T00:00Z"),
         (7, "blank", None, None, None, None, "2026-01-01T00:00Z"),
     ],
+    "product_cost_history": [
+        (9, "P0000017", "2023-02-28", None),
+        (1, "P0000017", "2023-02-28", "1.00"),
+        (2, "P0000017", "2024-01-01", "2.00"),
+        (2, "P0000017", "2024-01-01", "2.00"),
+        (3, "gone", "1000-01-01", "3.00"),
+        (4, "P1", "2020-12-31", "99999999.99"),
+        (5, "F1", "9999-12-31", "5.00"),
+    ],
+    "transaction_feed_batches": [
+        (delivery, batch, *change(delivery % 3, 1, region=[None, "", " a"][delivery % 3]))
+        for delivery, batch in enumerate([24, 2, 2, 10, 24])
+    ],
     "saved_views": [
         (1, None, None, None, None, None, None, None, None),
         (2, "Open", [], [], [], [], [], "Year", 1),

@@ -2,11 +2,13 @@
 
 import csv
 import math
+import re
 from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import COST_MEASURES, SALE_MEASURES
@@ -15,20 +17,26 @@ from starledger.operators.star import Star
 from starledger.plans import exports, queries
 from starledger.plans.dashboard import refresh_dashboard
 from starledger.plans.extracts import Extract
+from starledger.plans.validation import validate_star
+from starledger.reports import growth
 from starledger.schema import SALES, WIDE_COLUMNS
 from starledger.session import session_settings
 from starledger.sources.tables import read_table
 from tests.support import bag, change, frame, plan_of, write_files
 
 
-def test_a_refresh_leaves_nothing_of_the_earlier_extract_and_touches_nothing_else(spark, shop, tmp_path):
+def files_read(extract):
+    return {file for (file,) in extract.read().select(F.input_file_name()).collect()}
+
+
+def test_a_refreshed_extract_reads_nothing_of_the_earlier_one_and_touches_nothing_else(spark, shop, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     extract, one_year = Extract(spark, str(tmp_path)), shop.where(Filters(sale_years=[2023]))
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         extract.refresh(shop)
         extract.refresh(one_year)
     assert bag(extract.read()) == bag(one_year.rows())
-    assert [folder.name for folder in tmp_path.glob("sales_wide/sale_year=*")] == ["sale_year=2023"]
+    assert {file.split("/")[-3] for file in extract.read().inputFiles()} == {"sale_year=2023"}
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -42,21 +50,40 @@ def test_a_folder_that_someone_else_wrote_is_never_replaced(spark, shop, tmp_pat
 def test_changes_rewrite_only_their_months_and_equal_a_rebuild(spark, shop, tmp_path):
     extract = Extract(spark, str(tmp_path))
     extract.refresh(shop)
-    files_before = set(tmp_path.rglob("*.parquet"))
+    files_before = files_read(extract)
     feed = frame(spark, "transaction_feed", [change(2, 2, sale_date="2021-04-30"), change(1, 2), change(3, 9)])
     merged = shop.sales.where("transaction_id != 2").union(feed.where("change_id > 1").select(*SALES.column_names))
 
     assert extract.apply_changes(shop, feed) == [date(2020, 2, 1), date(2021, 4, 1), date(2024, 1, 1)]
-    assert len(files_before & set(tmp_path.rglob("*.parquet"))) == 6
+    assert len(files_before & files_read(extract)) == 6
     assert bag(extract.read()) == bag(shop.with_sales(merged).rows())
     extract.apply_changes(shop, feed)
     assert bag(extract.read()) == bag(shop.with_sales(merged).rows())
 
 
+def test_a_feed_applied_in_pieces_and_backwards_equals_a_rebuild_from_the_merged_sales(spark, awkward_dir, tmp_path):
+    star, extract = Star.from_folder(spark, awkward_dir), Extract(spark, str(tmp_path))
+    extract.refresh(star)
+    for piece in ("change_id >= 12", "change_id < 12"):
+        extract.apply_changes(star, read_table(spark, awkward_dir, "transaction_feed").where(piece))
+    assert bag(extract.read()) == bag(star.with_sales(queries.merge_transaction_feed(spark, awkward_dir)).rows())
+
+
+def test_the_extract_stays_readable_when_a_refresh_fails(spark, shop, tmp_path):
+    extract = Extract(spark, str(tmp_path))
+    extract.refresh(shop)
+    with pytest.raises(Exception, match="disk full"):
+        extract.refresh(shop.with_sales(shop.sales.withColumn("region", F.expr("string(raise_error('disk full'))"))))
+    assert bag(extract.read()) == bag(shop.rows())
+    for superseded in (0, 1):
+        extract.rebuild_months(shop, [date(2020, 1, 1)])
+        assert len(extract.superseded_folders()) == superseded
+
+
 def test_a_second_incremental_run_keeps_the_untouched_files(spark, awkward_dir, tmp_path):
     def run():
         totals = queries.incremental_extract_refresh(spark, awkward_dir, str(tmp_path))
-        untouched = set(tmp_path.glob("sales_wide/sale_year=2023/month_num=2/*.parquet"))
+        untouched = set(tmp_path.glob("sales_wide/*/sale_year=2023/month_num=2/*.parquet"))
         return bag(totals.where("transactions > 0").drop("is_touched")), untouched
 
     totals, untouched = run()
@@ -91,7 +118,12 @@ def test_the_dashboard_is_the_same_from_the_star_and_from_its_extract(spark, awk
 
     assert bag(live) == bag(stored)
     assert len(list(tmp_path.glob("live/panels/panel=*"))) == 8
-    assert "PartitionFilters: [sale_year" in plan_of(extract.source().where(filters).totals())
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(extract.source().where(filters).totals())
+    assert re.search(r"PartitionFilters: \[[^]]*sale_year#\d+ IN \(2020,2024\)", plan)
+    delta = growth.kpi_delta(star.where(filters), granularities=["Year"]).where("is_total").first()
+    (written,) = pq.read_table(tmp_path / "stored" / "delta").to_pylist()
+    assert (written["growth_pct"], written["arrow"]) == (delta.growth_pct, delta.arrow)
 
 
 def test_the_extract_serves_every_measure_but_not_the_ids_of_orphans(spark, shop, tmp_path):
@@ -108,6 +140,19 @@ def test_every_check_is_stored_although_some_fail(spark, shop_dir, tmp_path):
     assert "PASS" not in pq.read_table(tmp_path / "join_integrity")["check_result"].to_pylist()
 
 
+def test_validation_scans_the_sales_three_times(shop, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with session_settings(shop.sales.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        validate_star(shop, str(tmp_path))
+    assert "".join(plans).count("sales_transactions.parquet") == 3
+
+
 def test_exported_files_are_ordered_within_and_across(spark, many_partitions, shop, awkward_dir, tmp_path):
     exports.export_wide_in_order(shop, str(tmp_path))
     numbered = exports.export_wide_in_order(Star.from_folder(spark, awkward_dir), str(tmp_path))

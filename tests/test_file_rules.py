@@ -53,7 +53,7 @@ def json_files(draw):
 
 def plainly_shredded(text):
     try:
-        elements = json.loads(text, parse_constant=int)
+        elements = json.loads(text, parse_int=str, parse_constant=int)
     except ValueError:
         return
     for number, element in enumerate(elements if isinstance(elements, list) else [], start=1):
@@ -88,6 +88,21 @@ def test_json_files_are_shredded_as_plain_python_reads_them(spark, texts):
     assert bag(shred_leniently(files)) == bag(expected)
 
 
+def test_no_value_is_respelled_and_no_extreme_one_harms_its_neighbour(spark):
+    deep = '{"a":[' * 30_000 + '"]"' + "]}" * 30_000
+    oddities = {
+        '{"CustomerID": -0, "CustomerName": 1.50e+3}': ("-0", "1.50e+3"),
+        f'{{"CustomerID": {10**39}, "CustomerName": {10**39}}}': (None, str(10**39)),
+        f'{{"CustomerID": "a", "CustomerName": {"9" * 12_000}}}': ("a", None),
+        f'{{"CustomerID": "b", "CustomerName": {deep}, "ignored": {deep}}}': ("b", None),
+        '{"CustomerID": "c", "CustomerName": "\\ud800", "ignored": {"twice": 1, "twice": 2}}': ("c", "?"),
+    }
+    texts = [f'[{odd}, {{"CustomerID": "good"}}]' for odd in (*oddities, deep.replace('"]"', "1 2"))]
+    files = frame(spark, "customer_json_files", [(str(number), text) for number, text in enumerate(texts)])
+    found = shred_leniently(files).select("customer_id", "customer_name")
+    assert bag(found) == bag([*oddities.values(), *[("good", None)] * len(oddities)])
+
+
 @FEW_LARGE_CASES
 @given(st.lists(st.lists(TEXT | TEXT.map("{}\n ".format), min_size=5, max_size=5), min_size=60, max_size=60))
 def test_exported_customers_read_back_intact(spark, rows):

@@ -10,9 +10,11 @@ from starledger.plans import appends, loads
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, quarantine_of
 from starledger.session import session_settings
 from starledger.sources.csv_files import read_csv_records
+from starledger.sources.deliveries import valid
+from starledger.sources.inbox import Inbox
 from starledger.sources.scratch import Staging
 from starledger.sources.tables import small_table
-from tests.support import bag, frame, sale, tuples, write_files
+from tests.support import bag, frame, plan_of, sale, tuples, write_files
 
 
 def sales_file(*ids, price="10.00"):
@@ -52,10 +54,11 @@ def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": content, "b.csv": content.replace("\n", "\r\n") + "\r\n"})
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(content.encode()))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}), Staging(spark) as staging:
-        records = read_csv_records(staging, folder, SALES)
+        records = read_csv_records(staging, Inbox(spark, folder), SALES)
         assert bag(records.select("file_name", "record_no", "transaction_id", "sales_channel")) == bag(
             (name, number, number, None) for name in ("a.csv", "b.csv", "c.csv.gz") for number in range(2, 2001)
         )
+        assert "LeftOuter" not in plan_of(valid(records).select(*SALES.column_names))
 
 
 def test_a_sales_reload_keeps_repeats_quarantines_the_rest_and_is_repeatable(warehouse, tmp_path):
@@ -116,6 +119,32 @@ def test_the_full_load_counts_copies_once_and_quarantines_clashes(warehouse, tmp
     )
 
 
+def test_every_file_of_a_flat_folder_is_accounted_for(warehouse, tmp_path):
+    files = {
+        "sales_transactions.csv": sales_file(1, 2, "x", 1),
+        "transactions [late].csv": sales_file(3) + "2,P1,C1,2024-1-5,9,10.00,North,",
+        "_late_transactions.csv": sales_file(4),
+        "customer_demographics.json": customer_file("C1", None),
+        "customers.json": "",
+        "notes.txt": "not data",
+        "_SUCCESS": "",
+    }
+    assert bag(loads.load_flat_folder(warehouse, write_files(tmp_path, files))) == bag(
+        [
+            ("sales_transactions.csv", SALES.name, "read", 1, 1, 1, 1, 4),
+            ("transactions [late].csv", SALES.name, "read", 1, 0, 1, 0, None),
+            ("_late_transactions.csv", SALES.name, "refused", 0, 0, 0, 0, None),
+            ("customer_demographics.json", CUSTOMERS.name, "read", 1, 0, 0, 1, 2),
+            ("customers.json", CUSTOMERS.name, "unreadable", 0, 0, 0, 0, None),
+            ("notes.txt", None, "refused", 0, 0, 0, 0, None),
+        ]
+    )
+    assert (keys(warehouse, SALES), keys(warehouse, PRODUCTS)) == ([1, 3], [])
+    assert ("_late_transactions.csv", None, "*:hidden_name") in quarantined(warehouse, SALES)
+    with pytest.raises(FileNotFoundError):
+        loads.load_products(warehouse, str(tmp_path))
+
+
 def test_a_load_leaves_no_staging_data(warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr("starledger.sources.scratch.shared_folder", lambda spark: str(tmp_path / "shared"))
     loads.load_products(warehouse, write_files(tmp_path / "landing", CLEAN))
@@ -141,7 +170,7 @@ def test_one_flaw_in_one_table_keeps_a_guarded_load_from_changing_any(warehouse,
 
 def test_files_are_appended_whole_and_only_once(spark, warehouse, tmp_path):
     warehouse.replace({SALES: frame(spark, SALES.name, [sale(1)])})
-    stored_folders = warehouse.partitions(warehouse.current(SALES))
+    stored_folders = warehouse.current(SALES).partitions
     files = {"a": [1, 2], "b": [2, 3], "c": [3, 4], "d": [4, 5], "e": [6, 6], "f": [7, "x"], "g": []}
     landing = write_files(tmp_path, {f"{SALES.name}/{name}": sales_file(*ids) for name, ids in files.items()})
 
@@ -153,11 +182,10 @@ def test_files_are_appended_whole_and_only_once(spark, warehouse, tmp_path):
     again = appends.append_transaction_files(warehouse, landing)
     assert {row.rows_added for row in again.collect()} == {0}
     assert keys(warehouse, SALES) == [1, 2, 3, 4, 5]
-    assert set(stored_folders) < set(warehouse.partitions(warehouse.current(SALES)))
+    assert set(stored_folders) < set(warehouse.current(SALES).partitions)
 
 
-@pytest.mark.parametrize("sequential_limit", [0, 25, 100_000])
-def test_overlapping_files_are_settled_as_if_offered_one_by_one(spark, sequential_limit):
+def test_overlapping_files_are_settled_as_if_offered_one_by_one(spark):
     generator = random.Random(3)
     files = {f"random {number:02}": set(generator.sample(range(60), 3)) for number in range(30)}
     files |= {f"chain {number}": {100 + number, 101 + number, 200 + number, 201 + number} for number in range(7)}
@@ -170,4 +198,4 @@ def test_overlapping_files_are_settled_as_if_offered_one_by_one(spark, sequentia
 
     claims = small_table(spark, [(n, i) for n in files for i in files[n]], "file_name string, transaction_id bigint")
     with Staging(spark) as staging:
-        assert bag(appends.outbid_files(staging, claims, sequential_limit)) == bag(refused)
+        assert bag(appends.outbid_files(staging, claims)) == bag(refused)

@@ -8,15 +8,25 @@ import pytest
 from starledger.session import session_settings
 from tests.support import SETTINGS_FOR_DATA, assert_matches_sql, plan_of, queries_of
 
-# These are approximate or random by purpose, and have tests of their own.
+# These are approximate, random or about the catalog, and have tests of their own.
 WITHOUT_SQL = {
     "approx_distinct_buyers",
     "approx_frequent_keys",
     "approx_order_value_quantiles",
+    "publish_reporting_views",
     "sampled_extract",
     "table_statistics",
 }
 
+# Only the exact JSON parser may take rows through Python.
+PARSE_JSON = {
+    "collated_key_clashes",
+    "customer_json_audit",
+    "customer_reload_diff",
+    "primary_key_check",
+    "shred_customers_lenient",
+}
+
 CASES = {
     name: (query, getattr(import_module(f"starledger.{package}.queries_sql"), f"{name.upper()}_SQL"))
     for package in ("plans", "streaming", "reports", "quality")
@@ -48,3 +58,4 @@ def comparisons(request, spark):
 def test_query_matches_its_sql_without_pairing_all_rows(request, comparisons, name, data):
     plan = comparisons[request.node].result()
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    assert name in PARSE_JSON or not ("Arrow" in plan or "Pandas" in plan)

@@ -14,6 +14,8 @@ from starledger.operators.keys import KeyViolation
 from starledger.operators.star import Star
 from starledger.plans import access, maintenance, merges, queries, queries_sql
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, WIDE_COLUMNS
+from starledger.sources.catalog import stored_statistics
+from starledger.sources.pointer import Pointer
 from starledger.sources.tables import read_table
 from starledger.sources.warehouse import MONTH, Warehouse
 from tests.support import assert_matches_sql, bag, change, connect, frame, plan_of, tuples
@@ -44,8 +46,40 @@ def test_a_switch_that_fails_undoes_the_switches_before_it(spark, stocked, shop)
     assert (stocked.read(PRODUCTS).count(), stocked.read(CUSTOMERS).count()) == (5, 4)
 
 
+def test_a_catalog_that_knows_nothing_finds_the_tables_at_their_location(spark, stocked, shop):
+    reopened = Warehouse(spark, f"{stocked.database}_again", stocked.location)
+    assert bag(spark.table(reopened.published_name(SALES))) == bag(reopened.read(SALES)) == bag(shop.sales)
+    assert [reopened.superseded_folders(table) for table in STAR_TABLES] == [[], [], []]
+
+
+@pytest.mark.parametrize(
+    ("step", "sizes"), [((Pointer, "write"), [8, 5, 4]), ((Warehouse, "_forget_all_but"), [1, 1, 1])]
+)
+def test_a_kill_while_publishing_leaves_all_tables_old_or_all_new(spark, stocked, shop, step, sizes):
+    def killed(*arguments):
+        raise SystemExit
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(*step, killed)
+        stocked.replace({table: shop.table(table).limit(1) for table in STAR_TABLES})
+    assert [Star.from_warehouse(stocked).table(table).count() for table in STAR_TABLES] == sizes
+    reopened = Warehouse(spark, stocked.database)
+    assert [spark.table(reopened.published_name(table)).count() for table in STAR_TABLES] == sizes
+
+
+@pytest.mark.parametrize("kept_bytes", [0, 20])
+def test_a_torn_pointer_leaves_the_state_before_it_in_force(spark, tmp_path, kept_bytes):
+    pointer, second_copy = Pointer(spark, str(tmp_path)), tmp_path / "_published.0.json"
+    pointer.write({"load": 1})
+    pointer.write({"load": 2})
+    second_copy.write_bytes(second_copy.read_bytes()[:kept_bytes])
+    assert pointer.read() == {"load": 1}
+    pointer.write({"load": 3})
+    assert pointer.read() == {"load": 3}
+
+
 def test_a_reader_keeps_its_version_and_older_folders_are_listed_for_expiry(stocked, shop):
-    reader, (first_folder,) = stocked.read(PRODUCTS), stocked.partitions(stocked.current(PRODUCTS))
+    reader, (first_folder,) = stocked.read(PRODUCTS), stocked.current(PRODUCTS).partitions
     stocked.replace({PRODUCTS: shop.products.limit(2)})
     assert reader.count() == 5
     assert stocked.superseded_folders(PRODUCTS) == []
@@ -67,11 +101,11 @@ def test_a_database_name_cannot_carry_sql(spark):
 
 
 def test_a_merge_rewrites_only_the_months_that_it_touches(spark, stocked):
-    before = set(stocked.partitions(stocked.current(SALES)))
+    before = set(stocked.current(SALES).partitions)
     feed = frame(spark, "transaction_feed", [change(1, 2, sale_date="2021-04-30")])
     assert merges.merge_transaction_feed(stocked, feed) == [date(2020, 2, 1), date(2021, 4, 1)]
 
-    after = set(stocked.partitions(stocked.current(SALES)))
+    after = set(stocked.current(SALES).partitions)
     assert sorted(folder[-10:] for folder in before - after) == ["2020-02-01", "2021-04-01"]
     assert [folder[-10:] for folder in after - before] == ["2021-04-01"]
     assert merges.merge_transaction_feed(stocked, feed) == []
@@ -146,6 +180,24 @@ def test_statistics_are_exact_but_for_the_distinct_counts(spark, any_dir):
             assert abs(estimate - distinct) <= max(2, 0.2 * distinct)
 
 
+def test_later_queries_find_the_statistics_also_after_a_merge(spark, stocked, shop_dir):
+    queries.table_statistics(spark, shop_dir, "shop_files")
+    assert stored_statistics(spark, SALES, "shop_files.sales_transactions")[0][2:6] == (8, 0, "1", "8")
+
+    stocked.analyze([SALES])
+    merges.merge_transaction_feed(stocked, frame(spark, "transaction_feed", [change(1, 20)]))
+    assert stocked.statistics().first()[2:6] == (9, 0, "1", "20")
+    assert maintenance.layout_report(stocked).first().row_count == 9
+
+
+def test_reporting_views_hide_cost_and_take_no_writes(spark, awkward_dir):
+    listing = queries.publish_reporting_views(spark, awkward_dir, "shop_views").collect()
+    assert [row.row_count for row in listing] == [608, 19, 8]
+    assert spark.table("shop_views.product_master").columns == PRODUCTS.column_names[:-1]
+    with pytest.raises(AnalysisException, match="view"):
+        spark.sql("INSERT INTO shop_views.product_master VALUES ('a', 'b', 'c', 'd')")
+
+
 def test_only_finance_sees_cost(spark, shop_dir):
     assert queries.restricted_view(spark, shop_dir, "Finance").columns == list(WIDE_COLUMNS)
     assert "cost_price" not in plan_of(queries.restricted_view(spark, shop_dir, "finance"))
