@@ -18,18 +18,18 @@ from starledger.plans.dashboard import refresh_dashboard
 from starledger.plans.extracts import Extract
 from starledger.plans.validation import validate_star
 from starledger.quality.volumes import row_counts
+from starledger.reports.panels import PANELS, named_panel
 from starledger.reports.products import DEFAULT_TOP_N
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES
 from starledger.session import build_session
+from starledger.sources.catalog import create_database
 from starledger.sources.folders import write_dataset
 from starledger.sources.tables import read_table, stream_table
-from starledger.sources.warehouse import Warehouse, create_database
+from starledger.sources.warehouse import Warehouse
 from starledger.streaming.feed import EnrichedChangeLog, FeedHealth
-from starledger.streaming.ingest import CsvIngest
+from starledger.streaming.ingest import CsvIngest, DeliveryLog
 from starledger.streaming.live_figures import MonthlyKpis, TopProducts
 
-log = logging.getLogger(__name__)
-
 QUERY_PACKAGES = ("reports", "quality", "plans", "streaming", "models")
 NULL_ARGUMENT = r"\N"
 
@@ -54,13 +54,14 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a data folder."""
-    options = {"folder": args.folder} if args.folder else {}
-    result = named_queries()[args.name](spark, args.data_dir, **options)
+    result = named_queries()[args.name](spark, args.data_dir, **_query_options(args))
     return write_dataset(result, args.output, args.name) if args.output else result
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the star from a landing folder."""
+    if args.by_file:
+        return loads.load_flat_folder(_warehouse(spark, args), args.landing_dir)
     if not args.all_or_nothing:
         return loads.load_star(_warehouse(spark, args), args.landing_dir)
     report = loads.guarded_load_star(_warehouse(spark, args), args.landing_dir)
@@ -97,6 +98,11 @@ def _optimize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return maintenance.key_and_lay_out(Star.from_warehouse(warehouse), warehouse)
 
 
+def _statistics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the statistics that the tables have had since they were first optimized."""
+    return _warehouse(spark, args).statistics()
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the eight post-load checks."""
     return validate_star(Star.from_warehouse(_warehouse(spark, args)), args.folder)
@@ -123,26 +129,40 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the data of every panel from an extract."""
-    filters = Filters(**{name: getattr(args, name) for name in FILTER_COLUMNS})
     source = Extract(spark, args.extract_folder).source()
-    return refresh_dashboard(source, args.folder, filters, args.granularity, args.top_n)
+    return refresh_dashboard(source, args.folder, _filters(args), args.granularity, args.top_n)
+
+
+def _panel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the data of one panel from an extract."""
+    source = Extract(spark, args.extract_folder).source()
+    return named_panel(source, args.name, _filters(args), args.granularity, args.top_n)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on a data folder, resuming from its last run in the same folder."""
     if args.name == CsvIngest.name:
         job, table = CsvIngest(spark, args.folder), "transaction_csv_lines"
+    elif args.name == DeliveryLog.name:
+        job, table = DeliveryLog(spark, args.folder), "transaction_feed_batches"
     else:
         job = _FEED_JOBS[args.name](spark, args.folder, Star.from_folder(spark, args.data_dir))
         table = "transaction_feed"
-    job.start(stream_table(spark, args.data_dir, table), args.every).awaitTermination()
+    job.start(stream_table(spark, args.data_dir, table), args.every, args.state_partitions).awaitTermination()
     return job.result()
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("The catalog is in memory: without a metastore, %s ends with this command", args.database)
-    return Warehouse(spark, args.database, getattr(args, "location", None))
+    return Warehouse(spark, args.database, args.location)
+
+
+def _filters(args: argparse.Namespace) -> Filters:
+    return Filters(**{name: getattr(args, name) for name in FILTER_COLUMNS})
+
+
+def _query_options(args: argparse.Namespace) -> dict:
+    given = {"folder": args.folder, "filters": _filters(args) if _filters(args).selections() else None}
+    return {name: value for name, value in given.items() if value}
 
 
 def _text_or_null(value: str) -> str | None:
@@ -158,6 +178,8 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
         for name in positionals:
             added.add_argument(name)
+        if "database" in positionals:
+            added.add_argument("--location", help="where the database keeps its files, unless the catalog knows")
         added.add_argument("--rows", type=int, default=40, help="how many rows of the result to print")
         added.set_defaults(job=job)
         return added
@@ -166,25 +188,30 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a folder in which to store the whole result")
     query.add_argument("--folder", help="where a query that writes an extract, export or report puts it")
     stream = command(_stream, "data_dir", "folder")
-    stream.add_argument("name", choices=[CsvIngest.name, *_FEED_JOBS])
+    stream.add_argument("name", choices=[CsvIngest.name, DeliveryLog.name, *_FEED_JOBS])
     stream.add_argument("--every", help="keep running, with a batch every so often, like '5 minutes'")
-    load = command(_load, "landing_dir", "database")
-    load.add_argument("--location", help="where a new database keeps its files")
+    stream.add_argument("--state-partitions", type=int, help="how far the state is spread; fixed by the first run")
+    load = command(_load, "landing_dir", "database").add_mutually_exclusive_group()
     load.add_argument("--all-or-nothing", action="store_true", help="fail on any bad record or repeated key")
+    load.add_argument("--by-file", action="store_true", help="account for every file and record of a flat folder")
     command(_reload, "landing_dir", "database").add_argument("table", choices=_TABLE_LOADS)
     command(_append, "landing_dir", "database")
     command(_merge, "data_dir", "database")
     command(_optimize, "database")
+    command(_statistics, "database")
     command(_validate, "database", "folder")
     command(_share, "database", "reporting_database")
     extract = command(_extract, "database", "folder")
     extract.add_argument("--only-stale", action="store_true", help="rewrite only the months that differ from the star")
-    dashboard = command(_dashboard, "extract_folder", "folder")
-    dashboard.add_argument("--granularity", choices=GRANULARITIES, default="Month")
-    dashboard.add_argument("--top-n", type=int, default=DEFAULT_TOP_N)
-    dashboard.add_argument("--sale-years", nargs="+", type=int)
-    for option in ("--regions", "--sales-channels", "--customer-segments", "--product-categories"):
-        dashboard.add_argument(option, nargs="+", type=_text_or_null, help=f"{NULL_ARGUMENT} selects null")
+    dashboard, panel = command(_dashboard, "extract_folder", "folder"), command(_panel, "extract_folder")
+    panel.add_argument("name", choices=PANELS)
+    for controlled in (dashboard, panel):
+        controlled.add_argument("--granularity", choices=GRANULARITIES, default="Month")
+        controlled.add_argument("--top-n", type=int, default=DEFAULT_TOP_N)
+    for filtered in (dashboard, panel, query):
+        filtered.add_argument("--sale-years", nargs="+", type=int)
+        for option in ("--regions", "--sales-channels", "--customer-segments", "--product-categories"):
+            filtered.add_argument(option, nargs="+", type=_text_or_null, help=f"{NULL_ARGUMENT} selects null")
     return parser
 
 
@@ -197,8 +224,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "query":
         if args.name not in named_queries():
             parser.error(f"there is no query {args.name!r}; see 'starledger list'")
-        if args.folder and "folder" not in inspect.signature(named_queries()[args.name]).parameters:
-            parser.error(f"{args.name} takes no --folder; --output stores its result")
+        for option in _query_options(args).keys() - inspect.signature(named_queries()[args.name]).parameters.keys():
+            parser.error(f"{args.name} takes no {option}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starledger").setLevel(logging.INFO)
     args.job(build_session(), args).show(args.rows, truncate=False)

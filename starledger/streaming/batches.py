@@ -1,25 +1,16 @@
-"""What the streaming jobs share: how they start, and outputs that are exact after any restart.
-
-Spark replays the last micro-batch if a stream stopped before committing it. Every output here is
-addressed by batch id and computed only from earlier batches, so a replay writes the same thing
-in the same place again.
-"""
+"""What the streaming jobs share: how they start, resume and keep their state."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from starledger.session import session_settings
-from starledger.sources.folders import claim_dataset, exists, partition_values, replacing_writer
-from starledger.sources.tables import small_table
+from starledger.sources.folders import claim_dataset
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -54,16 +45,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, like ``"1 minute"``; or by default stop once nothing is left.
 
-        Adaptive execution cannot merge state partitions, so unless the session sets a number of
-        shuffle partitions there is one per core. The first run fixes that number for good.
+        The first run fixes the number of ``state_partitions`` for good, so size it for the state to come. It
+        defaults to the session's shuffle partitions; only a local session that sets none gets one per core.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.write_batch).trigger(**trigger)
-        partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS, None) or str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {**_STATE_SETTINGS, _SHUFFLE_PARTITIONS: partitions}):
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.write_batch).trigger(**trigger)
+        context = self.spark.sparkContext
+        if not state_partitions and not self.spark.conf.get(_SHUFFLE_PARTITIONS, None) and context._jsc.isLocal():
+            state_partitions = context.defaultParallelism
+        sizing = {_SHUFFLE_PARTITIONS: str(state_partitions)} if state_partitions else {}
+        with session_settings(self.spark, _STATE_SETTINGS | sizing):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -72,94 +66,6 @@ class StreamJob(ABC):
         return self.result()
 
 
-class _NumberedFolders:
-    """Parquet folders ``<prefix><number>`` with one declared schema."""
-
-    def __init__(self, spark: SparkSession, prefix: str, ddl: str):
-        self._spark, self._prefix, self._ddl = spark, prefix, ddl
-
-    def write(self, rows: DataFrame, number: int) -> DataFrame:
-        """Replace one folder, and return its rows as stored."""
-        fields = StructType.fromDDL(self._ddl)
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields]
-        replacing_writer(rows.selectExpr(*typed)).parquet(f"{self._prefix}{number}")
-        return self.read([number])
-
-    def read(self, numbers: Sequence[int]) -> DataFrame:
-        if not numbers:
-            return small_table(self._spark, [], self._ddl)
-        return self._spark.read.schema(self._ddl).parquet(*[f"{self._prefix}{number}" for number in numbers])
-
-
-class BatchTable:
-    """An output with one ``batch_id=`` folder per micro-batch."""
-
-    def __init__(self, spark: SparkSession, path: str, ddl: str):
-        self._spark, self._path = spark, path
-        self._batches = _NumberedFolders(spark, f"{path}/batch_id=", ddl)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, in place of any earlier attempt at that batch."""
-        self._batches.write(rows, batch_id)
-
-    def read(self) -> DataFrame:
-        """The rows of all completely written batches."""
-        return self._batches.read(self._complete())
-
-    def read_latest(self) -> DataFrame:
-        """The rows of the last completely written batch."""
-        return self._batches.read(self._complete()[-1:])
-
-    def _complete(self) -> list[int]:
-        batch_ids = sorted(map(int, partition_values(self._spark, self._path, "batch_id")))
-        # Batches are written one after another, so only the last can be unfinished.
-        if batch_ids and not exists(self._spark, f"{self._path}/batch_id={batch_ids[-1]}/_SUCCESS"):
-            batch_ids.pop()
-        return batch_ids
-
-
-class Journal:
-    """Rows that every later micro-batch may need, kept in few folders however long the stream runs.
-
-    The folders work like the digits of a binary counter: level k holds 2^k batches, and a batch
-    takes the full levels below the first free one along into that one.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, ddl: str):
-        self._levels = _NumberedFolders(spark, f"{path}/level_", f"{ddl}, batch_id bigint")
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches."""
-        return self._levels.read([level for level in range(batch_id.bit_length()) if batch_id >> level & 1])
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's rows, and return them as stored."""
-        free = next(level for level in count() if not batch_id >> level & 1)
-        merged = rows.withColumn("batch_id", F.lit(batch_id)).unionByName(self._levels.read(range(free)))
-        return self._levels.write(merged.hint("rebalance") if free else merged, free).where(f"batch_id = {batch_id}")
-
-
-class RunningTotals:
-    """Sums per group to which each micro-batch adds its own, so that earlier rows are never summed again.
-
-    Two copies take turns: a batch reads the one that the batch before it wrote and replaces the other.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, groups_ddl: str, sums_ddl: str):
-        self._copies = _NumberedFolders(spark, f"{path}/copy_", f"{groups_ddl}, {sums_ddl}")
-        self._groups = StructType.fromDDL(groups_ddl).names
-        self._sums = StructType.fromDDL(sums_ddl).names
-
-    def add(self, amounts: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's amounts, which may be negative or null. Groups whose sums all come to 0 vanish."""
-        amounts = amounts.select(*self._groups, *self._sums)
-        if batch_id > 0:
-            amounts = amounts.unionByName(self._copies.read([(batch_id - 1) % 2]))
-        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self._sums]
-        totals = amounts.groupBy(*self._groups).agg(*sums)
-        return self._copies.write(totals.where(" OR ".join(f"{name} != 0" for name in self._sums)), batch_id % 2)
-
-
 @contextmanager
 def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
     """Cache a micro-batch while it has several uses. A lost block is recomputed from the stream's source."""

@@ -1,23 +1,20 @@
 """Jobs on the sales feed that count each change once, however often and however late it is delivered.
 
-Repeats are recognised by Spark's state store, which keeps one ``change_id`` per change. A watermark
+Repeats are recognised by Spark's state store, which keeps one row per change. A watermark
 would bound that state, but only by dropping late rows. Dimensions are joined per micro-batch, where
 their size can be checked and frequent keys can be spread out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import utc_date
 from starledger.operators.star import Star
 from starledger.schema import WIDE_TYPES
-from starledger.streaming.batches import BatchTable, RunningTotals, StreamJob, computed_once
+from starledger.streaming.batches import StreamJob, computed_once
+from starledger.streaming.outputs import RunningTotals, StreamTable
 
 _LOGGED = (
     *("transaction_id", "sale_date", "region", "sales_channel"),
@@ -30,19 +27,18 @@ _HEALTH_COUNTS = (
 )
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each change of a stream once.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, with its number of ``deliveries`` in the micro-batch that first brings it.
 
-    Spark's streaming deduplication shuffles every copy, so a sender stuck in a retry loop would
-    flood one task. Copies within each Arrow batch are therefore dropped before the shuffle.
+    Spark's streaming deduplication shuffles every copy, so a sender stuck in a retry loop would flood one task.
+    An aggregate folds the copies before the shuffle. In a stream, the current time is that of the micro-batch and
+    stays the same in a replay, so a row is new if it has been seen at only one time.
     """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["change_id"]
-            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
-
-    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates(["change_id"])
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*stream.columns).agg(
+        F.count("*").alias("deliveries"), F.min("batch_time").alias("first_at"), F.max("batch_time").alias("last_at")
+    )
+    return seen.where("first_at = last_at").drop("first_at", "last_at")
 
 
 class EnrichedChangeLog(StreamJob):
@@ -54,14 +50,14 @@ class EnrichedChangeLog(StreamJob):
         super().__init__(spark, folder)
         self._dimensions = dimensions
         ddl = ", ".join(["change_id bigint", *(f"{name} {WIDE_TYPES[name]}" for name in _LOGGED)])
-        self._log = BatchTable(spark, f"{self.path}/change_log", ddl)
+        self._log = StreamTable(spark, f"{self.path}/change_log", ddl)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream)
+        return first_deliveries(stream.drop("changed_at"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as changes:
-            self._log.write(self._dimensions.with_sales(changes).rows(["change_id", *_LOGGED]), batch_id)
+            self._log.append(self._dimensions.with_sales(changes).rows(["change_id", *_LOGGED]), batch_id)
 
     def result(self) -> DataFrame:
         return self._log.read()
@@ -77,16 +73,18 @@ class FeedHealth(StreamJob):
         self._dimensions = dimensions
         self._totals = RunningTotals(spark, f"{self.path}/totals", "change_day date", _HEALTH_COUNTS)
         report_ddl = f"change_day date, {_HEALTH_COUNTS}, check_result string"
-        self._report = BatchTable(spark, f"{self.path}/health", report_ddl)
+        self._report = StreamTable(spark, f"{self.path}/health", report_ddl)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Each change once, and for each delivery a row with nothing but its time."""
-        both = first_deliveries(stream).unionByName(stream.select("changed_at"), allowMissingColumns=True)
-        return both.select(utc_date("changed_at").alias("change_day"), *_CHECKED)
+        """Each change once, and for each day one row without a change that counts the micro-batch's deliveries."""
+        tally = F.explode(F.array(F.lit(None), F.current_timestamp())).alias("tally_of")
+        doubled = stream.select(utc_date("changed_at").alias("change_day"), tally, *_CHECKED)
+        blanked = {name: F.when(F.isnull("tally_of"), F.col(name)) for name in _CHECKED}
+        return first_deliveries(doubled.withColumns(blanked))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as arrived:
-            deliveries = arrived.where("change_id IS NULL").selectExpr("change_day", "1 AS deliveries")
+            deliveries = arrived.where("change_id IS NULL").select("change_day", "deliveries")
             changes = self._dimensions.with_sales(arrived.where("change_id IS NOT NULL"))
             findings = changes.rows(["change_day", *_CHECKED]).selectExpr(
                 "change_day",
@@ -97,7 +95,7 @@ class FeedHealth(StreamJob):
             )
             days = self._totals.add(findings.unionByName(deliveries, allowMissingColumns=True), batch_id)
         verdict = F.expr("if(orphan_products + orphan_customers = 0, 'PASS', 'FAIL')")
-        self._report.write(days.withColumn("check_result", verdict), batch_id)
+        self._report.replace(days.withColumn("check_result", verdict), batch_id)
 
     def result(self) -> DataFrame:
-        return self._report.read_latest()
+        return self._report.read()

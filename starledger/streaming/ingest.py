@@ -1,4 +1,4 @@
-"""Loading sales CSV lines as they arrive."""
+"""Storing what arrives as it arrives: sales CSV lines, and the deliveries of the feed."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.measures import money_or_zero, order_value
-from starledger.schema import SALES, quarantine_of
+from starledger.schema import SALES, TABLE_DDL, quarantine_of
 from starledger.sources.csv_files import csv_records
 from starledger.sources.deliveries import bad, valid
-from starledger.streaming.batches import BatchTable, StreamJob, computed_once
+from starledger.streaming.batches import StreamJob, computed_once
+from starledger.streaming.outputs import StreamTable
 
 
 class CsvIngest(StreamJob):
@@ -19,16 +20,16 @@ class CsvIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sales = BatchTable(spark, f"{self.path}/sales", f"{SALES.ddl}, file_name string")
-        self.quarantine = BatchTable(spark, f"{self.path}/quarantine", quarantine_of(SALES).ddl)
+        self.sales = StreamTable(spark, f"{self.path}/sales", f"{SALES.ddl}, file_name string")
+        self.quarantine = StreamTable(spark, f"{self.path}/quarantine", quarantine_of(SALES).ddl)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return csv_records(stream, SALES)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with computed_once(batch) as records:
-            self.sales.write(valid(records), batch_id)
-            self.quarantine.write(bad(records).hint("rebalance"), batch_id)
+            self.sales.append(valid(records), batch_id)
+            self.quarantine.append(bad(records).hint("rebalance"), batch_id)
 
     def result(self) -> DataFrame:
         """Per file, its rows in the two outputs, and the revenue and date range of those loaded."""
@@ -40,3 +41,21 @@ class CsvIngest(StreamJob):
             F.min("sale_date").alias("earliest_date"),
             F.max("sale_date").alias("latest_date"),
         )
+
+
+class DeliveryLog(StreamJob):
+    """Appends every delivery of the feed to ``log`` unchanged, repeats and outdated versions too."""
+
+    name = "delivery_log"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.log = StreamTable(spark, f"{self.path}/log", TABLE_DDL["transaction_feed_batches"])
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.append(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        """The whole log, with the number of data files that make it up."""
+        rows = self.log.read()
+        return rows.withColumn("log_files", F.lit(len(rows.inputFiles())).cast("bigint"))

@@ -1,8 +1,6 @@
 """Figures kept current from a feed in which a correction replaces the earlier version of its sale.
 
-A streaming aggregate can add but cannot take back. So the jobs keep books as an accountant does:
-a new version is posted with sign +1, the version that it replaces is reversed with sign -1, and
-only those postings are added to the stored totals.
+Each micro-batch adds only its own postings to the stored totals, so its work does not grow with the history.
 """
 
 from __future__ import annotations
@@ -10,22 +8,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starledger.functions.measures import HEADLINE, headline_figures
-from starledger.operators.joins import with_key_in
-from starledger.operators.keys import latest_versions, newest_rows
 from starledger.operators.ranking import leaders
 from starledger.operators.star import Star
 from starledger.reports.products import DEFAULT_TOP_N, require_top_n
-from starledger.schema import SALES, TOTAL_MONEY, WIDE_TYPES
-from starledger.streaming.batches import BatchTable, Journal, RunningTotals, StreamJob, computed_once
+from starledger.schema import PRODUCTS, SALES, TOTAL_MONEY, WIDE_TYPES
+from starledger.streaming.batches import StreamJob, computed_once
+from starledger.streaming.outputs import RunningTotals, StreamTable
+from starledger.streaming.versions import postings
 
 _TYPES = {
     **WIDE_TYPES,
     "month_start": "date",
-    "change_id": "bigint",
-    "sign": "int",
     "transactions": "bigint",
     "gross_sales": TOTAL_MONEY,
     "profit": TOTAL_MONEY,
@@ -35,75 +30,67 @@ _TYPES = {
 }
 
 
-class Books:
+class _LiveTotals(StreamJob):
     """Sums of ``measures`` per ``groups`` over the latest version of every sale seen so far.
 
-    A posting keeps the groups and amounts with which it was booked, so its reversal is exact even
-    if the dimensions have changed in between.
+    The job keeps the products as they were at its first batch, so that every reversal takes back exactly what
+    was once booked. To restate the figures for revised products, run it into a new folder.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, dimensions: Star, groups: Sequence[str], measures: Sequence[str]
     ):
+        super().__init__(spark, folder)
         self._dimensions, self._groups, self._measures = dimensions, groups, measures
-        self._entry = ["transaction_id", "change_id", *groups, *measures]
-        self._journal = Journal(spark, f"{folder}/journal", _ddl(*self._entry, "sign"))
-        self._totals = RunningTotals(spark, f"{folder}/totals", _ddl(*groups), _ddl(*measures))
-
-    def post(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Book a micro-batch and return the totals. Repeated and outdated changes book nothing."""
-        with computed_once(latest_versions(batch, SALES)) as arriving:
-            booked = with_key_in(self._journal.before(batch_id).where("sign > 0"), arriving, SALES.key)
-            old = self._signed(newest_rows(booked, SALES.key, "change_id"), -1, "old")
-            new = self._signed(self._dimensions.with_sales(arriving).rows(self._entry), 1, "new")
-            pairs = new.join(old, SALES.key, "left").where("old IS NULL OR old.change_id < new.change_id")
-            both_sides = pairs.select(F.inline(F.array("new", "old"))).where("sign IS NOT NULL")
-            postings = self._journal.append(both_sides, batch_id)
-        amounts = postings.selectExpr(*self._groups, *[f"sign * {name} AS {name}" for name in self._measures])
-        return self._totals.add(amounts, batch_id)
-
-    def _signed(self, entries: DataFrame, sign: int, name: str) -> DataFrame:
-        return entries.select(SALES.key, F.struct(*self._entry, F.lit(sign).alias("sign")).alias(name))
-
-
-class MonthlyKpis(StreamJob):
+        self._products = StreamTable(spark, f"{self.path}/products", PRODUCTS.ddl)
+        self._totals = RunningTotals(spark, f"{self.path}/totals", _ddl(*groups), _ddl(*measures))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return postings(stream)
+
+    def _book(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add a micro-batch of postings to the totals, and return those."""
+        if self._products.batch_id < 0:
+            self._products.replace(self._dimensions.products, batch_id)
+        with computed_once(batch) as signed:
+            star = Star({SALES: signed, PRODUCTS: self._products.read()}.__getitem__)
+            entries = star.rows(["sign", *self._groups, *self._measures])
+            amounts = entries.selectExpr(*self._groups, *[f"sign * {name} AS {name}" for name in self._measures])
+            return self._totals.add(amounts, batch_id)
+
+
+class MonthlyKpis(_LiveTotals):
     """Keeps the headline figures per month and region. A correction can move a sale between them."""
 
     name = "monthly_kpis"
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Star):
-        super().__init__(spark, folder)
-        self._groups = ["month_start", "region"]
-        self._books = Books(spark, self.path, dimensions, self._groups, HEADLINE)
+        super().__init__(spark, folder, dimensions, ["month_start", "region"], HEADLINE)
         figures = ["gross_sales", "profit", "margin_pct", "transactions", "avg_order_value"]
-        self._kpis = BatchTable(spark, f"{self.path}/kpis", _ddl(*self._groups, *figures))
+        self._kpis = StreamTable(spark, f"{self.path}/kpis", _ddl(*self._groups, *figures))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self._books.post(batch, batch_id)
-        self._kpis.write(totals.select(*self._groups, *headline_figures()), batch_id)
+        self._kpis.replace(self._book(batch, batch_id).select(*self._groups, *headline_figures()), batch_id)
 
     def result(self) -> DataFrame:
-        return self._kpis.read_latest()
+        return self._kpis.read()
 
 
-class TopProducts(StreamJob):
+class TopProducts(_LiveTotals):
     """Keeps each channel's leading products, ties included. Unknown products rank as one, with a null id."""
 
     name = "top_products"
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Star, n: int = DEFAULT_TOP_N):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, dimensions, ["sales_channel", "product_id"], ["gross_sales", "transactions"])
         self._n = require_top_n(n)
-        groups = ["sales_channel", "product_id"]
-        self._books = Books(spark, self.path, dimensions, groups, ["gross_sales", "transactions"])
-        self._ranking = BatchTable(spark, f"{self.path}/ranking", _ddl(*groups, "gross_sales", "sales_rank"))
+        self._ranking = StreamTable(spark, f"{self.path}/ranking", _ddl(*self._groups, "gross_sales", "sales_rank"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        totals = self._books.post(batch, batch_id)
-        self._ranking.write(leaders(totals, self._n, ["sales_channel"]), batch_id)
+        self._ranking.replace(leaders(self._book(batch, batch_id), self._n, ["sales_channel"]), batch_id)
 
     def result(self) -> DataFrame:
-        return self._ranking.read_latest()
+        return self._ranking.read()
 
 
 def _ddl(*columns: str) -> str:

@@ -28,6 +28,8 @@ def test_from_landed_files_to_dashboard_panels(warehouse, tmp_path):
     main(["optimize", database])
     main(["validate", database, str(tmp_path / "checks")])
     main(["extract", database, extract, "--only-stale"])
+    main(["statistics", database])
+    main(["panel", extract, "delta", "--sales-channels", "Online"])
     main(["dashboard", extract, str(tmp_path), "--regions", "\\N", "--sale-years", "2024"])
 
     (card,) = pq.read_table(tmp_path / "panels" / "panel=kpi").to_pylist()
@@ -55,6 +57,8 @@ def test_named_queries_can_be_listed_and_stored(spark, shop_dir, tmp_path, capsy
     assert "kpi_cards" in capsys.readouterr().out
     main(["query", "kpi_cards", shop_dir, "--output", str(tmp_path)])
     assert pq.read_table(tmp_path / "kpi_cards")["transactions"].to_pylist() == [8]
+    main(["query", "kpi_cards", shop_dir, "--output", str(tmp_path), "--regions", "Asia", "\\N"])
+    assert pq.read_table(tmp_path / "kpi_cards")["transactions"].to_pylist() == [3]
 
 
 def test_a_folder_goes_only_to_queries_that_write(spark, shop_dir, tmp_path):
@@ -67,4 +71,4 @@ def test_a_folder_goes_only_to_queries_that_write(spark, shop_dir, tmp_path):
 def test_a_stream_that_is_run_again_adds_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
         main(["stream", awkward_dir, str(tmp_path), "enriched_changes"])
-    assert pq.read_table(tmp_path / "enriched_changes" / "change_log").num_rows == 18
+    assert pq.read_table(tmp_path / "enriched_changes" / "change_log").num_rows == 19

@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starledger.operators.star import Star
+from starledger.sources.pointer import Pointer
 from starledger.sources.tables import stream_table
 from starledger.streaming import queries_sql
-from starledger.streaming.batches import Journal
 from starledger.streaming.feed import EnrichedChangeLog, FeedHealth
 from starledger.streaming.ingest import CsvIngest
 from starledger.streaming.live_figures import MonthlyKpis, TopProducts
+from starledger.streaming.outputs import StreamTable
 from tests.support import arrow_table, assert_matches_sql, change, tuples
 
 FEED = "transaction_feed"
@@ -66,12 +67,40 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, sample_dir, tmp_path
     assert (tmp_path / "job" / job_type.name / "checkpoint" / "commits" / "3").exists()
 
 
-def test_a_journal_holds_every_earlier_batch_once_in_few_folders(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path), "id bigint")
-    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8]:
-        assert sorted(row.id for row in journal.before(batch_id).collect()) == list(range(batch_id))
-        assert [row.id for row in journal.append(spark.range(batch_id, batch_id + 1), batch_id).collect()] == [batch_id]
-    assert len(list(tmp_path.iterdir())) == 4
+def test_a_log_holds_every_batch_once_in_few_folders_even_if_a_compaction_stops(spark, tmp_path):
+    def logged():
+        return sorted(row.id for row in StreamTable(spark, str(tmp_path), "id bigint").read().collect())
+
+    log = StreamTable(spark, str(tmp_path), "id bigint")
+    for batch_id in sorted([*range(24), 3, 7]):
+        log.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        assert len(list(tmp_path.glob("part=*"))) < 16
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Pointer, "write", lambda *arguments: 1 / 0)
+        StreamTable(spark, str(tmp_path), "id bigint").compact()
+    assert logged() == list(range(24))
+
+    running_reader = log.read()
+    log.compact()
+    assert running_reader.count() == 24
+    log.release()
+    assert logged() == list(range(24)) and len(log.read().inputFiles()) == 1
+    assert len(list(tmp_path.glob("part=*"))) == 1 + len(log.superseded_folders()) == 2
+
+
+def test_the_work_and_the_folders_of_live_figures_do_not_grow_with_history(spark, shop, tmp_path):
+    for batch in range(20):
+        new_sales = [change(100 * batch + n, 1000 * batch + n) for n in range(1, 6)]
+        deliver(arrow_table(FEED, [*new_sales, change(100 * batch, 0, quantity=batch)]), tmp_path, FEED)
+    job = MonthlyKpis(spark, str(tmp_path / "job"), shop)
+    running = job.start(stream_table(spark, str(tmp_path), FEED, max_batch_bytes=1), state_partitions=1)
+    running.awaitTermination()
+
+    assert tuples(job.result().select("gross_sales", "transactions")) == [("1190.00", 101)]
+    reads = [progress.stateOperators[0].customMetrics["rocksdbGetCount"] for progress in running.recentProgress]
+    assert len(reads) == 20 and max(reads) <= 2
+    assert len(list(tmp_path.glob("job/monthly_kpis/*/part=*"))) == 5
 
 
 def test_a_running_stream_updates_its_result_as_files_arrive(spark, shop, tmp_path):
