@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starledger.llm.frames import let, whole_text
 from starledger.llm.license_rules import CONTEXT_WORDS, RULES, Rule
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -214,6 +214,7 @@ _NUMBERS = (
     ),
     _Kind("phone", r"\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}", _international_phone),
 )
+_KINDS = (_EMAIL, *_NUMBERS)
 _CANDIDATE = (
     f"(?<!{_NAME_CHAR}){_EMAIL.pattern}"
     f"|(?=[0-9A-Z+(]){_NUMBER_START}(?:{'|'.join(kind.pattern for kind in _NUMBERS)}){_NUMBER_END}"
@@ -231,18 +232,16 @@ def pseudonymised(text: Column, secret: str, reverse: bool = False) -> Column:
     cipher = Feistel(hashlib.sha256(secret.encode()).hexdigest(), reverse)
 
     def replace(value: Column) -> Column:
-        outcomes = (
-            F.when(
-                value.rlike(f"^(?:{kind.pattern})$"),
-                F.struct(F.lit(kind.name).alias("kind"), value.alias("old"), kind.pseudonym(value, cipher).alias("new")),
-            )
-            for kind in (_EMAIL, *_NUMBERS)
-        )
-        return F.coalesce(*outcomes)
+        def outcome(kind: _Kind) -> Column:
+            new = kind.pseudonym(value, cipher)
+            return F.struct(F.lit(kind.name).alias("kind"), value.alias("old"), new.alias("new"))
+
+        return F.coalesce(*(F.when(value.rlike(f"^(?:{kind.pattern})$"), outcome(kind)) for kind in _KINDS))
 
     def rewritten(found: Column) -> Column:
         new_text = _refill(text, _CANDIDATE, F.transform(found, lambda value: F.coalesce(value.new, value.old)))
-        return F.struct(new_text.alias("text"), F.filter(found, lambda value: value.new.isNotNull()).kind.alias("kinds"))
+        replaced = F.filter(found, lambda value: value.new.isNotNull())
+        return F.struct(new_text.alias("text"), replaced.kind.alias("kinds"))
 
     untouched = F.struct(text.alias("text"), F.array().cast("array<string>").alias("kinds"))
     found = F.transform(_matches(text, _CANDIDATE), replace)
