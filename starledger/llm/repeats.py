@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.arrays import MULTIPLIER, bytes_of, run_bounds
+from starledger.llm.arrays import MULTIPLIER, bytes_of, mix, run_bounds
 from starledger.llm.blocks import BLOCK_BYTES, Frequency, map_blocks
 from starledger.llm.frames import let, with_text_facts, workspace
 from starledger.llm.suffix_sort import powers_of, prefix_hashes, sort_suffixes
@@ -177,7 +177,8 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, min_bytes: int, offsets: int)
         columns = [places + first, runs[:-1] + first, runs[1:] + first + min_bytes - 1, hashes[places].view(np.int64)]
         found.append(np.stack(columns)[:, places >= 0])
     places, starts, ends, cores = np.concatenate(found, axis=1)
-    return _Anchors(np.searchsorted(bounds, starts, "right") - 1, places, starts, ends, cores.astype(np.uint64))
+    # Anchors are chosen for their small hashes, which unmixed would all fall into the first counting buckets.
+    return _Anchors(np.searchsorted(bounds, starts, "right") - 1, places, starts, ends, mix(cores.astype(np.uint64)))
 
 
 def _segments(texts: pa.Table, frequency: Frequency, min_bytes: int, offsets: int) -> pa.Table:
