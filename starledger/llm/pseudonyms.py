@@ -203,7 +203,7 @@ _EMAIL = _Kind("email", _NAME_CHAR + r"{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Z
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _NUMBERS = (
     _Kind("date", "|".join(_DATE_LAYOUTS.values()), _date),
-    _Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    _Kind("card", r"[2-6]\d{12,18}|[1-9]\d{3}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     _Kind("iban", r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)", _iban),
     _Kind("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
     _Kind("ip_address", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),

@@ -15,6 +15,7 @@ SECRET = "test secret"
 VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
+    "7000000000000005": "card",
     "3782-822463-10005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
