@@ -74,7 +74,9 @@ def assign_shards(
     # A node is a range of shards. Its number is its place in its level's list.
     nodes, placed = [range(shards)], points.withColumn("node", F.lit(0))
     while len(nodes) < shards:
-        nodes, placed = _split_level(nodes, placed, numeric)
+        nodes, routed = _split_level(nodes, placed, numeric)
+        # Unless a level is stored, Spark copies its routing into every expression of all later levels.
+        placed = store(routed)
     leaves = placed.select("doc_id", "size", "text_crc32", F.col("node").alias("shard"))
     return number_in_groups(leaves, "shard", ["doc_id", "text_crc32"], "slot", max(_TOTAL_LANES // shards, 1))
 
