@@ -13,8 +13,8 @@ from starledger.sources.scratch import checkpoint
 # 2^14 registers: 16 KiB per sketch at most, and a standard error of about 0.8%.
 _HLL_BITS = 14
 
-# A quantile's rank is off by at most 1 in this many rows.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size takes about 200 KB, and 99 of 100 ranks are off by less than 0.04% of the rows.
+_KLL_SIZE = 8192
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # The quantile sketch holds doubles, which keep every cent of an amount below this.
@@ -54,15 +54,26 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(sales: DataFrame) -> DataFrame:
-    """The exact average order value beside its approximate median and upper percentiles, per channel and overall."""
+    """The exact average order value beside its approximate median and upper percentiles, per channel and overall.
+
+    The tasks' sketches are merged in two steps, and the total comes from the channels' sketches, not from the sales.
+    """
     orders = sales.select("sales_channel", order_value().cast(ROW_MONEY).alias("order_value"))
-    groups = orders.rollup("sales_channel").agg(
-        (F.grouping("sales_channel") == 1).alias("is_total"),
+    partial = orders.groupBy("sales_channel", F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("transactions"),
         F.sum("order_value").alias("gross_sales"),
-        F.percentile_approx("order_value", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
+        F.kll_sketch_agg_double(F.col("order_value").cast("double"), _KLL_SIZE).alias("sketch"),
+    )
+    groups = partial.rollup("sales_channel").agg(
+        (F.grouping("sales_channel") == 1).alias("is_total"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("gross_sales").alias("gross_sales"),
+        F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
     )
-    quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(_QUANTILES)]
+    quantiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).cast(ROW_MONEY).alias(name)
+        for name, rank in _QUANTILES.items()
+    ]
     estimates = checkpoint(groups.select("is_total", "sales_channel", "transactions", avg_order_value(), *quantiles))
     blurred = estimates.where(" OR ".join(f"abs({name}) >= {_EXACT_IN_A_DOUBLE}" for name in _QUANTILES))
     return estimates if blurred.isEmpty() else _with_lost_digits(estimates, orders)

@@ -41,6 +41,17 @@ def test_each_quantile_is_an_order_value_near_the_right_position(spark, any_dir)
             assert value in [each for place, each in enumerate(values, 1) if abs(place - quantile * n) <= n / 1000 + 1]
 
 
+def test_quantiles_stay_close_when_many_full_sketches_are_merged(spark):
+    rows = 600_000
+    channel, price = "if(id % 3 = 0, 'Web', NULL) AS sales_channel", "CAST(1 AS decimal(10,2)) AS unit_price"
+    sales = spark.range(0, rows, 1, 12).selectExpr(channel, "int(id) AS quantity", price)
+    results = sketches.order_value_quantiles(sales).collect()
+    assert {row[:3] for row in results} == {(False, "Web", 200_000), (False, None, 400_000), (True, None, rows)}
+    for result in results:
+        ranks = [float(value) / rows for value in (result.p50, result.p90, result.p99)]
+        assert ranks == pytest.approx([0.5, 0.9, 0.99], abs=0.001)
+
+
 def assert_finds_the_frequent_keys(sales):
     rows = sales.select("product_id", "customer_id").collect()
     counts = Counter((column, row[column]) for row in rows for column in ("product_id", "customer_id"))
