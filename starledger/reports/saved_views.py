@@ -22,7 +22,7 @@ from starledger.reports.panels import breakdown_marks, chart_mark
 from starledger.reports.products import DEFAULT_TOP_N, MAX_TOP_N, MIN_TOP_N
 from starledger.sources.scratch import store
 
-_ANY_YEAR = "any"
+_UNFILTERED = "struct('none' AS attribute, string(NULL) AS value)"
 
 
 def view_kpis(source: SalesSource, views: DataFrame) -> DataFrame:
@@ -65,20 +65,25 @@ def view_panels(source: SalesSource, views: DataFrame) -> DataFrame:
 def _kept_cells(source: SalesSource, views: DataFrame, detail: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per view and cell that it keeps, with the cells also split by ``detail``.
 
-    The match is an equi-join on the year: a view is filed under each year that it lists, or under
-    "any", and a cell looks under its own year and under "any". The other lists are then tested.
+    The match is an equi-join: a view is filed under the values of its shortest list, and a cell looks under
+    each of its own five values. The other lists are then tested. Only a view without filters meets every cell.
     """
-    cells = source.totals([*FILTER_COLUMNS.values(), *detail], measures).withColumn(
-        "filed_under", F.explode(F.array(F.col("sale_year").cast("string"), F.lit(_ANY_YEAR)))
+    own_values = [f"struct('{column}' AS attribute, string({column}) AS value)" for column in FILTER_COLUMNS.values()]
+    cells = source.totals([*FILTER_COLUMNS.values(), *detail], measures).selectExpr(
+        "*", f"explode(array({', '.join(own_values)}, {_UNFILTERED})) AS filed_under"
     )
-    listed_years = F.when(F.size("sale_years") > 0, F.array_distinct("sale_years").cast("array<string>"))
-    filed = views.withColumn("filed_under", F.explode(listed_years.otherwise(F.lit([_ANY_YEAR]))))
+    lists = [
+        f"struct(size({values}) AS length, transform(array_distinct({values}),"
+        f" listed -> struct('{column}' AS attribute, string(listed) AS value)) AS entries)"
+        for values, column in FILTER_COLUMNS.items()
+    ]
+    shortest = f"array_min(filter(array({', '.join(lists)}), list -> list.length > 0)).entries"
+    filed = views.selectExpr("*", f"explode(coalesce({shortest}, array({_UNFILTERED}))) AS filed_under")
 
     tests = [
         f"(coalesce(size({values}), 0) <= 0 OR array_contains({values}, {column})"
         f" OR ({column} IS NULL AND size(array_compact({values})) < size({values})))"
         for values, column in FILTER_COLUMNS.items()
-        if column != "sale_year"
     ]
     matched = lookup(cells, filed, "filed_under", "inner", spread_by=[*FILTER_COLUMNS.values(), *detail])
     return matched.where(" AND ".join(tests))
