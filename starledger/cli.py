@@ -23,7 +23,7 @@ from starledger.reports.products import DEFAULT_TOP_N
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES
 from starledger.session import build_session
 from starledger.sources.catalog import create_database
-from starledger.sources.folders import write_dataset
+from starledger.sources.datasets import write_dataset
 from starledger.sources.tables import read_table, stream_table
 from starledger.sources.warehouse import Warehouse
 from starledger.streaming.feed import EnrichedChangeLog, FeedHealth

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.models import clusters, costs, forecast, segments
 from starledger.operators.star import Star
-from starledger.sources.folders import write_dataset
+from starledger.sources.datasets import write_dataset
 from starledger.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starledger.functions.measures import money_or_zero, order_value
 from starledger.operators.joins import lookup, with_key_in
 from starledger.schema import SALES
+from starledger.sources.datasets import write_dataset
 from starledger.sources.deliveries import inbox_of, read_records
-from starledger.sources.folders import write_dataset
 from starledger.sources.scratch import Staging
 from starledger.sources.warehouse import Warehouse
 

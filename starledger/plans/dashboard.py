@@ -14,7 +14,7 @@ from starledger.operators.star import SalesSource
 from starledger.reports.panels import breakdown_marks, chart_mark
 from starledger.reports.products import DEFAULT_TOP_N, require_top_n
 from starledger.session import map_concurrently
-from starledger.sources.folders import write_dataset
+from starledger.sources.datasets import write_dataset
 from starledger.sources.scratch import Staging
 
 _CHART_GRAIN = ["month_start", "region", "sales_channel", "product_category", "customer_segment"]

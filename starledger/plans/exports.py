@@ -1,4 +1,4 @@
-"""Files for other systems. An export replaces the earlier export of the same name in its folder."""
+"""Files for other systems. Each export is a ``Dataset``, whose new edition replaces the earlier one."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starledger.functions.parsing import CSV_NULL
 from starledger.operators.star import Star
 from starledger.schema import CUSTOMER_FILE_FIELDS, CUSTOMERS, WIDE_COLUMNS, WIDE_DDL
-from starledger.sources.folders import claim_dataset, replacing_writer
+from starledger.sources.datasets import Dataset
 
 # Spark numbers part files with five digits, so with more files their names would sort out of order.
 _MAX_FILES = 100_000
@@ -32,11 +32,11 @@ def export_wide_in_order(star: Star, folder: str) -> DataFrame:
     index within its file and the sizes of the files before, so no task has to see all rows.
     """
     spark = star.sales.sparkSession
-    path = claim_dataset(spark, folder, "sales_wide_ordered")
     order = ["sale_date", "transaction_id"]
     file_limit = [_MAX_FILES] if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES else []
     ranges = star.shuffled_rows(lambda rows: rows.repartitionByRange(*file_limit, *order))
-    replacing_writer(ranges.sortWithinPartitions(*order)).option("maxRecordsPerFile", 0).parquet(path)
+    writer = ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", 0)
+    path = Dataset(spark, folder, "sales_wide_ordered").publish(writer.parquet)
 
     exported = spark.read.schema(WIDE_DDL).parquet(path).select("*", "_metadata.file_name", "_metadata.row_index")
     rows_before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
@@ -51,9 +51,9 @@ def export_customers_csv(customers: DataFrame, folder: str) -> DataFrame:
     All text survives, line feeds and outer spaces included, except that empty text and ``\\N``
     are how the dialect spells null.
     """
-    path = claim_dataset(customers.sparkSession, folder, "customers_csv")
     renamed = customers.select(*CUSTOMERS.column_names).toDF(*CUSTOMER_FILE_FIELDS.values())
-    replacing_writer(renamed.hint("rebalance")).options(**_CSV_DIALECT).csv(path)
+    writer = renamed.hint("rebalance").write.options(**_CSV_DIALECT)
+    path = Dataset(customers.sparkSession, folder, "customers_csv").publish(writer.csv)
     reader = customers.sparkSession.read.schema(renamed.schema).options(**_CSV_DIALECT)
     read_back = reader.csv(path, multiLine=True, nullValue=CSV_NULL, emptyValue=CSV_NULL, mode="FAILFAST")
     return read_back.toDF(*CUSTOMERS.column_names)

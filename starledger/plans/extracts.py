@@ -22,7 +22,8 @@ from starledger.operators.sampling import stratified_sample
 from starledger.operators.star import Star, Summary
 from starledger.plans.merges import newer_than_stored, touched_months
 from starledger.schema import SALES, WIDE_COLUMNS, WIDE_DDL
-from starledger.sources.folders import claim_dataset, partition_values, write_dataset
+from starledger.sources.datasets import write_dataset
+from starledger.sources.folders import claim_dataset, partition_values
 from starledger.sources.pointer import Pointer
 from starledger.sources.scratch import Staging
 from starledger.sources.tables import small_table

@@ -25,8 +25,8 @@ from starledger.quality import profiles, totals, volumes
 from starledger.quality.file_audits import raw_file_preview
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, TableSpec, quarantine_of
 from starledger.session import map_concurrently
+from starledger.sources.datasets import write_dataset, write_datasets
 from starledger.sources.deliveries import bad, flat_inbox, inbox_of, landed_records, read_records, table_of_file, valid
-from starledger.sources.folders import write_dataset, write_datasets
 from starledger.sources.inbox import HIDDEN_NAME, Inbox
 from starledger.sources.json_files import UNREADABLE_FILE, UNUSABLE_KEY, read_raw_files
 from starledger.sources.scratch import Staging

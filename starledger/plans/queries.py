@@ -21,8 +21,9 @@ from starledger.quality.volumes import row_counts
 from starledger.reports.products import DEFAULT_TOP_N
 from starledger.schema import CUSTOMERS, PRODUCT_HISTORY, PRODUCTS, SALES, STAR_TABLES, TableSpec
 from starledger.sources.catalog import STATISTICS_DDL, analyze, create_database
+from starledger.sources.datasets import write_dataset
 from starledger.sources.deliveries import archived_records, valid
-from starledger.sources.folders import hadoop_path, write_dataset
+from starledger.sources.folders import hadoop_path
 from starledger.sources.scratch import checkpoint, new_folder, store
 from starledger.sources.tables import read_table, small_table, table_path
 from starledger.sources.warehouse import MONTH, Warehouse

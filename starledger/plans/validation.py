@@ -13,7 +13,7 @@ from starledger.reports.products import top_products
 from starledger.reports.profit import region_profit_with_total
 from starledger.schema import CUSTOMERS, PRODUCTS, TOTAL_MONEY
 from starledger.session import map_concurrently
-from starledger.sources.folders import write_datasets
+from starledger.sources.datasets import write_datasets
 from starledger.sources.scratch import Staging
 
 # The checks in report order, each with the figure that sums up its stored result.

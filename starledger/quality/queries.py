@@ -11,8 +11,8 @@ from starledger.operators.star import Star
 from starledger.quality import file_audits, integrity, profiles, spellings, totals, volumes
 from starledger.quality.price_outliers import price_outliers
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, STAR_TABLES, TableSpec
+from starledger.sources.datasets import write_dataset
 from starledger.sources.deliveries import archived_records, read_archive
-from starledger.sources.folders import write_dataset
 from starledger.sources.json_files import shred_elements, shred_leniently
 from starledger.sources.scratch import new_folder
 from starledger.sources.tables import read_table

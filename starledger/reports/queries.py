@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.operators.filters import Filters
 from starledger.operators.star import Star
 from starledger.reports import cost_changes, customers, growth, panels, products, profit, saved_views, sketches
-from starledger.sources.folders import write_dataset
+from starledger.sources.datasets import write_dataset
 from starledger.sources.scratch import new_folder
 from starledger.sources.tables import read_table
 

@@ -1,15 +1,8 @@
-"""Folders on any file system that Spark can reach, and the datasets that jobs keep in them."""
+"""Folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-
-from starledger.session import map_concurrently
-
-log = logging.getLogger(__name__)
+from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -35,10 +28,10 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
 
 
 def claim_dataset(spark: SparkSession, folder: str, name: str) -> str:
-    """The path at which a job may write and rewrite its dataset ``name`` inside ``folder``.
+    """The path at which a job may keep its dataset ``name`` inside ``folder``.
 
     A marker file beside the dataset records the claim. Something of that name without a marker
-    belongs to someone else and is never replaced.
+    belongs to someone else and is never written to.
     """
     path = f"{folder}/{name}"
     file_system, marker = hadoop_path(spark, f"{folder}/_{name}.starledger")
@@ -47,26 +40,3 @@ def claim_dataset(spark: SparkSession, folder: str, name: str) -> str:
             raise FileExistsError(f"{path} was not written by starledger; choose another folder")
         file_system.create(marker).close()
     return path
-
-
-def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole dataset and marks it with ``_SUCCESS``, whatever the session's defaults."""
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    return rows.write.mode("overwrite").options(**options)
-
-
-def write_dataset(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows as the Parquet dataset ``name`` inside ``folder`` and return them as stored.
-
-    An earlier dataset of that name is replaced. Nothing else in the folder is touched.
-    """
-    path = claim_dataset(rows.sparkSession, folder, name)
-    replacing_writer(rows).parquet(path, partitionBy=list(partition_by) or None)
-    log.info("Wrote %s", path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def write_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """``write_dataset`` for several independent results at once."""
-    stored = map_concurrently(spark, lambda name: write_dataset(datasets[name], folder, name), datasets)
-    return dict(zip(datasets, stored))

@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from starledger.schema import TABLE_DDL
+from starledger.sources.datasets import Dataset
 
 # The kinds of test data. The awkward one also gets the plans and settings of a large cluster.
 SETTINGS_FOR_DATA = {
@@ -74,6 +75,11 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def published(spark: SparkSession, folder: Path, name: str) -> Path:
+    """Where the live edition of a report or export lies."""
+    return Path(Dataset(spark, str(folder), name).path())
+
+
 def sale(transaction_id: int, **values) -> tuple:
     """An ordinary sale, with any of its values replaced."""
     usual = {

@@ -5,7 +5,7 @@ import pytest
 
 from starledger.cli import main
 from starledger.schema import SALES
-from tests.support import change, tuples, write_data_dir, write_files
+from tests.support import change, published, tuples, write_data_dir, write_files
 
 LANDED = {
     "sales_transactions/a.csv": "header\n1,P01,C01,2024-01-05,2,10.00,North,Web\n2,P01,C01,2024-02-05,1,10.00,,Web",
@@ -32,7 +32,7 @@ def test_from_landed_files_to_dashboard_panels(warehouse, tmp_path):
     main(["panel", extract, "delta", "--sales-channels", "Online"])
     main(["dashboard", extract, str(tmp_path), "--regions", "\\N", "--sale-years", "2024"])
 
-    (card,) = pq.read_table(tmp_path / "panels" / "panel=kpi").to_pylist()
+    (card,) = pq.read_table(published(warehouse.spark, tmp_path, "panels") / "panel=kpi").to_pylist()
     assert (card["gross_sales"], card["profit"]) == (70, 28)
     assert tuples(warehouse.read_stored(SALES).select("transaction_id", "change_id").dropna()) == [(1, 7)]
 
@@ -56,14 +56,14 @@ def test_named_queries_can_be_listed_and_stored(spark, shop_dir, tmp_path, capsy
     main(["list"])
     assert "kpi_cards" in capsys.readouterr().out
     main(["query", "kpi_cards", shop_dir, "--output", str(tmp_path)])
-    assert pq.read_table(tmp_path / "kpi_cards")["transactions"].to_pylist() == [8]
+    assert pq.read_table(published(spark, tmp_path, "kpi_cards"))["transactions"].to_pylist() == [8]
     main(["query", "kpi_cards", shop_dir, "--output", str(tmp_path), "--regions", "Asia", "\\N"])
-    assert pq.read_table(tmp_path / "kpi_cards")["transactions"].to_pylist() == [3]
+    assert pq.read_table(published(spark, tmp_path, "kpi_cards"))["transactions"].to_pylist() == [3]
 
 
 def test_a_folder_goes_only_to_queries_that_write(spark, shop_dir, tmp_path):
     main(["query", "sampled_extract", shop_dir, "--folder", str(tmp_path)])
-    assert pq.read_table(tmp_path / "sampled_sales").num_rows == 8
+    assert pq.read_table(published(spark, tmp_path, "sampled_sales")).num_rows == 8
     with pytest.raises(SystemExit):
         main(["query", "kpi_cards", shop_dir, "--folder", str(tmp_path)])
 

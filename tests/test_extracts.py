@@ -22,7 +22,7 @@ from starledger.reports import growth
 from starledger.schema import SALES, WIDE_COLUMNS
 from starledger.session import session_settings
 from starledger.sources.tables import read_table
-from tests.support import bag, change, frame, plan_of, write_files
+from tests.support import bag, change, frame, plan_of, published, write_files
 
 
 def files_read(extract):
@@ -117,12 +117,12 @@ def test_the_dashboard_is_the_same_from_the_star_and_from_its_extract(spark, awk
     stored = refresh_dashboard(extract.source(), str(tmp_path / "stored"), filters, "Year", 3)
 
     assert bag(live) == bag(stored)
-    assert len(list(tmp_path.glob("live/panels/panel=*"))) == 8
+    assert len(list(published(spark, tmp_path / "live", "panels").glob("panel=*"))) == 8
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(extract.source().where(filters).totals())
     assert re.search(r"PartitionFilters: \[[^]]*sale_year#\d+ IN \(2020,2024\)", plan)
     delta = growth.kpi_delta(star.where(filters), granularities=["Year"]).where("is_total").first()
-    (written,) = pq.read_table(tmp_path / "stored" / "delta").to_pylist()
+    (written,) = pq.read_table(published(spark, tmp_path / "stored", "delta")).to_pylist()
     assert (written["growth_pct"], written["arrow"]) == (delta.growth_pct, delta.arrow)
 
 
@@ -136,8 +136,8 @@ def test_the_extract_serves_every_measure_but_not_the_ids_of_orphans(spark, shop
 
 def test_every_check_is_stored_although_some_fail(spark, shop_dir, tmp_path):
     for section in queries.validation_report(spark, shop_dir, str(tmp_path)).collect():
-        assert pq.read_table(tmp_path / section.section_name).num_rows == section.result_rows
-    assert "PASS" not in pq.read_table(tmp_path / "join_integrity")["check_result"].to_pylist()
+        assert pq.read_table(published(spark, tmp_path, section.section_name)).num_rows == section.result_rows
+    assert "PASS" not in pq.read_table(published(spark, tmp_path, "join_integrity"))["check_result"].to_pylist()
 
 
 def test_validation_scans_the_sales_three_times(shop, tmp_path, monkeypatch):
@@ -156,7 +156,7 @@ def test_validation_scans_the_sales_three_times(shop, tmp_path, monkeypatch):
 def test_exported_files_are_ordered_within_and_across(spark, many_partitions, shop, awkward_dir, tmp_path):
     exports.export_wide_in_order(shop, str(tmp_path))
     numbered = exports.export_wide_in_order(Star.from_folder(spark, awkward_dir), str(tmp_path))
-    files = [pq.read_table(file) for file in sorted(tmp_path.rglob("*.parquet"))]
+    files = [pq.read_table(file) for file in sorted(published(spark, tmp_path, "sales_wide_ordered").glob("*.parquet"))]
     on_disk = [(row["sale_date"], row["transaction_id"]) for file in files for row in file.to_pylist()]
 
     assert len(files) > 1
@@ -172,7 +172,7 @@ def test_another_csv_reader_gets_the_same_customers(spark, awkward_dir, tmp_path
     for _ in range(2):
         read_back = queries.export_customers_csv(spark, awkward_dir, str(tmp_path))
     records = []
-    for path in tmp_path.rglob("*.csv"):
+    for path in published(spark, tmp_path, "customers_csv").glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             header, *rows = csv.reader(file)
         assert header == ["CustomerID", "CustomerName", "CustomerSegment", "City", "Country"]

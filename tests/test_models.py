@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starledger.models import clusters, costs, forecast, queries, segments
 from starledger.operators.star import Star
 from starledger.schema import CUSTOMERS, SALES
-from tests.support import bag, connect, frame, queries_of, sale
+from tests.support import bag, connect, frame, published, queries_of, sale
 
 
 @pytest.fixture
@@ -18,8 +18,8 @@ def small(spark, data_root):
     return Star.from_folder(spark, str(data_root / "sf0.001"))
 
 
-def report(folder, name):
-    return pq.read_table(folder / f"{name}_report").to_pylist()
+def report(spark, folder, name):
+    return pq.read_table(published(spark, folder, f"{name}_report")).to_pylist()
 
 
 @pytest.mark.parametrize("name", queries_of(queries))
@@ -53,7 +53,7 @@ def test_the_backtest_holds_up_against_the_mean_month(spark, data_root, tmp_path
         (region, *phase): 12 for region in mean_month for phase in [("backtest", 2025), ("future", 2026)]
     }
     assert error <= allowed * baseline
-    assert report(tmp_path, "sales_forecast")[0]["error_ratio"] == pytest.approx(error / baseline)
+    assert report(spark, tmp_path, "sales_forecast")[0]["error_ratio"] == pytest.approx(error / baseline)
 
 
 def test_the_backtest_does_not_see_the_months_that_it_predicts(small):
@@ -75,7 +75,7 @@ def test_segments_are_predicted_far_better_than_by_guessing(spark, data_root, tm
     accuracy = np.mean([row.predicted_segment == row.known_segment for row in known])
     assert {row.predicted_segment for row in rows} == set(segments.SEGMENTS)
     assert accuracy >= max(Counter(row.known_segment for row in known).values()) / len(known) + 0.2
-    assert report(tmp_path, "predicted_segments")[0]["accuracy_pct"] == pytest.approx(100 * accuracy)
+    assert report(spark, tmp_path, "predicted_segments")[0]["accuracy_pct"] == pytest.approx(100 * accuracy)
 
 
 @pytest.mark.parametrize(
@@ -108,7 +108,7 @@ def test_costs_are_estimated_far_better_than_by_the_median(spark, data_root, tmp
     true, estimated = np.array([(row.cost_price, row.estimated_cost) for row in rows if row[1] is not None], float).T
     error = np.abs(estimated - true).mean()
     assert error <= 0.6 * np.abs(np.median(true) - true).mean()
-    assert report(tmp_path, "estimated_costs")[0]["mean_error"] == pytest.approx(error)
+    assert report(spark, tmp_path, "estimated_costs")[0]["mean_error"] == pytest.approx(error)
     for row in rows:
         assert row.estimated_cost >= 0
         assert row.profit_overstated == (row.units * row.estimated_cost if row.cost_price is None else 0)
@@ -137,7 +137,8 @@ def test_clusters_are_tight_settled_and_numbered_by_sales(spark, data_root, tmp_
     assert np.mean(to_own <= distances.min(axis=1)) >= 0.97
     assert to_own.sum() <= 0.5 * (points**2).sum()
     assert sales[members[0]].mean() > sales[members[1]].mean() > sales[members[2]].mean()
-    assert {row["cluster_no"]: row["customers"] for row in report(tmp_path, "customer_clusters")} == Counter(cluster)
+    reported = report(spark, tmp_path, "customer_clusters")
+    assert {row["cluster_no"]: row["customers"] for row in reported} == Counter(cluster)
 
 
 @pytest.mark.parametrize("distinct_points", [1, 2, 3])
