@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from starledger.llm.arrays import bounds_of, gram_hashes, owners_of, slices, spaced_words
 from starledger.llm.blocks import BLOCK_BYTES, Frequency, map_blocks
 from starledger.llm.components import connected_components
-from starledger.llm.frames import with_text_facts, workspace
+from starledger.llm.frames import text_key, whole_text, with_text_facts, workspace
 from starledger.operators.joins import lookup
 from starledger.sources.scratch import Staging, store
 
 _BYTES_PER_WORD = 6
 _SUFFIX_FILTER_DEPTH = 2
+_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 
 def near_duplicate_classes(
@@ -43,7 +44,11 @@ def near_duplicate_classes(
     Repeated rows are copies like any other. A null id takes part but names no class, so a class of only null
     ids is null. An empty table gives no rows.
     """
-    found = with_text_facts(docs, _text_classes(docs, words, percent, block_bytes))
+    with workspace(docs.sparkSession) as staging:
+        members = _text_classes(docs, words, percent, block_bytes, staging)
+        led = lookup(members, _class_leaders(members), "class", spread_by=["node"])
+        facts = store(led.select("text_key", "size", "leader_id"))
+    found = with_text_facts(docs, facts)
     doc_id = F.col("doc.doc_id").cast("long")
     component_id = F.when(F.col("size") == 0, doc_id).otherwise(F.col("leader_id"))
     return found.select(doc_id.alias("doc_id"), F.col("size").alias("n_shingles"), component_id.alias("component_id"))
@@ -54,36 +59,52 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_classes``, with all its columns.
 
-    The least id stays, a null id only if there is no other. Of rows equal in both id and text, one stays.
+    The least id stays, a null id only if there is no other. Texts without words all stay. Of rows equal in both
+    id and text, one stays.
     """
-    found = with_text_facts(docs, _text_classes(docs, words, percent, block_bytes))
-    leads = F.col("doc.doc_id").eqNullSafe(F.col("leader_id")) & (F.col("text_key") == F.col("leader_key"))
-    leaders = found.where(leads | (F.col("size") == 0))
-    repeats = Window.partitionBy("text_key", "doc.doc_id").orderBy(F.xxhash64(F.col("doc").cast("string")))
-    return leaders.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("doc.*")
+    with workspace(docs.sparkSession) as staging:
+        leaders = _class_leaders(_text_classes(docs, words, percent, block_bytes, staging))
+        leaders = store(leaders.select(_row_key("leader_key", "leader_id"), F.lit(True).alias("leads")))
+
+    # Copies differ in their ids and each task folds its repeated rows first, so no key is hot.
+    # The window and the join share one shuffle of the texts.
+    keyed = docs.select(
+        F.struct("*").alias("doc"),
+        _row_key(text_key(whole_text()), "doc_id"),
+        whole_text().rlike(_WORD_CHARACTER).alias("has_words"),
+    )
+    repeats = Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("doc").cast("string")))
+    distinct = keyed.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+    return distinct.join(leaders, "row_key", "left").where("leads OR NOT has_words").select("doc.*")
+
+
+def _row_key(key: Column | str, doc_id: str) -> Column:
+    """One value, never null, for a text's key and an id."""
+    digits = F.coalesce(F.col(doc_id).cast("long").cast("string"), F.lit(""))
+    return F.concat(key, digits.cast("binary")).alias("row_key")
 
 
-def _text_classes(docs: DataFrame, words: int, percent: int, block_bytes: int) -> DataFrame:
-    """For each distinct text: ``text_key``, the ``size`` of its set, and the id and key of its class's leader."""
+def _text_classes(docs: DataFrame, words: int, percent: int, block_bytes: int, staging: Staging) -> DataFrame:
+    """For each distinct text: its ``node``, ``text_key``, ``first_id``, the ``size`` of its set and its ``class``."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive and percent between 1 and 100")
-    with workspace(docs.sparkSession) as staging:
-        ordered = map_blocks(
-            docs,
-            lambda texts: _shingle_sets(texts, words)[0],
-            _BYTES_PER_WORD,
-            lambda texts, frequency: _rare_first(texts, frequency, words, percent),
-            "node long, text_key binary, first_id long, size long, tokens array<long>",
-            block_bytes,
-        )
-        texts = staging.store(ordered)
-        classes = _link(texts.where(F.size("tokens") > 0).select("node", "size", "tokens"), percent, staging)
-
-        members = staging.store(_with_class(texts.drop("tokens"), classes))
-        first = F.min(F.struct(F.isnull("first_id"), "first_id", "text_key"))
-        leaders = members.groupBy("class").agg(first.first_id.alias("leader_id"), first.text_key.alias("leader_key"))
-        led = lookup(members, leaders, "class", spread_by=["node"])
-        return store(led.select("text_key", "size", "leader_id", "leader_key"))
+    ordered = map_blocks(
+        docs,
+        lambda texts: _shingle_sets(texts, words)[0],
+        _BYTES_PER_WORD,
+        lambda texts, frequency: _rare_first(texts, frequency, words, percent),
+        "node long, text_key binary, first_id long, size long, tokens array<long>",
+        block_bytes,
+    )
+    texts = staging.store(ordered)
+    classes = _link(texts.where(F.size("tokens") > 0).select("node", "size", "tokens"), percent, staging)
+    return staging.store(_with_class(texts.drop("tokens"), classes))
+
+
+def _class_leaders(members: DataFrame) -> DataFrame:
+    """For each ``class``, its least id and the key of that id's text."""
+    first = F.min(F.struct(F.isnull("first_id"), "first_id", "text_key"))
+    return members.groupBy("class").agg(first.first_id.alias("leader_id"), first.text_key.alias("leader_key"))
 
 
 def _link(sets: DataFrame, percent: int, staging: Staging) -> DataFrame:

@@ -64,6 +64,17 @@ def test_a_large_group_costs_few_pairs_and_leaves_one_row(spark, monkeypatch):
     assert len({pair[:2] for pair in tried}) == len(tried) < 2 * len(group)
 
 
+def test_dropping_moves_the_rows_once_and_keeps_one_text_of_a_shared_id(spark, without_broadcast, many_partitions):
+    rivals = [(1, prose(1)), (1, edited(prose(1), 1, 1))]
+    rows = rivals + [(None, prose(1)), (1, prose(2)), (3, " "), (4, " "), (4, " ")] + [(None, prose(3))] * 50
+    kept = jaccard.drop_near_duplicates(documents(spark, rows))
+    found = Counter(row[:2] for row in kept.collect())
+    assert sum(found.pop(row, 0) for row in rivals) == 1
+    assert found == Counter([(1, prose(2)), (3, " "), (4, " "), (None, prose(3))])
+    final_plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 2, "one for the rows and one for the leaders' keys"
+
+
 def test_the_query_equals_its_sql(spark, data_root):
     folder = data_root / "sf0.001"
     with connect(str(folder)) as connection:
