@@ -146,8 +146,10 @@ def train(examples: DataFrame, space: FeatureSpace, learner: Ftrl) -> LinearMode
     with workspace(examples.sparkSession) as staging:
         distinct = staging.store(distinct.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")}))
         count, size = distinct.agg(F.count("*"), F.sum(F.col("size") + _ROW_BYTES)).first()
-        shard = F.pmod("draw", F.lit(math.ceil((size or 1) / learner.shard_bytes)))
-        learnt = distinct.withColumn("shard", shard).groupBy("shard").applyInArrow(learn, "column long, weight double")
+        shards = math.ceil((size or 1) / learner.shard_bytes)
+        # Hashing so few keys would queue several shards in one task while other cores stand idle.
+        dealt = distinct.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+        learnt = dealt.groupBy("shard").applyInArrow(learn, "column long, weight double")
         averaged = learnt.groupBy("column").agg((F.sum("weight") / max(count, 1)).alias("weight")).toArrow()
     averaged = averaged.sort_by("column")
     return LinearModel(space, averaged["column"].to_numpy(), averaged["weight"].to_numpy().astype(np.float32))
