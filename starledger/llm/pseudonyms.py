@@ -8,6 +8,7 @@ pseudonym in every document and spelling, with no lookup table and no shuffle. T
 
 from __future__ import annotations
 
+import calendar
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -33,6 +34,11 @@ _DATE_LAYOUTS = {
     "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, {_YEAR}",
 }
 
+# The days of a common year that cannot be taken for a month, as day/month.
+_LATE_DAYS = [
+    f"{day}/{month:02d}" for month in range(1, 13) for day in range(13, calendar.monthrange(1900, month)[1] + 1)
+]
+
 # A number is not taken out of the middle of a longer number, version string or hexadecimal token.
 _NUMBER_START = r"(?<![0-9A-Za-z])(?<!\d[.-])"
 _NUMBER_END = r"(?![a-fA-F]{0,8}\d|[.-]\d)"
@@ -184,6 +190,24 @@ def _date(value: Column, cipher: Feistel) -> Column:
     return let(F.datediff(by_layout(lambda layout: F.try_to_date(value, layout)), first_day), moved)
 
 
+def _day_first_date(value: Column, cipher: Feistel) -> Column:
+    """A real day like 25/12/1990. Its day stays above 12, so no pseudonym is also that of a month-first date.
+
+    These dates are therefore permuted among themselves, and not linked to other spellings. So are the 49 leap days.
+    """
+    late_days, year = F.split(F.lit(" ".join(_LATE_DAYS)), " "), F.substring(value, 7, 4).cast("int")
+    place, leap = F.array_position(late_days, F.substring(value, 1, 5)) - 1, F.floor((year - 1904) / 4)
+    common_day = let(
+        cipher.permute(F.array(place, year - 1900), F.lit([len(_LATE_DAYS), 200]), "late day"),
+        lambda new: F.format_string("%s/%d", F.get(late_days, new[0].cast("int")), new[1] + 1900),
+    )
+    leap_day = let(
+        cipher.permute(F.array(F.floor(leap / 7), leap % 7), F.lit([7, 7]), "leap day"),
+        lambda new: F.format_string("29/02/%d", (new[0] * 7 + new[1]) * 4 + 1904),
+    )
+    return F.when(place >= 0, common_day).when(F.try_to_date(value, "dd/MM/yyyy").isNotNull(), leap_day)
+
+
 def _email(value: Column, cipher: Feistel) -> Column:
     """The top-level domain stays."""
     name = F.regexp_replace(value, r"\.[A-Za-z]+$", "")
@@ -202,6 +226,7 @@ _NAME_CHAR = r"[\p{L}\p{N}._%+-]"
 _EMAIL = _Kind("email", _NAME_CHAR + r"{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email)
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _NUMBERS = (
+    _Kind("date", rf"(?:1[3-9]|[23]\d)/\d\d/{_YEAR}", _day_first_date),
     _Kind("date", "|".join(_DATE_LAYOUTS.values()), _date),
     _Kind("card", r"[2-6]\d{12,18}|[1-9]\d{3}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     _Kind("iban", r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)", _iban),

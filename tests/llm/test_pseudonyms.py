@@ -27,6 +27,7 @@ VALUES = {
     "192.0.2.17": "ip_address",
     "2024-02-29": "date",
     "29.02.2024": "date",
+    "25/12/1990": "date",
     "February 29, 2024": "date",
     "Jo.Doe7@mail.example.com": "email",
 }
@@ -72,6 +73,18 @@ def test_pseudonyms_are_valid_keyed_and_reversible(spark):
     assert not {row.text for row in replaced(spark, texts, "another secret")} & set(new)
 
 
+def test_day_first_dates_stay_real_days_apart_from_month_first_ones(spark):
+    days = [date(year, 1, 1) + timedelta(n) for year in (1900, 2099) for n in range(365)]
+    late, leap = [day for day in days if day.day > 12], [date(year, 2, 29) for year in range(1904, 2100, 4)]
+    texts = [" ".join(f"{day:%d/%m/%Y}" for day in some) for some in (late, leap)]
+    texts.append("29/02/1900 31/04/2020 13/13/2020 32/01/2020")
+    new = [row.text for row in replaced(spark, texts)]
+    new_late, new_leap = ([datetime.strptime(day, "%d/%m/%Y").date() for day in text.split()] for text in new[:2])
+    assert len(set(new_late)) == len(late) and min(day.day for day in new_late) > 12 and new_late != late
+    assert sorted(new_leap) == leap != new_leap and new[2] == texts[2]
+    assert [row.text for row in replaced(spark, new, reverse=True)] == texts
+
+
 def test_look_alikes_and_odd_rows_stay_as_they_are(spark):
     rows = [(1, LOOK_ALIKES), (2, "digest ab4111111111111111cd7"), *ODD_ROWS]
     result = pseudonymise(documents(spark, rows), SECRET)
