@@ -2,20 +2,27 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns that they were given. Each stage's result is written to the cluster's shared folder and read again,
-so a lost executor never sends the job back further than one stage.
+so a lost executor never sends the job back further than one stage. Submitted as a job, this file writes the
+sequences to a folder from which a trainer can read them.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.decontamination import drop_contaminated
 from starledger.llm.jaccard import drop_near_duplicates
+from starledger.llm.packing import write_buckets
 from starledger.llm.pseudonyms import pseudonymised
-from starledger.llm.queries import packing_manifest, pseudonym_secret, read_corpus_table
+from starledger.llm.queries import SECRET_SETTING, packing_manifest, pseudonym_secret, read_corpus_table
 from starledger.llm.weak_labels import fit_quality, keep_quality
-from starledger.sources.scratch import store
+from starledger.session import build_session
+from starledger.sources.folders import exists
+from starledger.sources.scratch import Staging, store
 from starledger.sources.tables import over_all_cores
 
 
@@ -42,8 +49,8 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into sequences whose lengths are powers of two. A null or empty text is one end token."""
-    return packing_manifest(over_all_cores(docs, "doc_id"))
+    """Cut every row's token ``ids`` into sequences of power-of-two lengths. A null or empty text is one end token."""
+    return packing_manifest(over_all_cores(docs, "doc_id"), with_ids=True)
 
 
 STAGES = [
@@ -56,8 +63,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the folder's documents. An empty table passes through all of them as no rows."""
+    """Apply the ``STAGES`` to the folder's documents. An empty table passes through all of them as no rows.
+
+    Only the last stage's result outlives the call: the earlier ones are each about as large as the corpus.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with Staging(spark) as staging:
+        for stage in earlier:
+            docs = staging.store(stage(spark, docs, sf_dir))
+        return store(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn the documents of a data folder into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds the documents and the benchmark")
+    parser.add_argument("output", help="a new folder, which gets one subfolder per sequence length")
+    args = parser.parse_args(argv)
+    spark = build_session("corpus-pipeline")
+    if not spark.conf.get(SECRET_SETTING, None):
+        parser.error(f"set {SECRET_SETTING}, or anyone could reverse the pseudonyms")
+    if exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    write_buckets(run(spark, args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()

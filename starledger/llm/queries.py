@@ -42,15 +42,17 @@ def pseudonym_secret(spark: SparkSession) -> str:
     return secret or "public trial key"
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
     """Where each piece of each document lies in sequences of up to 2,048 tokens, with a checksum of its ids.
 
     Every piece fills a sequence of its own, so its ``offset`` is 0. The folder defaults to ``TOKENIZER_DIR``.
+    ``with_ids`` adds the token ``ids`` themselves, which makes the rows ready for ``packing.write_buckets``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = decompose(docs, tokenizer_file, end_id=1, max_length=2048)
-    sequences = bucket(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
-    return sequences.select(*sequences.drop("batch").columns, F.lit(0).cast("long").alias("offset"), "batch")
+    pieces = decompose(docs, tokenizer_file, end_id=1, max_length=2048).withColumn("ids_crc32", F.crc32("ids"))
+    described, ids = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"], ["ids"] if with_ids else []
+    sequences = bucket(pieces.select(*described, *ids))
+    return sequences.select(*described, "sequence_id", F.lit(0).cast("long").alias("offset"), "batch", *ids)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

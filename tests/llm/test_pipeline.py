@@ -1,6 +1,14 @@
-from collections import Counter
+import os
+from collections import Counter, defaultdict
+
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from starledger.llm.pseudonyms import pseudonymise
+from starledger.llm.queries import SECRET_SETTING
+from starledger.session import session_settings
 from starledger.sources.scratch import store
 from starledger.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
@@ -36,3 +44,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
+
+
+def test_the_job_writes_the_tokens_of_the_pseudonymised_texts(spark, tmp_path):
+    # The secret and the card number are made up for the test.
+    secret, rows = "test secret", [(1, prose(1, 900)), (2, f"{prose(2)} 4111111111111111")]
+    with session_settings(spark, {SECRET_SETTING: secret}):
+        corpus_pipeline.main([write_tables(spark, tmp_path, [*rows, (3, rows[0][1])]), f"{tmp_path}/out"])
+
+    written = defaultdict(list)
+    for piece in spark.read.parquet(f"{tmp_path}/out").orderBy("start").collect():
+        written[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = pseudonymise(documents(spark, rows), secret).collect()
+    assert written == {row.doc_id: tokenizer.encode(row.text, add_special_tokens=False).ids + [1] for row in texts}
+
+
+def test_the_job_needs_a_secret_and_a_new_folder(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+    assert SECRET_SETTING in capsys.readouterr().err
+    # The secret is made up for the test.
+    with session_settings(spark, {SECRET_SETTING: "test secret"}), pytest.raises(SystemExit):
+        corpus_pipeline.main([str(tmp_path), str(tmp_path)])
+    assert "exists already" in capsys.readouterr().err
