@@ -17,14 +17,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def entry_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly inside ``folder`` that match a glob pattern. They leave the JVM in one call, however many."""
+    file_system, location = hadoop_path(spark, folder)
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location, hadoop.fs.GlobFilter(pattern)))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly inside ``folder``."""
-    file_system, location = hadoop_path(spark, folder)
-    if not file_system.exists(location):
+    if not exists(spark, folder):
         return []
-    prefix = f"{column}="
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
-    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    return sorted(name.removeprefix(f"{column}=") for name in entry_names(spark, folder, f"{column}=*"))
 
 
 def claim_dataset(spark: SparkSession, folder: str, name: str) -> str:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.sources.folders import exists, hadoop_path
+from starledger.sources.folders import entry_names, exists, hadoop_path
 from starledger.sources.tables import literal_path, small_table
 
 MANIFEST = "_manifest/deliveries"
@@ -50,21 +50,18 @@ class Inbox:
         """The ``file_name`` of every delivery, empty and hidden ones included."""
         return self._listed("*").select("file_name").distinct()
 
-    def empty_files(self) -> DataFrame:
-        """The ``file_name`` of each file of length 0, which no scan shows."""
-        return self._listed("[!_.]*", only_empty=True).select("file_name")
+    def empty_files(self, scanned: DataFrame) -> DataFrame:
+        """The ``file_name`` of each delivery without content, which the ``named`` rows of a scan do not show."""
+        return self._listed("[!_.]*").join(scanned.select("entry"), "entry", "left_anti").select("file_name")
 
     def with_hidden_files(self, records: DataFrame) -> DataFrame:
         """The records, and one bad record for each hidden delivery."""
         findings = F.lit(HIDDEN_NAME).alias("reason"), F.lit(False).alias("keyless")
         return records.unionByName(self._listed("[_.]*").select("file_name", *findings), allowMissingColumns=True)
 
-    def _listed(self, pattern: str, only_empty: bool = False) -> DataFrame:
-        file_system, location = hadoop_path(self.spark, self.folder)
-        found = file_system.listStatus(location, self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-        if only_empty:
-            found = (entry for entry in found if entry.getLen() == 0 and entry.isFile())
-        entries = small_table(self.spark, [(entry.getPath().getName(),) for entry in found], "entry string")
+    def _listed(self, pattern: str) -> DataFrame:
+        names = entry_names(self.spark, self.folder, pattern)
+        entries = small_table(self.spark, [(name,) for name in names], "entry string")
         listed = self._with_names(entries.where(~F.col("entry").rlike(_MARKERS)))
         return listed if self.wanted is None else listed.where(self.wanted)
 

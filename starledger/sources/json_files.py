@@ -23,7 +23,8 @@ def read_raw_files(inbox: Inbox) -> DataFrame:
     """Each file of an inbox as one row of ``(file_name, raw_json)``. An empty file gives empty text."""
     scan = inbox.scan(inbox.spark.read.format("binaryFile"))
     filled = inbox.named(scan.selectExpr("_metadata.file_path", "string(content) AS raw_json"), "file_path")
-    return filled.select("file_name", "raw_json").unionByName(inbox.empty_files().withColumn("raw_json", F.lit("")))
+    empty = inbox.empty_files(filled).withColumn("raw_json", F.lit(""))
+    return filled.select("file_name", "raw_json").unionByName(empty)
 
 
 def shred_elements(files: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from starledger.session import session_settings
 from starledger.sources.csv_files import read_csv_records
 from starledger.sources.deliveries import valid
 from starledger.sources.inbox import Inbox
+from starledger.sources.json_files import read_raw_files
 from starledger.sources.scratch import Staging
 from starledger.sources.tables import small_table
 from tests.support import bag, frame, plan_of, sale, tuples, write_files
@@ -61,6 +62,13 @@ def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path):
         assert "LeftOuter" not in plan_of(valid(records).select(*SALES.column_names))
 
 
+def test_oddly_named_files_are_each_read_once_whether_empty_or_not(spark, tmp_path):
+    names = ["a b", "100%25+", "Ünï, 漢", "two\nlines", "#?"]
+    files = {f"{name} {len(content)}.json": content for name in names for content in ("", "[]")}
+    found = read_raw_files(Inbox(spark, write_files(tmp_path, files)))
+    assert sorted(map(tuple, found.collect())) == sorted(files.items())
+
+
 def test_a_sales_reload_keeps_repeats_quarantines_the_rest_and_is_repeatable(warehouse, tmp_path):
     landing = write_files(tmp_path, DIRTY)
     for _ in range(2):
