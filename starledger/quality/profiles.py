@@ -11,13 +11,24 @@ from starledger.operators.star import Star
 
 
 def transaction_profile(sales: DataFrame) -> DataFrame:
-    """One row: the number of sales, their date range and exact counts of distinct values."""
-    counted = {"regions": "region", "channels": "sales_channel", "products": "product_id", "customers": "customer_id"}
-    return sales.agg(
-        F.count("*").alias("total_rows"),
-        F.min("sale_date").alias("earliest_date"),
-        F.max("sale_date").alias("latest_date"),
-        *[F.count_distinct(column).alias(name) for name, column in counted.items()],
+    """One row: the number of sales, their date range and exact counts of distinct values.
+
+    Four distinct counts in one aggregate would make five rows of every sale. Instead, three scans that have no
+    column in common reduce the sales first.
+    """
+    markets = sales.groupBy("region", "sales_channel").agg(
+        F.count("*").alias("sales"), F.min("sale_date").alias("earliest"), F.max("sale_date").alias("latest")
+    )
+    products, customers = (sales.select(column).distinct() for column in ("product_id", "customer_id"))
+    reduced = markets.unionByName(products, allowMissingColumns=True).unionByName(customers, allowMissingColumns=True)
+    return reduced.agg(
+        F.zeroifnull(F.sum("sales")).alias("total_rows"),
+        F.min("earliest").alias("earliest_date"),
+        F.max("latest").alias("latest_date"),
+        F.count_distinct("region").alias("regions"),
+        F.count_distinct("sales_channel").alias("channels"),
+        F.count("product_id").alias("products"),
+        F.count("customer_id").alias("customers"),
     )
 
 
