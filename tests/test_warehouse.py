@@ -1,5 +1,9 @@
 """Stored tables: stopping midway, merging, layout, statistics and access."""
 
+import os
+import re
+import subprocess
+import sys
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -52,6 +56,14 @@ def test_a_catalog_that_knows_nothing_finds_the_tables_at_their_location(spark,
     assert [reopened.superseded_folders(table) for table in STAR_TABLES] == [[], [], []]
 
 
+def test_a_new_process_reads_the_tables_without_a_metastore(stocked, tmp_path):
+    command = [sys.executable, "-m", "starledger", "share", "star", "reporting", "--location", stocked.location]
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join([str(Path(__file__).parents[1]), *sys.path])}
+    audit = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
+    readable = dict(re.findall(r"^\|(\w+) *\|(\d+)", audit.stdout, re.MULTILINE))
+    assert readable == {SALES.name: "8", PRODUCTS.name: "5", CUSTOMERS.name: "4"}, audit.stderr
+
+
 @pytest.mark.parametrize(
     ("step", "sizes"), [((Pointer, "write"), [8, 5, 4]), ((Warehouse, "_forget_all_but"), [1, 1, 1])]
 )
