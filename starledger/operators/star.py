@@ -20,11 +20,12 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import DATE_PARTS
+from starledger.functions.dates import DATE_PARTS, date_part
 from starledger.functions.measures import COST_MEASURES, HEADLINE, SALE_MEASURES, add_up
 from starledger.operators.collation import misspellings
 from starledger.operators.filters import Filters, falls_in_years, is_one_of
 from starledger.operators.joins import fits_broadcast, lookup
+from starledger.operators.ranges import join_in_ranges
 from starledger.schema import CUSTOMERS, PRODUCTS, ROW_MONEY, SALES, STAR_TABLES, WIDE_COLUMNS, WIDE_TYPES, TableSpec
 from starledger.sources.scratch import store
 from starledger.sources.tables import over_all_cores, read_table
@@ -124,10 +125,7 @@ class Star(SalesSource):
 
     def rows(self, columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
         """One row per sale; by default with the 25 columns of the wide source."""
-        typed = [
-            f"CAST({name} AS {ROW_MONEY}) AS {name}" if WIDE_TYPES.get(name) == ROW_MONEY else name for name in columns
-        ]
-        return self._joined(columns, may_sum=False).selectExpr(*typed)
+        return _typed(self._joined(columns, may_sum=False), columns)
 
     def shuffled_rows(
         self, shuffle: Callable[[DataFrame], DataFrame], columns: Sequence[str] = WIDE_COLUMNS
@@ -140,6 +138,25 @@ class Star(SalesSource):
             return self.with_sales(shuffle(self.sales)).rows(columns)
         return shuffle(self.rows(columns))
 
+    def sorted_rows(self, order: Sequence[str], columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
+        """Like ``rows``, but sorted within and across partitions by attributes that need no dimension.
+
+        Only the narrow sales are shuffled, once. They are made wide in the task that sorts them.
+        """
+        needed = {*WIDE_COLUMNS, *SALE_MEASURES, *columns, *order}
+        dimensions = {f"sold_{table.key}": self._dimension(table, needed) for table in (CUSTOMERS, PRODUCTS)}
+        range_key = [date_part(name) if name in DATE_PARTS else name for name in order]
+        rows = _with_derived(join_in_ranges(self._own_columns(()), range_key, dimensions), needed)
+        for column, values in self.selections:
+            if column in _DIMENSION_COLUMNS:
+                rows = rows.where(is_one_of(column, values))
+        costs = {name: F.expr(formula) for name, formula in COST_MEASURES.items()}
+        return _typed(rows.withColumns(costs).sortWithinPartitions(*order), columns)
+
+    def has_small_dimensions(self) -> bool:
+        """Whether both dimensions are broadcast, so that ``rows`` keeps the partitioning of the sales."""
+        return all(fits_broadcast(self._dimension(table, WIDE_COLUMNS)) for table in (PRODUCTS, CUSTOMERS))
+
     def facts(self, attributes: Sequence[str], measures: Sequence[str]) -> DataFrame:
         return self._joined([*attributes, *measures], may_sum=bool(measures)).select(*attributes, *measures)
 
@@ -175,12 +192,8 @@ class Star(SalesSource):
                 sales = sales.where(falls_in_years(MONTH if MONTH in sales.columns else "sale_date", values))
             elif column not in _DIMENSION_COLUMNS:
                 sales = sales.where(is_one_of(column, values))
-        stored = sales.columns
-        return sales.selectExpr(
-            *[f"{name} AS sold_{name}" if name in _DIMENSION_COLUMNS else name for name in stored],
-            *[f"{formula} AS {name}" for name, formula in DATE_PARTS.items() if name in needed and name not in stored],
-            *[f"{formula} AS {name}" for name, formula in SALE_MEASURES.items() if name in needed],
-        )
+        renamed = [f"{name} AS sold_{name}" if name in _DIMENSION_COLUMNS else name for name in sales.columns]
+        return _with_derived(sales.selectExpr(*renamed), needed)
 
     def _dimension(self, table: TableSpec, needed: Collection[str]) -> DataFrame:
         """The needed columns of a dimension, under every spelling by which a sale may refer to a row."""
@@ -193,6 +206,23 @@ class Star(SalesSource):
         return spellings
 
 
+def _with_derived(sales: DataFrame, needed: Collection[str]) -> DataFrame:
+    """Add the needed date parts, and the needed measures that a sale alone determines."""
+    stored = sales.columns
+    return sales.selectExpr(
+        "*",
+        *[f"{formula} AS {name}" for name, formula in DATE_PARTS.items() if name in needed and name not in stored],
+        *[f"{formula} AS {name}" for name, formula in SALE_MEASURES.items() if name in needed],
+    )
+
+
+def _typed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The given columns, with money in the type of the wide source."""
+    return rows.selectExpr(
+        *[f"CAST({name} AS {ROW_MONEY}) AS {name}" if WIDE_TYPES.get(name) == ROW_MONEY else name for name in columns]
+    )
+
+
 def _summing_first_pays(grain: set[str], products: DataFrame) -> bool:
     """Whether to join sums per product and ``grain`` instead of single sales. Cost is linear, so both are exact."""
     return not grain or (len(grain) == 1 and grain <= _COARSE_ATTRIBUTES and not fits_broadcast(products))

@@ -86,13 +86,17 @@ class Extract:
 
         Each side is reduced to a row count and a sum of row hashes per month, so no rows are matched up.
         """
+        live = star.rows() if star.has_small_dimensions() else _wide_rows(star)
+        # Each side is summed before the union, which lets Spark leave out the sort of the live rows.
         digests = [
             rows.selectExpr(
                 f"{_MONTH_START} AS month",
                 f"{sign} AS balance",
                 f"{sign} * CAST({_ROW_HASH} AS decimal(19,0)) AS digest",
             )
-            for sign, rows in [(1, star.rows()), (-1, self.read())]
+            .groupBy("month")
+            .agg(F.sum("balance").alias("balance"), F.sum("digest").alias("digest"))
+            for sign, rows in [(1, live), (-1, self.read())]
         ]
         differences = digests[0].union(digests[1]).groupBy("month").agg(F.sum("balance"), F.sum("digest"))
         return sorted(month for month, balance, digest in differences.collect() if balance or digest)
@@ -165,7 +169,8 @@ class Extract:
 
     def _publish(self, rows: DataFrame, kept: dict[str, str]) -> None:
         load = f"l{uuid.uuid4().hex}"
-        rows.write.parquet(f"{claim_dataset(self.spark, self.folder, _NAME)}/{LOAD}={load}", partitionBy=_PARTITIONS)
+        path = f"{claim_dataset(self.spark, self.folder, _NAME)}/{LOAD}={load}"
+        rows.write.parquet(path, partitionBy=_PARTITIONS, compression="zstd")
         written = {month.isoformat(): load for month in self._months_in(load)}
         self._pointer.write({"months": kept | written, "replaced_months": self._pointer.read().get("months", {})})
 
@@ -185,4 +190,8 @@ def _by_month(rows: DataFrame) -> DataFrame:
 def _wide_rows(star: Star) -> DataFrame:
     """The wide source by month, with the last change of each sale if the star records it."""
     recorded = [SALES.version_column] if SALES.version_column in star.sales.columns else []
-    return star.shuffled_rows(_by_month, [*WIDE_COLUMNS, *recorded])
+    columns = [*WIDE_COLUMNS, *recorded]
+    if star.has_small_dimensions():
+        return star.with_sales(_by_month(star.sales)).rows(columns)
+    # A month that fills several tasks is cut by product, so that few products are sent to more than one of them.
+    return star.sorted_rows([*_PARTITIONS, "sold_product_id", SALES.key], columns)
