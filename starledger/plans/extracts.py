@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.dates import DATE_PARTS, is_among
 from starledger.functions.measures import COST_MEASURES, HEADLINE, MONEY, SALE_MEASURES, add_up, money_or_zero
+from starledger.operators.ranges import join_in_ranges
 from starledger.operators.sampling import stratified_sample
 from starledger.operators.star import Star, Summary
 from starledger.plans.merges import newer_than_stored, touched_months
@@ -76,9 +77,8 @@ class Extract:
         with Staging(self.spark) as staging:
             winners = newer_than_stored(staging, feed, applied, SALES)
             if touched := touched_months(winners):
-                survivors = stored.where(is_among(_MONTH_START, touched)).join(winners, SALES.key, "left_anti")
-                arrivals = star.with_sales(winners.drop(MONTH)).rows(stored.columns)
-                self._replace_months(_by_month(survivors.unionByName(arrivals)), touched)
+                arrivals = staging.store(_wide_rows(star.with_sales(winners.drop(MONTH))))
+                self._replace_months(_upsert(stored.where(is_among(_MONTH_START, touched)), arrivals), touched)
         return touched
 
     def stale_months(self, star: Star) -> list[date]:
@@ -195,3 +195,12 @@ def _wide_rows(star: Star) -> DataFrame:
         return star.with_sales(_by_month(star.sales)).rows(columns)
     # A month that fills several tasks is cut by product, so that few products are sent to more than one of them.
     return star.sorted_rows([*_PARTITIONS, "sold_product_id", SALES.key], columns)
+
+
+def _upsert(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The ``arrivals`` and the stored rows that they do not replace, by month. The rows are shuffled once."""
+    rows = stored.withColumn("_arrived", F.lit(False)).unionByName(arrivals.withColumn("_arrived", F.lit(True)))
+    changed = arrivals.select(SALES.key).distinct().withColumn("_changed", F.lit(True))
+    order = [*_PARTITIONS, "product_id", SALES.key]
+    current = join_in_ranges(rows, order, {SALES.key: changed}).where("_arrived OR _changed IS NULL")
+    return current.select(*stored.columns).sortWithinPartitions(*order)

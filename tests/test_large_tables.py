@@ -12,7 +12,8 @@ from starledger.operators import ranges, shuffles
 from starledger.operators.filters import Filters
 from starledger.operators.star import Star
 from starledger.plans.extracts import Extract
-from tests.support import bag, tuples
+from starledger.schema import SALES
+from tests.support import bag, change, frame, tuples
 
 
 @pytest.fixture
@@ -67,3 +68,14 @@ def test_a_repair_shuffles_no_wide_rows(spark, shop, tmp_path, wide_shuffles):
     assert wide_shuffles == []
     assert date(2020, 1, 1) in stale
     assert bag(extract.read()) == bag(changed.rows())
+
+
+def test_changes_are_applied_without_shuffling_single_wide_rows(spark, shop, tmp_path, wide_shuffles):
+    extract = Extract(spark, str(tmp_path))
+    extract.refresh(shop)
+    wide_shuffles.clear()
+    feed = frame(spark, "transaction_feed", [change(1, 2, sale_date="2021-04-30"), change(2, 9)])
+    extract.apply_changes(shop, feed)
+    assert wide_shuffles == []
+    merged = shop.sales.where("transaction_id != 2").union(feed.select(*SALES.column_names))
+    assert bag(extract.read()) == bag(shop.with_sales(merged).rows())
