@@ -127,17 +127,6 @@ class Star(SalesSource):
         """One row per sale; by default with the 25 columns of the wide source."""
         return _typed(self._joined(columns, may_sum=False), columns)
 
-    def shuffled_rows(
-        self, shuffle: Callable[[DataFrame], DataFrame], columns: Sequence[str] = WIDE_COLUMNS
-    ) -> DataFrame:
-        """The wide source, partitioned by a ``shuffle`` on columns of the sales.
-
-        Broadcast joins keep a partitioning, so where those serve, the narrow sales are shuffled instead.
-        """
-        if all(fits_broadcast(self._dimension(table, WIDE_COLUMNS)) for table in (PRODUCTS, CUSTOMERS)):
-            return self.with_sales(shuffle(self.sales)).rows(columns)
-        return shuffle(self.rows(columns))
-
     def sorted_rows(self, order: Sequence[str], columns: Sequence[str] = WIDE_COLUMNS) -> DataFrame:
         """Like ``rows``, but sorted within and across partitions by attributes that need no dimension.
 

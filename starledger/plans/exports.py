@@ -10,9 +10,6 @@ from starledger.operators.star import Star
 from starledger.schema import CUSTOMER_FILE_FIELDS, CUSTOMERS, WIDE_COLUMNS, WIDE_DDL
 from starledger.sources.datasets import Dataset
 
-# Spark numbers part files with five digits, so with more files their names would sort out of order.
-_MAX_FILES = 100_000
-
 # The dialect of the delivered files, as options of Spark's CSV source.
 _CSV_DIALECT = {
     "header": "true",
@@ -32,10 +29,7 @@ def export_wide_in_order(star: Star, folder: str) -> DataFrame:
     index within its file and the sizes of the files before, so no task has to see all rows.
     """
     spark = star.sales.sparkSession
-    order = ["sale_date", "transaction_id"]
-    file_limit = [_MAX_FILES] if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES else []
-    ranges = star.shuffled_rows(lambda rows: rows.repartitionByRange(*file_limit, *order))
-    writer = ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", 0)
+    writer = star.sorted_rows(["sale_date", "transaction_id"]).write.options(maxRecordsPerFile=0, compression="zstd")
     path = Dataset(spark, folder, "sales_wide_ordered").publish(writer.parquet)
 
     exported = spark.read.schema(WIDE_DDL).parquet(path).select("*", "_metadata.file_name", "_metadata.row_index")

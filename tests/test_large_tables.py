@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from starledger.operators import ranges, shuffles
 from starledger.operators.filters import Filters
 from starledger.operators.star import Star
+from starledger.plans.exports import export_wide_in_order
 from starledger.plans.extracts import Extract
 from starledger.schema import SALES
 from tests.support import bag, change, frame, tuples
@@ -79,3 +80,11 @@ def test_changes_are_applied_without_shuffling_single_wide_rows(spark, shop, tmp
     assert wide_shuffles == []
     merged = shop.sales.where("transaction_id != 2").union(feed.select(*SALES.column_names))
     assert bag(extract.read()) == bag(shop.with_sales(merged).rows())
+
+
+def test_the_ordered_export_shuffles_no_wide_rows(spark, awkward_dir, tmp_path, wide_shuffles):
+    star = Star.from_folder(spark, awkward_dir)
+    exported = export_wide_in_order(star, str(tmp_path))
+    assert wide_shuffles == []
+    expected = tuples(star.rows().orderBy("sale_date", "transaction_id"))
+    assert bag(exported) == bag((place, *row) for place, row in enumerate(expected, start=1))
