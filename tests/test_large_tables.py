@@ -14,7 +14,7 @@ from starledger.operators.star import Star
 from starledger.plans.exports import export_wide_in_order
 from starledger.plans.extracts import Extract
 from starledger.schema import SALES
-from tests.support import bag, change, frame, tuples
+from tests.support import bag, change, frame, sale, tuples
 
 
 @pytest.fixture
@@ -88,3 +88,13 @@ def test_the_ordered_export_shuffles_no_wide_rows(spark, awkward_dir, tmp_path,
     assert wide_shuffles == []
     expected = tuples(star.rows().orderBy("sale_date", "transaction_id"))
     assert bag(exported) == bag((place, *row) for place, row in enumerate(expected, start=1))
+
+
+def test_a_refresh_shuffles_no_wide_rows_and_splits_large_months(spark, shop, tmp_path, wide_shuffles, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_TASK", 10)
+    star = shop.with_sales(frame(spark, SALES.name, [sale(number) for number in range(120)]))
+    extract = Extract(spark, str(tmp_path))
+    extract.refresh(star)
+    assert wide_shuffles == []
+    assert max(bag(extract.read().selectExpr("input_file_name()")).values()) <= 10
+    assert bag(extract.read()) == bag(star.rows())
