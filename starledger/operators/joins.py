@@ -50,7 +50,7 @@ def lookup(
     if fits_broadcast(keyed):
         return rows.join(table.join(F.broadcast(keyed.select(key).distinct()), key, "left_semi"), key, how)
 
-    frequent = F.broadcast(_frequent_keys(keyed, key))
+    frequent = F.broadcast(frequent_keys(keyed, key))
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(frequent, key, "left").withColumn("_slice", F.pmod(F.xxhash64(*spread_by), slices))
     copied = table.join(frequent, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
@@ -67,7 +67,7 @@ def with_key_in(stored: DataFrame, arriving: DataFrame, key: str) -> DataFrame:
     return stored.where(F.col(key).between(lowest, highest)).join(arriving.select(key), key, "left_semi")
 
 
-def _frequent_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+def frequent_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     """The keys that overfill one slice, with the number of ``_slices`` that each needs.
 
     Fewer than ``_MAX_SLICES`` keys can do so whatever the data, so the result is safe to broadcast.

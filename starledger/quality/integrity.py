@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starledger.functions.measures import money, order_value
 from starledger.operators.collation import collated
-from starledger.operators.joins import lookup
+from starledger.operators.joins import frequent_keys, lookup
+from starledger.operators.ranges import task_count
 from starledger.operators.star import SalesSource, Star
 from starledger.schema import CUSTOMERS, PRODUCTS, SALES, TableSpec
 
@@ -59,11 +60,25 @@ def unknown_key_worklist(star: Star, dimension: TableSpec) -> DataFrame:
 
 
 def double_booked_sales(sales: DataFrame) -> DataFrame:
-    """Groups of sales that are equal in everything but their id, with the revenue counted in excess."""
-    groups = sales.groupBy(*SALES.attributes).agg(
-        F.min("transaction_id").alias("first_transaction_id"),
-        F.max("transaction_id").alias("last_transaction_id"),
-        F.count("*").alias("bookings"),
+    """Groups of sales that are equal in everything but their id, with the revenue counted in excess.
+
+    Nearly every sale is a group of its own, so summing before the shuffle would only hold a whole file split in
+    memory. The sales are first dealt out by their values to tasks of bounded size, a very large group in slices.
+    """
+    tasks = task_count(sales, sales.count())
+    hashed = sales.select(*SALES.column_names, F.xxhash64(*SALES.attributes).alias("_hash"))
+    marked = hashed.join(F.broadcast(frequent_keys(hashed, ["_hash"])), "_hash", "left")
+    dealt = marked.select(*SALES.column_names, F.pmod(F.xxhash64(SALES.key), F.col("_slices")).alias("_slice"))
+    slices = (
+        dealt.repartition(tasks, *SALES.attributes, "_slice")
+        .groupBy(*SALES.attributes, "_slice")
+        .agg(F.min(SALES.key).alias("first"), F.max(SALES.key).alias("last"), F.count("*").alias("bookings"))
+    )
+    candidates = slices.where("bookings > 1 OR _slice IS NOT NULL").repartition(tasks, *SALES.attributes)
+    groups = candidates.groupBy(*SALES.attributes).agg(
+        F.min("first").alias("first_transaction_id"),
+        F.max("last").alias("last_transaction_id"),
+        F.sum("bookings").alias("bookings"),
     )
     return groups.where(F.col("bookings") > 1).select(
         "first_transaction_id",

@@ -13,8 +13,9 @@ from starledger.operators.filters import Filters
 from starledger.operators.star import Star
 from starledger.plans.exports import export_wide_in_order
 from starledger.plans.extracts import Extract
+from starledger.quality.integrity import double_booked_sales
 from starledger.schema import SALES
-from tests.support import bag, change, frame, sale, tuples
+from tests.support import bag, change, frame, plan_of, sale, tuples
 
 
 @pytest.fixture
@@ -98,3 +99,17 @@ def test_a_refresh_shuffles_no_wide_rows_and_splits_large_months(spark, shop, tm
     assert wide_shuffles == []
     assert max(bag(extract.read().selectExpr("input_file_name()")).values()) <= 10
     assert bag(extract.read()) == bag(star.rows())
+
+
+def test_double_bookings_are_grouped_only_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_TASK", 10)
+    crowd = [sale(number, region=None) for number in range(600)]
+    singles = [sale(number, quantity=number) for number in range(600, 1298)]
+    returns = [sale(number, quantity=-2) for number in (1298, 1299)]
+    groups = double_booked_sales(frame(spark, SALES.name, crowd + singles + returns))
+
+    plan = plan_of(groups)
+    assert re.search(r"Exchange hashpartitioning\(.*, 130\)", plan[plan.rindex("HashAggregate") :])
+    assert bag(groups.select("first_transaction_id", "last_transaction_id", "bookings", "excess_sales")) == bag(
+        [(0, 599, 600, "5990.00"), (1298, 1299, 2, "-20.00")]
+    )
