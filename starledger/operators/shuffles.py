@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# How much a task collects before it sorts rows into parcels.
+# How much a task packs at a time, and how much it unpacks and joins at a time.
 _BUFFER_BYTES = 32 << 20
+_PORTION_BYTES = 8 << 20
+
+_PARCEL_ROWS = 50_000
 _BATCH_ROWS = 10_000
 
 
@@ -23,28 +26,39 @@ def join_in_partitions(rows: DataFrame, tables: Mapping[str, DataFrame], count:
 
     ``tables`` maps a key column to a table whose rows also have a ``number``; the result lacks that column.
     Rows travel in small Parquet parcels, in which sales take about a third of the bytes of shuffled rows.
-    A partition has to fit in memory. It is joined as it is unpacked, because Spark would shuffle it again.
+    A partition's parcels and table rows have to fit in memory. Rows are joined as they are unpacked, because
+    Spark would shuffle them again.
     """
     keys = list(tables)
     added = [field for key, table in tables.items() for field in table.drop(number, key).schema]
     schema = StructType([*rows.drop(number).schema, *added]).toNullable()
     fields = to_arrow_schema(schema)
 
+    def unpack(parcel: pa.Buffer) -> pa.Table:
+        return pq.ParquetFile(pa.BufferReader(parcel)).read(use_threads=False)
+
+    def widened(parts: list[pa.Table], lookups: dict[str, pa.Table]) -> list[pa.RecordBatch]:
+        joined = pa.concat_tables(parts)
+        for key, table in lookups.items():
+            joined = joined.join(table, key, join_type="left outer", use_threads=False)
+        for field in fields:
+            if field.name not in joined.column_names:
+                joined = joined.append_column(field, pa.nulls(len(joined), field.type))
+        return joined.select(fields.names).to_batches(_BATCH_ROWS)
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, *others = sides = [[] for _ in range(len(keys) + 1)]
         for batch in batches:
             for side, parcel in zip(batch["side"].to_pylist(), batch["parcel"]):
-                sides[side].append(pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).read(use_threads=False))
-        if not own:
-            return
-        joined = pa.concat_tables(own)
-        for key, parts in zip(keys, others):
-            if parts:
-                joined = joined.join(pa.concat_tables(parts), key, join_type="left outer", use_threads=False)
-        for field in fields:
-            if field.name not in joined.column_names:
-                joined = joined.append_column(field, pa.nulls(len(joined), field.type))
-        yield from joined.select(fields.names).to_batches(_BATCH_ROWS)
+                sides[side].append(parcel.as_buffer())
+        lookups = {key: pa.concat_tables(map(unpack, sent)) for key, sent in zip(keys, others) if sent}
+        while own:
+            parts, size = [], 0
+            while own and size < _PORTION_BYTES:
+                parts.append(unpack(own.pop()))
+                size += parts[-1].nbytes
+            yield from widened(parts, lookups)
+            pa.default_memory_pool().release_unused()
 
     parcels = [_packed(side, number).withColumn("side", F.lit(n)) for n, side in enumerate([rows, *tables.values()])]
     return reduce(DataFrame.union, parcels).repartitionById(count, number).mapInArrow(join, schema)
@@ -56,9 +70,12 @@ def _packed(rows: DataFrame, number: str) -> DataFrame:
     def parcels(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).sort_by(number)
         for target, start, length in zip(*np.unique(table[number].to_numpy(), return_index=True, return_counts=True)):
-            share, sink = table.slice(start, length).drop_columns(number), pa.BufferOutputStream()
-            pq.write_table(share, sink, compression="zstd", write_statistics=False, store_schema=False)
-            yield pa.record_batch({number: pa.array([target], pa.int32()), "parcel": [bytes(sink.getvalue())]})
+            share = table.slice(start, length).drop_columns(number)
+            for offset in range(0, length, _PARCEL_ROWS):
+                part, sink = share.slice(offset, _PARCEL_ROWS), pa.BufferOutputStream()
+                pq.write_table(part, sink, compression="zstd", write_statistics=False, store_schema=False)
+                yield pa.record_batch({number: pa.array([target], pa.int32()), "parcel": [bytes(sink.getvalue())]})
+        pa.default_memory_pool().release_unused()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

@@ -42,6 +42,8 @@ def wide_shuffles(spark, without_broadcast, monkeypatch):
 def test_a_join_in_ranges_equals_a_plain_join_in_ordered_bounded_partitions(spark, without_broadcast, monkeypatch):
     monkeypatch.setattr(ranges, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(shuffles, "_BUFFER_BYTES", 1)
+    monkeypatch.setattr(shuffles, "_PORTION_BYTES", 1)
+    monkeypatch.setattr(shuffles, "_PARCEL_ROWS", 3)
     rows = spark.range(700).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 != 1 THEN id % 50 END AS key")
     names = spark.range(41).selectExpr("nullif(least(id, 39), 5) AS key", "string(id) AS name")
     unrelated = spark.range(-5, 0).selectExpr("id", "true AS flag")
