@@ -63,16 +63,12 @@ def _number_ranges(rows: DataFrame, order: Sequence[Column | str]) -> tuple[Data
 
 
 def _wanted_rows(table: DataFrame, key: str, numbered: DataFrame) -> DataFrame:
-    """Each table row once for every ``_range`` that has its key. A key's ranges travel as bits, 64 to a row."""
+    """Table rows with an array ``_range`` of the ranges that have their key. Those travel as bits, 64 to a row."""
     wanted = numbered.groupBy(key, F.expr("_range - _range % 64 AS _first")).agg(
         F.expr("bit_or(shiftleft(1L, _range % 64)) AS _bits")
     )
-    return (
-        wanted.join(table.hint("merge"), key)
-        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
-        .where("getbit(_bits, _bit) = 1")
-        .select(F.expr("_first + _bit AS _range"), *table.columns)
-    )
+    numbers = F.expr("filter(sequence(_first, _first + 63), _n -> getbit(_bits, _n - _first) = 1) AS _range")
+    return wanted.join(table.hint("merge"), key).select(numbers, *table.columns)
 
 
 def _bounds(sample: DataFrame, count: int) -> Column:

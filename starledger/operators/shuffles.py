@@ -7,6 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,17 @@ _PORTION_BYTES = 8 << 20
 _PARCEL_ROWS = 50_000
 _BATCH_ROWS = 10_000
 
+# A dictionary only adds to a column whose values seldom repeat. Such ids and names are stored as differences.
+_DELTA_ENCODINGS = {pa.int64(): "DELTA_BINARY_PACKED", pa.string(): "DELTA_BYTE_ARRAY"}
+_PROBE_ROWS = 1_000
+_DISTINCT_SHARE = 0.7
+
 
 def join_in_partitions(rows: DataFrame, tables: Mapping[str, DataFrame], count: int, number: str) -> DataFrame:
     """Send every row to the partition in its column ``number``, and there left-join each table on its key.
 
-    ``tables`` maps a key column to a table whose rows also have a ``number``; the result lacks that column.
+    ``tables`` maps a key column to a table in which ``number`` is an array of all the partitions that need the
+    row. The result lacks that column.
     Rows travel in small Parquet parcels, in which sales take about a third of the bytes of shuffled rows.
     A partition's parcels and table rows have to fit in memory. Rows are joined as they are unpacked, because
     Spark would shuffle them again.
@@ -60,21 +67,27 @@ def join_in_partitions(rows: DataFrame, tables: Mapping[str, DataFrame], count:
             yield from widened(parts, lookups)
             pa.default_memory_pool().release_unused()
 
-    parcels = [_packed(side, number).withColumn("side", F.lit(n)) for n, side in enumerate([rows, *tables.values()])]
+    addressed = [rows.withColumn(number, F.array(number)), *tables.values()]
+    parcels = [_packed(side, number).withColumn("side", F.lit(n)) for n, side in enumerate(addressed)]
     return reduce(DataFrame.union, parcels).repartitionById(count, number).mapInArrow(join, schema)
 
 
 def _packed(rows: DataFrame, number: str) -> DataFrame:
-    """The rows as parcels, each of which holds rows of one ``number``."""
+    """The rows as parcels for one partition each, with a copy of a row for every entry of its array ``number``.
+
+    Rows are copied only as they leave the buffer. Copies would fill it early, and so make the parcels small.
+    """
 
     def parcels(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).sort_by(number)
-        for target, start, length in zip(*np.unique(table[number].to_numpy(), return_index=True, return_counts=True)):
-            share = table.slice(start, length).drop_columns(number)
-            for offset in range(0, length, _PARCEL_ROWS):
-                part, sink = share.slice(offset, _PARCEL_ROWS), pa.BufferOutputStream()
-                pq.write_table(part, sink, compression="zstd", write_statistics=False, store_schema=False)
-                yield pa.record_batch({number: pa.array([target], pa.int32()), "parcel": [bytes(sink.getvalue())]})
+        table = pa.Table.from_batches(batches).combine_chunks()
+        contents, targets = table.drop_columns(number), pc.list_flatten(table[number]).to_numpy()
+        order = np.argsort(targets, kind="stable")
+        places = pc.list_parent_indices(table[number]).to_numpy()[order]
+        numbers, starts = np.unique(targets[order], return_index=True)
+        for target, share in zip(numbers, np.split(places, starts[1:])):
+            for offset in range(0, len(share), _PARCEL_ROWS):
+                parcel = _parcel(contents.take(share[offset : offset + _PARCEL_ROWS]))
+                yield pa.record_batch({number: pa.array([target], pa.int32()), "parcel": [parcel]})
         pa.default_memory_pool().release_unused()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,3 +102,23 @@ def _packed(rows: DataFrame, number: str) -> DataFrame:
             yield from parcels(held)
 
     return rows.mapInArrow(pack, f"{number} int, parcel binary")
+
+
+def _parcel(rows: pa.Table) -> bytes:
+    """The rows as a Parquet file. The first rows choose each column's encoding, which affects the size only."""
+    probe, sink = rows.slice(0, _PROBE_ROWS), pa.BufferOutputStream()
+    deltas = {
+        name: _DELTA_ENCODINGS[values.type]
+        for name, values in zip(probe.column_names, probe.columns)
+        if values.type in _DELTA_ENCODINGS and len(values.unique()) > _DISTINCT_SHARE * len(values)
+    }
+    pq.write_table(
+        rows,
+        sink,
+        compression="zstd",
+        use_dictionary=[name for name in rows.column_names if name not in deltas],
+        column_encoding=deltas,
+        write_statistics=False,
+        store_schema=False,
+    )
+    return bytes(sink.getvalue())

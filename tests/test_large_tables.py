@@ -39,6 +39,20 @@ def wide_shuffles(spark, without_broadcast, monkeypatch):
     return found
 
 
+@pytest.fixture
+def parcels(spark, without_broadcast, monkeypatch):
+    """The parcels that are shuffled. Their ``side`` is 0 for the rows, and counts the tables from 1."""
+    found, frame_class = [], type(spark.range(0))
+    repartition = frame_class.repartitionById
+
+    def recording(packed, *arguments):
+        found.extend(packed.collect())
+        return repartition(packed, *arguments)
+
+    monkeypatch.setattr(frame_class, "repartitionById", recording)
+    return found
+
+
 def test_a_join_in_ranges_equals_a_plain_join_in_ordered_bounded_partitions(spark, without_broadcast, monkeypatch):
     monkeypatch.setattr(ranges, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(shuffles, "_BUFFER_BYTES", 1)
@@ -56,6 +70,30 @@ def test_a_join_in_ranges_equals_a_plain_join_in_ordered_bounded_partitions(spar
     assert {len({row.id for row in partition}) for partition in partitions} == {10}
 
 
+def test_a_table_that_fits_the_buffer_reaches_each_range_in_one_parcel(spark, parcels, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(shuffles, "_BUFFER_BYTES", 256 << 10)
+    rows = spark.range(40_000).selectExpr("id", "id % 400 AS key")
+    names = spark.range(400).selectExpr("id AS key", "md5(string(id)) AS name")
+
+    joined = ranges.join_in_ranges(rows, ["id"], {"key": names})
+    assert sorted(parcel["_range"] for parcel in parcels if parcel.side == 1) == list(range(100))
+    assert bag(joined) == bag(rows.join(names, "key").select(joined.columns))
+
+
+def test_ascending_ids_take_under_a_byte_a_row_in_parcels(spark, parcels):
+    rows = spark.range(0, 20_000, numPartitions=1).selectExpr("id", "format_string('C%08d', id) AS code")
+    moved = shuffles.join_in_partitions(rows.selectExpr("*", "int(id % 2) AS target"), {}, 2, "target")
+    assert 0 < sum(len(each.parcel) for each in parcels) < 20_000
+    assert bag(moved) == bag(rows)
+
+
+def test_parcels_keep_nulls_extreme_numbers_and_any_text(spark):
+    values = [(2**63 - 1, ""), (-(2**63), None), (None, "Ševö "), (0, "Ševö"), (-1, "Š\0"), (1, "x" * 70_000)]
+    rows = spark.createDataFrame(values, "id bigint, name string").coalesce(1)
+    assert bag(shuffles.join_in_partitions(rows.selectExpr("*", "1 AS target"), {}, 2, "target")) == bag(values)
+
+
 def test_sorted_rows_keep_filters_and_collation(spark, without_broadcast, awkward_dir):
     star = Star.from_folder(spark, awkward_dir).collated()
     chosen = star.where(Filters([2020, 2024], customer_segments=["Steady", None]))
